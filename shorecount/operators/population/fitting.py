@@ -96,6 +96,7 @@ def _fit_across_tasks(units: DataFrame, sweeps: int, county_count: int) -> DataF
             .select("*", *_per_vintage("estimate_{v} * multiplier_{v} * scale AS {v}"))
         )
 
+    # The first sweep scales all vintages of a county alike, so it ends with equal multipliers.
     to_count = f"sum(housing) / sum({' + '.join(_ESTIMATES)})"
     counties = units.groupBy("fips").agg(
         *_per_vintage("sum(estimate_{v}) * " + to_count + " AS target_{v}"),
@@ -107,6 +108,6 @@ def _fit_across_tasks(units: DataFrame, sweeps: int, county_count: int) -> DataF
             "nvl(try_divide(max(target_{v} * multiplier_{v}), sum({v})), 0) AS multiplier_{v}"
         ),
     ]
-    for _ in range(sweeps):
+    for _ in range(sweeps - 1):
         counties = checkpoint(fitted(counties).groupBy("fips").agg(*next_sweep))
     return fitted(counties).select("geoid", "fips", *COUNTED_VINTAGES)

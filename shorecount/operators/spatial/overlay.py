@@ -21,10 +21,12 @@ from shorecount.operators.spatial.polygons import (
 from shorecount.operators.spatial.trapezoids import AREA_SCHEMA, measure_tile
 from shorecount.operators.tables.reshape import union_all
 
+TILE_M = 4096.0
+
 _OWNER = ("outline_id", "geoid", "level_ft")
 
 
-def overlay(outlines: DataFrame, tile_m: float = 4096.0) -> DataFrame:
+def overlay(outlines: DataFrame, tile_m: float = TILE_M) -> DataFrame:
     """One row per block group with its ``total_area`` and an array of ``dry_area`` by level.
 
     Areas are exact whatever ``tile_m`` is. It only sets how much of the map one task measures at a

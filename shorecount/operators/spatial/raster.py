@@ -7,8 +7,10 @@ from shorecount.domain import WATER_LEVELS_FT
 from shorecount.functions.templates import formulas, sum_of
 from shorecount.operators.spatial.polygons import enclosed_runs, land_and_water, polygon_edges
 
+CELL_M = 100.0
 
-def rasterize(outlines: DataFrame, cell_m: float = 100.0) -> DataFrame:
+
+def rasterize(outlines: DataFrame, cell_m: float = CELL_M) -> DataFrame:
     """One row per square in a block group, with the first level that floods it and how many do.
 
     Runs of squares travel as 64-bit words. Only words of land are ever unpacked, so open water

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from shorecount.domain import SCENARIOS
 from shorecount.operators.flooding import elevation, exposure, layers, timeline
-from shorecount.operators.spatial.overlay import overlay
+from shorecount.operators.spatial.overlay import TILE_M, overlay
 from shorecount.operators.spatial.polygons import empty_outlines
-from shorecount.operators.spatial.raster import rasterize
+from shorecount.operators.spatial.raster import CELL_M, rasterize
 from shorecount.plans.population import stored_census
 from shorecount.plans.reports import report
 from shorecount.session import checkpoint
@@ -54,11 +54,11 @@ def model_comparison(
     return publish(comparison, f"{output}/model_comparison")
 
 
-def overlay_dry_land(inputs: Inputs, output: str) -> DataFrame:
+def overlay_dry_land(inputs: Inputs, output: str, tile_m: float = TILE_M) -> DataFrame:
     """Publish the dry land and the share lost, per outlined block group and water level."""
     outlines = inputs.read("outlines")
     report(empty_outlines(outlines), output, "empty_outlines")
-    rows = layers.at_each_level(overlay(outlines)).selectExpr(
+    rows = layers.at_each_level(overlay(outlines, tile_m)).selectExpr(
         "geoid",
         "fips",
         "level_ft",
@@ -69,6 +69,6 @@ def overlay_dry_land(inputs: Inputs, output: str) -> DataFrame:
     return publish(rows, f"{output}/dry_land")
 
 
-def rasterize_outlines(inputs: Inputs, output: str, cell_m: float = 100.0) -> DataFrame:
+def rasterize_outlines(inputs: Inputs, output: str, cell_m: float = CELL_M) -> DataFrame:
     """Publish the outlined coast as a grid."""
     return publish(rasterize(inputs.read("outlines"), cell_m), f"{output}/outline_grid")

@@ -88,4 +88,5 @@ class Inputs:
             # A stream reads folders and globs, so a lone file is named by a glob of one choice.
             parent, slash, file_name = path.rpartition("/")
             path = f"{parent}{slash}{{{file_name}}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        # By default Spark ignores a new file that is dated over a week before the newest one.
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)

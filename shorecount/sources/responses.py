@@ -70,9 +70,10 @@ def check_responses(responses: DataFrame) -> DataFrame:
         )
         .withColumn("verdict", F.expr(verdict))
         .selectExpr(
-            "* EXCEPT (body, parsed, header, needed)",
-            "concat(state_code, county_code) AS fips",
+            "* EXCEPT (body, parsed, header, needed, verdict)",
             "if(verdict = 'usable', NULL, body) AS body",
+            "verdict",
+            "concat(state_code, county_code) AS fips",
             "if(verdict = 'usable', slice(parsed, 2, size(parsed)), NULL) AS rows",
             f"if(verdict = 'usable', {positions}, NULL) AS positions",
         )

@@ -1,17 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shorecount.sources import store
 from shorecount.sources.inputs import SCHEMAS
 
 
@@ -44,19 +49,33 @@ def read_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
-def run_sql(data_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over a folder of input tables, some of which may be replaced."""
+def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over a folder of input tables, which ``tables`` add to or replace."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if name in replaced:
-                connection.register(name, replaced[name])
-            elif path.exists():
-                connection.register(name, pq.read_table(path))
+        stored = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in SCHEMAS}
+        for name, rows in (stored | tables).items():
+            connection.register(name, rows)
         return pa.table(connection.sql(sql))
 
 
+@contextmanager
+def stopping_at(folder: str, after: int = 0) -> Iterator[None]:
+    """Expect the job inside to be stopped between writing and marking a version in ``folder``.
+
+    The first ``after`` such writes still succeed.
+    """
+    mark, seen = store._mark, count()
+
+    def mark_or_stop(spark: SparkSession, version: str) -> None:
+        if folder in "/".join(Path(version).parts[-2:]) and next(seen) >= after:
+            raise InterruptedError("stopped by the test")
+        mark(spark, version)
+
+    with patch.object(store, "_mark", mark_or_stop), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """Assert equal columns, types and rows in any order, up to floating-point noise."""
     found = actual.toArrow()
