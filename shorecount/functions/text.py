@@ -11,6 +11,11 @@ def collapse_spaces(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\s{2,}", " ")
 
 
+def parsed_once(value: Column) -> Column:
+    """``value`` itself, in a form that later filters read instead of each parsing the text again."""
+    return F.explode(F.array(value))
+
+
 def parse_number(text: Column) -> Column:
     """The finite decimal number that ``text`` spells, or null."""
     number = text.try_cast("double")

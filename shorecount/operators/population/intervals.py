@@ -1,100 +1,131 @@
 """The survey's margins of error, carried through the back-cast by simulation.
 
 Each draw replaces every estimate by a normal variable, raised to 0 where it is negative, and shares
-the county's people out again. A county is simulated in blocks of bounded size. If it has several,
-a first pass adds up their weights for each draw, and the second repeats the very same draws.
+the county's people out again by ``stock * pphu``. Block groups are simulated in batches of bounded
+size. For a county that spans several, a first pass adds up its weights in each draw, and the second
+repeats the very same draws.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.domain import BASE_YEAR, COUNTED_VINTAGES, PAST_YEARS, Z_90
-from shorecount.functions.templates import formulas
+from shorecount.domain import BASE_YEAR, CENSUS_YEARS, COUNTED_VINTAGES, PAST_YEARS, Z_90
+from shorecount.functions.templates import for_each, formulas
 from shorecount.operators.population.backcast import by_year
-from shorecount.operators.tables.arrow import matrix
-from shorecount.operators.tables.joins import split_counties
+from shorecount.operators.tables.arrow import codes
+from shorecount.operators.tables.joins import in_batches, join_parent
 from shorecount.session import checkpoint
 
+# Each estimate takes its draws from one pool of normal variables, from a place that its geoid and
+# vintage decide. That is far cheaper than drawing afresh, and doesn't depend on batches.
+_POOL_SIZE = 2**16
+
 _VINTAGES = COUNTED_VINTAGES[: len(PAST_YEARS)]
-_ESTIMATES = formulas("estimate_{vintage}", vintage=_VINTAGES)
-_MARGINS = formulas("moe_{vintage}", vintage=_VINTAGES)
-_CONTROLS = formulas("p{year}", year=PAST_YEARS)
-_POPULATIONS = formulas("population_{year}", year=PAST_YEARS)
-_LOWS = formulas("low_{year}", year=PAST_YEARS)
-_HIGHS = formulas("high_{year}", year=PAST_YEARS)
-_COUNT = f"population_{BASE_YEAR}"
+_KEPT = ["geoid", "fips", *formulas("population_{year}", year=CENSUS_YEARS)]
+_BOUNDS = [f"{end}_{year}" for year in PAST_YEARS for end in ("low", "high")]
 
 
 def backcast_intervals(
-    estimates: DataFrame, draws: int = 200, seed: int = 0, units_per_block: int = 2_000
+    estimates: DataFrame, draws: int = 200, seed: int = 0, units_per_batch: int = 1_000
 ) -> DataFrame:
     """Rows of ``geoid, fips, year, population, low, high``: the 5th and 95th percentiles.
 
     ``estimates`` is a back-cast of block groups with margins. The draws depend on ``seed`` and the
-    data alone, so a rerun or a retried task gives the same rows.
+    geoids alone, so a rerun or a retried task gives the same rows.
     """
-    inputs = ["geoid", "fips", "pphu", *_ESTIMATES, *_MARGINS, *_CONTROLS, *_POPULATIONS, _COUNT]
-    blocks = split_counties(checkpoint(estimates.select(*inputs)), units_per_block)
-    blocks = blocks.withColumn("seed", F.expr(f"shiftrightunsigned(xxhash64({seed}, fips, block), 1)"))
-
-    def bound(block: pa.Table, county_weights: pa.Table) -> pa.Table:
-        block, weights = _draw_weights(block, draws)
-        totals = weights.sum(axis=0)
-        if county_weights.num_rows:
-            totals = county_weights.sort_by("slot")["weight"].to_numpy().reshape(totals.shape)
-        point, controls = matrix(block, _POPULATIONS), matrix(block, _CONTROLS)
-        ends = _share_percentiles(weights, totals) * controls
-        low, high = np.where(np.isnan(ends + point), point, np.sort(ends, axis=0))
-        bounds = [pa.array(column, from_pandas=True) for column in (*low.T, *high.T)]
-        kept = block.select(["geoid", "fips", *_POPULATIONS, _COUNT])
-        return pa.table(kept.columns + bounds, names=kept.column_names + _LOWS + _HIGHS)
-
-    numbers = formulas("{name} double", name=[*_POPULATIONS, _COUNT, *_LOWS, *_HIGHS])
+    pool = np.random.default_rng(seed).standard_normal(_POOL_SIZE + draws - 1)
+    units = estimates.select(
+        *_KEPT,
+        "pphu",
+        *formulas("estimate_{vintage}", vintage=_VINTAGES),
+        *formulas("moe_{vintage}", vintage=_VINTAGES),
+        *formulas("p{year}", year=PAST_YEARS),
+    )
+    place = f"pmod(hash(geoid, '{{vintage}}'), {_POOL_SIZE}) AS place_{{vintage}}"
+    units = in_batches(checkpoint(units), units_per_batch)
+    units = units.select("*", *for_each(place, vintage=_VINTAGES))
+
+    schema = ", ".join([units.select(_KEPT).schema.toDDL(), *formulas("{end} double", end=_BOUNDS)])
     bounded = (
-        blocks.groupBy("fips", "block")
-        .cogroup(_county_weights(blocks.where("blocks > 1"), draws).groupBy("fips", "block"))
-        .applyInArrow(bound, ", ".join(["geoid string", "fips string", *numbers]))
-        .selectExpr("*", f"{_COUNT} AS low_{BASE_YEAR}", f"{_COUNT} AS high_{BASE_YEAR}")
+        units.groupBy("batch")
+        .cogroup(_county_weights(units.where("parts > 1"), pool).groupBy("for_batch"))
+        .applyInArrow(lambda batch, large: _with_bounds(batch, large, pool), schema)
     )
-    return by_year(bounded, "population", "low", "high")
+    counted = for_each(f"population_{BASE_YEAR} AS {{end}}_{BASE_YEAR}", end=["low", "high"])
+    return by_year(bounded.select("*", *counted), "population", "low", "high")
 
 
-def _county_weights(blocks: DataFrame, draws: int) -> DataFrame:
-    """For each block, its whole county's ``weight`` in every year and draw, numbered by ``slot``."""
+def _county_weights(units: DataFrame, pool: np.ndarray) -> DataFrame:
+    """Each county's ``weights`` by year and draw, once for every batch that holds a part of it."""
 
-    def add_up(block: pa.Table) -> pa.Table:
-        sums = _draw_weights(block, draws)[1].sum(axis=0).ravel()
-        return block.select(["fips", "blocks"]).slice(0, 1).append_column("sums", [[sums]])
+    def add_up(batch: pa.Table) -> pa.Table:
+        batch, firsts = _by_county(batch)
+        sums = np.hstack([np.add.reduceat(weights, firsts) for weights in _draw(batch, pool)])
+        return batch.select(["fips"]).take(firsts).append_column("sums", [list(sums)])
 
-    return (
-        blocks.groupBy("fips", "block")
-        .applyInArrow(add_up, "fips string, blocks bigint, sums array<double>")
-        .selectExpr("fips", "blocks", "posexplode(sums) AS (slot, weight)")
-        .groupBy("fips", "blocks", "slot")
+    weights = (
+        units.groupBy("batch")
+        .applyInArrow(add_up, "fips string, sums array<double>")
+        .selectExpr("fips", "posexplode(sums) AS (slot, weight)")
+        .groupBy("fips", "slot")
         .agg(F.sum("weight").alias("weight"))
-        .selectExpr("fips", "explode(sequence(0, blocks - 1)) AS block", "slot", "weight")
+        .groupBy("fips")
+        .agg(F.expr("sort_array(collect_list(struct(slot, weight))).weight AS weights"))
     )
-
-
-def _draw_weights(block: pa.Table, draws: int) -> tuple[pa.Table, np.ndarray]:
-    """The block in geoid order, and ``stock * pphu`` by block group, year and draw."""
-    block = block.sort_by("geoid")
-    mean = matrix(block, _ESTIMATES)
-    spread = np.nan_to_num(np.abs(matrix(block, _MARGINS))) / Z_90
-    homes = np.random.default_rng(block["seed"][0].as_py()).standard_normal((*mean.shape, draws))
-    homes *= spread[..., None]
-    homes += mean[..., None]
-    stock = np.cumsum(np.fmax(homes, 0, out=homes), axis=1, out=homes)
-    stock *= np.nan_to_num(matrix(block, ["pphu"]))[..., None]
-    return block, stock
-
-
-def _share_percentiles(weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The 5th and 95th percentiles of each share of the county, over draws that give it one."""
-    shares = weights / np.where(totals == 0, np.nan, totals)
-    shares.sort(axis=2)
-    last = np.maximum(np.count_nonzero(totals, axis=1) - 1, 0)
-    years = np.arange(len(totals))
-    return np.stack([shares[:, years, np.rint(last * q).astype(int)] for q in (0.05, 0.95)])
+    parts = join_parent(units.select("fips", "batch").distinct(), weights, ["fips"])
+    return parts.selectExpr("fips AS county", "batch AS for_batch", "weights")
+
+
+def _with_bounds(batch: pa.Table, large_counties: pa.Table, pool: np.ndarray) -> pa.Table:
+    batch, firsts = _by_county(batch)
+    county, names = codes(batch["fips"]), batch["fips"].take(firsts).to_pylist()
+    large = {
+        names.index(row["county"]): np.reshape(row["weights"], (len(PAST_YEARS), -1))
+        for row in large_counties.to_pylist()
+    }
+    bounds = []
+    for decade, (year, weights) in enumerate(zip(PAST_YEARS, _draw(batch, pool))):
+        totals = np.add.reduceat(weights, firsts)
+        for number, sums in large.items():
+            totals[number] = sums[decade]
+        ends = _share_percentiles(weights, totals, county) * batch[f"p{year}"].to_numpy()
+        point = batch[f"population_{year}"].to_numpy()
+        bounds.extend(np.where(np.isnan(ends + point), point, np.sort(ends, axis=0)))
+    columns = batch.select(_KEPT).columns + [pa.array(end, from_pandas=True) for end in bounds]
+    return pa.table(columns, names=_KEPT + _BOUNDS)
+
+
+def _by_county(batch: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The batch in geoid order, and the first row of each county."""
+    batch = batch.sort_by("geoid")
+    return batch, np.unique(codes(batch["fips"]), return_index=True)[1]
+
+
+def _draw(batch: pa.Table, pool: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield ``stock * pphu`` by block group and draw for each past census; 0 where it is unknown."""
+
+    def column(name: str) -> np.ndarray:
+        return batch[name].fill_null(0).to_numpy()[:, None]
+
+    normals = sliding_window_view(pool, len(pool) - _POOL_SIZE + 1)
+    stock = np.zeros((len(batch), normals.shape[1]))
+    for vintage in _VINTAGES:
+        homes = normals[batch[f"place_{vintage}"].to_numpy()]
+        homes *= np.abs(column(f"moe_{vintage}")) / Z_90
+        homes += column(f"estimate_{vintage}")
+        stock += np.maximum(homes, 0, out=homes)
+        yield np.multiply(stock, column("pphu"), out=homes)
+
+
+def _share_percentiles(weights: np.ndarray, totals: np.ndarray, county: np.ndarray) -> np.ndarray:
+    """The 5th and 95th percentiles of each share of a county, over the draws that give it one."""
+    shares = np.where(totals == 0, np.nan, totals)[county]
+    np.divide(weights, shares, out=shares).sort(axis=1)
+    last = np.maximum(np.count_nonzero(totals, axis=1) - 1, 0)[county]
+    ranks = np.rint(np.outer([0.05, 0.95], last)).astype(int)
+    return shares[np.arange(len(shares)), ranks]

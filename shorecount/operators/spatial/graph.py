@@ -11,10 +11,8 @@ from shorecount.operators.tables.arrow import matrix
 from shorecount.operators.tables.joins import join_parent
 from shorecount.session import checkpoint
 
-LINKS_PER_TASK = 2_000_000
 
-
-def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def components(links: DataFrame, links_per_task: int = 2_000_000) -> DataFrame:
     """Map each ``node`` of the links ``(low, high)`` to the lowest node connected to it: ``root``.
 
     The links are counted and cut into ranges of bounded size, and each task contracts its range.

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.operators.spatial.graph import LINKS_PER_TASK, components, lowest_connected
+from shorecount.operators.spatial.graph import components, lowest_connected
 from shorecount.operators.tables.joins import join_parent
 from shorecount.operators.tables.reshape import to_long
 from shorecount.session import checkpoint
@@ -25,6 +25,8 @@ _TILE_BITS = 8
 _TILE = 1 << _TILE_BITS
 _MAX_LAYERS = 2
 
+_AXES = ("grid_x", "grid_y")
+
 
 def summarise_regions(
     cells: DataFrame,
@@ -32,7 +34,6 @@ def summarise_regions(
     keys: Sequence[str],
     sums: Sequence[Column],
     anchor: str | None = None,
-    links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """Partial ``sums`` of the cells by region and ``keys``, for the caller to add up.
 
@@ -42,23 +43,21 @@ def summarise_regions(
     """
     if len(layers) > _MAX_LAYERS:
         raise ValueError(f"at most {_MAX_LAYERS} layers can be labelled at once")
-    tiled = cells.selectExpr(
-        "*",
-        f"shiftright(grid_x, {_TILE_BITS}) AS tile_x",
-        f"shiftright(grid_y, {_TILE_BITS}) AS tile_y",
-    )
-    labelled = tiled.groupBy("tile_x", "tile_y").applyInArrow(
-        lambda tile: _label_tile(tile, layers, anchor),
-        tiled.withColumns({layer: F.lit(None).cast("bigint") for layer in layers}).schema,
+    tile = f"(bigint(grid_x >> {_TILE_BITS}) << 24) + (grid_y >> {_TILE_BITS}) + {2**23}"
+    tiled = cells.withColumn("tile", F.expr(tile))
+    labelled = tiled.groupBy("tile").applyInArrow(
+        lambda rows: _label_tile(rows, layers, anchor),
+        cells.withColumns({layer: F.lit(None).cast("bigint") for layer in layers}).schema,
     )
-    rim = F.expr(f"if({_on_rim('grid_x')} OR {_on_rim('grid_y')}, struct(grid_x, grid_y), NULL)")
-    pieces = checkpoint(labelled.groupBy(*layers, *keys, rim.alias("rim")).agg(*sums))
+    on_rim = f"{_on_rim('grid_x')} OR {_on_rim('grid_y')}"
+    rim = [F.expr(f"if({on_rim}, {axis}, NULL) AS {axis}") for axis in _AXES]
+    pieces = checkpoint(labelled.groupBy(*layers, *keys, *rim).agg(*sums))
 
-    roots = components(_links_across_rims(pieces, layers), links_per_task)
+    roots = components(_links_across_rims(pieces, layers))
     for layer in layers:
         pieces = join_parent(pieces, roots.withColumnRenamed("node", layer), [layer])
         pieces = pieces.withColumn(layer, F.coalesce("root", layer)).drop("root")
-    return pieces.drop("rim")
+    return pieces.drop(*_AXES)
 
 
 def _on_rim(axis: str) -> str:
@@ -67,7 +66,7 @@ def _on_rim(axis: str) -> str:
 
 def _links_across_rims(pieces: DataFrame, layers: Sequence[str]) -> DataFrame:
     """Pair the pieces that face each other. Both name their shared side by the cell after it."""
-    rims = to_long(pieces.where("rim IS NOT NULL"), ["rim.*"], {"layer": layers}, piece="{layer}")
+    rims = to_long(pieces.where("grid_x IS NOT NULL"), _AXES, {"layer": layers}, piece="{layer}")
     sides = rims.where("piece IS NOT NULL").selectExpr(
         "layer",
         "piece",
@@ -85,9 +84,8 @@ def _links_across_rims(pieces: DataFrame, layers: Sequence[str]) -> DataFrame:
 
 def _label_tile(tile: pa.Table, layers: Sequence[str], anchor: str | None) -> pa.Table:
     """Replace each layer's flags by piece labels, which sort by the position of their tile."""
-    x, y = (tile[axis].to_numpy() % _TILE for axis in ("grid_x", "grid_y"))
-    tile_x, tile_y = tile["tile_x"][0].as_py(), tile["tile_y"][0].as_py()
-    next_label = (tile_x << 40) + ((tile_y + 2**23) << 16) + 1
+    x, y = (tile[axis].to_numpy() % _TILE for axis in _AXES)
+    next_label = (tile["tile"][0].as_py() << 16) + 1
     for layer in layers:
         inside = tile[layer].to_numpy()
         piece = _pieces(x[inside], y[inside])
@@ -99,7 +97,7 @@ def _label_tile(tile: pa.Table, layers: Sequence[str], anchor: str | None) -> pa
         labels[inside] = label
         position = tile.schema.get_field_index(layer)
         tile = tile.set_column(position, layer, pa.array(labels, mask=~inside))
-    return tile
+    return tile.drop_columns("tile")
 
 
 def _pieces(x: np.ndarray, y: np.ndarray) -> np.ndarray:

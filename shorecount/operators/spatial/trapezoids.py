@@ -72,8 +72,8 @@ def _areas(
 ) -> np.ndarray:
     """Add up the gaps inside each shape: all of them, then those that each level leaves dry."""
     # A polygon has an even number of edges in every slab, so they enter and leave it in turn.
-    step = np.empty(len(polygon), int)
-    step[np.argsort(polygon, kind="stable")] = np.resize([1, -1], len(polygon))
+    step = np.ones(len(polygon), int)
+    step[np.argsort(polygon, kind="stable")[1::2]] = -1
     land = np.flatnonzero(level < 0)
     land = land[np.argsort(shape[land], kind="stable")]
     inside = np.flatnonzero(np.cumsum(step[land]) > 0)

@@ -39,15 +39,16 @@ def attach_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -
     return join_parent(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def split_counties(units: DataFrame, units_per_block: int) -> DataFrame:
-    """Spread each county over ``blocks`` parts of about ``units_per_block`` rows or fewer.
+def in_batches(units: DataFrame, units_per_batch: int) -> DataFrame:
+    """Add a ``batch`` number that about ``units_per_batch`` block groups share.
 
-    A row's ``block`` depends only on its geoid and the size of its county.
+    A small county lies whole in one batch, together with others. A large one is dealt out over
+    several, and ``parts`` tells how many. ``units`` is read three times, so checkpoint it first.
     """
-    sized = attach_group_totals(
-        units, ["fips"], F.expr(f"ceil(count(*) / {units_per_block}) AS blocks")
-    )
-    return sized.withColumn("block", F.expr("pmod(xxhash64(geoid), blocks)"))
+    batches = units.count() // units_per_batch + 1
+    parts = F.expr(f"ceil(count(*) / {units_per_batch}) AS parts")
+    batch = F.expr(f"pmod(hash(fips) + pmod(xxhash64(geoid), parts), {batches})")
+    return attach_group_totals(units, ["fips"], parts).withColumn("batch", batch)
 
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "full") -> DataFrame:

@@ -32,7 +32,7 @@ def to_wide(*tables: LongTable) -> DataFrame:
     variable that disagree stop the job, since picking one of them would hide a broken load.
     """
     cells = {
-        name.format(label=label): f"if(slot = {slot}, {table.flag}_{measure}, NULL)"
+        name.format(label=label): f"({table.flag}_{measure}) FILTER (WHERE slot = {slot})"
         for table in tables
         for measure, name in table.measures.items()
         for slot, label in enumerate(table.variables.values(), start=1)
@@ -41,8 +41,8 @@ def to_wide(*tables: LongTable) -> DataFrame:
     rows = union_all(*map(_slotted, tables))
     extremes = rows.groupBy("geoid", "stray").agg(
         *for_each("nvl(max({flag}), false) AS {flag}", flag=flags),
-        *for_each("min({cell}) AS {name}", cell=cells.values(), name=cells),
-        *for_each("max({cell}) AS max_{name}", cell=cells.values(), name=cells),
+        *for_each("min{cell} AS {name}", cell=cells.values(), name=cells),
+        *for_each("max{cell} AS max_{name}", cell=cells.values(), name=cells),
     )
     conflict = " OR ".join(formulas("{name} != max_{name}", name=cells))
     stop = "raise_error(concat('conflicting values for one variable of geoid ', geoid))"

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shorecount.functions.codes import is_state, join_codes
+from shorecount.functions.templates import for_each
+from shorecount.functions.text import parsed_once
 
 # Every field is text, so that codes keep their leading zeros.
 COUNTY_SCHEMA = StructType(
@@ -14,24 +16,26 @@ COUNTY_SCHEMA = StructType(
     ]
 )
 
-# Spark's CSV parser repairs broken quoting silently, so lines are matched against a pattern.
-_FIELD = r'[ \t]*+("(?:[^"]|"")*+"|(?:[^",][^,]*?)?)[ \t]*+'
-_RECORD = r"\A" + ",".join([_FIELD] * len(COUNTY_SCHEMA)) + r"\z"
+# Spark's CSV parser repairs broken quoting silently, so fields are matched by a pattern instead:
+# quoted or plain text, the blanks around it, and the comma after it.
+_FIELD = r'[ \t]*+("(?:[^"]|"")*+"|(?:[^",][^,]*?)?)[ \t]*+,'
 
 
 def parse_county_lines(county_list: DataFrame) -> DataFrame:
     """Each line with its fields, and the ``problem`` that rejects it, if any."""
-    line = F.col("line")
+    line, width = F.concat("line", F.lit(",")), len(COUNTY_SCHEMA)
     problem = (
-        F.when(line.isNull() | line.rlike(r"\A\s*\z"), "blank")
+        F.when(line.isNull() | line.rlike(r"\A\s*,\z"), "blank")
         .when(F.regexp_count(line, F.lit('"')) % 2 == 1, "unclosed_quote")
-        .when(~line.rlike(_RECORD), "not_five_fields")
+        .when(~line.rlike(rf"\A(?:{_FIELD}){{{width}}}\z"), "not_five_fields")
     )
-    fields = [_field(line, number) for number in range(1, len(COUNTY_SCHEMA) + 1)]
-    parsed = county_list.withColumns(
-        {"problem": problem, "record": F.struct(*fields).cast(COUNTY_SCHEMA)}
+    fields = F.transform(F.regexp_extract_all(line, F.lit(_FIELD)), _unquote)
+    record = F.struct(*for_each("get(fields, {at})", at=range(width))).cast(COUNTY_SCHEMA)
+    return (
+        county_list.withColumn("fields", parsed_once(fields))
+        .withColumns({"problem": problem, "record": record})
+        .select("line_no", "line", "problem", "record.*")
     )
-    return parsed.select("line_no", "line", "problem", "record.*")
 
 
 def county_codes(parsed: DataFrame) -> DataFrame:
@@ -48,8 +52,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").select("line_no", "line", "problem")
 
 
-def _field(line: Column, number: int) -> Column:
+def _unquote(field: Column) -> Column:
     """A field without its enclosing quotes and with doubled quotes undone; null if empty."""
-    raw = F.regexp_extract(line, _RECORD, number)
-    unquoted = F.regexp_replace(F.substring(raw, 2, F.length(raw) - 2), '""', '"')
-    return F.nullif(F.when(raw.startswith('"'), unquoted).otherwise(raw), F.lit(""))
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shorecount.domain import CENSUS_VARIABLES, SURVEY_VARIABLES
 from shorecount.functions.codes import join_codes, parent_key
 from shorecount.functions.templates import array_of, for_each
-from shorecount.functions.text import parse_number
+from shorecount.functions.text import parse_number, parsed_once
 from shorecount.operators.tables.joins import join_parent
 from shorecount.operators.tables.reshape import latest_per_key, to_long, union_all
 
@@ -63,8 +63,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     positions = "transform(needed, name -> int(array_position(header, name)) - 1)"
     return (
-        # Exploding an array of one keeps later filters from each parsing the body again.
-        responses.withColumn("parsed", F.explode(F.array(table)))
+        responses.withColumn("parsed", parsed_once(table))
         .withColumns(
             {"header": F.get("parsed", 0), "needed": F.try_element_at(needed, F.col("product"))}
         )

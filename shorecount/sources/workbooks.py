@@ -20,8 +20,9 @@ _SHEET_TYPE = pa.struct({"problem": pa.string(), "rows": pa.list_(_ROW_TYPE)})
 
 def open_workbooks(workbooks: DataFrame) -> DataFrame:
     """Each file with the ``rows`` of its first sheet as text, or the ``problem`` that skips it."""
-    read = F.arrow_udf(_read_sheets, _SHEET_SCHEMA)
-    sheets = workbooks.withColumn("sheet", read("content"))
+    # A workbook is small to move but slow to open, so the files are spread over all cores.
+    spread = workbooks.repartition(workbooks.sparkSession.sparkContext.defaultParallelism, "file_name")
+    sheets = spread.withColumn("sheet", F.arrow_udf(_read_sheets, _SHEET_SCHEMA)("content"))
     return sheets.select("file_name", "saved_at", "sheet.*")
 
 

@@ -30,8 +30,8 @@ def simulate(units, random):
         return 1000 * weights / weights.sum(axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("units_per_block", [1000, 8])
-def test_ends_lie_near_the_true_percentiles(spark, units_per_block):
+@pytest.mark.parametrize("units_per_batch", [1000, 8])
+def test_ends_lie_near_the_true_percentiles(spark, units_per_batch):
     random = np.random.default_rng(3)
 
     def unit():
@@ -43,7 +43,7 @@ def test_ends_lie_near_the_true_percentiles(spark, units_per_block):
         for fips, size in {"01001": 40, "01002": 2, "01003": 1}.items()
     ]
     estimates = estimates_of(spark, counties[0] | counties[1] | counties[2])
-    rows = backcast_intervals(estimates, units_per_block=units_per_block).collect()
+    rows = backcast_intervals(estimates, units_per_batch=units_per_batch).collect()
     found = {(row.geoid, row.year): row for row in rows}
     right = []
     for units in counties:

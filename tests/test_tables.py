@@ -56,9 +56,9 @@ def test_natural_join_matches_null_keys_and_merges_them(spark):
 
 def test_only_large_counties_are_split(spark):
     units = spark.range(1050).selectExpr("string(id) AS geoid", "if(id < 50, 'a', 'b') AS fips")
-    blocks = joins.split_counties(units, 100).groupBy("fips", "block").count().collect()
-    assert sorted(row.fips for row in blocks) == ["a"] + ["b"] * 10
-    assert max(row["count"] for row in blocks) < 150
+    parts = joins.in_batches(units, 100).groupBy("fips", "batch").count().collect()
+    assert sorted(row.fips for row in parts) == ["a"] + ["b"] * 10
+    assert max(row["count"] for row in parts) < 150
 
 
 def test_quantiles_are_exact_when_a_group_spans_many_slices(spark, settings):
