@@ -112,7 +112,8 @@ def run(spark: SparkSession, command: argparse.Namespace) -> DataFrame:
     options = dict(vars(command))
     job, output = options.pop("job"), options.pop("output")
     inputs = Inputs(spark, options.pop("data"), dict(options.pop("input")))
-    if pace := {name: options.pop(name) for name in ("every", "files_per_batch") if name in options}:
+    pace = {name: options.pop(name) for name in ("every", "files_per_batch") if name in options}
+    if pace:
         options["pace"] = Pace(**pace)
     return job(inputs, output, **options)
 

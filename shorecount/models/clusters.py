@@ -99,7 +99,7 @@ def _settle(curves: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.n
         if len(groups) < clusters and not np.allclose(widest.lowest, widest.highest, 0, 1e-12):
             # Two centres on either side of a group's mean, along its widest axis, divide it.
             spread = np.subtract(widest.highest, widest.lowest)
-            nudge = np.where(np.arange(len(spread)) == spread.argmax(), spread / 100, 0)
+            nudge = np.where(np.arange(len(spread)) == spread.argmax(), spread / 10_000, 0)
             others = [group.mean for group in groups if group is not widest]
             centres = np.array([*others, widest.mean - nudge, widest.mean + nudge])
             continue

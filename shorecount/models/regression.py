@@ -21,7 +21,7 @@ Solver = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
 def with_fold(rows: DataFrame) -> DataFrame:
-    """Add a ``fold`` that all block groups of a tract share, since neighbours resemble each other."""
+    """Add a ``fold`` that all block groups of a tract share, since neighbours are alike."""
     code_points = sum_of("ascii(substr(geoid, {at}, 1))", at=range(1, AREA_WIDTHS["tract"] + 1))
     return rows.withColumn("fold", F.expr(f"{code_points} % {FOLDS}"))
 

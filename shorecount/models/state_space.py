@@ -100,7 +100,7 @@ def fit_trend_model(series: DataFrame) -> tuple[TrendModel, list[int]]:
 
 
 def as_series(estimates: DataFrame) -> DataFrame:
-    """Back-cast populations as square roots, 0 where missing, with the ``pattern`` of known ones."""
+    """Populations as square roots, 0 where missing, with the ``pattern`` of the known ones."""
     known = sum_of("nvl2(population_{year}, 1 << {t}, 0)", year=CENSUS_YEARS, t=range(_STEPS))
     roots = formulas("sqrt(greatest(population_{year}, 0)) AS value_{year}", year=CENSUS_YEARS)
     return estimates.selectExpr("geoid", "fips", f"{known} AS pattern", *roots)

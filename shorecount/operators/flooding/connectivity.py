@@ -74,13 +74,14 @@ def stranded_population(
         anchor="high",
     )
     stranded = f"risen != {ANCHORED}"
+    newly_stranded = f"{stranded} AND today = {ANCHORED}"
     return (
         parts.where("fips IS NOT NULL")
         .groupBy("fips")
         .agg(
             F.expr(f"sum(if({stranded}, cells, 0)) AS stranded_cells"),
             sum_known("people", stranded).alias("stranded_people"),
-            sum_known("people", f"{stranded} AND today = {ANCHORED}").alias("newly_stranded_people"),
+            sum_known("people", newly_stranded).alias("newly_stranded_people"),
         )
     )
 

@@ -110,13 +110,11 @@ def hotspots(people: DataFrame, level_ft: int = PLANNING_LEVEL_FT, places: int =
 
 def inundation_by_weights(people: DataFrame) -> DataFrame:
     """People inundated if they are spread evenly, and if they live where the grid puts them."""
-    return at_each_level(people).select(
-        "geoid",
-        "fips",
-        "level_ft",
-        drop_noise(F.expr(f"population * {share_lost('level_ft')}")).alias("by_area"),
-        drop_noise(F.expr(f"population * {share_lost('level_ft', 'dry_people')}")).alias("by_cells"),
-    )
+    weighted = [
+        drop_noise(F.expr(f"population * {share_lost('level_ft', dry)}")).alias(name)
+        for name, dry in (("by_area", "dry_area"), ("by_cells", "dry_people"))
+    ]
+    return at_each_level(people).select("geoid", "fips", "level_ft", *weighted)
 
 
 def exposed_housing(land: DataFrame, homes: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from shorecount.domain import METRES_PER_FOOT, WATER_LEVELS_FT
 from shorecount.functions.aggregates import sum_known
 from shorecount.functions.codes import parent_key
 from shorecount.functions.templates import array_of, for_each, literal
-from shorecount.operators.tables.reshape import roll_up, to_long
+from shorecount.operators.tables.reshape import roll_up
+from shorecount.session import checkpoint
 
 
 def flooded_at(level_ft: int | str) -> str:
@@ -147,7 +148,7 @@ def low_land_versus_layers(cells: DataFrame, flooded: DataFrame) -> DataFrame:
 def layer_audit(cells: DataFrame, flooded: DataFrame) -> DataFrame:
     """Per level found in the layers: repeats, stray cells, and cells lost from the level below."""
     next_level = F.lead("level_ft").over(Window.partitionBy("cell_id").orderBy("level_ft"))
-    layers = (
+    layers = checkpoint(
         flooded.groupBy("cell_id", "level_ft")
         .agg(F.count("*").alias("listings"))
         .withColumn("next_level", next_level)
@@ -158,10 +159,9 @@ def layer_audit(cells: DataFrame, flooded: DataFrame) -> DataFrame:
             F.expr("count(*) AS listed_cells"),
             F.expr("count_if(unassigned IS NULL) AS orphan_cells"),
             F.expr("count_if(unassigned) AS unassigned_cells"),
-            F.expr("count_if(NOT next_level <=> level_ft + 1L) AS dropped_cells"),
+            F.expr("count_if(NOT next_level <=> level_ft + 1L) AS dropped"),
         )
     )
-    # There is one row per layer by now, so this window is tiny.
-    level_below = Window.orderBy(F.col("level_ft").cast("bigint")).rangeBetween(-1, -1)
-    unnested = F.zeroifnull(F.sum("dropped_cells").over(level_below))
-    return layers.withColumn("unnested_cells", unnested).drop("dropped_cells")
+    # Cells that one layer has and the next one drops are a fault of the next one.
+    dropped = layers.selectExpr("try_add(level_ft, 1) AS level_ft", "dropped AS unnested_cells")
+    return layers.drop("dropped").join(dropped, "level_ft", "left").fillna(0)

@@ -80,14 +80,15 @@ def projected_exposure(
 
     ``shore`` is land with a tide and the counted population, which stands for the base year.
     """
-    decades = sorted({decade for year in scenarios for decade in decade_weights(year)} - {BASE_YEAR})
+    weights = [decade_weights(year) for year in scenarios]
+    decades = sorted(set().union(*weights) - {BASE_YEAR})
     if decades:
         projected = projections.where(F.col("year").isin(decades)).groupBy("geoid")
         people = for_each("max(population) FILTER (WHERE year = {year}) AS in_{year}", year=decades)
         shore = shore.join(projected.agg(*people), "geoid", "left")
     blends = [
-        " + ".join(f"{literal(share)} * in_{decade}" for decade, share in decade_weights(year).items())
-        for year in scenarios
+        sum_of("{share} * in_{decade}", decade=shares, share=map(literal, shares.values()))
+        for shares in weights
     ]
     cases = " ".join(formulas("WHEN {year} THEN {blend}", year=scenarios, blend=blends))
     rows = in_scenarios(shore.withColumnRenamed("population", f"in_{BASE_YEAR}"), scenarios)

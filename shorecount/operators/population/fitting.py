@@ -21,7 +21,10 @@ from shorecount.operators.tables.reshape import to_long, union_all
 from shorecount.session import checkpoint
 
 _ESTIMATES = formulas("estimate_{v}", v=COUNTED_VINTAGES)
-_FITTED_SCHEMA = ", ".join(["geoid string", "fips string", *formulas("{v} double", v=COUNTED_VINTAGES)])
+_FITTED_SCHEMA = "geoid string, fips string, " + ", ".join(f"{v} double" for v in COUNTED_VINTAGES)
+
+# Small counties are fitted side by side, in batches of about this many block groups.
+_UNITS_PER_BATCH = 5_000
 
 # Multipliers take about 100 bytes per county, so this many are safe to broadcast.
 _BROADCAST_COUNTIES = 100_000
@@ -46,15 +49,17 @@ def fit_vintages(units: DataFrame, sweeps: int = 20, units_per_task: int = 200_0
     sizes = units.groupBy("fips").agg(F.count("*").alias("units"))
     is_large = F.col("units") > units_per_task
     unit_count, large_count = sizes.agg(F.zeroifnull(F.sum("units")), F.count_if(is_large)).first()
-    batches = unit_count // units_per_task + 1
+    batches = unit_count // min(units_per_task, _UNITS_PER_BATCH) + 1
 
     if large_count == 0:
         fitted = _fit_in_tasks(units, sweeps, batches)
     else:
-        large = sizes.where(is_large)
+        small, large = (
+            join_parent(units, sizes.where(is_large), ["fips"], how)
+            for how in ("left_anti", "left_semi")
+        )
         fitted = union_all(
-            _fit_in_tasks(join_parent(units, large, ["fips"], "left_anti"), sweeps, batches),
-            _fit_across_tasks(join_parent(units, large, ["fips"], "left_semi"), sweeps, large_count),
+            _fit_in_tasks(small, sweeps, batches), _fit_across_tasks(large, sweeps, large_count)
         )
     return to_long(fitted, ["geoid", "fips"], {"vintage": COUNTED_VINTAGES}, homes="{vintage}")
 
@@ -63,8 +68,8 @@ def _fit_in_tasks(units: DataFrame, sweeps: int, batches: int) -> DataFrame:
     """Fit small counties, many of them side by side in each batch."""
 
     def fit(batch: pa.Table) -> pa.Table:
-        county, homes, counted = codes(batch["fips"]), matrix(batch, _ESTIMATES), batch["housing"]
-        counted = counted.to_numpy()[:, None]
+        county = codes(batch["fips"])
+        homes, counted = matrix(batch, _ESTIMATES), matrix(batch, ["housing"])
 
         def county_sums(values: np.ndarray) -> np.ndarray:
             return np.column_stack([np.bincount(county, column) for column in values.T])

@@ -107,7 +107,7 @@ def _by_county(batch: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 
 def _draw(batch: pa.Table, pool: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield ``stock * pphu`` by block group and draw for each past census; 0 where it is unknown."""
+    """Yield ``stock * pphu`` by block group and draw for each past census; 0 where unknown."""
 
     def column(name: str) -> np.ndarray:
         return batch[name].fill_null(0).to_numpy()[:, None]

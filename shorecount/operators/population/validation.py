@@ -10,6 +10,7 @@ from shorecount.functions.numeric import drop_noise
 from shorecount.operators.population.backcast import by_year
 from shorecount.operators.population.projection import project
 from shorecount.operators.tables.quantiles import interpolated_quantile, with_running_weight
+from shorecount.session import checkpoint
 
 
 def error_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,8 +19,9 @@ def error_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     A pair needs both ``population`` and ``observed``. Percentages leave out observations of 0.
     """
     errors = pairs.selectExpr(*keys, "population - observed AS error", "observed")
+    # Errors become shuffle keys below, so a retried task must see them to the very last digit.
     histogram = (
-        errors.where("error IS NOT NULL")
+        checkpoint(errors.where("error IS NOT NULL"))
         .withColumn("value", F.expr("100 * abs(try_divide(error, observed))"))
         .groupBy(*keys, "value")
         .agg(

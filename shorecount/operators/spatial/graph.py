@@ -15,26 +15,26 @@ from shorecount.session import checkpoint
 def components(links: DataFrame, links_per_task: int = 2_000_000) -> DataFrame:
     """Map each ``node`` of the links ``(low, high)`` to the lowest node connected to it: ``root``.
 
-    The links are counted and cut into ranges of bounded size, and each task contracts its range.
+    The links are counted and cut into ranges of bounded size, and each task solves its range.
     A node that several tasks saw links their results, which gives a smaller graph to solve in the
     same way. It shrinks fastest when nearby nodes have nearby numbers.
     """
     links = checkpoint(links.where("low != high").distinct())
     tasks = -(-links.count() // links_per_task)
     ranges = links.repartitionByRange(max(tasks, 1), "low", "high")
-    contracted = ranges.mapInArrow(_contract, "node bigint, root bigint")
+    solved = ranges.mapInArrow(_solve_range, "node bigint, root bigint")
     if tasks <= 1:
-        return contracted
+        return solved
 
-    contracted = checkpoint(contracted)
-    lowest = contracted.groupBy("node").agg(F.min("root").alias("low"))
-    remaining = contracted.join(lowest, "node").selectExpr("low", "root AS high")
+    solved = checkpoint(solved)
+    lowest = solved.groupBy("node").agg(F.min("root").alias("low"))
+    remaining = solved.join(lowest, "node").selectExpr("low", "root AS high")
     roots = components(remaining, links_per_task).withColumnRenamed("node", "low")
     return join_parent(lowest, roots, ["low"]).selectExpr("node", "nvl(root, low) AS root")
 
 
 def lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For the nodes ``0 .. count - 1`` and links between them, the lowest node that each reaches."""
+    """For the nodes ``0 .. count - 1`` and links between them, the lowest one that each reaches."""
     root = np.arange(count)
     while (apart := root[first] != root[second]).any():
         first, second = root[first[apart]], root[second[apart]]
@@ -44,7 +44,7 @@ def lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
     return root
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solve_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [matrix(batch, ["low", "high"]) for batch in batches]
     if ends:
         nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)

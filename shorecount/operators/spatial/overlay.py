@@ -19,24 +19,33 @@ from shorecount.operators.spatial.polygons import (
     polygon_edges,
 )
 from shorecount.operators.spatial.trapezoids import AREA_SCHEMA, measure_tile
+from shorecount.operators.tables.joins import attach_group_totals
 from shorecount.operators.tables.reshape import union_all
+from shorecount.session import checkpoint
 
 TILE_M = 4096.0
 
 _OWNER = ("outline_id", "geoid", "level_ft")
 
 
-def overlay(outlines: DataFrame, tile_m: float = TILE_M) -> DataFrame:
+def overlay(outlines: DataFrame, tile_m: float = TILE_M, edges_per_task: int = 20_000) -> DataFrame:
     """One row per block group with its ``total_area`` and an array of ``dry_area`` by level.
 
-    Areas are exact whatever ``tile_m`` is. It only sets how much of the map one task measures at a
-    time, and should shrink as the outlines get more detailed.
+    Areas are exact whatever ``tile_m`` is. A tile with more than ``edges_per_task`` edges is cut
+    further, into strips that are measured apart.
     """
     polygons = land_and_water(outlines)
-    tiles = _cut_into_tiles(polygon_edges(polygons), tile_m).groupBy("tile_x", "tile_y")
+    edges = checkpoint(_cut_into_tiles(polygon_edges(polygons), tile_m))
+    strip_m = F.expr(f"{literal(tile_m)} / ceil(count(*) / {edges_per_task}) AS strip_m")
+    strips = (
+        _cut(attach_group_totals(edges, ["tile_x", "tile_y"], strip_m), "y", "strip_m", "strip")
+        .where("y0 != y1")
+        .drop("strip_m", "enters", "leaves")
+        .groupBy("tile_x", "tile_y", "strip")
+    )
     every_unit = polygons.where("geoid IS NOT NULL").select("geoid")
     return (
-        union_all(tiles.applyInArrow(measure_tile, AREA_SCHEMA), every_unit)
+        union_all(strips.applyInArrow(measure_tile, AREA_SCHEMA), every_unit)
         .groupBy("geoid")
         .agg(
             F.expr("nvl(sum(total), 0) AS total_area"),
@@ -55,7 +64,8 @@ def _cut_into_tiles(edges: DataFrame, tile_m: float) -> DataFrame:
     """
     side = literal(tile_m)
     top = f"(tile_y + 1) * {side}"
-    parts = _cut(ascending(_cut(edges, "y", tile_m), "x"), "x", tile_m).selectExpr(
+    in_rows = _cut(edges, "y", side, "tile_y")
+    parts = _cut(ascending(in_rows, "x"), "x", side, "tile_x").selectExpr(
         *_OWNER,
         "tile_x",
         "tile_y",
@@ -76,15 +86,18 @@ def _cut_into_tiles(edges: DataFrame, tile_m: float) -> DataFrame:
             f"{top} AS y1",
         )
     )
-    return union_all(ascending(parts.where("wanted AND y0 != y1").drop("wanted"), "y"), corner_walls)
+    rising = ascending(parts.where("wanted AND y0 != y1").drop("wanted"), "y")
+    return union_all(rising, corner_walls)
+
 
+def _cut(edges: DataFrame, axis: str, size: str, part: str) -> DataFrame:
+    """Cut edges that ascend along an axis at every multiple of ``size``, numbering the ``part``.
 
-def _cut(edges: DataFrame, axis: str, tile_m: float) -> DataFrame:
-    """Cut edges that ascend along an axis at the tile borders, noting which ends are cuts."""
+    ``enters`` and ``leaves`` tell whether the first and the second end of a part are cuts.
+    """
     other = "x" if axis == "y" else "y"
-    tile = f"tile_{axis}"
-    near, far = f"{tile} * {literal(tile_m)}", f"({tile} + 1) * {literal(tile_m)}"
-    tiles = f"sequence({next_line(f'{axis}0', tile_m)} - 1, {next_line(f'{axis}1', tile_m)} - 1)"
+    near, far = f"{part} * {size}", f"({part} + 1) * {size}"
+    parts = f"sequence({next_line(f'{axis}0', size)} - 1, {next_line(f'{axis}1', size)} - 1)"
     ends = {
         f"{axis}0": f"if(enters, {near}, {axis}0)",
         f"{other}0": f"if(enters, {crossing(axis, near)}, {other}0)",
@@ -92,7 +105,7 @@ def _cut(edges: DataFrame, axis: str, tile_m: float) -> DataFrame:
         f"{other}1": f"if(leaves, {crossing(axis, far)}, {other}1)",
     }
     return (
-        edges.withColumn(tile, F.explode(F.expr(tiles)))
+        edges.withColumn(part, F.explode(F.expr(parts)))
         .withColumns({"enters": F.expr(f"{axis}0 <= {near}"), "leaves": F.expr(f"{axis}1 > {far}")})
         .withColumns({end: F.expr(formula) for end, formula in ends.items()})
     )

@@ -61,7 +61,7 @@ def polygon_edges(polygons: DataFrame) -> DataFrame:
 
 
 def ascending(edges: DataFrame, axis: str) -> DataFrame:
-    """Turn edges round where needed, so that they run towards greater ``x`` or ``y``."""
+    """Reverse edges where needed, so that they run towards greater ``x`` or ``y``."""
     swaps = {"x0": "x1", "y0": "y1", "x1": "x0", "y1": "y0"}
     return edges.withColumns(
         {end: F.expr(f"if({axis}0 <= {axis}1, {end}, {other})") for end, other in swaps.items()}
@@ -74,26 +74,24 @@ def crossing(axis: str, at: str) -> str:
     return f"({other}0 + try_divide(({at} - {axis}0) * ({other}1 - {other}0), {axis}1 - {axis}0))"
 
 
-def next_line(value: str, spacing: float, offset: float = 0.0) -> str:
+def next_line(value: str, spacing: str, offset: str = "0") -> str:
     """SQL text: the first ``n`` whose grid line ``n * spacing + offset`` is at or after a value."""
-    below = f"floor({value} / {literal(spacing)})"
-    return f"({below} + int({value} > {below} * {literal(spacing)} + {literal(offset)}))"
+    below = f"floor({value} / {spacing})"
+    return f"({below} + int({value} > {below} * {spacing} + {offset}))"
 
 
-def enclosed_runs(edges: DataFrame, spacing: float, offset: float = 0.0) -> DataFrame:
+def enclosed_runs(edges: DataFrame, spacing_m: float, offset_m: float = 0.0) -> DataFrame:
     """The grid points inside each polygon, as runs from ``start`` to before ``stop`` on a ``line``.
 
     A point on an edge counts as lying just to the right of it, or just above it if it is level.
     """
-    first, after = next_line("y0", spacing, offset), next_line("y1", spacing, offset)
-    height = f"line * {literal(spacing)} + {literal(offset)}"
+    spacing, offset = literal(spacing_m), literal(offset_m)
+    first, after, start = (next_line(value, spacing, offset) for value in ("y0", "y1", "x"))
     crossings = (
         edges.where(f"{first} < {after}")
         .withColumn("line", F.expr(f"explode(sequence({first}, {after} - 1))"))
-        .withColumn("x", F.expr(crossing("y", height)))
-        .selectExpr(
-            "outline_id", "geoid", "level_ft", "line", f"{next_line('x', spacing, offset)} AS start"
-        )
+        .withColumn("x", F.expr(crossing("y", f"line * {spacing} + {offset}")))
+        .selectExpr("outline_id", "geoid", "level_ft", "line", f"{start} AS start")
     )
     along = Window.partitionBy("outline_id", "line").orderBy("start")
     paired = crossings.withColumns(

@@ -7,11 +7,11 @@ from shorecount.functions.templates import formulas
 from shorecount.operators.population import backcast
 from shorecount.operators.population.vintages import UPPER_ESTIMATE
 from shorecount.operators.tables.joins import in_counties
-from shorecount.plans.ingest import listed_counties, load_counties, load_totals
+from shorecount.plans.ingest import load_totals
 from shorecount.plans.population import write_populations
 from shorecount.plans.reports import report
-from shorecount.session import checkpoint
-from shorecount.sources import responses
+from shorecount.session import checkpoint, side_by_side
+from shorecount.sources import county_list, responses
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import publish_csv
 
@@ -31,7 +31,7 @@ def national_backcast(inputs: Inputs, output: str, strict: bool = False) -> Data
 
 
 def national_backcast_upper(inputs: Inputs, output: str, strict: bool = False) -> DataFrame:
-    """Publish the national back-cast of estimates plus margins of error, and the homes behind it."""
+    """Publish the back-cast of estimates plus their margins of error, and the homes behind it."""
     units, totals = _load(inputs, output, strict)
     labels = (SURVEY_VARIABLES[TOTAL_VARIABLE], *VINTAGES)
     homes = units.where("surveyed").selectExpr(
@@ -44,13 +44,23 @@ def national_backcast_upper(inputs: Inputs, output: str, strict: bool = False) -
 
 def _load(inputs: Inputs, output: str, strict: bool) -> tuple[DataFrame, DataFrame]:
     """The block groups of the listed counties and the county totals, with all reports written."""
+    lines = county_list.parse_county_lines(inputs.read("county_list"))
+    counties = county_list.county_codes(lines)
     checked = checkpoint(responses.check_responses(inputs.read("responses")))
-    unanswered = responses.open_requests(checked, listed_counties(inputs))
+    unanswered = responses.open_requests(checked, counties)
     if strict and (gap := unanswered.first()):
         raise IncompleteFetch(f"no usable {gap.product} page {gap.page} for county {gap.fips}")
-    report(unanswered, output, "unanswered_requests")
-    report(responses.unusable_responses(checked), output, "quarantine")
 
-    counties = load_counties(inputs, output)
-    units = responses.delivered_units(responses.latest_records(checked))
-    return checkpoint(in_counties(units, counties)), load_totals(inputs, output)
+    def listed_units() -> DataFrame:
+        units = responses.delivered_units(responses.latest_records(checked))
+        return checkpoint(in_counties(units, counties))
+
+    units, totals, *_ = side_by_side(
+        inputs.spark,
+        listed_units,
+        lambda: load_totals(inputs, output),
+        lambda: report(unanswered, output, "unanswered_requests"),
+        lambda: report(responses.unusable_responses(checked), output, "quarantine"),
+        lambda: report(county_list.rejected_lines(lines), output, "rejected_county_lines"),
+    )
+    return units, totals

@@ -83,6 +83,8 @@ def population_series(inputs: Inputs, output: str) -> DataFrame:
 
 def require_balance(series: DataFrame, controls: DataFrame) -> None:
     """Raise ``UnbalancedSeries`` if a county's block groups miss its control in any year."""
-    off = audits.control_total_audit(series, controls).where("verdict = 'off'").first()
+    audit = audits.control_total_audit(series, controls)
+    # A sum over very many block groups may be off in its last digits without any being wrong.
+    off = audit.where("abs(gap) > 1e-9 * abs(control_population)").first()
     if off is not None:
         raise UnbalancedSeries(f"county {off.fips} is off by {off.gap} people in {off.year}")

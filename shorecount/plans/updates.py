@@ -4,8 +4,6 @@ Each compares the delivery with the table as it is stored and then writes once.
 stopped leaves the table as it was, and a run that is repeated finds nothing left to change.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,14 +73,16 @@ def refresh_backcast(inputs: Inputs, output: str) -> DataFrame:
     stored = table.read()
 
     totals = checkpoint(_changed_totals(load_totals(inputs, output), stored))
-    survey, census_long = (in_counties(inputs.read(name), totals) for name in ("survey", "census_long"))
-    redone = _with_controls(backcast(block_groups(survey, census_long), totals))
+    units = block_groups(
+        in_counties(inputs.read("survey"), totals), in_counties(inputs.read("census_long"), totals)
+    )
+    redone = _with_controls(backcast(units, totals)).withColumn("refreshed", F.lit(True))
     before = in_counties(stored, totals).selectExpr("geoid", "year", "population AS old_population")
-    table.upsert(redone.join(before, ["geoid", "year"], "left").withColumn("refreshed", F.lit(True)))
+    table.upsert(redone.join(before, ["geoid", "year"], "left"))
     return table.read().drop("control_housing", "control_population")
 
 
-def _merge(table: KeyedTable, first: DataFrame, delivered: DataFrame, values: Sequence[str]) -> None:
+def _merge(table: KeyedTable, first: DataFrame, delivered: DataFrame, values: list[str]) -> None:
     """Start a table from ``first`` unless it exists, then upsert what the delivery changes.
 
     A row's ``outcome`` is inserted, updated, unchanged, or kept if it was never delivered.

@@ -92,7 +92,8 @@ REFETCH_PLAN = f"""
 WITH {counties}, {verdicts},
 expected AS (
     SELECT unnest(['decennial', 'survey']) AS product, fips, 1 AS page FROM counties
-    UNION SELECT product, fips, page FROM verdicts WHERE fips IN (SELECT fips FROM counties)
+    UNION SELECT product, fips, page FROM verdicts
+    WHERE needed IS NOT NULL AND fips IN (SELECT fips FROM counties)
 )
 SELECT product, fips, page, count(response_id) AS attempts, max(fetched_at) AS last_fetched_at,
        last(http_status ORDER BY fetched_at, response_id) AS last_http_status

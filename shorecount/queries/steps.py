@@ -12,7 +12,6 @@ from shorecount.operators.flooding import elevation, exposure, layers
 from shorecount.operators.population import backcast, projection, vintages
 from shorecount.operators.tables import joins, reshape
 from shorecount.plans.exposure import gridded_land
-from shorecount.plans.ingest import listed_counties
 from shorecount.plans.population import (
     stored_backcast,
     stored_census,

@@ -105,8 +105,8 @@ def latest_records(checked: DataFrame) -> DataFrame:
         geoid.alias("geoid"),
         *DELIVERY_ORDER,
         F.expr(f"transform({value_positions}, position -> row[position]) AS entries"),
-    )
-    latest = latest_per_key(records.where("geoid IS NOT NULL"), ["product", "geoid"], DELIVERY_ORDER)
+    ).where("geoid IS NOT NULL")
+    latest = latest_per_key(records, ["product", "geoid"], DELIVERY_ORDER)
     numbers = F.transform("entries", parse_number)
     counts = F.transform(numbers, lambda number: F.when(number >= 0, F.abs(number)))
     return latest.withColumns({"fips": parent_key("geoid"), "entries": counts})
@@ -163,7 +163,7 @@ def open_requests(checked: DataFrame, counties: DataFrame) -> DataFrame:
     """
     first_pages = to_long(counties, ["fips"], {"product": list(PRODUCTS)}, page="1")
     requests = (
-        union_all(checked, first_pages)
+        union_all(checked.where(F.col("product").isin(*PRODUCTS)), first_pages)
         .groupBy("product", "fips", "page")
         .agg(
             F.expr("count_if(verdict = 'usable') AS answers"),

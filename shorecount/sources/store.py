@@ -115,13 +115,15 @@ class KeyedTable:
         untouched = full.join(changes, list(self.keys), "left_anti")
         return changes.drop("version").unionByName(untouched)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, which have unique keys, in place of stored rows with the same key."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Store rows with unique keys in place of any with the same key, and read them back."""
         versions = len(current_versions(self.spark, self.path))
         kind = "changes" if versions else "full"
-        _mark(self.spark, _write(self.spark, rows.write.format("parquet"), self.path, kind))
+        version = _write(self.spark, rows.write.format("parquet"), self.path, kind)
+        _mark(self.spark, version)
         if versions >= self.max_changes:
             publish(self.read(), self.path)
+        return self.spark.read.schema(self.schema).parquet(version)
 
 
 def _versions(folder: Folder) -> list[re.Match]:

@@ -1,6 +1,7 @@
 """Hand-kept spreadsheets of the homes and people that each census counted per county."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,22 +14,31 @@ from shorecount.functions.text import parse_number
 from shorecount.operators.tables.reshape import latest_per_key
 from shorecount.sources.xlsx import Cell, first_sheet_rows
 
-_SHEET_SCHEMA = "problem string, rows array<struct<fips: string, totals: array<string>>>"
-_ROW_TYPE = pa.struct({"fips": pa.string(), "totals": pa.list_(pa.string())})
-_SHEET_TYPE = pa.struct({"problem": pa.string(), "rows": pa.list_(_ROW_TYPE)})
+_ROW_SCHEMA = (
+    "file_name string, saved_at timestamp, "
+    "sheet struct<problem: string, row_no: int, fips: string, totals: array<string>>"
+)
+_SHEET_TYPE = pa.struct(
+    {
+        "problem": pa.string(),
+        "row_no": pa.int32(),
+        "fips": pa.string(),
+        "totals": pa.list_(pa.string()),
+    }
+)
+_ROWS_PER_BATCH = 10_000
 
 
 def open_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Each file with the ``rows`` of its first sheet as text, or the ``problem`` that skips it."""
-    # A workbook is small to move but slow to open, so the files are spread over all cores.
-    spread = workbooks.repartition(workbooks.sparkSession.sparkContext.defaultParallelism, "file_name")
-    sheets = spread.withColumn("sheet", F.arrow_udf(_read_sheets, _SHEET_SCHEMA)("content"))
-    return sheets.select("file_name", "saved_at", "sheet.*")
+    """The rows of each file's first sheet as text, or one row with the file's ``problem``."""
+    # A workbook is small to move but slow to open, so the files are spread evenly first.
+    spread = workbooks.hint("rebalance", "file_name")
+    return spread.mapInArrow(_read_files, _ROW_SCHEMA).select("file_name", "saved_at", "sheet.*")
 
 
 def skipped_workbooks(opened: DataFrame) -> DataFrame:
     """The files that give no totals: ``file_name, saved_at, problem``."""
-    return opened.where("problem IS NOT NULL").drop("rows")
+    return opened.where("problem IS NOT NULL").select("file_name", "saved_at", "problem")
 
 
 def workbook_totals(opened: DataFrame) -> DataFrame:
@@ -37,40 +47,43 @@ def workbook_totals(opened: DataFrame) -> DataFrame:
     Of a county's rows, the last one in the most recently saved file wins as a whole. A cell that
     holds no number counts as 0.
     """
-    rows = (
-        opened.selectExpr("file_name", "saved_at", "posexplode(rows) AS (row_no, county)")
-        .where("county.fips != ''")
-        .withColumns({"fips": zero_pad("county.fips", 5), "totals": F.col("county.totals")})
-        .drop("county")
-    )
+    rows = opened.where("fips != ''").drop("problem").withColumn("fips", zero_pad("fips", 5))
+    latest = latest_per_key(rows, ["fips"], ["saved_at", "file_name", "row_no"])
     numbers = F.transform("totals", lambda cell: F.zeroifnull(parse_number(cell)))
     totals = for_each("totals[{at}] AS {name}", at=range(len(TOTAL_COLUMNS)), name=TOTAL_COLUMNS)
-    latest = latest_per_key(rows, ["fips"], ["saved_at", "file_name", "row_no"])
     return latest.withColumn("totals", numbers).select("fips", *totals, "file_name")
 
 
-def _read_sheets(contents: pa.Array) -> pa.Array:
-    return pa.array([_read_sheet(content.as_py()) for content in contents], _SHEET_TYPE)
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        for name, saved_at, content in zip(files["file_name"], files["saved_at"], files["content"]):
+            for rows in _read_sheet(content.as_py()):
+                columns = [pa.repeat(name, len(rows)), pa.repeat(saved_at, len(rows)), rows]
+                yield pa.record_batch(columns, names=["file_name", "saved_at", "sheet"])
 
 
-def _read_sheet(content: bytes | None) -> dict:
-    if not content:
-        return {"problem": "empty_file"}
+def _read_sheet(content: bytes | None) -> list[pa.Array]:
+    """All rows of a sheet or none of them, since damage may show only near its end."""
     try:
-        rows = first_sheet_rows(content)
+        rows = first_sheet_rows(content) if content else iter([])
         header = {name: column for column, name in reversed(next(rows, {}).items())}
-        if "FIPS" not in header:
-            return {"problem": "no_fips_column"}
-        return {"rows": list(_county_rows(rows, header))}
+        if "FIPS" in header:
+            parts = batched(_county_rows(rows, header), _ROWS_PER_BATCH)
+            return [pa.array(part, _SHEET_TYPE) for part in parts]
+        problem = "no_fips_column" if content else "empty_file"
+    except MemoryError:
+        raise
     except Exception as error:
         # A damaged file can fail at any layer: archive, compression, XML or missing parts.
-        return {"problem": f"unreadable: {type(error).__name__}: {error}"}
+        problem = f"unreadable: {type(error).__name__}: {error}"
+    return [pa.array([{"problem": problem}], _SHEET_TYPE)]
 
 
 def _county_rows(rows: Iterator[dict[int, Cell]], header: dict[Cell, int]) -> Iterator[dict]:
-    for row in rows:
+    for row_no, row in enumerate(rows):
         code, *totals = (row.get(header.get(name)) for name in ("FIPS", *TOTAL_COLUMNS))
         yield {
+            "row_no": row_no,
             "fips": f"{code // 1:.0f}" if isinstance(code, float) else (code or "").strip(),
             "totals": [None if cell is None else str(cell) for cell in totals],
         }

@@ -34,7 +34,7 @@ def stream_survey(inputs: Inputs, output: str, pace: Pace = Pace()) -> DataFrame
     """Keep the survey table current as responses land."""
     folder = f"{output}/survey_stream"
     stream = inputs.stream("responses", pace.files_per_batch).where("product = 'survey'")
-    run(stream, lambda batch: _store(batch, folder), f"{folder}/checkpoint", pace)
+    run(stream, lambda batch: _store(batch, folder), folder, pace)
     return responses.survey_rows(records_table(inputs.spark, folder).read())
 
 
@@ -44,28 +44,28 @@ def stream_backcast(inputs: Inputs, output: str, pace: Pace = Pace()) -> DataFra
     populations = populations_table(inputs.spark, folder)
 
     def redo_counties(batch: DataFrame) -> None:
-        # Taken from the whole batch, not from what was new in it, so that a batch which was
-        # stopped between the two writes still gets its counties redone.
         touched = _store(batch, folder).select("fips").distinct()
         records = in_counties(records_table(inputs.spark, folder).read(), touched)
         estimates = backcast(checkpoint(responses.delivered_units(records)), stored_totals(inputs))
         # A block group never leaves the records, so this replaces every row of those counties.
         populations.upsert(by_year(estimates, "population"))
 
-    run(inputs.stream("responses", pace.files_per_batch), redo_counties, f"{folder}/checkpoint", pace)
+    run(inputs.stream("responses", pace.files_per_batch), redo_counties, folder, pace)
     return populations.read()
 
 
 def _store(batch: DataFrame, folder: str) -> DataFrame:
-    """Quarantine a batch's bad responses, upsert its newer records, and return all its records."""
+    """Quarantine a batch's bad responses. Upsert and return its records that aren't outdated.
+
+    A record that is stored already counts too. A batch that is repeated after a stop thus returns
+    the same records as it did the first time.
+    """
     checked = checkpoint(responses.check_responses(batch))
     quarantine_table(batch.sparkSession, folder).upsert(responses.unusable_responses(checked))
 
     table = records_table(batch.sparkSession, folder)
-    delivered = responses.latest_records(checked)
     order = F.struct(*responses.DELIVERY_ORDER)
     stored = table.read().select(*table.keys, order.alias("stored_order"))
-    compared = delivered.join(stored, list(table.keys), "left")
-    is_newer = F.col("stored_order").isNull() | (order > F.col("stored_order"))
-    table.upsert(compared.where(is_newer).drop("stored_order"))
-    return delivered
+    compared = responses.latest_records(checked).join(stored, list(table.keys), "left")
+    is_current = F.col("stored_order").isNull() | (order >= F.col("stored_order"))
+    return table.upsert(compared.where(is_current).drop("stored_order"))

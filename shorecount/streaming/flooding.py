@@ -1,19 +1,34 @@
-"""County totals of flooded land and people, kept current as flood layers are published."""
+"""County totals of flooded land and people, kept current as flood layers are published.
+
+Counting each cell once, however late it is listed again, means remembering every flooded cell.
+They are kept in a stored table rather than in streaming state, which would grow with the grid.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorecount.domain import WATER_LEVELS_FT
 from shorecount.functions.aggregates import sum_known
+from shorecount.functions.templates import for_each, formulas
 from shorecount.operators.flooding.layers import assigned_cells
-from shorecount.operators.tables.reshape import union_all
+from shorecount.operators.tables.joins import join_parent
+from shorecount.operators.tables.reshape import to_long
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import KeyedTable
 from shorecount.streaming.runner import Pace, run
 
+_FIRST_LISTED = formulas("first_{level}", level=WATER_LEVELS_FT)
+
+
+def listed_cells_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Every cell that has been listed, with when it was first published at each level."""
+    times = formulas("{name} timestamp", name=_FIRST_LISTED)
+    schema = ", ".join(["cell_id bigint, fips string, area double, population double", *times])
+    return KeyedTable(spark, f"{folder}/listed_cells", schema, ["cell_id"])
+
 
 def totals_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``stream_flooded_population`` maintains."""
+    """The totals that ``stream_flooded_population`` maintains."""
     schema = (
         "fips string, level_ft int, cell_count bigint, area double, people double, "
         "first_published_at timestamp"
@@ -24,22 +39,41 @@ def totals_table(spark: SparkSession, folder: str) -> KeyedTable:
 def stream_flooded_population(inputs: Inputs, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the flooded cells, land and people per county and water level current."""
     folder = f"{output}/flood_stream"
-    listings = inputs.stream("flooded", pace.files_per_batch).where(
-        F.col("level_ft").isin(*WATER_LEVELS_FT)
+    listed, totals = listed_cells_table(inputs.spark, folder), totals_table(inputs.spark, folder)
+
+    def redo_counties(batch: DataFrame) -> None:
+        written = listed.upsert(_earliest_listings(batch, inputs.read("cells"), listed.read()))
+        touched = written.select("fips").distinct()
+        totals.upsert(_county_totals(join_parent(listed.read(), touched, ["fips"], "left_semi")))
+
+    run(inputs.stream("flooded", pace.files_per_batch), redo_counties, folder, pace)
+    return totals.read()
+
+
+def _earliest_listings(batch: DataFrame, cells: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's cells with their earliest time per level, in the batch or before it."""
+    earliest = "min(published_at) FILTER (WHERE level_ft = {level}) AS new_{level}"
+    merged = "least(first_{level}, new_{level}) AS first_{level}"
+    return (
+        batch.where(F.col("level_ft").isin(*WATER_LEVELS_FT))
+        .groupBy("cell_id")
+        .agg(*for_each(earliest, level=WATER_LEVELS_FT))
+        .join(assigned_cells(cells), "cell_id")
+        .join(stored.select("cell_id", *_FIRST_LISTED), "cell_id", "left")
+        .select("cell_id", "fips", "area", "population", *for_each(merged, level=WATER_LEVELS_FT))
     )
-    # A cell counts once per level, but any of its listings may turn out to be the earliest.
-    once = listings.select("cell_id", "level_ft").dropDuplicates().withColumn("new", F.lit(True))
-    totals = (
-        union_all(once, listings)
-        .join(assigned_cells(inputs.read("cells")), "cell_id")
+
+
+def _county_totals(listed: DataFrame) -> DataFrame:
+    levels = {"level_ft": WATER_LEVELS_FT}
+    return (
+        to_long(listed, ["fips", "area", "population"], levels, published_at="first_{level_ft}")
+        .where("published_at IS NOT NULL")
         .groupBy("fips", "level_ft")
         .agg(
-            F.count_if("new").alias("cell_count"),
-            sum_known("area", where="new").alias("area"),
-            sum_known("population", where="new").alias("people"),
+            F.count("*").alias("cell_count"),
+            F.sum("area").alias("area"),
+            sum_known("population").alias("people"),
             F.min("published_at").alias("first_published_at"),
         )
     )
-    table = totals_table(inputs.spark, folder)
-    run(totals, table.upsert, f"{folder}/checkpoint", pace)
-    return table.read()

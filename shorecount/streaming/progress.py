@@ -48,5 +48,5 @@ def stream_fetch_progress(inputs: Inputs, output: str, pace: Pace = Pace()) -> D
         )
     )
     table = progress_table(inputs.spark, folder)
-    run(hours, table.upsert, f"{folder}/checkpoint", pace)
+    run(hours, table.upsert, folder, pace)
     return table.read()

@@ -16,7 +16,7 @@ class Pace:
     every: str | None = None
 
 
-def run(stream: DataFrame, apply: Callable[[DataFrame], None], folder: str, pace: Pace) -> None:
+def run(stream: DataFrame, apply: Callable[[DataFrame], object], folder: str, pace: Pace) -> None:
     """Pass the new or updated rows of each batch to ``apply``, keeping progress in ``folder``.
 
     After a stop the last batch may come again, so applying it twice must do no harm.
@@ -25,7 +25,7 @@ def run(stream: DataFrame, apply: Callable[[DataFrame], None], folder: str, pace
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: apply(batch))
-        .option("checkpointLocation", folder)
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .start()
     )

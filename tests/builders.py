@@ -76,7 +76,8 @@ def workbook(*sheets: Sequence[Sequence], shared: bool = True) -> bytes:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as file:
         for name, sheet in zip(names, sheets):
             rows = "".join(row(values, number) for number, values in enumerate(sheet, start=1))
-            file.writestr(f"xl/{name}", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
+            xml = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+            file.writestr(f"xl/{name}", xml)
         book = f'<workbook {main} xmlns:r="{kinds}"><sheets>{tabs}</sheets></workbook>'
         parts = [*(("worksheet", name) for name in names), ("sharedStrings", "/xl/strings.xml")]
         file.writestr("_rels/.rels", links(("officeDocument", "xl/workbook.xml")))

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from shorecount.sources import store
 from shorecount.sources.inputs import SCHEMAS
 
+Rows = DataFrame | pa.Table
+
 
 def at(minutes: float) -> datetime:
     """An instant, counted in minutes from an arbitrary midnight."""
@@ -76,13 +78,11 @@ def stopping_at(folder: str, after: int = 0) -> Iterator[None]:
         yield
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows | list[tuple]) -> None:
     """Assert equal columns, types and rows in any order, up to floating-point noise."""
-    found = actual.toArrow()
-    if isinstance(expected, DataFrame):
-        expected = expected.toArrow()
-    elif isinstance(expected, list):
+    if isinstance(expected, list):
         expected = arrow_table(actual.schema.toDDL(), expected)
+    found, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows

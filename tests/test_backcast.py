@@ -171,10 +171,11 @@ def test_conflicting_rows_stop_the_backcast(spark, tmp_path, name, row):
 
 
 def test_growth_is_linear_and_decline_exponential(spark):
+    units = {"up": (100, 150), "down": (80, 40), "new": (None, 40), "gone": (9, None)}
     history = table(
         spark,
         "geoid string, fips string, population_2000 double, population_2010 double",
-        [("up", "c", 100, 150), ("down", "c", 80, 40), ("new", "c", None, 40), ("gone", "c", 9, None)],
+        [(unit, "c", *people) for unit, people in units.items()],
     )
     controls = table(spark, "future_controls", [("c", 2030, 600), ("c", 2010, 1), ("x", 2030, 1)])
     trends = {"up": 250, "down": 40 * exp(2 * log(0.5)), "new": 40, "gone": None}

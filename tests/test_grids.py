@@ -1,6 +1,6 @@
 """Connectivity and distance on the grid, checked against flood fill and direct measurement."""
 
-from collections import Counter, defaultdict, namedtuple
+from collections import defaultdict, namedtuple
 
 import numpy as np
 import pytest
@@ -37,12 +37,13 @@ def people(cells):
 
 
 def made_up_coast():
-    """Speckled land round a corner of four tiles, a long winding creek, and the ends of the grid."""
+    """Speckled land where four tiles meet, a long winding creek, and the ends of the grid."""
     random = np.random.default_rng(4)
     speckled = [(x, y) for x in range(-30, 30) for y in range(-30, 30) if random.random() < 0.95]
     creek = [(x, 511 + x // 5 % 2) for x in range(-700, 700)]
     creek += [(x, 512 - x // 5 % 2) for x in range(-700, 700, 5)]
-    ends = [(-(2**31), -(2**31)), (2**31 - 1, 2**31 - 1), (2**31 - 2, 2**31 - 1), (-(2**31), 2**31 - 1)]
+    first, last = -(2**31), 2**31 - 1
+    ends = [(first, first), (last, last), (last - 1, last), (first, last)]
     places = speckled + creek + ends
     cells, flooded = [], [(-5, 3, at(0))]
     for number, (cell_id, (x, y)) in enumerate(zip(random.permutation(len(places)), places)):
@@ -118,7 +119,7 @@ def test_distance_to_the_nearest_marked_cell(spark, reach):
     places = np.array([(x, y) for x in range(-70, 70) for y in range(-20, 20)])
     marked = np.random.default_rng(6).choice(places, 6)
     distances = np.abs(places[:, None] - marked).max(axis=2).min(axis=1).clip(max=reach + 1)
-    assert len(Counter(distances)) == reach + 2
+    assert len(set(distances)) == reach + 2
     schema = "grid_x int, grid_y int"
     found = with_distance(table(spark, schema, places), table(spark, schema, marked), reach)
     assert_same_rows(found, [(*place, distance) for place, distance in zip(places, distances)])

@@ -15,10 +15,9 @@ def estimates_of(spark, units):
     survey = [row for g, (built, moe, _) in units.items() for row in survey_rows(g, built, moe)]
     counts = [row for g, (_, _, pphu) in units.items() for row in census_rows(g, 1, pphu, 0)]
     history = [(fips, *[400] * 8, *[1000] * 8) for fips in {geoid[:5] for geoid in units}]
-    return backcast.backcast(
-        backcast.block_groups(table(spark, "survey", survey), table(spark, "census_long", counts), True),
-        census.county_totals(table(spark, "county_history", history)),
-    )
+    tables = table(spark, "survey", survey), table(spark, "census_long", counts)
+    totals = census.county_totals(table(spark, "county_history", history))
+    return backcast.backcast(backcast.block_groups(*tables, margins=True), totals)
 
 
 def simulate(units, random):
@@ -77,7 +76,5 @@ def test_intervals_cover_the_backcast_and_ignore_partitioning(spark, settings, d
     """
     assert rows.where(broken).isEmpty()
     first_run = rows.toArrow()
-    settings(
-        {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
     assert_same_rows(population.backcast_intervals(spark, damaged_dir), first_run)

@@ -15,7 +15,15 @@ from shorecount.sources import store
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.workbooks import open_workbooks, workbook_totals
 from tests.builders import CENSUS_HEADER, SURVEY_HEADER, YEARS, census_rows, survey_rows, workbook
-from tests.support import assert_same_rows, at, read_rows, run_sql, stopping_at, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    read_rows,
+    run_sql,
+    stopping_at,
+    write_tables,
+)
 
 TOTALS_HEADER = ["FIPS", *(f"{kind}{year}" for kind in "hp" for year in YEARS)]
 
@@ -60,7 +68,8 @@ def test_upper_backcast_publishes_both_files_and_reports(spark, damaged_dir, raw
     expected_lines = homes.to_pandas().to_csv(index=False, na_rep="NA").splitlines()
     assert csv_lines(spark, tmp_path / "homes_upper") == expected_lines
 
-    reports = {path.name: store.read_published(spark, str(path)) for path in tmp_path.glob("reports/*")}
+    folders = tmp_path.glob("reports/*")
+    reports = {folder.name: store.read_published(spark, str(folder)) for folder in folders}
     assert_same_rows(reports["unanswered_requests"], run_sql(damaged_dir, ingest_sql.REFETCH_PLAN))
     for name in ("quarantine", "rejected_county_lines", "skipped_workbooks"):
         assert not reports[name].isEmpty()
@@ -121,7 +130,8 @@ def test_quarantine_holds_the_unusable_responses(spark, damaged_dir, tmp_path):
 
 def test_clashing_variables_are_null_and_reported(spark, tmp_path):
     survey = [("a", "B25034_002", 1, 1), ("a", "other", None, 1), *[("b", "other", 2, 1)] * 2]
-    homes = population.upper_homes(Inputs(spark, write_tables(tmp_path, survey=survey)), str(tmp_path))
+    inputs = Inputs(spark, write_tables(tmp_path, survey=survey))
+    homes = population.upper_homes(inputs, str(tmp_path))
     assert_same_rows(homes.select("geoid", "a2019"), [("a", None), ("b", 3)])
     clashes = store.read_published(spark, f"{tmp_path}/reports/clashing_variables")
     assert_same_rows(clashes, [("a", "a")])
@@ -161,13 +171,11 @@ def test_workbook_rows_and_their_merge(spark, damaged_dir, delivered_totals):
 
 
 def test_refresh_equals_a_full_backcast_on_the_merged_totals(spark, damaged_dir, delivered_totals):
-    old = {fips: [n or 0 for n in totals] for fips, *totals in read_rows(damaged_dir, "county_history")}
+    history = read_rows(damaged_dir, "county_history")
+    old = {fips: [total or 0 for total in totals] for fips, *totals in history}
     new = {fips: totals for fips, *totals in map(dict.values, delivered_totals.to_pylist())}
     changed = [fips for fips in new if new[fips] != old.get(fips)]
-    merged = delivered_totals.from_pylist(
-        [dict(zip(delivered_totals.column_names, [fips, *row])) for fips, row in (old | new).items()],
-        delivered_totals.schema,
-    )
+    merged = arrow_table("county_history", [(fips, *row) for fips, row in (old | new).items()])
     after = run_sql(damaged_dir, population_sql.POPULATION_BACKCAST, county_history=merged)
     expected = f"""
         SELECT geoid, fips, year, b.population AS old_population, a.population,
@@ -197,7 +205,9 @@ def test_refresh_writes_only_the_changed_counties(spark, tmp_path):
     assert deliver((1001, 8), (1002, 8)) == (pytest.approx({"01001": 8, "01002": 8}), {"01001"})
 
 
-@pytest.mark.parametrize("job", [updates.upsert_survey, updates.upsert_controls, updates.refresh_backcast])
+@pytest.mark.parametrize(
+    "job", [updates.upsert_survey, updates.upsert_controls, updates.refresh_backcast]
+)
 def test_a_stopped_or_repeated_update_gives_the_same_table(spark, tiny_dir, tmp_path, job):
     inputs, output = Inputs(spark, tiny_dir), str(tmp_path / "stopped")
     expected = job(inputs, str(tmp_path / "undisturbed"))

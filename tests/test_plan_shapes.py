@@ -87,6 +87,7 @@ def test_a_block_group_with_a_third_of_all_cells_is_split(spark, settings, final
         "rand(1) AS population",
     )
     counts = table(spark, "geoid string, population double", [(str(n), 7) for n in range(500)])
-    sums = raking.rake_cells(cells, counts).groupBy("geoid").agg(F.sum("population").alias("population"))
+    raked = raking.rake_cells(cells, counts)
+    sums = raked.groupBy("geoid").agg(F.sum("population").alias("population"))
     assert "SortMergeJoin(skew=true)" in final_plan(sums)
     assert_same_rows(sums, counts)

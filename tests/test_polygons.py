@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ def box(left, bottom, right, top):
 def outline_rows(polygons):
     """Rows for ``(owner, rings)`` pairs, where the owner is a geoid or a water level."""
     return [
-        (n, "block_group", owner, None, rings) if isinstance(owner, str) else
-        (n, "flood", None, owner, rings)
+        (n, "block_group", owner, None, rings)
+        if isinstance(owner, str)
+        else (n, "flood", None, owner, rings)
         for n, (owner, rings) in enumerate(polygons)
     ]
 
@@ -79,7 +81,7 @@ def bounds(polygons, geoid):
 def sampled_areas(polygons, geoid):
     """A block group's total area and its dry area by level, from a dense lattice."""
     low, high = bounds(polygons, geoid)
-    xs, ys = (low[i] + (high - low)[i] * (np.arange(n) + 0.5) / n for i, n in enumerate([1500, 500]))
+    xs, ys = (np.linspace(low[i], high[i], 2 * n + 1)[1::2] for i, n in enumerate([1500, 500]))
     land = union_covers(polygons, geoid, xs, ys)
     masks = [land, *(land & ~union_covers(polygons, level, xs, ys) for level in range(6))]
     return [mask.mean() * np.prod(high - low) for mask in masks]
@@ -120,10 +122,12 @@ def test_overlay_of_tangled_shapes_is_right_for_any_tiles(spark, seed, step):
     polygons = tangled_polygons(seed, step)
     outlines = table(spark, "outlines", outline_rows(polygons))
     coarse, fine = (sorted(overlay(outlines, tile_m).collect()) for tile_m in (4096.0, 128.0))
+    in_strips = sorted(overlay(outlines, edges_per_task=3).collect())
     assert [row.geoid for row in fine] == ["a", "b", "c"]
-    for row, other in zip(coarse, fine, strict=True):
+    for row, *others in zip(coarse, fine, in_strips, strict=True):
         areas = [row.total_area, *row.dry_area]
-        assert areas == pytest.approx([other.total_area, *other.dry_area], abs=1e-3)
+        for other in others:
+            assert areas == pytest.approx([other.total_area, *other.dry_area], abs=1e-3)
         assert areas == pytest.approx(sampled_areas(polygons, row.geoid), abs=0.002 * areas[0])
 
 
@@ -155,7 +159,8 @@ def test_outlines_that_enclose_nothing_are_reported(spark):
     shapes = [None, [], [None, [(0, 0), (1, 1), (None, 2)]], [[(0, 0), (1, 1), (3, 3)]]]
     rows = outline_rows([("a", rings) for rings in [*shapes, [[], box(0, 0, 1, 1)]]])
     problems = empty_outlines(table(spark, "outlines", rows)).select("outline_id", "problem")
-    assert_same_rows(problems, list(enumerate(["no_rings", "no_rings", "too_few_points", "no_area"])))
+    expected = ["no_rings", "no_rings", "too_few_points", "no_area"]
+    assert_same_rows(problems, list(enumerate(expected)))
 
 
 def test_exposure_of_an_outlined_coast(spark, tmp_path):
@@ -183,13 +188,13 @@ def test_a_centre_on_an_edge_is_judged_a_hair_to_the_right_and_above(spark, seed
 
     polygons, expected = tangled_polygons(seed, step), []
     exact = [(o, [tuple(map(Fraction, edge)) for edge in edges_of(rings)]) for o, rings in polygons]
-    for column, row in np.ndindex(14, 14):
-        x = 100 * (column - 7) + 50 + Fraction(1, 10**20)
-        y = 100 * (row - 7) + 50 + Fraction(1, 10**40)
+    for column, row in product(range(-7, 7), repeat=2):
+        x = 100 * column + 50 + Fraction(1, 10**20)
+        y = 100 * row + 50 + Fraction(1, 10**40)
         owners = {owner for owner, edges in exact if inside(edges, x, y)}
         geoids, levels = owners & set("abc"), owners & set(range(6))
         if geoids:
-            expected.append((column - 7, row - 7, min(geoids), min(levels, default=None), len(levels)))
+            expected.append((column, row, min(geoids), min(levels, default=None), len(levels)))
     assert_same_rows(rasterize(table(spark, "outlines", outline_rows(polygons))), expected)
 
 

@@ -89,6 +89,7 @@ def test_open_requests(spark):
         response(4, None, page=2, minute=1, status=None),
         response(3, None, page=2, minute=1, status=429),
         response(5, None, fips="72001", status=500),
+        response(6, GOOD, product="other"),
     ]
     counties = table(spark, "fips string", [("01001",), ("01001",)])
     expected = [("decennial", "01001", 2, 2, at(1), None), ("survey", "01001", 1, 0, None, None)]

@@ -46,7 +46,8 @@ def test_short_histories(spark):
     rows = [("none", "c", *[None] * 8), ("one", "c", *[None] * 7, 100), ("zero", "c", *[0] * 8)]
     controls = table(spark, "future_controls", [("c", 2020, 50)])
     found = state_space.state_space_projection(table(spark, SCHEMA, rows), controls)
-    assert_same_rows(found.select("geoid", "population"), [("none", None), ("one", 50), ("zero", 0)])
+    expected = [("none", None), ("one", 50), ("zero", 0)]
+    assert_same_rows(found.select("geoid", "population"), expected)
     assert_same_rows(state_space.state_space_projection(table(spark, SCHEMA, []), controls), [])
 
 
