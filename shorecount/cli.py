@@ -74,6 +74,7 @@ JOBS = {
     "refresh-backcast": (updates.refresh_backcast, {}),
     "exposure-report": (exposure.exposure_report, _SCENARIOS),
     "model-comparison": (exposure.model_comparison, _HEIGHTS),
+    "grid-dry-land": (exposure.grid_dry_land, {}),
     "overlay-dry-land": (exposure.overlay_dry_land, _TILE),
     "rasterize-outlines": (exposure.rasterize_outlines, _CELL),
     "stream-survey": (stream_survey, _PACE),

@@ -37,3 +37,10 @@ def array_of(template: str, **values: Iterable) -> Column:
 def sum_of(template: str, **values: Iterable) -> str:
     """SQL text that adds one term per value; null if any term is."""
     return f"({' + '.join(formulas(template, **values))})"
+
+
+def case_of(template: str, **values: Iterable) -> Column:
+    """The formula for the value that a row has in the column named by the first of ``values``."""
+    column = next(iter(values))
+    branches = formulas(f"WHEN {{{column}}} THEN {template}", **values)
+    return F.expr(f"CASE {column} {' '.join(branches)} END")

@@ -12,7 +12,7 @@ def collapse_spaces(text: Column | str) -> Column:
 
 
 def parsed_once(value: Column) -> Column:
-    """``value`` itself, in a form that later filters read instead of each parsing it again."""
+    """``value`` itself, in a form that later steps read instead of each parsing it again."""
     return F.explode(F.array(value))
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, CENSUS_YEARS
-from shorecount.functions.templates import for_each, formulas
+from shorecount.functions.templates import array_of, case_of, for_each, formulas
 from shorecount.models.regression import cross_fit, predict, ridge, with_fold
 from shorecount.operators.tables.joins import join_parent
-from shorecount.operators.tables.reshape import to_long
 from shorecount.session import checkpoint
 
 # Other ways to share out a county's people than by ``stock * pphu``.
@@ -38,7 +37,12 @@ _FEATURES = [*_WEIGHTS, *_UNRAKED]
 def cross_validate_correction(estimates: DataFrame, observed_counts: DataFrame) -> DataFrame:
     """Rows of ``geoid, year, fold, observed, backcast, corrected``, each predicted out of fold."""
     observed = observed_counts.selectExpr("geoid", "year", "population AS observed").dropna()
-    rows = checkpoint(with_fold(_features(estimates, observed)))
+    units = estimates.select(
+        *("geoid", "fips", "housing", "pphu", "group_quarters", "county_count", f"p{BASE_YEAR}"),
+        *formulas("stock_{year}", year=CENSUS_YEARS),
+        *formulas("population_{year}", year=CENSUS_YEARS),
+    )
+    rows = checkpoint(with_fold(_features(checkpoint(units), observed)))
     shares = cross_fit(rows, _FEATURES, "observed - backcast", ridge)
     corrected = f"greatest(backcast + nvl({predict(_FEATURES)}, 0), 0) AS corrected"
     return rows.withColumn("coefficients", shares).selectExpr(
@@ -47,24 +51,13 @@ def cross_validate_correction(estimates: DataFrame, observed_counts: DataFrame)
 
 
 def _features(estimates: DataFrame, observed: DataFrame) -> DataFrame:
-    counts = ["housing", "pphu", "group_quarters", "county_count", f"p{BASE_YEAR}"]
-    coverage = f"nvl(try_divide(housing, stock_{BASE_YEAR}), 1) AS coverage"
-    weights = (
-        to_long(
-            estimates,
-            ["geoid", "fips", coverage, *counts],
-            {"year": CENSUS_YEARS},
-            backcast="population_{year}",
-            stock="stock_{year}",
-        )
-        .where("backcast IS NOT NULL")
-        .withColumn("counted_stock", F.expr("stock * coverage"))
-        .withColumns({name: F.expr(formula) for name, formula in (_WEIGHTS | _UNRAKED).items()})
+    every_year = estimates.withColumn("year", F.explode(array_of("{year}", year=CENSUS_YEARS)))
+    rates = (
+        _with_alternatives(every_year)
+        .groupBy("fips", "year")
+        .agg(*for_each("try_divide(sum(backcast), sum({name})) AS {name}_rate", name=_WEIGHTS))
     )
-    rates = weights.groupBy("fips", "year").agg(
-        *for_each("try_divide(sum(backcast), sum({name})) AS {name}_rate", name=_WEIGHTS)
-    )
-    labelled = weights.join(observed, ["geoid", "year"])
+    labelled = _with_alternatives(estimates.join(observed, "geoid"))
     return join_parent(labelled, rates, ["fips", "year"]).selectExpr(
         "geoid",
         "year",
@@ -73,3 +66,15 @@ def _features(estimates: DataFrame, observed: DataFrame) -> DataFrame:
         *formulas("nvl({name} * {name}_rate - backcast, 0) AS {name}", name=_WEIGHTS),
         *formulas("nvl({name} - backcast, 0) AS {name}", name=_UNRAKED),
     )
+
+
+def _with_alternatives(rows: DataFrame) -> DataFrame:
+    """Add the ``backcast`` of each row's year, and the weights and estimates that rival it."""
+    coverage = f"nvl(try_divide(housing, stock_{BASE_YEAR}), 1)"
+    return (
+        rows.withColumn("backcast", case_of("population_{year}", year=CENSUS_YEARS))
+        .where("backcast IS NOT NULL")
+        .withColumn("stock", case_of("stock_{year}", year=CENSUS_YEARS))
+        .withColumn("counted_stock", F.expr(f"stock * {coverage}"))
+        .withColumns({name: F.expr(formula) for name, formula in (_WEIGHTS | _UNRAKED).items()})
+    )

@@ -12,7 +12,7 @@ of values per pattern of gaps, of which there are at most 256, and the likelihoo
 sums. Each block group's final state is then a weighted sum of its own values.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, CENSUS_YEARS, Z_90
 from shorecount.functions.templates import array_of, formulas, literal, sum_of
-from shorecount.operators.population.projection import future_years, with_county_scale
+from shorecount.operators.population.projection import controlled_trends
 from shorecount.session import checkpoint
 from shorecount.sources.literals import inline_table
 
@@ -114,35 +114,39 @@ def state_space_projection(estimates: DataFrame, controls: DataFrame) -> DataFra
     """
     series = checkpoint(as_series(estimates))
     model, patterns = fit_trend_model(series)
-    damping, level, slope, noise = (literal(float(value)) for value in vars(model).values())
+    states = _final_states(series, model, patterns)
+    root, variance = _forecast(model)
+    margin = f"{Z_90} * sqrt({variance})"
+    return controlled_trends(states, controls, F.expr(_people(root))).selectExpr(
+        "geoid",
+        "fips",
+        "year",
+        "trend AS forecast",
+        "scale * trend AS population",
+        "scale * " + _people(f"{root} - {margin}") + " AS low",
+        "scale * " + _people(f"{root} + {margin}") + " AS high",
+    )
+
+
+def _forecast(model: TrendModel) -> tuple[str, str]:
+    """SQL text: the mean and the variance of the value in ``year``, given the final state."""
+    damping, level, slope, noise = (literal(float(value)) for value in astuple(model))
     decades = f"((year - {BASE_YEAR}) / 10)"
 
-    def powers(ratio: str) -> str:
+    def geometric_sum(ratio: str) -> str:
         return f"(1 - pow({ratio}, {decades})) / (1 - {ratio})"
 
-    reach = f"({damping} * {powers(damping)})"
-    slope_shocks = (
+    # How far today's slope carries the level, and the same, squared, for all later slope shocks.
+    reach = f"({damping} * {geometric_sum(damping)})"
+    later_reach = (
         f"pow({damping} / (1 - {damping}), 2)"
-        f" * ({decades} - 2 * {powers(damping)} + {powers(f'{damping} * {damping}')})"
+        f" * ({decades} - 2 * {geometric_sum(damping)} + {geometric_sum(f'pow({damping}, 2)')})"
     )
     variance = (
         f"level_variance + 2 * {reach} * covariance + {reach} * {reach} * slope_variance"
-        f" + {level} * {decades} + {slope} * greatest({slope_shocks}, 0) + {noise}"
-    )
-    forecasts = (
-        future_years(_final_states(series, model, patterns), controls)
-        .selectExpr("*", f"level + slope * {reach} AS root", f"{Z_90} * sqrt({variance}) AS margin")
-        .withColumn("trend", F.expr(_people("root")))
-    )
-    return with_county_scale(forecasts).selectExpr(
-        "geoid",
-        "fips",
-        "year",
-        "trend AS forecast",
-        "scale * trend AS population",
-        f"scale * {_people('root - margin')} AS low",
-        f"scale * {_people('root + margin')} AS high",
+        f" + {level} * {decades} + {slope} * greatest({later_reach}, 0) + {noise}"
     )
+    return f"level + slope * {reach}", variance
 
 
 def _people(root: str) -> str:

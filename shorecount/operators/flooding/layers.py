@@ -63,6 +63,13 @@ def dry_land(cells: DataFrame, flooded: DataFrame) -> DataFrame:
     return sums.withColumn("fips", parent_key("geoid"))
 
 
+def land_from_rows(dry_areas: DataFrame) -> DataFrame:
+    """Rows of ``geoid, level_ft, dry_area`` in the layout of ``dry_land``, with its areas only."""
+    areas = array_of("max(dry_area) FILTER (WHERE level_ft = {level})", level=WATER_LEVELS_FT)
+    land = dry_areas.groupBy("geoid").agg(areas.alias("dry_area"))
+    return land.withColumn("fips", parent_key("geoid"))
+
+
 def share_lost(level_ft: int | str, dry: str = "dry_area") -> str:
     """SQL text: the share of today's dry land that is lost at a level.
 

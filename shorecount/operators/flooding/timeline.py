@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, CENSUS_YEARS, PLANNING_LEVEL_FT, SCENARIOS
-from shorecount.functions.templates import for_each, formulas, literal
+from shorecount.functions.templates import case_of, for_each, formulas, literal, sum_of
 from shorecount.operators.flooding.exposure import with_exposure
 from shorecount.operators.flooding.layers import share_lost
 from shorecount.operators.tables.reshape import roll_up, to_long
@@ -90,9 +90,8 @@ def projected_exposure(
         sum_of("{share} * in_{decade}", decade=shares, share=map(literal, shares.values()))
         for shares in weights
     ]
-    cases = " ".join(formulas("WHEN {year} THEN {blend}", year=scenarios, blend=blends))
     rows = in_scenarios(shore.withColumnRenamed("population", f"in_{BASE_YEAR}"), scenarios)
-    rows = rows.withColumn("population", F.expr(f"CASE year {cases} END"))
+    rows = rows.withColumn("population", case_of("{blend}", year=scenarios, blend=blends))
     return county_exposure(with_exposure(rows), "population")
 
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, CENSUS_YEARS
 from shorecount.functions.numeric import slope_across
 from shorecount.functions.templates import for_each
 from shorecount.operators.population.backcast import by_year
-from shorecount.operators.tables.joins import attach_group_totals, join_parent
+from shorecount.operators.tables.joins import join_parent
 from shorecount.operators.tables.reshape import union_all
 from shorecount.session import checkpoint
 
@@ -38,25 +38,27 @@ def project(
     )
     ahead = f"(year - {base_year})"
     trend = F.expr(f"if(slope >= 0, base + slope * {ahead}, base * exp(rate * {ahead}))")
-    trends = future_years(growth, controls, base_year).withColumn("trend", trend)
-    return with_county_scale(trends).selectExpr(
+    return controlled_trends(growth, controls, trend, base_year).selectExpr(
         "geoid", "fips", "year", "trend", "trend * scale AS population", *keep
     )
 
 
-def future_years(units: DataFrame, controls: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
-    """One row per block group and ``year`` that its county is projected for, with the ``control``.
+def controlled_trends(
+    units: DataFrame, controls: DataFrame, trend: Column, base_year: int = BASE_YEAR
+) -> DataFrame:
+    """Each block group's ``trend`` in every ``year`` that its county is projected for.
 
-    The block groups are computed once, because scaling reads them twice.
+    ``scale`` makes the trends of a county and year sum to their control. The trend is evaluated
+    twice, for the sums and for the result, so that no row per year is ever shuffled.
     """
-    ahead = controls.where(F.col("year") > base_year).withColumnRenamed("population", "control")
-    return join_parent(checkpoint(units), ahead, ["fips"], "inner")
+    units = checkpoint(units)
 
+    def in_years(county_years: DataFrame) -> DataFrame:
+        return join_parent(units, county_years, ["fips"], "inner").withColumn("trend", trend)
 
-def with_county_scale(trends: DataFrame) -> DataFrame:
-    """Add the ``scale`` that makes the trends of a county and year sum to their control."""
+    ahead = controls.where(F.col("year") > base_year).withColumnRenamed("population", "control")
     scale = F.expr("try_divide(max(control), sum(trend)) AS scale")
-    return attach_group_totals(trends, ["fips", "year"], scale)
+    return in_years(in_years(ahead).groupBy("fips", "year").agg(scale))
 
 
 def population_series(estimates: DataFrame, controls: DataFrame) -> DataFrame:

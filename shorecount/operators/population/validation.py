@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.domain import BASE_YEAR, PAST_YEARS
+from shorecount.domain import BASE_YEAR, CENSUS_YEARS, PAST_YEARS
 from shorecount.functions.numeric import drop_noise
-from shorecount.operators.population.backcast import by_year
+from shorecount.functions.templates import case_of
 from shorecount.operators.population.projection import project
 from shorecount.operators.tables.quantiles import interpolated_quantile, with_running_weight
 from shorecount.session import checkpoint
@@ -50,7 +50,8 @@ def error_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def holdout_errors(estimates: DataFrame, observed_counts: DataFrame) -> DataFrame:
     """Errors of the back-cast against past block-group counts, per county and census."""
     observed = observed_counts.selectExpr("geoid", "year", "population AS observed")
-    pairs = by_year(estimates, "population").join(observed, ["geoid", "year"])
+    in_that_year = case_of("population_{year}", year=CENSUS_YEARS)
+    pairs = estimates.join(observed, "geoid").withColumn("population", in_that_year)
     return error_summary(pairs, ["fips", "year"])
 
 

@@ -61,14 +61,15 @@ def _slotted(table: LongTable) -> DataFrame:
     A row whose variable fills no column is emitted twice: once to make its geoid present, and once
     under a ``stray`` key of its own, where it is only checked for conflicts.
     """
+    keys = "nvl2(slot, array(''), array('', concat('=', variable)))"
     return (
         table.rows.withColumn("slot", rank_in(F.col("variable"), list(table.variables)))
-        .withColumn("stray", F.expr("explode(nvl2(slot, array(NULL), array(NULL, variable)))"))
+        .withColumn("stray", F.explode(F.expr(keys)))
         .selectExpr(
             "geoid",
             "stray",
-            "nvl2(stray, 1, slot) AS slot",
-            f"stray IS NULL AS {table.flag}",
+            "if(stray = '', slot, 1) AS slot",
+            f"stray = '' AS {table.flag}",
             *(f"nvl({name}, double('NaN')) AS {table.flag}_{name}" for name in table.measures),
         )
     )

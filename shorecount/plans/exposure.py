@@ -20,15 +20,28 @@ def gridded_land(inputs: Inputs) -> DataFrame:
 
 
 def peopled_land(inputs: Inputs) -> DataFrame:
-    """The gridded land with each block group's counted population."""
-    return exposure.with_population(gridded_land(inputs), stored_census(inputs))
+    """The dry land with each block group's counted population.
+
+    Measuring the grid is by far the largest step of any exposure job. If the inputs locate a
+    ``dry_land`` table, from an earlier job or from other software, it is used instead.
+    """
+    if "dry_land" in inputs.locations:
+        land = layers.land_from_rows(inputs.read("dry_land"))
+    else:
+        land = gridded_land(inputs)
+    return exposure.with_population(land, stored_census(inputs))
 
 
 def tidal_land(inputs: Inputs) -> DataFrame:
-    """The gridded land with each block group's counted population and highest tide."""
+    """The dry land with each block group's counted population and highest tide."""
     return exposure.with_tide(peopled_land(inputs), inputs.read("tides"))
 
 
+def grid_dry_land(inputs: Inputs, output: str) -> DataFrame:
+    """Publish the dry land of each block group on the grid, per water level."""
+    return publish(layers.dry_land_area(gridded_land(inputs)), f"{output}/grid_dry_land")
+
+
 def exposure_report(
     inputs: Inputs, output: str, scenarios: timeline.Scenarios = SCENARIOS
 ) -> DataFrame:
@@ -66,7 +79,7 @@ def overlay_dry_land(inputs: Inputs, output: str, tile_m: float = TILE_M) -> Dat
         "dry_area[level_ft] AS dry_area",
         f"{layers.share_lost('level_ft')} AS loss",
     )
-    return publish(rows, f"{output}/dry_land")
+    return publish(rows, f"{output}/overlay_dry_land")
 
 
 def rasterize_outlines(inputs: Inputs, output: str, cell_m: float = CELL_M) -> DataFrame:

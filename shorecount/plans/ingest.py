@@ -29,24 +29,19 @@ def load_totals(inputs: Inputs, output: str) -> DataFrame:
     return workbooks.workbook_totals(opened)
 
 
-def load_responses(inputs: Inputs, output: str, product: str | None = None) -> DataFrame:
-    """Check the responses of one or all products, parsing each once, and quarantine bad ones."""
-    fetched = inputs.read("responses")
-    if product is not None:
-        fetched = fetched.where(F.col("product") == product)
+def load_records(inputs: Inputs, output: str, product: str) -> DataFrame:
+    """Read each block group's latest delivery of one product, and quarantine bad responses."""
+    fetched = inputs.read("responses").where(F.col("product") == product)
     checked = checkpoint(responses.check_responses(fetched))
     report(responses.unusable_responses(checked), output, "quarantine")
-    return checked
-
-
-def load_records(inputs: Inputs, output: str, product: str) -> DataFrame:
-    """The latest usable delivery of each block group in one product."""
-    return responses.latest_records(load_responses(inputs, output, product))
+    return responses.latest_records(checked)
 
 
 def validate_responses(inputs: Inputs, output: str) -> DataFrame:
     """Give every response a verdict and set the unusable ones aside."""
-    return responses.verdicts(load_responses(inputs, output))
+    checked = checkpoint(responses.check_responses(inputs.read("responses")).drop("rows"))
+    report(responses.unusable_responses(checked), output, "quarantine")
+    return responses.verdicts(checked)
 
 
 def refetch_plan(inputs: Inputs, output: str) -> DataFrame:

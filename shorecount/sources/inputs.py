@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shorecount.domain import TOTAL_COLUMNS
 from shorecount.sources import raw_files
 from shorecount.sources.folders import Folder
-from shorecount.sources.store import CSV_OPTIONS
+from shorecount.sources.store import CSV_OPTIONS, published_folder
 
 SCHEMAS = {
     "county_list": "line_no bigint, line string",
@@ -28,6 +28,7 @@ SCHEMAS = {
         "population double"
     ),
     "flooded": "cell_id bigint, level_ft int, published_at timestamp",
+    "dry_land": "geoid string, level_ft int, dry_area double",
     "tides": "fips string, tide_ft int",
     "outlines": (
         "outline_id bigint, layer string, geoid string, level_ft int, "
@@ -49,7 +50,8 @@ class Inputs:
 
     A table lies at ``<folder>/<name>.parquet`` unless ``locations`` gives another path or glob.
     The ending of a location chooses its reader: raw files as described in ``raw_files``, ``.csv``
-    with a header and ``NA`` for null, and Parquet for everything else.
+    with a header and ``NA`` for null, and Parquet for everything else. A location may also be a
+    table that another job has published.
     """
 
     spark: SparkSession
@@ -78,7 +80,7 @@ class Inputs:
         reader = self.spark.read.schema(SCHEMAS[name])
         if ending == ".csv":
             return reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False).csv(path)
-        return reader.parquet(path)
+        return reader.parquet(published_folder(self.spark, path) or path)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A Parquet table as a stream of the files that it has now and gains later."""

@@ -4,7 +4,7 @@ A body is a JSON array of arrays whose first row names the columns. Bodies are p
 are read, inside the JVM, and only the values that they hold are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import CENSUS_VARIABLES, SURVEY_VARIABLES
@@ -27,13 +27,10 @@ PRODUCTS = {
     },
 }
 
-# Of two deliveries of a block group, the one that sorts later by these columns wins.
-DELIVERY_ORDER = ("fetched_at", "response_id", "row_no")
+# One delivery of a block group's values, in the order of ``PRODUCTS``. Of two, the greater wins.
+_DELIVERY = "struct<fetched_at timestamp, response_id bigint, row_no int, entries array<double>>"
 
-RECORD_SCHEMA = (
-    "product string, geoid string, fips string, fetched_at timestamp, response_id bigint, "
-    "row_no int, entries array<double>"
-)
+RECORD_SCHEMA = "geoid string, fips string, " + ", ".join(f"{p} {_DELIVERY}" for p in PRODUCTS)
 
 # Spark's parser checks the tokens, but accepts nested values and text after the closing bracket.
 _FLAT_ARRAY = r'\[(?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+")*+\]'
@@ -42,10 +39,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Add each delivery's ``fips`` and ``verdict``: failed, malformed, incomplete or usable.
+    """Add each response's ``fips`` and ``verdict``: failed, malformed, incomplete or usable.
 
-    A usable response trades its ``body`` for its data ``rows`` and the ``positions`` of the
-    geography and value columns in them. The others keep the body, for the quarantine.
+    A usable response trades its ``body`` for ``rows`` of geoid and values, and their number,
+    ``data_rows``. The others keep the body, for the quarantine.
     """
     flat = F.when((F.col("http_status") == 200) & F.col("body").rlike(_FLAT_TABLE), F.col("body"))
     table = F.from_json(flat, "array<array<string>>", _STRICT_JSON)
@@ -61,99 +58,84 @@ def check_responses(responses: DataFrame) -> DataFrame:
                  THEN 'usable'
              ELSE 'incomplete' END
     """
-    positions = "transform(needed, name -> int(array_position(header, name)) - 1)"
+    positions = F.expr("transform(needed, name -> int(array_position(header, name)) - 1)")
+    usable, after_header = F.col("verdict") == "usable", F.slice("parsed", 2, F.size("parsed"))
     return (
         responses.withColumn("parsed", parsed_once(table))
         .withColumns(
             {"header": F.get("parsed", 0), "needed": F.try_element_at(needed, F.col("product"))}
         )
         .withColumn("verdict", F.expr(verdict))
-        .selectExpr(
-            "* EXCEPT (body, parsed, header, needed, verdict)",
-            "if(verdict = 'usable', NULL, body) AS body",
-            "verdict",
-            "concat(state_code, county_code) AS fips",
-            "if(verdict = 'usable', slice(parsed, 2, size(parsed)), NULL) AS rows",
-            f"if(verdict = 'usable', {positions}, NULL) AS positions",
+        .withColumn("positions", parsed_once(positions))
+        .withColumns(
+            {
+                "body": F.when(~usable, F.col("body")),
+                "fips": F.concat("state_code", "county_code"),
+                "data_rows": F.when(usable, F.size("parsed") - 1),
+                "rows": F.when(usable, F.transform(after_header, _read_row)),
+            }
         )
+        .drop("parsed", "header", "needed", "positions")
     )
 
 
+def _read_row(row: Column) -> Column:
+    """A data row's ``geoid`` and ``entries``. Placeholders, which are negative, become null."""
+    positions = F.col("positions")
+    codes = [(row[positions[at]], width) for at, width in enumerate(GEOGRAPHY.values())]
+    value_positions = F.slice(positions, len(GEOGRAPHY) + 1, F.size(positions))
+    numbers = F.transform(value_positions, lambda position: parse_number(row[position]))
+    entries = F.transform(numbers, lambda number: F.when(number >= 0, F.abs(number)))
+    return F.struct(join_codes(*codes).alias("geoid"), entries.alias("entries"))
+
+
 def verdicts(checked: DataFrame) -> DataFrame:
     """One row per response, with its number of data rows if it is usable."""
-    data_rows = "nvl2(rows, size(rows), NULL) AS data_rows"
-    return checked.selectExpr("response_id", "product", "fips", "verdict", data_rows).distinct()
+    return checked.select("response_id", "product", "fips", "verdict", "data_rows").distinct()
 
 
 def unusable_responses(checked: DataFrame) -> DataFrame:
     """The responses to set aside, once each, as delivered and with their verdict."""
-    return checked.where("verdict != 'usable'").drop("fips", "rows", "positions").distinct()
+    return checked.where("verdict != 'usable'").drop("fips", "data_rows", "rows").distinct()
 
 
 def latest_records(checked: DataFrame) -> DataFrame:
-    """The data row that wins for each product and block group, as in ``RECORD_SCHEMA``.
-
-    ``entries`` follows the order of ``PRODUCTS``. Placeholders, which are negative, become null.
-    """
-    rows = checked.selectExpr("* EXCEPT (rows)", "posexplode(rows) AS (row_no, row)")
-    geoid = join_codes(
-        *((F.expr(f"row[positions[{at}]]"), width) for at, width in enumerate(GEOGRAPHY.values()))
+    """One row per block group with each product's winning delivery, as in ``RECORD_SCHEMA``."""
+    deliveries = checked.select("*", F.posexplode("rows").alias("row_no", "row")).selectExpr(
+        "product", "row.geoid", "struct(fetched_at, response_id, row_no, row.entries) AS delivery"
     )
-    value_positions = f"slice(positions, {len(GEOGRAPHY) + 1}, size(positions))"
-    records = rows.select(
-        "product",
-        geoid.alias("geoid"),
-        *DELIVERY_ORDER,
-        F.expr(f"transform({value_positions}, position -> row[position]) AS entries"),
-    ).where("geoid IS NOT NULL")
-    latest = latest_per_key(records, ["product", "geoid"], DELIVERY_ORDER)
-    numbers = F.transform("entries", parse_number)
-    counts = F.transform(numbers, lambda number: F.when(number >= 0, F.abs(number)))
-    return latest.withColumns({"fips": parent_key("geoid"), "entries": counts})
-
-
-def product_units(records: DataFrame, product: str, *keep: str) -> DataFrame:
-    """One product's records in the layout of ``census_units`` or ``survey_units``."""
-    names = PRODUCTS[product].values()
-    values = for_each("entries[{at}] AS {name}", at=range(len(names)), name=names)
-    return records.where(F.col("product") == product).select("geoid", "fips", *values, *keep)
+    winners = for_each("max(delivery) FILTER (WHERE product = '{name}') AS {name}", name=PRODUCTS)
+    latest = deliveries.where("geoid IS NOT NULL").groupBy("geoid").agg(*winners)
+    return latest.select("geoid", parent_key("geoid").alias("fips"), *PRODUCTS)
 
 
 def delivered_units(records: DataFrame) -> DataFrame:
-    """Both products side by side, in the layout of ``block_groups`` with margins."""
+    """The records in the layout of ``block_groups`` with margins."""
     values = [
-        f"max(if(product = '{product}', entries[{at}], NULL)) AS {name}"
+        f"{product}.entries[{at}] AS {name}"
         for product, names in PRODUCTS.items()
         for at, name in enumerate(names.values())
     ]
-    return records.groupBy("geoid", "fips").agg(
-        F.expr("max(product = 'survey') AS surveyed"),
-        F.expr("max(product = 'decennial') AS counted"),
-        *map(F.expr, values),
-    )
+    present = ["survey IS NOT NULL AS surveyed", "decennial IS NOT NULL AS counted"]
+    return records.selectExpr("geoid", "fips", *present, *values)
 
 
 def census_rows(records: DataFrame) -> DataFrame:
     """The long census table: ``geoid, fips, variable, value, response_id``."""
-    return to_long(
-        product_units(records, "decennial", "response_id"),
-        ["geoid", "fips"],
-        {"variable": list(CENSUS_VARIABLES), "label": list(CENSUS_VARIABLES.values())},
-        value="{label}",
-        response_id="response_id",
-    ).drop("label")
+    return _long_rows(records, "decennial", list(CENSUS_VARIABLES), value="entries[{at}]")
 
 
 def survey_rows(records: DataFrame) -> DataFrame:
     """The long survey table: ``geoid, fips, variable, estimate, moe, response_id``."""
-    return to_long(
-        product_units(records, "survey", "response_id"),
-        ["geoid", "fips"],
-        {"variable": list(SURVEY_VARIABLES), "label": list(SURVEY_VARIABLES.values())},
-        estimate="estimate_{label}",
-        moe="moe_{label}",
-        response_id="response_id",
-    ).drop("label")
+    pairs = {"estimate": "entries[2 * {at}]", "moe": "entries[2 * {at} + 1]"}
+    return _long_rows(records, "survey", list(SURVEY_VARIABLES), **pairs)
+
+
+def _long_rows(records: DataFrame, product: str, codes: list[str], **measures: str) -> DataFrame:
+    delivered = records.where(f"{product} IS NOT NULL").select("geoid", "fips", f"{product}.*")
+    labels = {"variable": codes, "at": range(len(codes))}
+    rows = to_long(delivered, ["geoid", "fips"], labels, **measures, response_id="response_id")
+    return rows.drop("at")
 
 
 def open_requests(checked: DataFrame, counties: DataFrame) -> DataFrame:

@@ -70,14 +70,20 @@ def publish_csv(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS).csv(version)
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet table that was last published at ``path``."""
+def published_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the files that were last published at ``path``, if any were."""
     versions = current_versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"nothing is published at {path}")
     if len(versions) > 1:
         raise ValueError(f"{path} has been updated by key; read it as a KeyedTable")
-    return spark.read.parquet(versions[0])
+    return versions[0] if versions else None
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table that was last published at ``path``."""
+    folder = published_folder(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return spark.read.parquet(folder)
 
 
 @dataclass(frozen=True)

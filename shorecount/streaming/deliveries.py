@@ -1,8 +1,8 @@
 """The survey table and the back-cast, kept current as responses land in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shorecount.functions.templates import for_each
 from shorecount.operators.population.backcast import backcast, by_year
 from shorecount.operators.tables.joins import in_counties
 from shorecount.plans.population import stored_totals
@@ -15,7 +15,7 @@ from shorecount.streaming.runner import Pace, run
 
 def records_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The winning delivery of each product and block group that a stream has seen."""
-    return KeyedTable(spark, f"{folder}/records", responses.RECORD_SCHEMA, ["product", "geoid"])
+    return KeyedTable(spark, f"{folder}/records", responses.RECORD_SCHEMA, ["geoid"])
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -55,17 +55,12 @@ def stream_backcast(inputs: Inputs, output: str, pace: Pace = Pace()) -> DataFra
 
 
 def _store(batch: DataFrame, folder: str) -> DataFrame:
-    """Quarantine a batch's bad responses. Upsert and return its records that aren't outdated.
-
-    A record that is stored already counts too. A batch that is repeated after a stop thus returns
-    the same records as it did the first time.
-    """
+    """Quarantine a batch's bad responses, merge in the rest, and return the records it touches."""
     checked = checkpoint(responses.check_responses(batch))
     quarantine_table(batch.sparkSession, folder).upsert(responses.unusable_responses(checked))
 
-    table = records_table(batch.sparkSession, folder)
-    order = F.struct(*responses.DELIVERY_ORDER)
-    stored = table.read().select(*table.keys, order.alias("stored_order"))
-    compared = responses.latest_records(checked).join(stored, list(table.keys), "left")
-    is_current = F.col("stored_order").isNull() | (order >= F.col("stored_order"))
-    return table.upsert(compared.where(is_current).drop("stored_order"))
+    table, products = records_table(batch.sparkSession, folder), responses.PRODUCTS
+    stored = table.read().select("geoid", *for_each("{name} AS stored_{name}", name=products))
+    compared = responses.latest_records(checked).join(stored, "geoid", "left")
+    winners = for_each("greatest({name}, stored_{name}) AS {name}", name=products)
+    return table.upsert(compared.select("geoid", "fips", *winners))

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shorecount.session import CHECKPOINT_SETTING, build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 # Per table: the columns that may be null, and whether whole rows may be repeated.
 _DAMAGE = {
@@ -34,6 +36,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Hundreds of short queries spend less time with only the JVM's quick compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
@@ -87,3 +93,9 @@ def damaged_dir(sample_dir, tmp_path_factory):
         order = random.permutation(np.repeat(np.arange(len(rows)), copies))
         pq.write_table(rows.take(order), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """Small made-up tables that are full of zeros, negatives, ties and unmatched keys."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=11))

@@ -53,9 +53,10 @@ def read_rows(data_dir: str, name: str) -> list[tuple]:
 
 def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables, which ``tables`` add to or replace."""
+    paths = {name: Path(data_dir, f"{name}.parquet") for name in SCHEMAS}
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        stored = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in SCHEMAS}
+        stored = {name: pq.read_table(path) for name, path in paths.items() if path.exists()}
         for name, rows in (stored | tables).items():
             connection.register(name, rows)
         return pa.table(connection.sql(sql))

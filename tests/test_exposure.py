@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shorecount.operators.flooding import elevation, exposure, timeline
-from shorecount.plans.exposure import exposure_report, model_comparison
+from shorecount.plans.exposure import exposure_report, grid_dry_land, model_comparison
 from shorecount.queries import flooding
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import read_published
@@ -81,6 +81,14 @@ def test_report_takes_scenarios_explains_gaps_and_replaces_itself(spark, coast,
     assert_same_rows(undefined.select("geoid", "reason"), list(zip(UNITS, reasons)))
 
 
+def test_report_from_stored_dry_land_needs_no_grid(spark, coast, tmp_path):
+    inputs, output = Inputs(spark, coast), str(tmp_path)
+    grid_dry_land(inputs, output)
+    stored = {"dry_land": f"{output}/grid_dry_land", "cells": "absent", "flooded": "absent"}
+    from_stored = exposure_report(Inputs(spark, coast, stored), output)
+    assert_same_rows(from_stored, exposure_report(inputs, output))
+
+
 def test_stacks_reach_the_sum_of_the_overlapping_tiers(spark):
     wide = table(spark, "year int, inundated int, direct int, indirect int", [(2058, 12, 27, 54)])
     stacked = exposure.stack_tiers(exposure.tier_rows(wide, ["year"]), ["year"])

@@ -40,7 +40,7 @@ def test_unknown_variables_fall_to_the_newest_vintage(spark):
 
 
 def test_collapse_spaces_touches_only_runs_of_ascii_space(spark):
-    unchanged = [" a\tb ", "Mississippi", "a  b", "a  b"]
+    unchanged = [" a\tb ", "Mississippi", "a \N{NO-BREAK SPACE}b", "\N{EM SPACE}" * 2]
     expected = {"a \t\n\v\f\rb": "a b", "  a  ": " a "} | {name: name for name in unchanged}
     assert_maps(spark, "string", text.collapse_spaces("v"), expected)
 

@@ -1,4 +1,4 @@
-"""Each query returns what its DuckDB statement does, on the sample tables and on damaged ones."""
+"""Each query returns what its DuckDB statement does, on sample, damaged and odd tables."""
 
 import pytest
 
@@ -122,6 +122,11 @@ def test_on_sample_tables(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir), run_sql(sample_dir, STATEMENTS[query]))
 
 
+@every_query
+def test_on_odd_tables(spark, odd_dir, query):
+    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, STATEMENTS[query]))
+
+
 @every_query
 def test_on_damaged_tables(spark, damaged_dir, query):
     assert_same_rows(query(spark, damaged_dir), run_sql(damaged_dir, STATEMENTS[query]))

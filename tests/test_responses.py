@@ -2,6 +2,7 @@
 
 import json
 
+from shorecount.domain import CENSUS_VARIABLES
 from shorecount.sources import responses
 from tests.builders import CENSUS_HEADER, SURVEY_HEADER, response
 from tests.support import assert_same_rows, at, table
@@ -16,7 +17,9 @@ def check(spark, rows):
 
 def census(spark, rows):
     records = responses.latest_records(check(spark, rows))
-    return responses.product_units(records, "decennial", "response_id").drop("fips")
+    winners = records.select("geoid", "decennial.response_id")
+    counts = responses.delivered_units(records).select("geoid", *CENSUS_VARIABLES.values())
+    return counts.join(winners, "geoid")
 
 
 def test_verdicts(spark):
