@@ -83,7 +83,7 @@ def fit_trend_model(series: DataFrame) -> tuple[TrendModel, list[int]]:
     products = array_of("sum({a} * {b})", a=_VALUES[first], b=_VALUES[second])
     sums = series.groupBy("pattern").agg(F.count("*"), products).collect()
 
-    ratios = np.logspace(-2, 2, 13)
+    ratios = [0, *np.logspace(-2, 2, 13)]
     damping, level, noise = map(np.ravel, np.meshgrid(np.arange(0.3, 1, 0.05), ratios, ratios))
     candidates = TrendModel(damping, level, 1.0, noise)
     squares, log_variance, forecasts = np.zeros(len(damping)), np.zeros(len(damping)), 0

@@ -12,6 +12,15 @@ from shorecount.session import CHECKPOINT_SETTING, build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# Hundreds of short queries need a JVM that warms up quickly more than one that peaks high.
+_QUICK_JVM = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+]
+
 # Per table: the columns that may be null, and whether whole rows may be repeated.
 _DAMAGE = {
     "county_list": ([], False),
@@ -36,10 +45,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Hundreds of short queries spend less time with only the JVM's quick compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(_QUICK_JVM),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -1,5 +1,9 @@
 """Reading county totals. The workbooks, damaged ones included, are made up for the tests."""
 
+import io
+import re
+import zipfile
+
 import pytest
 
 from shorecount.domain import TOTAL_COLUMNS
@@ -66,3 +70,25 @@ def test_unusable_files_are_skipped_whole_with_a_reason(spark):
     reasons = skipped_workbooks(files).selectExpr("int(file_name)", "split(problem, ':')[0] AS why")
     assert_same_rows(reasons, list(enumerate(contents.values())))
     assert_same_rows(workbook_totals(files), [])
+
+
+def test_sample_workbooks_agree_with_a_reading_by_pattern(spark, sample_dir):
+    def first_sheet(file):
+        parts = {name: file.read(name).decode() for name in file.namelist()}
+        link = re.search(r'r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+        sheet = re.search(f'Id="{link}".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
+        strings = re.findall("<t[^>]*>(.*?)</t>", parts.get("xl/sharedStrings.xml", ""))
+        for row in re.findall("<row.*?</row>", parts[f"xl/{sheet}"]):
+            cells = re.findall(r'<c r="([A-Z]+)([^>/]*)>(?:<is>)?<[vt][^>]*>([^<]*)', row)
+            yield {at: strings[int(text)] if 't="s"' in kind else text for at, kind, text in cells}
+
+    files, counties = read_rows(sample_dir, "control_workbooks"), {}
+    for name, _, content in sorted(files, key=lambda file: (file[1], file[0])):
+        if zipfile.is_zipfile(io.BytesIO(content)):
+            header, *rows = first_sheet(zipfile.ZipFile(io.BytesIO(content)))
+            for row in ({header.get(at): text for at, text in row.items()} for row in rows):
+                if fips := row.get("FIPS", "").strip():
+                    totals = (row.get(column, "0").replace("n/a", "0") for column in TOTAL_COLUMNS)
+                    counties[fips.zfill(5)] = (*map(float, totals), name)
+    expected = [(fips, *row) for fips, row in counties.items()]
+    assert_same_rows(workbook_totals(opened(spark, *files)), expected)
