@@ -1,9 +1,11 @@
 """Cleaning of names and numbers that arrive as text."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+_DECIMAL = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 
 def collapse_spaces(text: Column | str) -> Column:
@@ -16,7 +18,7 @@ def parsed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse_number(text: Column) -> Column:
-    """The finite decimal number that ``text`` spells, or null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+def parse_numbers(texts: Column, lowest: float = -sys.float_info.max) -> Column:
+    """The finite decimal numbers from ``lowest`` up that an array of texts spells; else null."""
+    numbers = F.transform(texts, lambda text: F.when(text.rlike(_DECIMAL), text.cast("double")))
+    return F.transform(numbers, lambda n: F.when(n.between(lowest, sys.float_info.max), n))

@@ -168,6 +168,7 @@ def _final_states(series: DataFrame, model: TrendModel, patterns: list[int]) ->
             *("level_variance", "covariance", "slope_variance"),
         ],
     )
+    # Eight values have at most 256 patterns of gaps, so this table is small whatever the data.
     return series.join(F.broadcast(by_pattern), "pattern").selectExpr(
         "geoid",
         "fips",

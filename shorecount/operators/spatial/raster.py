@@ -1,4 +1,8 @@
-"""From outlines to grid cells, judged by the centre of each square."""
+"""From outlines to grid cells, judged by the centre of each square.
+
+Squares travel as bits, 64 of a row to a word. Overlaps and floods are worked out on whole words,
+and only words of land are ever unpacked, so open water costs next to nothing.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,42 +17,44 @@ CELL_M = 100.0
 def rasterize(outlines: DataFrame, cell_m: float = CELL_M) -> DataFrame:
     """One row per square in a block group, with the first level that floods it and how many do.
 
-    Runs of squares travel as 64-bit words. Only words of land are ever unpacked, so open water
-    costs next to nothing. Where block groups overlap, the smallest geoid wins.
+    Where block groups overlap, the smallest geoid wins.
     """
     runs = enclosed_runs(polygon_edges(land_and_water(outlines)), cell_m, cell_m / 2)
-    words = (
-        runs.withColumn("word", F.expr("explode(sequence(start >> 6, (stop - 1) >> 6))"))
-        .selectExpr(
-            "line",
-            "word",
-            "geoid",
-            "level_ft",
-            "(-1L << int(greatest(start - word * 64, 0)))"
-            " & (-1L >>> int(greatest(word * 64 + 64 - stop, 0))) AS bits",
-        )
-        .groupBy("line", "word", "geoid", "level_ft")
-        .agg(F.bit_or("bits").alias("bits"))
+    # Water has no geoid and so sorts first: the rows before a block group's are all the water
+    # of its word, and the block groups that win over it.
+    before = (
+        Window.partitionBy("line", "word")
+        .orderBy(F.asc_nulls_first("geoid"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    same_word = Window.partitionBy("line", "word")
-    water = {
-        f"water_{level}": F.expr(f"bit_or(if(level_ft = {level}, bits, 0))").over(same_word)
-        for level in WATER_LEVELS_FT
+    kinds = {f"water_{level}": f"level_ft = {level}" for level in WATER_LEVELS_FT}
+    covered = {
+        name: F.zeroifnull(F.expr(f"bit_or(if({kind}, bits, 0))").over(before))
+        for name, kind in {**kinds, "taken": "geoid IS NOT NULL"}.items()
     }
-    levels = sum_of("(getbit(water_{level}, bit) << {level})", level=WATER_LEVELS_FT)
     squares = (
-        words.withColumns(water)
+        _words(runs)
+        .withColumns(covered)
         .where("geoid IS NOT NULL")
         .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where("getbit(bits, bit) = 1")
-        .groupBy("line", "word", "bit")
-        .agg(F.min("geoid").alias("geoid"), F.expr(f"max({levels}) AS levels"))
+        .where("getbit(bits & ~taken, bit) = 1")
     )
-    lowest = formulas("WHEN getbit(levels, {level}) = 1 THEN {level}", level=WATER_LEVELS_FT)
+    lowest = formulas("WHEN getbit(water_{level}, bit) = 1 THEN {level}", level=WATER_LEVELS_FT)
     return squares.selectExpr(
         "int(word * 64 + bit) AS grid_x",
         "int(line) AS grid_y",
         "geoid",
         f"CASE {' '.join(lowest)} END AS first_level_ft",
-        "bit_count(levels) AS flooded_levels",
+        sum_of("int(getbit(water_{level}, bit))", level=WATER_LEVELS_FT) + " AS flooded_levels",
+    )
+
+
+def _words(runs: DataFrame) -> DataFrame:
+    """The ``bits`` that each block group and water level covers in each ``word`` of a line."""
+    from_start = "-1L << int(greatest(start - word * 64, 0))"
+    before_stop = "-1L >>> int(greatest(word * 64 + 64 - stop, 0))"
+    return (
+        runs.withColumn("word", F.expr("explode(sequence(start >> 6, (stop - 1) >> 6))"))
+        .groupBy("line", "word", "geoid", "level_ft")
+        .agg(F.expr(f"bit_or(({from_start}) & ({before_stop})) AS bits"))
     )

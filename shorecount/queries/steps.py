@@ -176,7 +176,7 @@ def scenario_dry_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dry land of each county in each scenario year."""
     scenarios = literals.inline_table(spark, SCENARIOS.items(), ["year", "level_ft"])
     land = layers.dry_land_area(gridded_land(Inputs(spark, data_dir)))
-    rows = land.join(F.broadcast(scenarios), "level_ft")
+    rows = land.join(scenarios, "level_ft")
     return rows.groupBy("fips", "year", "level_ft").agg(F.sum("dry_area").alias("dry_area"))
 
 

@@ -7,24 +7,25 @@ class Folder:
     """A path on the session's file systems: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._make_path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
         """Whether the path names a single file rather than a folder."""
         return self._files.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it doesn't exist yet."""
-        if not self._files.exists(self._path):
+    def names(self, pattern: str) -> list[str]:
+        """The names of the folder's entries that match a glob; none if there is no such folder."""
+        if not self._files.isDirectory(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        entries = self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return [entry.getPath().getName() for entry in entries]
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry at this relative path."""
-        return self._files.exists(self._make_path(self._path, name))
+        return self._files.exists(self._hadoop.Path(self._path, name))
 
     def touch(self, name: str) -> None:
         """Create an empty file at this relative path."""
-        self._files.createNewFile(self._make_path(self._path, name))
+        self._files.createNewFile(self._hadoop.Path(self._path, name))

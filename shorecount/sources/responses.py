@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shorecount.domain import CENSUS_VARIABLES, SURVEY_VARIABLES
 from shorecount.functions.codes import join_codes, parent_key
 from shorecount.functions.templates import array_of, for_each
-from shorecount.functions.text import parse_number, parsed_once
+from shorecount.functions.text import parse_numbers, parsed_once
 from shorecount.operators.tables.joins import join_parent
 from shorecount.operators.tables.reshape import to_long, union_all
 
@@ -84,8 +84,7 @@ def _read_row(row: Column) -> Column:
     positions = F.col("positions")
     codes = [(row[positions[at]], width) for at, width in enumerate(GEOGRAPHY.values())]
     value_positions = F.slice(positions, len(GEOGRAPHY) + 1, F.size(positions))
-    numbers = F.transform(value_positions, lambda position: parse_number(row[position]))
-    entries = F.transform(numbers, lambda number: F.when(number >= 0, F.abs(number)))
+    entries = parse_numbers(F.transform(value_positions, lambda position: row[position]), lowest=0)
     return F.struct(join_codes(*codes).alias("geoid"), entries.alias("entries"))
 
 

@@ -10,7 +10,6 @@ Readers start from the newest marked ``full`` folder. Nothing is overwritten or
 never see half a table and earlier versions stay available.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,17 +28,18 @@ CSV_OPTIONS = {
 }
 
 _MARK = "_PUBLISHED"
-_VERSION = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|changes)")
+_DIGITS = 8
+_VERSION_GLOB = "[0-9]" * _DIGITS + "-{full,changes}"
 
 
 def current_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders that make up a table now: its last full version, then any later changes."""
     folder = Folder(spark, path)
     current = []
-    for version in reversed(_versions(folder)):
-        if folder.has(f"{version.string}/{_MARK}"):
-            current.insert(0, f"{path}/{version.string}")
-            if version["kind"] == "full":
+    for version in sorted(folder.names(_VERSION_GLOB), reverse=True):
+        if folder.has(f"{version}/{_MARK}"):
+            current.insert(0, f"{path}/{version}")
+            if version.endswith("full"):
                 break
     return current
 
@@ -132,14 +132,10 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(version)
 
 
-def _versions(folder: Folder) -> list[re.Match]:
-    return [match for name in sorted(folder.names()) if (match := _VERSION.fullmatch(name))]
-
-
 def _write(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str) -> str:
     """Write the next version of a table, unmarked, and return its folder."""
-    last = max((int(version["number"]) for version in _versions(Folder(spark, path))), default=0)
-    version = f"{path}/{last + 1:08d}-{kind}"
+    numbers = [int(name[:_DIGITS]) for name in Folder(spark, path).names(_VERSION_GLOB)]
+    version = f"{path}/{max(numbers, default=0) + 1:0{_DIGITS}d}-{kind}"
     writer.save(version)
     return version
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shorecount.domain import TOTAL_COLUMNS
 from shorecount.functions.codes import zero_pad
 from shorecount.functions.templates import for_each
-from shorecount.functions.text import parse_number
+from shorecount.functions.text import parse_numbers
 from shorecount.operators.tables.reshape import latest_per_key
 from shorecount.sources.xlsx import Cell, first_sheet_rows
 
@@ -49,9 +49,9 @@ def workbook_totals(opened: DataFrame) -> DataFrame:
     """
     rows = opened.where("fips != ''").drop("problem").withColumn("fips", zero_pad("fips", 5))
     latest = latest_per_key(rows, ["fips"], ["saved_at", "file_name", "row_no"])
-    numbers = F.transform("totals", lambda cell: F.zeroifnull(parse_number(cell)))
+    numbers = latest.withColumn("totals", parse_numbers(F.col("totals")))
     totals = for_each("totals[{at}] AS {name}", at=range(len(TOTAL_COLUMNS)), name=TOTAL_COLUMNS)
-    return latest.withColumn("totals", numbers).select("fips", *totals, "file_name")
+    return numbers.select("fips", *totals, "file_name").fillna(0.0)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

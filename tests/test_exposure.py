@@ -90,10 +90,19 @@ def test_report_from_stored_dry_land_needs_no_grid(spark, coast, tmp_path):
 
 
 def test_stacks_reach_the_sum_of_the_overlapping_tiers(spark):
-    wide = table(spark, "year int, inundated int, direct int, indirect int", [(2058, 12, 27, 54)])
+    # A coastal county's inundated, directly and indirectly exposed people by scenario year.
+    county = [
+        (2010, 0, 20543, 43007),
+        (2058, 12654, 27459, 54310),
+        (2082, 20543, 35016, 62896),
+        (2100, 27459, 43588, 68823),
+    ]
+    wide = table(spark, "year int, inundated double, direct double, indirect double", county)
     stacked = exposure.stack_tiers(exposure.tier_rows(wide, ["year"]), ["year"])
-    expected = [("Inundated", 0, 12), ("Direct", 12, 39), ("Indirect", 39, 93)]
-    assert_same_rows(stacked.select("exposure", "stack_low", "stack_high"), expected)
+    tops = stacked.where("exposure = 'Indirect'").select("year", "stack_high")
+    assert_same_rows(tops, [(2010, 63550), (2058, 94423), (2082, 118455), (2100, 139870)])
+    bar = stacked.where("year = 2058").select("exposure", "stack_low")
+    assert_same_rows(bar, [("Inundated", 0), ("Direct", 12654), ("Indirect", 40113)])
 
 
 def test_a_year_is_blended_from_the_decades_around_it():
@@ -111,11 +120,14 @@ def test_tiers_at_their_boundaries(spark):
 def test_the_curve_moves_up_with_the_water(spark):
     curves = {
         -0.2: (100, 100),
+        0.0: (100, 100),
         0.25: (25, 100),
         0.5: (6.25, 100),
         0.625: (3.125, 62.5),
+        0.75: (0, 25),
         1.0: (0, 6.25),
         1.25: (0, 0),
+        10.0: (0, 0),
         float("nan"): (None, None),
     }
     expected = [(number, *percents) for number, percents in enumerate(curves.values())]

@@ -45,10 +45,10 @@ def test_collapse_spaces_touches_only_runs_of_ascii_space(spark):
     assert_maps(spark, "string", text.collapse_spaces("v"), expected)
 
 
-def test_parse_number_takes_finite_decimals_only(spark):
+def test_parse_numbers_takes_finite_decimals_only(spark):
     numbers = {"12": 12, " -1.5e2 ": -150, ".5": 0.5, "+3.": 3}
     others = dict.fromkeys(["", "n/a", "NaN", "inf", "1e999", "1d", "0x1p3", "1,000", None])
-    assert_maps(spark, "string", text.parse_number(F.col("v")), numbers | others)
+    assert_maps(spark, "string", text.parse_numbers(F.array("v"))[0], numbers | others)
 
 
 def test_safe_ratio_is_null_where_undefined(spark):

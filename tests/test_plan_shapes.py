@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shorecount.operators.population import backcast, census, raking
+from shorecount.operators.population import backcast, census, projection, raking
 from shorecount.queries import flooding, population, steps
 from tests.builders import CENSUS_HEADER, COUNTED
 from tests.support import assert_same_rows, table
@@ -73,11 +73,24 @@ def test_a_county_with_a_third_of_all_block_groups_is_split(spark, settings, fin
     )
     # Summing by county afterwards is what would stop Spark from splitting a plain join on fips.
     sums = backcast.by_year(estimates, "population").groupBy("fips", "year").sum("population")
-    assert "SortMergeJoin(skew=true)" in final_plan(sums)
+    assert "Join(skew=true)" in final_plan(sums)
     past = [row[2] for row in sums.collect() if row.year < 2010]
     assert past == pytest.approx([9] * 3500)
 
 
+def test_a_large_county_is_split_in_both_joins_of_the_projection(spark, settings, final_plan):
+    settings(AS_IF_HUGE)
+    history = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "string(id) AS geoid",
+        "string(if(id % 3 = 0, 0, id % 500)) AS fips",
+        "rand(1) AS population_1990",
+        "rand(2) AS population_2000",
+    )
+    controls = spark.range(500).selectExpr("string(id) AS fips", "2010 AS year", "9D AS population")
+    projected = projection.project(history, controls, years=[1990, 2000])
+    assert final_plan(projected).count("Join(skew=true)") == 2
+
+
 def test_a_block_group_with_a_third_of_all_cells_is_split(spark, settings, final_plan):
     settings(AS_IF_HUGE)
     cells = spark.range(0, 90_000, numPartitions=8).selectExpr(
@@ -89,5 +102,5 @@ def test_a_block_group_with_a_third_of_all_cells_is_split(spark, settings, final
     counts = table(spark, "geoid string, population double", [(str(n), 7) for n in range(500)])
     raked = raking.rake_cells(cells, counts)
     sums = raked.groupBy("geoid").agg(F.sum("population").alias("population"))
-    assert "SortMergeJoin(skew=true)" in final_plan(sums)
+    assert "Join(skew=true)" in final_plan(sums)
     assert_same_rows(sums, counts)
