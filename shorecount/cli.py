@@ -3,10 +3,14 @@
 import argparse
 import inspect
 import logging
+import re
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shorecount.errors import JobError, SetupError
 from shorecount.plans import exposure, ingest, national, population, updates
 from shorecount.queries import audits, flooding, learning, steps
 from shorecount.queries import ingest as ingest_queries
@@ -30,21 +34,31 @@ QUERIES = {
 def publish_query(inputs: Inputs, output: str, name: str) -> DataFrame:
     """Run one of the ready-made queries on the tables in --data and publish its result."""
     if inputs.folder is None or inputs.locations:
-        raise ValueError("a query reads all of its tables from --data")
+        raise SetupError("a query reads all of its tables from --data")
     return publish(QUERIES[name](inputs.spark, inputs.folder), f"{output}/{name}")
 
 
 def _scenarios(text: str) -> dict[int, int]:
+    if not re.fullmatch(r"\d+=\d+(,\d+=\d+)*", text):
+        raise argparse.ArgumentTypeError("expected YEAR=FEET pairs, as in 2010=0,2100=3")
     return {int(year): int(feet) for year, feet in (pair.split("=") for pair in text.split(","))}
 
 
 def _location(text: str) -> tuple[str, str]:
-    name, path = text.split("=", 1)
+    name, _, path = text.partition("=")
     if name not in SCHEMAS:
         raise argparse.ArgumentTypeError(f"{name} is not one of {', '.join(SCHEMAS)}")
+    if not path:
+        raise argparse.ArgumentTypeError(f"expected {name}=PATH")
     return name, path
 
 
+def _metres(text: str) -> float:
+    if not re.fullmatch(r"\d*\.?\d+", text) or float(text) == 0:
+        raise argparse.ArgumentTypeError("expected a positive number of metres")
+    return float(text)
+
+
 _STRICT = {"--strict": {"action": "store_true", "help": "stop if a county lacks a usable response"}}
 _SCENARIOS = {"--scenarios": {"type": _scenarios, "help": "years and feet, as in 2010=0,2100=3"}}
 _HEIGHTS = {
@@ -52,8 +66,8 @@ _HEIGHTS = {
     "--flood-m": {"type": float, "help": "height of the 100-year flood above high water"},
     "--zone-m": {"type": float, "help": "top of the low coastal zone"},
 }
-_TILE = {"--tile-m": {"type": float, "help": "side of the tiles that tasks measure"}}
-_CELL = {"--cell-m": {"type": float, "help": "side of a grid square"}}
+_TILE = {"--tile-m": {"type": _metres, "help": "side of the tiles that tasks measure"}}
+_CELL = {"--cell-m": {"type": _metres, "help": "side of a grid square"}}
 _PACE = {
     "--every": {"help": "keep running at this interval, as in '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most input files to take in at once"},
@@ -125,4 +139,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shorecount").setLevel(logging.INFO)
     with build_session(f"shorecount {command.job.__name__}") as spark:
-        run(spark, command)
+        try:
+            run(spark, command)
+        except JobError as error:
+            sys.exit(f"shorecount: {error}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            sys.exit(f"shorecount: {error.getMessageParameters()['path']} does not exist")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shorecount.domain import SURVEY_VARIABLES, TOTAL_VARIABLE, VINTAGES
+from shorecount.errors import IncompleteFetch
 from shorecount.functions.templates import formulas
 from shorecount.operators.population import backcast
 from shorecount.operators.population.vintages import UPPER_ESTIMATE
@@ -16,10 +17,6 @@ from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import publish_csv
 
 
-class IncompleteFetch(RuntimeError):
-    """A listed county has a request that no usable response answers."""
-
-
 def national_backcast(inputs: Inputs, output: str, strict: bool = False) -> DataFrame:
     """Publish the population of every block group of the listed counties from 1940 to 2010.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, CENSUS_YEARS
+from shorecount.errors import UnbalancedSeries
 from shorecount.functions.templates import formulas
 from shorecount.operators.population import audits, backcast, census, projection, raking, vintages
 from shorecount.operators.tables.reshape import union_all
@@ -13,10 +14,6 @@ from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import publish, publish_csv
 
 
-class UnbalancedSeries(RuntimeError):
-    """The block groups of some county don't add up to its total."""
-
-
 def stored_totals(inputs: Inputs) -> DataFrame:
     """The stored totals of each county."""
     return census.county_totals(inputs.read("county_history"))

@@ -11,7 +11,6 @@ _log = logging.getLogger(__name__)
 
 def report(findings: DataFrame, output: str, name: str) -> None:
     """Publish findings at ``<output>/reports/<name>``. An empty report clears the last one."""
-    path = f"{output}/reports/{name}"
-    published = publish(findings, path)
+    published = publish(findings, f"{output}/reports/{name}")
     if _log.isEnabledFor(logging.INFO):
-        _log.info("%s: %d rows in %s", name, published.count(), path)
+        _log.info("%s: %d to look at", name, published.count())

@@ -7,6 +7,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from shorecount.domain import TOTAL_COLUMNS
+from shorecount.errors import SetupError
 from shorecount.sources import raw_files
 from shorecount.sources.folders import Folder
 from shorecount.sources.store import CSV_OPTIONS, published_folder
@@ -61,14 +62,14 @@ class Inputs:
     def __post_init__(self) -> None:
         unknown = sorted(set(self.locations) - set(SCHEMAS))
         if unknown:
-            raise ValueError(f"unknown input tables: {', '.join(unknown)}")
+            raise SetupError(f"unknown input tables: {', '.join(unknown)}")
 
     def path(self, name: str) -> str:
         """The location of a table."""
         if name in self.locations:
             return self.locations[name]
         if self.folder is None:
-            raise ValueError(f"no location is given for the input table {name}")
+            raise SetupError(f"no location is given for the input table {name}")
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:

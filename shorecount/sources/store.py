@@ -10,6 +10,7 @@ Readers start from the newest marked ``full`` folder. Nothing is overwritten or
 never see half a table and earlier versions stay available.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_log = logging.getLogger(__name__)
+
 _MARK = "_PUBLISHED"
 _DIGITS = 8
 _VERSION_GLOB = "[0-9]" * _DIGITS + "-{full,changes}"
@@ -142,3 +145,4 @@ def _write(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str) -
 
 def _mark(spark: SparkSession, version: str) -> None:
     Folder(spark, version).touch(_MARK)
+    _log.info("published %s", version)

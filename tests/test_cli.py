@@ -1,6 +1,8 @@
 """The command line reaches each job with the options that it was given."""
 
 import inspect
+from contextlib import nullcontext
+from unittest.mock import Mock
 
 import pytest
 
@@ -42,7 +44,25 @@ def test_any_query_can_be_published(spark, tiny_dir, tmp_path):
     assert_same_rows(published, household_size(spark, tiny_dir))
 
 
-def test_an_unknown_input_table_is_refused(capsys):
+@pytest.mark.parametrize(
+    ("words", "complaint"),
+    [
+        ("refetch-plan --input answers=in", "answers is not one of"),
+        ("refetch-plan --input responses", "expected responses=PATH"),
+        ("exposure-report --scenarios 2100", "expected YEAR=FEET"),
+        ("overlay-dry-land --tile-m 0", "expected a positive number"),
+    ],
+)
+def test_bad_options_are_refused(capsys, words, complaint):
     with pytest.raises(SystemExit):
-        cli.parse(["refetch-plan", "--output", "out", "--input", "answers=in"])
-    assert "answers is not one of" in capsys.readouterr().err
+        cli.parse([*words.split(), "--output", "out"])
+    assert complaint in capsys.readouterr().err
+
+
+def test_a_missing_input_ends_the_run_with_one_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: nullcontext(spark))
+    monkeypatch.setattr(cli, "logging", Mock())
+    with pytest.raises(SystemExit, match="no location is given for the input table cells"):
+        cli.main(["model-comparison", "--output", str(tmp_path)])
+    with pytest.raises(SystemExit, match="cells.parquet does not exist"):
+        cli.main(["model-comparison", "--output", str(tmp_path), "--data", str(tmp_path)])

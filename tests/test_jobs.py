@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from shorecount.errors import IncompleteFetch, UnbalancedSeries
 from shorecount.operators.population import projection
 from shorecount.plans import ingest, national, population, updates
 from shorecount.queries import ingest as ingest_queries
@@ -76,7 +77,7 @@ def test_upper_backcast_publishes_both_files_and_reports(spark, damaged_dir, raw
 
 
 def test_strict_mode_stops_before_any_write(spark, damaged_dir, tmp_path):
-    with pytest.raises(national.IncompleteFetch, match="no usable"):
+    with pytest.raises(IncompleteFetch, match="no usable"):
         national.national_backcast(Inputs(spark, damaged_dir), str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
 
@@ -147,7 +148,7 @@ def test_a_series_that_does_not_add_up_is_not_published(spark, tiny_dir, tmp_pat
     monkeypatch.setattr(
         projection, "population_series", lambda *tables: whole(*tables).where("geoid NOT LIKE '%1'")
     )
-    with pytest.raises(population.UnbalancedSeries, match="is off by"):
+    with pytest.raises(UnbalancedSeries, match="is off by"):
         population.population_series(Inputs(spark, tiny_dir), str(tmp_path))
     assert not store.current_versions(spark, f"{tmp_path}/population_series")
 
