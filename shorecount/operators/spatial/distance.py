@@ -1,6 +1,6 @@
 """Distance from every cell of a grid to the nearest of a set of marked cells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.functions.templates import for_each
@@ -30,7 +30,7 @@ def with_distance(cells: DataFrame, marked: DataFrame, reach: int) -> DataFrame:
     distances = range(reach + 1)
     within = (
         words.selectExpr("*", f"explode(sequence({-reach}L, {reach}L)) AS dy")
-        .groupBy(F.expr("grid_y + dy AS line"), "stretch")
+        .groupBy(_place("grid_y + dy"))
         .agg(*for_each("bit_or(if(abs(dy) <= {d}, word, 0)) AS rows_within_{d}", d=distances))
     )
     tests = " ".join(
@@ -38,11 +38,17 @@ def with_distance(cells: DataFrame, marked: DataFrame, reach: int) -> DataFrame:
         for d in distances
     )
     return (
-        cells.selectExpr("*", "bigint(grid_y) AS line", f"{_stretch(0)} AS stretch")
-        .join(within, ["line", "stretch"], "left")
+        cells.withColumn("stretch", F.expr(_stretch(0)))
+        .select("*", _place("grid_y"))
+        .join(within, "place", "left")
         .selectExpr(*cells.columns, f"CASE {tests} ELSE {reach + 1} END AS distance")
     )
 
 
 def _stretch(offset: int) -> str:
     return f"shiftright(bigint(grid_x) + {offset}, {_STRETCH_BITS})"
+
+
+def _place(row: str) -> Column:
+    """A row and a stretch as one number, which Spark sorts much faster than two."""
+    return F.expr(f"shiftleft(bigint({row}), {33 - _STRETCH_BITS}) + stretch AS place")

@@ -93,6 +93,7 @@ def enclosed_runs(edges: DataFrame, spacing_m: float, offset_m: float = 0.0) ->
         .withColumn("x", F.expr(crossing("y", f"line * {spacing} + {offset}")))
         .selectExpr("outline_id", "geoid", "level_ft", "line", f"{start} AS start")
     )
+    # From left to right, the crossings of a line enter and leave the polygon in turn.
     along = Window.partitionBy("outline_id", "line").orderBy("start")
     paired = crossings.withColumns(
         {"stop": F.lead("start").over(along), "turn": F.row_number().over(along)}

@@ -1,5 +1,7 @@
 """Each query returns what its DuckDB statement does, on sample, damaged and odd tables."""
 
+from functools import partial
+
 import pytest
 
 from shorecount.queries import (
@@ -16,6 +18,7 @@ from shorecount.queries import (
     streams,
     streams_sql,
 )
+from shorecount.session import side_by_side
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -114,19 +117,11 @@ STATEMENTS = {
     steps.anchored_backcast: steps_sql.ANCHORED_BACKCAST,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-@every_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_same_rows(query(spark, sample_dir), run_sql(sample_dir, STATEMENTS[query]))
-
-
-@every_query
-def test_on_odd_tables(spark, odd_dir, query):
-    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, STATEMENTS[query]))
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(spark, sample_dir, damaged_dir, odd_dir, query):
+    def compare(data_dir):
+        assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
 
-@every_query
-def test_on_damaged_tables(spark, damaged_dir, query):
-    assert_same_rows(query(spark, damaged_dir), run_sql(damaged_dir, STATEMENTS[query]))
+    folders = (sample_dir, damaged_dir, odd_dir)
+    side_by_side(spark, *(partial(compare, folder) for folder in folders))

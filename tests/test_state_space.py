@@ -1,10 +1,14 @@
-"""The trend model, on series that are simulated from known parameters."""
+"""The trend model, on series simulated from known parameters and on a held-out census."""
 
 import numpy as np
 import pytest
 
 from shorecount.models import state_space
+from shorecount.operators.population.projection import project
+from shorecount.plans.population import stored_backcast, stored_totals
 from shorecount.queries import learning, population
+from shorecount.session import checkpoint
+from shorecount.sources.inputs import Inputs
 from tests.builders import YEARS
 from tests.support import assert_same_rows, read_rows, table
 
@@ -42,6 +46,24 @@ def test_intervals_hold_nine_in_ten_future_values(spark, simulated, year):
     assert np.std(found.population - truth) < np.std(people[:, 7] - truth)
 
 
+def test_forecast_of_the_held_out_census_beats_the_plain_projection(spark, sample_dir):
+    # Moving every year on by a decade turns the last census into the first forecast.
+    inputs = Inputs(spark, sample_dir)
+    estimates = stored_backcast(inputs)
+    moved = (f"population_{year} AS population_{year + 10}" for year in YEARS)
+    past = checkpoint(estimates.selectExpr("geoid", "fips", "double(NULL) population_1940", *moved))
+    controls = stored_totals(inputs).selectExpr("fips", "2020 AS year", "p2010 AS population")
+    found = (
+        state_space.state_space_projection(past, controls)
+        .join(project(past, controls).selectExpr("geoid", "population AS plain"), "geoid")
+        .join(past.selectExpr("geoid", "population_2020 AS counted"), "geoid")
+        .toPandas()
+        .dropna()
+    )
+    assert np.std(found.population - found.counted) < np.std(found.plain - found.counted)
+    assert 0.88 < found.counted.between(found.low, found.high).mean() < 0.97
+
+
 def test_short_histories(spark):
     rows = [("none", "c", *[None] * 8), ("one", "c", *[None] * 7, 100), ("zero", "c", *[0] * 8)]
     controls = table(spark, "future_controls", [("c", 2020, 50)])
