@@ -20,11 +20,11 @@ from shorecount.domain import BASE_YEAR, CENSUS_YEARS, PAST_YEARS
 from shorecount.functions.aggregates import sum_strict
 from shorecount.functions.numeric import safe_ratio
 from shorecount.functions.templates import for_each
-from shorecount.operators.population.census import census_table, household_size
+from shorecount.operators.population.census import long_census, household_size
 from shorecount.operators.population.vintages import (
     POINT_ESTIMATE,
     UPPER_ESTIMATE,
-    survey_table,
+    long_survey,
     with_stock,
 )
 from shorecount.operators.tables.joins import join_parent
@@ -38,7 +38,7 @@ POINT_AND_UPPER = {"": POINT_ESTIMATE, "_moe": UPPER_ESTIMATE}
 
 def block_groups(survey: DataFrame, census_long: DataFrame, margins: bool = False) -> DataFrame:
     """One row per block group in either long table, with its survey and census values."""
-    return to_wide(survey_table(survey, margins), census_table(census_long))
+    return to_wide(long_survey(survey, margins), long_census(census_long))
 
 
 def backcast(units: DataFrame, totals: DataFrame, variants: Mapping[str, str] = POINT) -> DataFrame:

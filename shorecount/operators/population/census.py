@@ -9,14 +9,14 @@ from shorecount.operators.tables.joins import join_parent
 from shorecount.operators.tables.reshape import LongTable, to_long, to_wide
 
 
-def census_table(census_long: DataFrame) -> LongTable:
+def long_census(census_long: DataFrame) -> LongTable:
     """The census, ready to be widened to ``housing, population, group_quarters``."""
     return LongTable(census_long, "counted", CENSUS_VARIABLES, {"value": "{label}"})
 
 
 def census_units(census_long: DataFrame) -> DataFrame:
     """One row per block group: ``geoid, fips, housing, population, group_quarters``."""
-    return to_wide(census_table(census_long)).drop("counted")
+    return to_wide(long_census(census_long)).drop("counted")
 
 
 def household_size(census: DataFrame) -> DataFrame:

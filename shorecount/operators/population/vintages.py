@@ -21,7 +21,7 @@ POINT_ESTIMATE = "estimate_{vintage}"
 UPPER_ESTIMATE = "(estimate_{vintage} + moe_{vintage})"
 
 
-def survey_table(survey: DataFrame, margins: bool = False) -> LongTable:
+def long_survey(survey: DataFrame, margins: bool = False) -> LongTable:
     """The survey, ready to be widened to ``estimate_<vintage>`` and perhaps ``moe_<vintage>``."""
     measures = ["estimate", "moe"] if margins else ["estimate"]
     names = {measure: measure + "_{label}" for measure in measures}
@@ -30,7 +30,7 @@ def survey_table(survey: DataFrame, margins: bool = False) -> LongTable:
 
 def survey_units(survey: DataFrame, margins: bool = False) -> DataFrame:
     """One row per block group with its estimates and, on request, their margins of error."""
-    return to_wide(survey_table(survey, margins))
+    return to_wide(long_survey(survey, margins))
 
 
 def with_stock(homes: DataFrame, built: str = POINT_ESTIMATE, name: str = "stock") -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shorecount.functions.numeric import nan_to_null
+from shorecount.functions.templates import array_of, literal
 from shorecount.operators.tables.quantiles import interpolated_quantile, with_running_weight
 from shorecount.operators.tables.reshape import to_long, union_all
 from shorecount.sources.literals import inline_table
@@ -15,10 +17,7 @@ def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Null and NaN count as missing. Equal values are counted before anything is shuffled.
     """
-    values = union_all(*(_values(name, table) for name, table in tables.items()))
-    histogram = values.groupBy("column_name", "value").agg(
-        F.count("value").alias("weight"), F.count_if("present").alias("rows")
-    )
+    histogram = union_all(*(_histogram(name, table) for name, table in tables.items()))
     return (
         with_running_weight(histogram, ["column_name"])
         .groupBy("column_name")
@@ -35,10 +34,24 @@ def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _values(table_name: str, table: DataFrame) -> DataFrame:
-    """One row per cell of a table, and a placeholder per column so that empty tables show up."""
-    names = [f"{table_name}.{column}" for column in table.columns]
-    labels = {"column_name": names, "source": table.columns}
-    cells = to_long(table, ["true AS present"], labels, value="nanvl(double(`{source}`), NULL)")
-    placeholders = inline_table(table.sparkSession, [[name] for name in names], ["column_name"])
-    return union_all(cells.drop("source"), placeholders)
+def _histogram(table_name: str, table: DataFrame) -> DataFrame:
+    """How many ``rows`` hold each value of each column. Missing values have no ``weight``."""
+    numbers = range(len(table.columns))
+    labels = {"number": numbers, "source": table.columns}
+    cells = to_long(table, ["1 AS rows"], labels, value="nvl(double(`{source}`), double('NaN'))")
+    # A missing value that no row holds keeps the columns of an empty table in the result.
+    placeholders = inline_table(table.sparkSession, zip(numbers), ["number"]).selectExpr(
+        "number", "double('NaN') AS value", "0 AS rows"
+    )
+    names = array_of("{name}", name=[literal(f"{table_name}.{name}") for name in table.columns])
+    return (
+        union_all(cells.drop("source"), placeholders)
+        .groupBy("number", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .select(
+            names[F.col("number")].alias("column_name"),
+            nan_to_null("value").alias("value"),
+            F.expr("if(isnan(value), 0, rows) AS weight"),
+            "rows",
+        )
+    )

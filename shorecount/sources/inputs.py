@@ -1,5 +1,6 @@
 """Where a job's input tables lie, and the schema that each one is read with."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
@@ -75,21 +76,24 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema. Nothing is inferred, so codes keep their zeros."""
         path = self.path(name)
-        ending = PurePosixPath(path).suffix
-        if (name, ending) in _RAW_READERS:
-            return _RAW_READERS[name, ending](self.spark, path)
-        reader = self.spark.read.schema(SCHEMAS[name])
-        if ending == ".csv":
-            return reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False).csv(path)
-        return reader.parquet(published_folder(self.spark, path) or path)
+        return _load(self.spark.read, name, published_folder(self.spark, path) or path)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A Parquet table as a stream of the files that it has now and gains later."""
+        """A table as a stream of the files that it has now and gains later."""
         path = self.path(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
         if Folder(self.spark, path).is_file():
             # A stream reads folders and globs, so a lone file is named by a glob of one choice.
-            parent, slash, file_name = path.rpartition("/")
-            path = f"{parent}{slash}{{{file_name}}}"
+            path = re.sub(r"([^/])([^/]*)$", r"{\1}\2", path, count=1)
         # By default Spark ignores a new file that is dated over a week before the newest one.
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
+        pace = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return _load(self.spark.readStream.options(**pace), name, path)
+
+
+def _load(reader: raw_files.Reader, name: str, path: str) -> DataFrame:
+    ending = PurePosixPath(path).suffix
+    if (name, ending) in _RAW_READERS:
+        return _RAW_READERS[name, ending](reader, path)
+    reader = reader.schema(SCHEMAS[name])
+    if ending == ".csv":
+        return reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False).csv(path)
+    return reader.parquet(path)

@@ -4,26 +4,29 @@ Each reader returns the same columns as the Parquet table of the same input, so
 either form.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+Reader = DataFrameReader | DataStreamReader
 
 # A saved response is named <product>_<state>_<county>.json, with _<page> from the second page on.
 _RESPONSE_NAME = r"\A([a-z]+)_([0-9A-Z]+)_([0-9A-Z]+)(?:_([0-9]+))?\.json\z"
 
 
-def read_county_list(spark: SparkSession, path: str) -> DataFrame:
+def read_county_list(reader: Reader, path: str) -> DataFrame:
     """The lines of the county code file, numbered from 1 with gaps between input splits."""
-    lines = spark.read.text(path)
+    lines = reader.text(path)
     return lines.selectExpr("monotonically_increasing_id() + 1 AS line_no", "value AS line")
 
 
-def read_workbooks(spark: SparkSession, glob: str) -> DataFrame:
+def read_workbooks(reader: Reader, glob: str) -> DataFrame:
     """Spreadsheet files, each taken as saved when it was last modified."""
-    files = spark.read.format("binaryFile").load(glob)
+    files = reader.format("binaryFile").load(glob)
     return files.selectExpr("_metadata.file_name", "modificationTime AS saved_at", "content")
 
 
-def read_responses(spark: SparkSession, glob: str) -> DataFrame:
+def read_responses(reader: Reader, glob: str) -> DataFrame:
     """Response bodies saved one per file, each taken as fetched when it was last modified.
 
     A file whose name doesn't state its request has no known product, so validation sets it aside.
@@ -31,7 +34,7 @@ def read_responses(spark: SparkSession, glob: str) -> DataFrame:
     product, state, county, page = (
         F.regexp_extract("_metadata.file_name", _RESPONSE_NAME, group) for group in (1, 2, 3, 4)
     )
-    return spark.read.text(glob, wholetext=True).select(
+    return reader.text(glob, wholetext=True).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("response_id"),
         product.alias("product"),
         state.alias("state_code"),

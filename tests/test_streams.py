@@ -1,5 +1,6 @@
 """Streams end with the same table whatever the order of their input, its batches and any stops."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -7,37 +8,29 @@ import pytest
 
 from shorecount.queries import ingest_sql, streams_sql
 from shorecount.sources.inputs import Inputs
-from shorecount.streaming import deliveries, flooding, progress
+from shorecount.streaming import deliveries
+from shorecount.streaming.flooding import stream_flooded_population
+from shorecount.streaming.progress import stream_fetch_progress
 from shorecount.streaming.runner import Pace
+from tests.builders import SURVEY_HEADER
 from tests.support import assert_same_rows, at, run_sql, stopping_at
 
-# Per job: its streamed table, that table's time column, where it is stopped, and its result.
+# Per job: the table that it streams, the table at whose write it is stopped, and its result.
 STREAMS = {
-    deliveries.stream_survey: (
-        *("responses", "fetched_at", "records"),
-        streams_sql.STREAM_SURVEY_INGEST,
-    ),
-    deliveries.stream_backcast: (
-        *("responses", "fetched_at", "populations"),
-        streams_sql.STREAM_BACKCAST,
-    ),
-    progress.stream_fetch_progress: (
-        *("responses", "fetched_at", "progress"),
-        streams_sql.STREAM_FETCH_PROGRESS,
-    ),
-    flooding.stream_flooded_population: (
-        *("flooded", "published_at", "totals"),
-        streams_sql.STREAM_FLOODED_POPULATION,
-    ),
+    deliveries.stream_survey: ("responses", "records", streams_sql.STREAM_SURVEY_INGEST),
+    deliveries.stream_backcast: ("responses", "populations", streams_sql.STREAM_BACKCAST),
+    stream_fetch_progress: ("responses", "progress", streams_sql.STREAM_FETCH_PROGRESS),
+    stream_flooded_population: ("flooded", "totals", streams_sql.STREAM_FLOODED_POPULATION),
 }
+TIMES = {"responses": "fetched_at", "flooded": "published_at"}
 
 every_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 
 
 @every_stream
 def test_newest_first_with_repeats_a_stop_and_a_late_file(spark, sample_dir, tmp_path, job):
-    name, time, stopped_table, statement = STREAMS[job]
-    rows = pq.read_table(f"{sample_dir}/{name}.parquet").sort_by([(time, "descending")])
+    name, stopped_table, statement = STREAMS[job]
+    rows = pq.read_table(f"{sample_dir}/{name}.parquet").sort_by([(TIMES[name], "descending")])
     landing, output, third = tmp_path / "landing", str(tmp_path / "output"), len(rows) // 3
     landing.mkdir()
     inputs, pace = Inputs(spark, sample_dir, {name: str(landing)}), Pace(files_per_batch=1)
@@ -74,3 +67,12 @@ def test_unusable_responses_are_quarantined_once(spark, damaged_dir, tmp_path):
         WHERE product = 'survey' AND verdict != 'usable'
     """
     assert_same_rows(quarantine.select("response_id", "verdict"), run_sql(damaged_dir, expected))
+
+
+def test_saved_response_files_can_be_streamed(spark, tmp_path):
+    inputs = Inputs(spark, locations={"responses": f"{tmp_path}/*.json"})
+    for county, homes in [("001", 5), ("002", 7)]:
+        body = [SURVEY_HEADER, [homes] * 20 + ["01", county, "000100", "1"]]
+        (tmp_path / f"survey_01_{county}.json").write_text(json.dumps(body, indent=1))
+        stored = deliveries.stream_survey(inputs, str(tmp_path))
+    assert_same_rows(stored.select("fips", "estimate").distinct(), [("01001", 5), ("01002", 7)])
