@@ -21,19 +21,19 @@ _USABLE_RINGS = """
 
 def empty_outlines(outlines: DataFrame) -> DataFrame:
     """The outlines that enclose nothing, with the ``problem`` of each."""
-    flat = """
-        forall(usable, ring -> size(filter(ring, (p, i) -> i > 0 AND
-            (p.x - ring[0].x) * (ring[i - 1].y - ring[0].y) !=
-            (p.y - ring[0].y) * (ring[i - 1].x - ring[0].x))) = 0)
+    # A ring has an inside if any of its edges forms a true triangle with its first point.
+    encloses = f"""
+        exists({_USABLE_RINGS}, ring -> exists(sequence(2, size(ring) - 1), i ->
+            (ring[i].x - ring[0].x) * (ring[i - 1].y - ring[0].y) !=
+            (ring[i].y - ring[0].y) * (ring[i - 1].x - ring[0].x)))
     """
     problem = f"""
         CASE WHEN rings IS NULL OR size(rings) = 0 THEN 'no_rings'
-             WHEN size(usable) = 0 THEN 'too_few_points'
-             WHEN {flat} THEN 'no_area' END AS problem
+             WHEN size({_USABLE_RINGS}) = 0 THEN 'too_few_points'
+             ELSE 'no_area' END AS problem
     """
-    checked = outlines.withColumn("usable", F.expr(_USABLE_RINGS))
-    checked = checked.selectExpr("outline_id", "layer", "geoid", "level_ft", problem)
-    return checked.where("problem IS NOT NULL")
+    empty = outlines.where(f"{encloses} IS NOT TRUE")
+    return empty.selectExpr("outline_id", "layer", "geoid", "level_ft", problem)
 
 
 def land_and_water(outlines: DataFrame) -> DataFrame:

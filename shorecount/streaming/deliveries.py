@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shorecount.functions.templates import for_each
 from shorecount.operators.population.backcast import backcast, by_year
-from shorecount.operators.tables.joins import in_counties
 from shorecount.plans.population import stored_totals
 from shorecount.session import checkpoint
 from shorecount.sources import responses
 from shorecount.sources.inputs import SCHEMAS, Inputs
 from shorecount.sources.store import KeyedTable
-from shorecount.streaming.runner import Pace, run
+from shorecount.streaming.runner import Pace, run, touched_groups
 
 
 def records_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -44,8 +43,8 @@ def stream_backcast(inputs: Inputs, output: str, pace: Pace = Pace()) -> DataFra
     populations = populations_table(inputs.spark, folder)
 
     def redo_counties(batch: DataFrame) -> None:
-        touched = _store(batch, folder).select("fips").distinct()
-        records = in_counties(records_table(inputs.spark, folder).read(), touched)
+        written = _store(batch, folder)
+        records = touched_groups(records_table(inputs.spark, folder), written, ["fips"])
         estimates = backcast(checkpoint(responses.delivered_units(records)), stored_totals(inputs))
         # A block group never leaves the records, so this replaces every row of those counties.
         populations.upsert(by_year(estimates, "population"))

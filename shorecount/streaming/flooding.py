@@ -1,8 +1,4 @@
-"""County totals of flooded land and people, kept current as flood layers are published.
-
-Counting each cell once, however late it is listed again, means remembering every flooded cell.
-They are kept in a stored table rather than in streaming state, which would grow with the grid.
-"""
+"""County totals of flooded land and people, kept current as flood layers are published."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +7,10 @@ from shorecount.domain import WATER_LEVELS_FT
 from shorecount.functions.aggregates import sum_known
 from shorecount.functions.templates import for_each, formulas
 from shorecount.operators.flooding.layers import assigned_cells
-from shorecount.operators.tables.joins import join_parent
 from shorecount.operators.tables.reshape import to_long
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import KeyedTable
-from shorecount.streaming.runner import Pace, run
+from shorecount.streaming.runner import Pace, run, touched_groups
 
 _FIRST_LISTED = formulas("first_{level}", level=WATER_LEVELS_FT)
 
@@ -43,8 +38,7 @@ def stream_flooded_population(inputs: Inputs, output: str, pace: Pace = Pace())
 
     def redo_counties(batch: DataFrame) -> None:
         written = listed.upsert(_earliest_listings(batch, inputs.read("cells"), listed.read()))
-        touched = written.select("fips").distinct()
-        totals.upsert(_county_totals(join_parent(listed.read(), touched, ["fips"], "left_semi")))
+        totals.upsert(_county_totals(touched_groups(listed, written, ["fips"])))
 
     run(inputs.stream("flooded", pace.files_per_batch), redo_counties, folder, pace)
     return totals.read()

@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shorecount.operators.tables.reshape import union_all
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import KeyedTable
-from shorecount.streaming.runner import Pace, run
+from shorecount.streaming.runner import Pace, run, touched_groups
+
+_HOUR = ["product", "hour_start"]
+
+
+def fetches_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Every response that has been seen, without its body."""
+    schema = (
+        "response_id bigint, product string, hour_start timestamp, state_code string, "
+        "county_code string, failed boolean, bytes int"
+    )
+    return KeyedTable(spark, f"{folder}/fetches", schema, ["response_id"])
 
 
 def progress_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -15,38 +25,40 @@ def progress_table(spark: SparkSession, folder: str) -> KeyedTable:
         "product string, hour_start timestamp, response_count bigint, failed_count bigint, "
         "counties_reached bigint, body_bytes bigint"
     )
-    return KeyedTable(spark, f"{folder}/progress", schema, ["product", "hour_start"])
+    return KeyedTable(spark, f"{folder}/progress", schema, _HOUR)
 
 
 def stream_fetch_progress(inputs: Inputs, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep counts of responses, failures and counties reached per product and UTC hour."""
     folder = f"{output}/progress_stream"
-    # Bodies are measured as they are read, so neither the shuffle nor the state holds any.
-    fetches = inputs.stream("responses", pace.files_per_batch).selectExpr(
+    fetches, progress = fetches_table(inputs.spark, folder), progress_table(inputs.spark, folder)
+
+    def redo_hours(batch: DataFrame) -> None:
+        written = fetches.upsert(_measured(batch))
+        progress.upsert(_hourly(touched_groups(fetches, written, _HOUR)))
+
+    run(inputs.stream("responses", pace.files_per_batch), redo_hours, folder, pace)
+    return progress.read()
+
+
+def _measured(batch: DataFrame) -> DataFrame:
+    """Each response once. Bodies are measured as they are read, so none is shuffled or stored."""
+    return batch.selectExpr(
         "response_id",
         "product",
+        "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start",
         "state_code",
         "county_code",
-        "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start",
         "NOT http_status <=> 200 AS failed",
         "octet_length(body) AS bytes",
+    ).distinct()
+
+
+def _hourly(fetches: DataFrame) -> DataFrame:
+    reached = "count(DISTINCT state_code, county_code) FILTER (WHERE NOT failed)"
+    return fetches.groupBy(*_HOUR).agg(
+        F.expr("count(*) AS response_count"),
+        F.expr("count_if(failed) AS failed_count"),
+        F.expr(f"{reached} AS counties_reached"),
+        F.expr("nvl(sum(bytes), 0) AS body_bytes"),
     )
-    # A stream can't count distinct values, so each county is let through once per hour instead.
-    first_reached = (
-        fetches.where("NOT failed")
-        .select("product", "hour_start", "state_code", "county_code")
-        .dropDuplicates()
-    )
-    hours = (
-        union_all(fetches.dropDuplicates(["response_id"]), first_reached)
-        .groupBy("product", "hour_start")
-        .agg(
-            F.expr("count(response_id) AS response_count"),
-            F.expr("count_if(failed) AS failed_count"),
-            F.expr("count_if(response_id IS NULL) AS counties_reached"),
-            F.expr("nvl(sum(bytes), 0) AS body_bytes"),
-        )
-    )
-    table = progress_table(inputs.spark, folder)
-    run(hours, table.upsert, folder, pace)
-    return table.read()

@@ -1,10 +1,13 @@
 """Running a stream batch by batch, from where it last stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shorecount.operators.tables.joins import join_parent
+from shorecount.sources.store import KeyedTable
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -17,14 +20,13 @@ class Pace:
 
 
 def run(stream: DataFrame, apply: Callable[[DataFrame], object], folder: str, pace: Pace) -> None:
-    """Pass the new or updated rows of each batch to ``apply``, keeping progress in ``folder``.
+    """Pass each batch of a stream to ``apply``, keeping progress in ``folder``.
 
     After a stop the last batch may come again, so applying it twice must do no harm.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply(batch))
+        stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .start()
@@ -33,3 +35,8 @@ def run(stream: DataFrame, apply: Callable[[DataFrame], object], folder: str, pa
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def touched_groups(table: KeyedTable, written: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows of the groups that a batch has just ``written`` to."""
+    return join_parent(table.read(), written.select(*keys).distinct(), keys, "left_semi")
