@@ -37,10 +37,12 @@ class Heights:
 
     def tier(self) -> str:
         """SQL text: a cell's tier under the unified model."""
+        # Without rounding, 0.1 + 0.2 would lie a hair above a cell at 0.3.
+        flood_top_m = round(self.rise_m + self.flood_m, 9)
         return f"""
             CASE WHEN elevation_m IS NULL OR isnan(elevation_m) THEN 'unknown'
                  WHEN elevation_m <= {literal(self.rise_m)} THEN 'inundated'
-                 WHEN elevation_m < {literal(round(self.rise_m + self.flood_m, 9))} THEN 'direct'
+                 WHEN elevation_m < {literal(flood_top_m)} THEN 'direct'
                  WHEN elevation_m <= {literal(self.zone_m)} THEN 'indirect'
                  ELSE 'none' END
         """

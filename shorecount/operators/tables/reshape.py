@@ -38,7 +38,8 @@ def to_wide(*tables: LongTable) -> DataFrame:
         for slot, label in enumerate(table.variables.values(), start=1)
     }
     flags = [table.flag for table in tables]
-    rows = union_all(*map(_slotted, tables))
+    # A later join would add this filter to its own branch alone, which then couldn't be shared.
+    rows = union_all(*map(_slotted, tables)).where("geoid IS NOT NULL")
     extremes = rows.groupBy("geoid", "stray").agg(
         *for_each("nvl(max({flag}), false) AS {flag}", flag=flags),
         *for_each("min{cell} AS {name}", cell=cells.values(), name=cells),

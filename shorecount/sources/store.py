@@ -111,8 +111,11 @@ class KeyedTable:
         """The rows as of now; later writes don't affect them. Empty before the first write."""
         reader = self.spark.read.schema(self.schema)
         versions = current_versions(self.spark, self.path)
-        full = reader.parquet(*versions[:1])
-        if len(versions) <= 1:
+        if not versions:
+            # The filter tells the optimiser that there is nothing to join with.
+            return self.spark.createDataFrame([], self.schema).where("false")
+        full = reader.parquet(versions[0])
+        if len(versions) == 1:
             return full
         numbered = [
             reader.parquet(version).withColumn("version", F.lit(number))

@@ -39,6 +39,10 @@ def test_backcast_reads_each_table_once_and_shuffles_wide_rows_once(spark, tiny_
     assert not re.search("Window|Python|Arrow|Cartesian|NestedLoop|moe|name", plan)
 
 
+def test_joining_the_backcast_does_not_read_its_inputs_again(spark, tiny_dir, final_plan):
+    assert final_plan(flooding.exposure_historical(spark, tiny_dir)).count("FileScan") == 6
+
+
 def test_exposure_pushes_its_filters_and_skips_unused_columns(spark, tiny_dir, final_plan):
     plan = final_plan(flooding.exposure_timeline(spark, tiny_dir))
     assert plan.count("FileScan") == 4
