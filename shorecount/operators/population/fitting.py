@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shorecount.domain import COUNTED_VINTAGES
 from shorecount.functions.templates import for_each, formulas, sum_of
 from shorecount.operators.tables.arrow import codes, matrix
-from shorecount.operators.tables.joins import join_parent
+from shorecount.operators.tables.joins import broadcast_if_few, join_parent
 from shorecount.operators.tables.reshape import to_long, union_all
 from shorecount.session import checkpoint
 
@@ -26,9 +26,6 @@ _FITTED_SCHEMA = "geoid string, fips string, " + ", ".join(f"{v} double" for v i
 # Small counties are fitted side by side, in batches of about this many block groups.
 _UNITS_PER_BATCH = 5_000
 
-# Multipliers take about 100 bytes per county, so this many are safe to broadcast.
-_BROADCAST_COUNTIES = 100_000
-
 _per_vintage = partial(for_each, v=COUNTED_VINTAGES)
 
 
@@ -58,9 +55,7 @@ def fit_vintages(units: DataFrame, sweeps: int = 20, units_per_task: int = 200_0
             join_parent(units, sizes.where(is_large), ["fips"], how)
             for how in ("left_anti", "left_semi")
         )
-        fitted = union_all(
-            _fit_in_tasks(small, sweeps, batches), _fit_across_tasks(large, sweeps, large_count)
-        )
+        fitted = union_all(_fit_in_tasks(small, sweeps, batches), _fit_across_tasks(large, sweeps))
     return to_long(fitted, ["geoid", "fips"], {"vintage": COUNTED_VINTAGES}, homes="{vintage}")
 
 
@@ -87,16 +82,14 @@ def _fit_in_tasks(units: DataFrame, sweeps: int, batches: int) -> DataFrame:
     return batched.groupBy("batch").applyInArrow(fit, _FITTED_SCHEMA)
 
 
-def _fit_across_tasks(units: DataFrame, sweeps: int, county_count: int) -> DataFrame:
+def _fit_across_tasks(units: DataFrame, sweeps: int) -> DataFrame:
     """Fit large counties with one aggregation per sweep. Only their multipliers are rewritten."""
     units = checkpoint(units)
 
     def fitted(counties: DataFrame) -> DataFrame:
-        if county_count <= _BROADCAST_COUNTIES:
-            counties = F.broadcast(counties)
         scaled_sum = sum_of("estimate_{v} * multiplier_{v}", v=COUNTED_VINTAGES)
         return (
-            join_parent(units, counties, ["fips"])
+            join_parent(units, broadcast_if_few(checkpoint(counties)), ["fips"])
             .withColumn("scale", F.expr(f"housing / {scaled_sum}"))
             .select("*", *_per_vintage("estimate_{v} * multiplier_{v} * scale AS {v}"))
         )
@@ -114,5 +107,5 @@ def _fit_across_tasks(units: DataFrame, sweeps: int, county_count: int) -> DataF
         ),
     ]
     for _ in range(sweeps - 1):
-        counties = checkpoint(fitted(counties).groupBy("fips").agg(*next_sweep))
+        counties = fitted(counties).groupBy("fips").agg(*next_sweep)
     return fitted(counties).select("geoid", "fips", *COUNTED_VINTAGES)

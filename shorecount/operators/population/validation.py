@@ -14,11 +14,11 @@ from shorecount.session import checkpoint
 
 
 def error_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bias, RMSE, and mean and exact median percentage error of ``population`` per group.
+    """Bias, RMSE, and mean and exact median percentage error per group.
 
-    A pair needs both ``population`` and ``observed``. Percentages leave out observations of 0.
+    A pair needs both ``estimated`` and ``observed``. Percentages leave out observations of 0.
     """
-    errors = pairs.selectExpr(*keys, "population - observed AS error", "observed")
+    errors = pairs.selectExpr(*keys, "estimated - observed AS error", "observed")
     # Errors become shuffle keys below, so a retried task must see them to the very last digit.
     histogram = (
         checkpoint(errors.where("error IS NOT NULL"))
@@ -47,11 +47,13 @@ def error_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def holdout_errors(estimates: DataFrame, observed_counts: DataFrame) -> DataFrame:
-    """Errors of the back-cast against past block-group counts, per county and census."""
-    observed = observed_counts.selectExpr("geoid", "year", "population AS observed")
-    in_that_year = case_of("population_{year}", year=CENSUS_YEARS)
-    pairs = estimates.join(observed, "geoid").withColumn("population", in_that_year)
+def holdout_errors(
+    estimates: DataFrame, observed_counts: DataFrame, measure: str = "population"
+) -> DataFrame:
+    """Errors of back-cast ``population`` or ``housing`` against past counts, by county and year."""
+    observed = observed_counts.selectExpr("geoid", "year", f"{measure} AS observed")
+    in_that_year = case_of(measure + "_{year}", year=CENSUS_YEARS)
+    pairs = estimates.join(observed, "geoid").withColumn("estimated", in_that_year)
     return error_summary(pairs, ["fips", "year"])
 
 
@@ -59,4 +61,5 @@ def projection_holdout(estimates: DataFrame, totals: DataFrame) -> DataFrame:
     """Errors per county of projecting the base year from the decades before it."""
     controls = totals.selectExpr("fips", f"{BASE_YEAR} AS year", f"p{BASE_YEAR} AS population")
     counted = estimates.withColumn("observed", F.col(f"population_{BASE_YEAR}"))
-    return error_summary(project(counted, controls, PAST_YEARS, keep=["observed"]), ["fips"])
+    projected = project(counted, controls, PAST_YEARS, keep=["observed"])
+    return error_summary(projected.withColumnRenamed("population", "estimated"), ["fips"])

@@ -19,13 +19,14 @@ from shorecount.operators.spatial.polygons import (
     polygon_edges,
 )
 from shorecount.operators.spatial.trapezoids import AREA_SCHEMA, measure_tile
-from shorecount.operators.tables.joins import attach_group_totals
+from shorecount.operators.tables.joins import broadcast_if_few, join_parent
 from shorecount.operators.tables.reshape import union_all
 from shorecount.session import checkpoint
 
 TILE_M = 4096.0
 
 _OWNER = ("outline_id", "geoid", "level_ft")
+_TILE = ("tile_x", "tile_y")
 
 
 def overlay(outlines: DataFrame, tile_m: float = TILE_M, edges_per_task: int = 20_000) -> DataFrame:
@@ -36,13 +37,7 @@ def overlay(outlines: DataFrame, tile_m: float = TILE_M, edges_per_task: int = 2
     """
     polygons = land_and_water(outlines)
     edges = checkpoint(_cut_into_tiles(polygon_edges(polygons), tile_m))
-    strip_m = F.expr(f"{literal(tile_m)} / ceil(count(*) / {edges_per_task}) AS strip_m")
-    strips = (
-        _cut(attach_group_totals(edges, ["tile_x", "tile_y"], strip_m), "y", "strip_m", "strip")
-        .where("y0 != y1")
-        .drop("strip_m", "enters", "leaves")
-        .groupBy("tile_x", "tile_y", "strip")
-    )
+    strips = _cut_into_strips(edges, tile_m, edges_per_task).groupBy(*_TILE, "strip")
     every_unit = polygons.where("geoid IS NOT NULL").select("geoid")
     return (
         union_all(strips.applyInArrow(measure_tile, AREA_SCHEMA), every_unit)
@@ -67,8 +62,7 @@ def _cut_into_tiles(edges: DataFrame, tile_m: float) -> DataFrame:
     in_rows = _cut(edges, "y", side, "tile_y")
     parts = _cut(ascending(in_rows, "x"), "x", side, "tile_x").selectExpr(
         *_OWNER,
-        "tile_x",
-        "tile_y",
+        *_TILE,
         f"""stack(3, true, x0, y0, x1, y1,
                      enters, x0, y0, x0, {top},
                      leaves, x1, y1, x1, {top}) AS (wanted, x0, y0, x1, y1)""",
@@ -90,6 +84,14 @@ def _cut_into_tiles(edges: DataFrame, tile_m: float) -> DataFrame:
     return union_all(rising, corner_walls)
 
 
+def _cut_into_strips(edges: DataFrame, tile_m: float, edges_per_task: int) -> DataFrame:
+    """Cut crowded tiles into level strips. Any other tile is a single ``strip``."""
+    crowded = checkpoint(edges.groupBy(*_TILE).count().where(F.col("count") > edges_per_task))
+    strip_m = F.expr(f"{literal(tile_m)} / ceil(nvl(count, 1) / {edges_per_task})")
+    sized = join_parent(edges, broadcast_if_few(crowded), _TILE).withColumn("strip_m", strip_m)
+    return _cut(sized, "y", "strip_m", "strip").where("y0 != y1").select(*edges.columns, "strip")
+
+
 def _cut(edges: DataFrame, axis: str, size: str, part: str) -> DataFrame:
     """Cut edges that ascend along an axis at every multiple of ``size``, numbering the ``part``.
 

@@ -27,6 +27,14 @@ def join_parent(
     return joined.drop("join_key")
 
 
+def broadcast_if_few(rows: DataFrame, most: int = 200_000) -> DataFrame:
+    """Mark a checkpointed table of short rows for broadcast if a count shows it to be small.
+
+    Left to itself, Spark finds that out only after it has shuffled the other side of the join.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def in_counties(rows: DataFrame, counties: DataFrame) -> DataFrame:
     """The rows whose geoid lies in one of ``counties``."""
     placed = rows.withColumn("county", parent_key("geoid"))

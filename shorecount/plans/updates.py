@@ -11,7 +11,7 @@ from shorecount.domain import CENSUS_YEARS
 from shorecount.functions.templates import formulas
 from shorecount.operators.population.backcast import backcast, block_groups
 from shorecount.operators.population.census import totals_by_year
-from shorecount.operators.tables.joins import in_counties
+from shorecount.operators.tables.joins import broadcast_if_few, in_counties
 from shorecount.operators.tables.reshape import to_long
 from shorecount.plans.ingest import load_records, load_totals
 from shorecount.plans.population import stored_backcast, stored_totals
@@ -73,12 +73,14 @@ def refresh_backcast(inputs: Inputs, output: str) -> DataFrame:
     stored = table.read()
 
     totals = checkpoint(_changed_totals(load_totals(inputs, output), stored))
+    changed = broadcast_if_few(totals.select("fips"))
     units = block_groups(
-        in_counties(inputs.read("survey"), totals), in_counties(inputs.read("census_long"), totals)
+        in_counties(inputs.read("survey"), changed),
+        in_counties(inputs.read("census_long"), changed),
     )
     redone = _with_controls(backcast(units, totals)).withColumn("refreshed", F.lit(True))
-    before = in_counties(stored, totals).selectExpr("geoid", "year", "population AS old_population")
-    table.upsert(redone.join(before, ["geoid", "year"], "left"))
+    before = stored.selectExpr("geoid", "year", "population AS old_population")
+    table.upsert(redone.join(in_counties(before, changed), ["geoid", "year"], "left"))
     return table.read().drop("control_housing", "control_population")
 
 

@@ -3,6 +3,5 @@
 A query that publishes tables writes them to a new folder under ``spark.checkpoint.dir``. To choose
 the folder, call the job in ``shorecount.plans`` or ``shorecount.streaming`` that it stands for.
 
-Beside each module, ``<module>_sql`` states the same results as plain DuckDB SQL. The tests compare
-the two.
+Where plain SQL can state a result, ``<module>_sql`` does so for DuckDB. The tests compare the two.
 """

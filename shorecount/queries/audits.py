@@ -18,6 +18,13 @@ def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.holdout_errors(stored_backcast(inputs), inputs.read("observed_counts"))
 
 
+def housing_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the back-cast homes against past block-group counts, per county and census."""
+    inputs = Inputs(spark, data_dir)
+    observed = inputs.read("observed_counts")
+    return validation.holdout_errors(stored_backcast(inputs), observed, "housing")
+
+
 def projection_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors per county of projecting the base year from the decades before it."""
     inputs = Inputs(spark, data_dir)

@@ -3,12 +3,12 @@
 from shorecount.queries.ingest_sql import counties
 from shorecount.queries.population_sql import backcast, projected_history
 
-# Summarises ``pairs (fips, year, population, observed)``.
+# Summarises ``pairs (fips, year, estimated, observed)``.
 _errors = """
 errors AS (
     SELECT fips, year, count(*) AS pairs, avg(error) AS bias, sqrt(avg(error * error)) AS spread,
            avg(percent) AS mean_percent, median(percent) AS median_percent
-    FROM (SELECT *, population - observed AS error,
+    FROM (SELECT *, estimated - observed AS error,
                  100 * abs(error / nullif(observed, 0)) AS percent FROM pairs)
     WHERE error IS NOT NULL GROUP BY ALL
 ),
@@ -22,17 +22,25 @@ error_summary AS (
 HOLDOUT_ERRORS = f"""
 WITH {backcast},
 pairs AS (
-    SELECT fips, year, b.population, o.population AS observed
+    SELECT fips, year, b.population AS estimated, o.population AS observed
     FROM backcast b JOIN observed_counts o USING (geoid, year)
 ), {_errors}
 SELECT * FROM error_summary"""
 
+HOUSING_HOLDOUT_ERRORS = f"""
+WITH {backcast},
+pairs AS (
+    SELECT fips, year, homes AS estimated, housing AS observed
+    FROM backcast JOIN observed_counts USING (geoid, year)
+), {_errors}
+SELECT * FROM error_summary"""
+
 PROJECTION_HOLDOUT = f"""
 WITH {backcast},
 history AS (SELECT * FROM backcast WHERE year < 2010),
 targets AS (SELECT fips, year, p AS population FROM controls), {projected_history},
 pairs AS (
-    SELECT j.fips, year, j.population, c.population AS observed
+    SELECT j.fips, year, j.population AS estimated, c.population AS observed
     FROM projection j JOIN counts c USING (geoid)
 ), {_errors}
 SELECT * EXCLUDE (year) FROM error_summary"""

@@ -74,7 +74,7 @@ def exposure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outline_exposure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same timeline for the counties whose coast is outlined rather than gridded."""
+    """Exposed people per county and scenario year where the coast is outlined, not gridded."""
     inputs = Inputs(spark, data_dir)
     land = exposure.with_population(overlay(inputs.read("outlines")), stored_census(inputs))
     rows = timeline.in_scenarios(exposure.with_tide(land, inputs.read("tides")))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shorecount.operators.population import backcast, census, projection, raking
+from shorecount.operators.tables.joins import broadcast_if_few, in_counties
 from shorecount.queries import flooding, population, steps
 from tests.builders import CENSUS_HEADER, COUNTED
 from tests.support import assert_same_rows, table
@@ -60,6 +61,16 @@ def test_a_body_is_parsed_once_per_scan(spark, tiny_dir, final_plan):
     assert plan.count("from_json") == plan.count("FileScan")
 
 
+@pytest.mark.parametrize(("most", "join"), [(50, "BroadcastHashJoin"), (49, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_up_to_its_limit(spark, settings, final_plan, most, join):
+    settings(AS_IF_HUGE)
+    counties = spark.range(50).selectExpr("printf('%05d', id) AS fips")
+    units = spark.range(1000).selectExpr("printf('%06d', id) AS geoid")
+    kept = in_counties(units, broadcast_if_few(counties, most))
+    assert join in final_plan(kept)
+    assert kept.count() == 500
+
+
 def test_a_county_with_a_third_of_all_block_groups_is_split(spark, settings, final_plan):
     settings(AS_IF_HUGE)
     units = spark.range(0, 30_000, numPartitions=8).selectExpr(

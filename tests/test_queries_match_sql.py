@@ -50,6 +50,7 @@ STATEMENTS = {
     population.population_rollup: population_sql.POPULATION_ROLLUP,
     population.population_growth: population_sql.POPULATION_GROWTH,
     audits.holdout_errors: audits_sql.HOLDOUT_ERRORS,
+    audits.housing_holdout_errors: audits_sql.HOUSING_HOLDOUT_ERRORS,
     audits.projection_holdout: audits_sql.PROJECTION_HOLDOUT,
     audits.control_total_audit: audits_sql.CONTROL_TOTAL_AUDIT,
     audits.backcast_gap_reasons: audits_sql.BACKCAST_GAP_REASONS,
