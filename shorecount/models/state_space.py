@@ -69,6 +69,7 @@ def kalman_filter(model: TrendModel, pattern: int) -> Filtered:
             continue
         error = np.eye(_STEPS)[t] - weights[:, :1]
         variance = (covariance[:, 0, 0] + model.noise)[:, None, None]
+        # The first known value only fixes the level, so it says nothing about the model.
         if pattern % (1 << t):
             errors += error.mT @ error / variance
             log_variance += np.log(variance.ravel())

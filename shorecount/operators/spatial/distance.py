@@ -33,6 +33,7 @@ def with_distance(cells: DataFrame, marked: DataFrame, reach: int) -> DataFrame:
         .groupBy(_place("grid_y + dy"))
         .agg(*for_each("bit_or(if(abs(dy) <= {d}, word, 0)) AS rows_within_{d}", d=distances))
     )
+    # A cell is within d if the rows within d have any mark in the 2d + 1 columns around it.
     tests = " ".join(
         f"WHEN shiftright(rows_within_{d}, {bit} - {d}) & {2 ** (2 * d + 1) - 1} != 0 THEN {d}"
         for d in distances

@@ -37,6 +37,7 @@ def lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
     """For the nodes ``0 .. count - 1`` and links between them, the lowest one that each reaches."""
     root = np.arange(count)
     while (apart := root[first] != root[second]).any():
+        # Hang each root under the lowest root that it is linked to, then flatten the trees.
         first, second = root[first[apart]], root[second[apart]]
         np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
         while not np.array_equal(higher := root[root], root):

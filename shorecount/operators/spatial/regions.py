@@ -67,6 +67,7 @@ def _on_rim(axis: str) -> str:
 def _links_across_rims(pieces: DataFrame, layers: Sequence[str]) -> DataFrame:
     """Pair the pieces that face each other. Both name their shared side by the cell after it."""
     rims = to_long(pieces.where("grid_x IS NOT NULL"), _AXES, {"layer": layers}, piece="{layer}")
+    # A tile's first column is even and its last one odd, so only the last steps on; rows likewise.
     sides = rims.where("piece IS NOT NULL").selectExpr(
         "layer",
         "piece",

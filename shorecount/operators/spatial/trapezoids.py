@@ -40,21 +40,14 @@ def measure_tile(tile: pa.Table) -> pa.Table:
 
 def _bands(edges: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the edges of each slab from left to right, with the area of the gap after each."""
-    x0, y0, x1, y1 = edges.T
     while True:
-        first, after = (np.searchsorted(cuts[:-1], y) for y in (y0, y1))
-        count = after - first
-        if count.sum() > _PIECES_PER_BAND and len(cuts) > 2:
+        first, after = (np.searchsorted(cuts[:-1], y) for y in edges[:, 1::2].T)
+        if (after - first).sum() > _PIECES_PER_BAND and len(cuts) > 2:
             yield from _bands(edges, cuts[: len(cuts) // 2 + 1])
             cuts = cuts[len(cuts) // 2 :]
             continue
-        edge = np.repeat(np.arange(len(edges)), count)
-        slab = np.arange(len(edge)) - np.repeat(np.cumsum(count) - after, count)
-        lean = (x1 - x0)[edge] / (y1 - y0)[edge]
-        foot, head = (x0[edge] + (cuts[slab + end] - y0[edge]) * lean for end in (0, 1))
-        order = np.lexsort((foot + head, slab))
-        edge, slab = edge[order], slab[order]
-        below, above = np.diff(foot[order]), np.diff(head[order])
+        edge, slab, below, above = _slice(edges, cuts, first, after)
+        # The last edge of a slab has no gap after it.
         height = np.where(np.diff(slab) == 0, np.diff(cuts)[slab[:-1]], 0)
         # Neighbours that are in the other order at one end of their slab cross inside it.
         swapped = (np.minimum(below, above) * height < -_GRAIN) & (below != above)
@@ -67,6 +60,23 @@ def _bands(edges: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np
         cuts = finer
 
 
+def _slice(
+    edges: np.ndarray, cuts: np.ndarray, first: np.ndarray, after: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Slice each edge into its slabs from ``first`` to before ``after``, and sort the pieces.
+
+    Returns each piece's edge and slab, and its distance to the next piece at its foot and its head.
+    """
+    count = after - first
+    edge = np.repeat(np.arange(len(edges)), count)
+    slab = np.arange(len(edge)) - np.repeat(np.cumsum(count) - after, count)
+    x0, y0, x1, y1 = edges[edge].T
+    lean = (x1 - x0) / (y1 - y0)
+    foot, head = x0 + (cuts[slab] - y0) * lean, x0 + (cuts[slab + 1] - y0) * lean
+    order = np.lexsort((foot + head, slab))
+    return edge[order], slab[order], np.diff(foot[order]), np.diff(head[order])
+
+
 def _areas(
     gap: np.ndarray, polygon: np.ndarray, shape: np.ndarray, level: np.ndarray, shapes: int
 ) -> np.ndarray:
@@ -74,6 +84,7 @@ def _areas(
     # A polygon has an even number of edges in every slab, so they enter and leave it in turn.
     step = np.ones(len(polygon), int)
     step[np.argsort(polygon, kind="stable")[1::2]] = -1
+    # A shape reaches from one of its edges to its next wherever any of its polygons is open.
     land = np.flatnonzero(level < 0)
     land = land[np.argsort(shape[land], kind="stable")]
     inside = np.flatnonzero(np.cumsum(step[land]) > 0)

@@ -1,3 +1,5 @@
-"""Whole jobs. Each takes its ``Inputs`` and an output folder, publishes its tables under that
-folder, and returns the main one. Any of them can be rerun after a stop.
+"""Whole jobs, and the steps that load their inputs.
+
+A job takes its ``Inputs`` and an output folder, publishes its tables under that folder, and returns
+the main one. Any job can be rerun after a stop.
 """
