@@ -21,7 +21,7 @@ def components(links: DataFrame, links_per_task: int = 2_000_000) -> DataFrame:
     """
     links = checkpoint(links.where("low != high").distinct())
     tasks = -(-links.count() // links_per_task)
-    ranges = links.repartitionByRange(max(tasks, 1), "low", "high")
+    ranges = links.repartitionByRange(tasks, "low", "high") if tasks > 1 else links.coalesce(1)
     solved = ranges.mapInArrow(_solve_range, "node bigint, root bigint")
     if tasks <= 1:
         return solved

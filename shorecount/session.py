@@ -57,6 +57,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that each reader pays only for its own columns."""
+    folder = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, run at once so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
