@@ -1,20 +1,27 @@
 """Public tokenizers inside tasks."""
 
-from collections.abc import Sequence
-from itertools import chain
+import os
+import string
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shorecount.errors import SetupError
-from shorecount.llm.batches import as_lists, bounds_of, runs, split_words
+from shorecount.llm.batches import as_lists, runs, split_words
 
 _CHARACTERS_PER_CALL = 20_000
 _MOST_KNOWN_WORDS = 1_000_000
 
+# The Latin, Greek and Cyrillic letters. No two of them combine under Unicode normalisation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 
 class SharedTokenizer:
     """A ``tokenizers`` file that travels with the job, so that executors need no copy of it.
@@ -35,6 +42,8 @@ class SharedTokenizer:
         """The loaded tokenizer."""
         local = self._shared.value
         if "tokenizer" not in local:
+            # A task has one core, so the library's own threads would only compete for it.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_str(local["file"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
@@ -44,31 +53,92 @@ class SharedTokenizer:
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text's ids in it."""
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for start, stop in runs(np.fromiter(map(len, texts), np.int64), _CHARACTERS_PER_CALL):
-            encoded = self.tokenizer.encode_batch_fast(texts[start:stop], add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            lengths.extend(map(len, lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-        return np.concatenate(ids), bounds_of(np.array(lengths, np.int64))
+        return _joined(_encode_each(self.tokenizer, texts))
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``encode`` for a tokenizer that drops white space, encoding each distinct word once."""
         local = self._shared.value
+        if "words" not in local:
+            local["words"] = _WordMemory(self.tokenizer)
         its_words, word_bounds = split_words(texts)
-        known, ids = local.get("words") or (its_words[:0], as_lists(*self.encode([])))
-        known, ids = known[:_MOST_KNOWN_WORDS], ids[:_MOST_KNOWN_WORDS]
-
-        # Known words come first, so they keep their codes and new ones follow in the dictionary.
-        coded = pa.concat_arrays([known, its_words]).dictionary_encode()
-        new = coded.dictionary[len(known) :].to_numpy(zero_copy_only=False).tolist()
-        ids = pa.concat_arrays([ids, as_lists(*self.encode(new))])
-        local["words"] = coded.dictionary, ids
-
-        per_word = ids.take(coded.indices[len(known) :])
+        coded = its_words.cast(pa.string()).dictionary_encode()
+        per_word = local["words"].ids_of(coded.dictionary).take(coded.indices)
         return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[word_bounds]
 
     def drops_white_space(self) -> bool:
         """Whether a probe with all kinds of ASCII white space encodes as its words do."""
         probe = " It's 12\tbig,\n\n(odd)  wörds .\r\n- 's\x0b3\x0cend "
         return np.array_equal(self.encode([probe])[0], self.encode(probe.split())[0])
+
+
+class _WordMemory:
+    """The ids of the words met so far. Once it is full, it keeps those that were met first.
+
+    The steps before a tokenizer's model take four fifths of the time that a word takes to encode.
+    They are therefore asked once how they spell each letter and at which marks they end a word, and
+    a word of such letters, with such marks after it, goes straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._spellings, self._marks = _letters_and_marks(tokenizer)
+        self._words, self._ids = pa.array([], pa.string()), as_lists(*_joined([]))
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        encoded = self._encode(new.to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._ids, as_lists(*_joined(encoded))])
+        if len(self._words) < _MOST_KNOWN_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _encode(self, words: Iterable[str]) -> Iterator[list[int]]:
+        def in_full(text: str) -> list[int]:
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+        letters, by_model = frozenset(map(chr, self._spellings)), self._tokenizer.model.tokenize
+        ending = cache(in_full)
+        for word in words:
+            if letters.issuperset(stem := word.rstrip(self._marks)):
+                tokens = by_model(stem.translate(self._spellings)) if stem else []
+                yield [token.id for token in tokens] + ending(word[len(stem) :])
+            else:
+                yield in_full(word)
+
+
+def _letters_and_marks(tokenizer: Tokenizer) -> tuple[dict[int, str], str]:
+    """How the model gets each letter that never parts a word, and the marks that always do."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if normalizer is None or splitter is None or any(token[0].isalpha() for token in added):
+        return {}, ""
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    spellings = {}
+    for letter in _LETTERS:
+        spelling = "".join(pieces(letter))
+        if pieces(f"a{letter}a{letter}") == [f"a{spelling}a{spelling}"]:
+            spellings[ord(letter)] = spelling
+    return spellings, "".join(m for m in string.punctuation if pieces(f"a{m}") == ["a", *pieces(m)])
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> Iterator[list[int]]:
+    for start, stop in runs(np.fromiter(map(len, texts), np.int64), _CHARACTERS_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(texts[start:stop], add_special_tokens=False):
+            yield encoding.ids
+
+
+def _joined(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = array("I"), [0]
+    for some in lists:
+        ids.fromlist(some)
+        bounds.append(len(ids))
+    return np.array(ids, np.uint32), np.array(bounds)
