@@ -28,6 +28,9 @@ _GRAMS_PER_STEP = 128
 _GRAMS_PER_CALL = 4096
 _CELLS_PER_PAGE = 1 << 18
 
+# Counts are kept as 16-bit floats. A slot's two counts are scaled down together to stay in range.
+_HIGHEST_COUNT = 60_000
+
 
 @dataclass(frozen=True)
 class ContextMixingModel:
@@ -68,8 +71,10 @@ def train_model(
     parameters = _train_mixer(sharded, contexts, shared_counts)
     shared_counts.destroy()
 
-    pages = np.split(counts, range(_CELLS_PER_PAGE, len(counts), _CELLS_PER_PAGE))
-    table = np.concatenate([opinions(*page.T) for page in pages])
+    table = np.empty(len(counts), np.int16)
+    for start in range(0, len(counts), _CELLS_PER_PAGE):
+        page = slice(start, start + _CELLS_PER_PAGE)
+        table[page] = opinions(*counts[page].T.astype(np.float32))
     return ContextMixingModel(contexts, context.broadcast(table), parameters, words_only)
 
 
@@ -139,7 +144,7 @@ def _bit_counts(sharded: DataFrame, contexts: Contexts) -> np.ndarray:
     cells = 2 * int(contexts.bounds[-1])
 
     def as_page(start: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"page": [start], "counts": [counts.astype(np.float32).tobytes()]})
+        return pa.record_batch({"page": [start], "counts": [counts.tobytes()]})
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(cells, np.float32)
@@ -158,13 +163,17 @@ def _bit_counts(sharded: DataFrame, contexts: Contexts) -> np.ndarray:
             start = batch["page"][0].as_py()
             for counts in batch["counts"]:
                 total = total + np.frombuffer(counts.as_buffer(), np.float32).astype(np.float64)
-        yield as_page(start, total)
+        slots = total.reshape(-1, 2)
+        excess = np.maximum(slots.max(axis=1, keepdims=True) / _HIGHEST_COUNT, 1)
+        yield as_page(start, (slots / excess).astype(np.float16))
 
     schema = "page bigint, counts binary"
     pages = sharded.sortWithinPartitions("gram").mapInArrow(fill, schema)
-    table = np.zeros(cells, np.float32)
-    for start, counts in pages.groupBy("page").applyInArrow(add_up, schema).collect():
-        table[start : start + _CELLS_PER_PAGE] = np.frombuffer(counts, np.float32)
+    summed = pages.groupBy("page").applyInArrow(add_up, schema)
+    table = np.zeros(cells, np.float16)
+    # A few pages at a time, so that the table is held only once.
+    for start, counts in summed.repartition(cells // (16 * _CELLS_PER_PAGE) + 1).toLocalIterator():
+        table[start : start + _CELLS_PER_PAGE] = np.frombuffer(counts, np.float16)
     return table.reshape(-1, 2)
 
 
@@ -175,8 +184,8 @@ def _train_mixer(sharded: DataFrame, contexts: Contexts, counts: Broadcast) -> n
         mixer, mean_times = Mixer(len(contexts.orders)), shard["times"].to_numpy().mean()
         for step in shard.sort_by("turn").combine_chunks().to_batches(_GRAMS_PER_STEP):
             grams = step["gram"].to_numpy().view(np.uint64)
-            seen, bits = counts.value.take(contexts.slots(grams), axis=0), bits_of(grams)
-            zeros, ones = (seen[..., bit] - (bits == bit) for bit in (0, 1))
+            seen = counts.value.take(contexts.slots(grams), axis=0).astype(np.float32)
+            zeros, ones = ((seen[..., bit] - (bits_of(grams) == bit)).clip(0) for bit in (0, 1))
             mixer.code(grams, opinions(zeros, ones), step["times"].to_numpy() / mean_times)
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
