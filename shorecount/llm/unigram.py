@@ -1,18 +1,27 @@
 """The add-one word model: a baseline that any language model should be held against."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.llm.columns import ascii_lower, document_key, words
+from shorecount.llm.batches import by_text_size, split_words
+from shorecount.llm.columns import document_key, or_empty
 from shorecount.operators.tables.joins import join_parent
-from shorecount.session import checkpoint, stored
+from shorecount.session import stored
 
 # No word has white space in it, so this stands for the end of a text.
 _END = " "
+_TEXT_BYTES_PER_BATCH = 4 << 20
+_LONGEST_COMMON_TOKEN = 64
 
 
 def unigram_scores(
-    documents: DataFrame, training: DataFrame, common_forms: int = 200_000
+    documents: DataFrame, training: DataFrame, common_tokens: int = 200_000
 ) -> DataFrame:
     """Per ``document_key``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
@@ -20,51 +29,81 @@ def unigram_scores(
     only the end. The score sums ``log10((c + 1) / (N + V + 1))``, for a token seen ``c`` times
     among ``N`` training tokens of ``V`` kinds. Every training row counts, and there may be none.
 
-    Up to ``common_forms`` frequent spellings are broadcast, which keeps most tokens and all hot
-    keys out of the shuffle. The others are joined to the whole vocabulary, so no count is lost.
+    Up to ``common_tokens`` frequent tokens are broadcast, which keeps most words and all hot keys
+    out of the shuffle. The others are joined to the whole vocabulary, so no count is lost.
     """
-    form = F.explode(F.array_append(words("text"), _END)).alias("form")
-    forms = stored(training.select(form).groupBy("form").count(), "spellings")
-    spelled = forms.withColumn("token", ascii_lower("form"))
-    vocabulary = stored(spelled.groupBy("token").agg(F.sum("count").alias("seen")), "vocabulary")
-    total, kinds = vocabulary.agg(F.zeroifnull(F.sum("seen")), F.count("*")).first()
-    common = _most_frequent(spelled, common_forms).join(vocabulary, "token")
-    common = checkpoint(common.selectExpr("form", "log10(seen + 1) AS log_seen"))
-
-    occurrences = documents.select(document_key(), "text").select("key.*", form)
-    looked_up = occurrences.join(F.broadcast(common), "form", "left")
-    rare = F.when(F.col("log_seen").isNull(), F.col("form")).otherwise("").alias("rare")
-    tallies = looked_up.groupBy("doc_id", "content", rare).agg(
-        F.count("*").alias("tokens"),
-        F.count_if(F.col("form") == _END).alias("ends"),
-        F.sum("log_seen").alias("common_score"),
-    )
-    # Common tokens have no word left to join on; their document's hash spreads them instead.
-    no_word = F.concat(F.lit(_END), F.xxhash64("doc_id", "content"))
-    token = F.when(F.col("rare") == "", no_word).otherwise(ascii_lower("rare"))
-    resolved = join_parent(tallies.withColumn("token", token), vocabulary, ["token"])
+    vocabulary = stored(token_counts(training), "vocabulary")
+    total, kinds, ends = vocabulary.selectExpr(
+        "nvl(sum(seen), 0)", "count(*)", f"nvl(sum(seen) FILTER (WHERE token = '{_END}'), 0)"
+    ).first()
+    common = _most_frequent(vocabulary, common_tokens).toArrow().combine_chunks()
+    tallies = _tally(documents, documents.sparkSession.sparkContext.broadcast(common))
+
+    # A document's own row has no word to join on; its hash spreads it instead.
+    spread = F.coalesce("token", F.concat(F.lit(_END), F.xxhash64("doc_id", "content")))
+    resolved = join_parent(tallies.withColumn("token", spread), vocabulary, ["token"])
     totals = resolved.groupBy("doc_id", "content").agg(
-        F.sum("ends").alias("rows"),
-        F.sum("tokens").alias("tokens"),
-        F.expr("sum(if(seen IS NULL AND common_score IS NULL, 0, tokens)) AS known"),
-        F.expr("sum(coalesce(common_score, tokens * log10(seen + 1), 0)) AS score"),
+        F.expr("count(common) AS rows"),
+        F.expr("max(common.words) + 1 AS n_tokens"),
+        F.expr("sum(common.known) + count(seen) AS known"),
+        F.expr("sum(nvl(common.score, log10(seen + 1))) AS score"),
     )
     return totals.selectExpr(
         "struct(doc_id, content) AS key",
-        "tokens DIV rows AS n_tokens",
-        "known DIV rows AS n_known",
+        "n_tokens",
+        f"known DIV rows + {int(ends > 0)} AS n_known",
         f"{total}L AS train_tokens",
-        f"(score - tokens * log10({total + kinds + 1})) / rows AS base_score",
+        f"score / rows + log10({ends + 1}) - n_tokens * log10({total + kinds + 1}) AS base_score",
     )
 
 
-def _most_frequent(forms: DataFrame, most: int, longest: int = 64) -> DataFrame:
-    """At most ``most`` short forms: those above the count that a histogram shows to allow it."""
-    short = forms.where(F.octet_length("form") <= longest)
-    level = F.floor(4 * F.log2("count"))
+def token_counts(documents: DataFrame) -> DataFrame:
+    """How often each ``token`` is ``seen``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
+            words, _ = split_words(pc.ascii_lower(batch["text"]))
+            tokens = pa.chunked_array([words, pa.array([_END] * len(batch), words.type)])
+            yield pa.record_batch(tokens.value_counts().flatten(), names=["token", "seen"])
+
+    texts = documents.select(or_empty("text").alias("text"))
+    counted = texts.mapInArrow(count, "token string, seen bigint")
+    return counted.groupBy("token").agg(F.sum("seen").alias("seen"))
+
+
+def _most_frequent(vocabulary: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` short tokens: those above the count that a histogram shows to allow it."""
+    short = vocabulary.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
+    level = F.floor(4 * F.log2("seen"))
     taken = 0
     for lowest, size in sorted(short.groupBy(level).count().collect(), reverse=True):
         taken += size
         if taken > most:
             return short.where(level > lowest)
     return short
+
+
+def _tally(documents: DataFrame, common: Broadcast) -> DataFrame:
+    """For each document, one row that sums up its ``common`` words and one per other ``token``."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        logs = np.append(np.log10(common.value["seen"].to_numpy() + 1), 0)
+        for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
+            words, bounds = split_words(pc.ascii_lower(batch["text"]))
+            places = pc.index_in(words, common.value["token"]).fill_null(-1).to_numpy()
+            owners, rare = np.repeat(np.arange(len(batch)), np.diff(bounds)), places < 0
+            known = np.bincount(owners[~rare], minlength=len(batch))
+            scores = np.bincount(owners, logs[places], len(batch)).astype(float)
+            sums = pa.record_batch({"words": np.diff(bounds), "known": known, "score": scores})
+
+            keys = batch.drop_columns("text")
+            parts = [
+                keys.take(owners[rare]).append_column("token", words.filter(rare)),
+                keys.append_column("common", sums.to_struct_array()),
+            ]
+            both = pa.concat_tables(map(pa.table, parts), promote_options="default")
+            yield from both.to_batches()
+
+    texts = documents.select(document_key(), "text").select("key.*", or_empty("text").alias("text"))
+    added = "token string, common struct<words: bigint, known: bigint, score: double>"
+    return texts.mapInArrow(tally, f"{texts.drop('text').schema.toNullable().toDDL()}, {added}")

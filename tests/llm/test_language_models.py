@@ -75,11 +75,11 @@ def test_without_training_every_byte_costs_eight_bits(spark):
     assert total_bits(rows, train_model(rows.limit(0), Contexts(table_bits=8))) == 24
 
 
-@pytest.mark.parametrize("common_forms", [0, 2, 100])
-def test_word_scores_do_not_depend_on_what_is_broadcast(spark, common_forms):
+@pytest.mark.parametrize("common_tokens", [0, 2, 100])
+def test_word_scores_do_not_depend_on_what_is_broadcast(spark, common_tokens):
     training = documents(spark, [(1, "a A a b É"), (2, None)])
     rows = with_clashing_columns(documents(spark, [(3, "A B é"), (3, "A B é"), (None, None)]))
-    found = unigram_scores(rows, training, common_forms).orderBy("key").collect()
+    found = unigram_scores(rows, training, common_tokens).orderBy("key").collect()
     assert [row[1:] for row in found] == [
         (1, 1, 7, pytest.approx(math.log10(3 / 12))),
         (4, 3, 7, pytest.approx(math.log10(4 * 2 * 1 * 3 / 12**4))),
