@@ -10,21 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, CENSUS_YEARS, COUNTED_VINTAGES, PAST_YEARS, Z_90
+from shorecount.functions.draws import keyed_normals
 from shorecount.functions.templates import for_each, formulas
 from shorecount.operators.population.backcast import by_year
 from shorecount.operators.tables.arrow import codes
 from shorecount.operators.tables.joins import in_batches, join_parent
 from shorecount.session import checkpoint
 
-# Each estimate takes its draws from one pool of normal variables, from a place that its geoid and
-# vintage decide. That is far cheaper than drawing afresh, and doesn't depend on batches.
-_POOL_SIZE = 2**16
-
 _VINTAGES = COUNTED_VINTAGES[: len(PAST_YEARS)]
 _KEPT = ["geoid", "fips", *formulas("population_{year}", year=CENSUS_YEARS)]
 _BOUNDS = [f"{end}_{year}" for year in PAST_YEARS for end in ("low", "high")]
@@ -35,10 +31,9 @@ def backcast_intervals(
 ) -> DataFrame:
     """Rows of ``geoid, fips, year, population, low, high``: the 5th and 95th percentiles.
 
-    ``estimates`` is a back-cast of block groups with margins. The draws depend on ``seed`` and the
-    geoids alone, so a rerun or a retried task gives the same rows.
+    ``estimates`` is a back-cast of block groups with margins. Every estimate has draws of its own,
+    which depend on ``seed``, geoid and vintage alone, so a rerun or a retry gives the same rows.
     """
-    pool = np.random.default_rng(seed).standard_normal(_POOL_SIZE + draws - 1)
     units = estimates.select(
         *_KEPT,
         "pphu",
@@ -46,26 +41,26 @@ def backcast_intervals(
         *formulas("moe_{vintage}", vintage=_VINTAGES),
         *formulas("p{year}", year=PAST_YEARS),
     )
-    place = f"pmod(hash(geoid, '{{vintage}}'), {_POOL_SIZE}) AS place_{{vintage}}"
+    stream = f"xxhash64({seed}L, geoid, '{{vintage}}') AS stream_{{vintage}}"
     units = in_batches(checkpoint(units), units_per_batch)
-    units = units.select("*", *for_each(place, vintage=_VINTAGES))
+    units = units.select("*", *for_each(stream, vintage=_VINTAGES))
 
     schema = ", ".join([units.select(_KEPT).schema.toDDL(), *formulas("{end} double", end=_BOUNDS)])
     bounded = (
         units.groupBy("batch")
-        .cogroup(_county_weights(units.where("parts > 1"), pool).groupBy("for_batch"))
-        .applyInArrow(lambda batch, large: _with_bounds(batch, large, pool), schema)
+        .cogroup(_county_weights(units.where("parts > 1"), draws).groupBy("for_batch"))
+        .applyInArrow(lambda batch, large: _with_bounds(batch, large, draws), schema)
     )
     counted = for_each(f"population_{BASE_YEAR} AS {{end}}_{BASE_YEAR}", end=["low", "high"])
     return by_year(bounded.select("*", *counted), "population", "low", "high")
 
 
-def _county_weights(units: DataFrame, pool: np.ndarray) -> DataFrame:
+def _county_weights(units: DataFrame, draws: int) -> DataFrame:
     """Each county's ``weights`` by year and draw, once for every batch that holds a part of it."""
 
     def add_up(batch: pa.Table) -> pa.Table:
         batch, firsts = _by_county(batch)
-        sums = np.hstack([np.add.reduceat(weights, firsts) for weights in _draw(batch, pool)])
+        sums = np.hstack([np.add.reduceat(weights, firsts) for weights in _draw(batch, draws)])
         return batch.select(["fips"]).take(firsts).append_column("sums", [list(sums)])
 
     weights = (
@@ -81,7 +76,7 @@ def _county_weights(units: DataFrame, pool: np.ndarray) -> DataFrame:
     return parts.selectExpr("fips AS county", "batch AS for_batch", "weights")
 
 
-def _with_bounds(batch: pa.Table, large_counties: pa.Table, pool: np.ndarray) -> pa.Table:
+def _with_bounds(batch: pa.Table, large_counties: pa.Table, draws: int) -> pa.Table:
     batch, firsts = _by_county(batch)
     county, names = codes(batch["fips"]), batch["fips"].take(firsts).to_pylist()
     large = {
@@ -89,7 +84,7 @@ def _with_bounds(batch: pa.Table, large_counties: pa.Table, pool: np.ndarray) ->
         for row in large_counties.to_pylist()
     }
     bounds = []
-    for decade, (year, weights) in enumerate(zip(PAST_YEARS, _draw(batch, pool))):
+    for decade, (year, weights) in enumerate(zip(PAST_YEARS, _draw(batch, draws))):
         totals = np.add.reduceat(weights, firsts)
         for number, sums in large.items():
             totals[number] = sums[decade]
@@ -106,16 +101,15 @@ def _by_county(batch: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return batch, np.unique(codes(batch["fips"]), return_index=True)[1]
 
 
-def _draw(batch: pa.Table, pool: np.ndarray) -> Iterator[np.ndarray]:
+def _draw(batch: pa.Table, draws: int) -> Iterator[np.ndarray]:
     """Yield ``stock * pphu`` by block group and draw for each past census; 0 where unknown."""
 
     def column(name: str) -> np.ndarray:
         return batch[name].fill_null(0).to_numpy()[:, None]
 
-    normals = sliding_window_view(pool, len(pool) - _POOL_SIZE + 1)
-    stock = np.zeros((len(batch), normals.shape[1]))
+    stock = np.zeros((len(batch), draws))
     for vintage in _VINTAGES:
-        homes = normals[batch[f"place_{vintage}"].to_numpy()]
+        homes = keyed_normals(batch[f"stream_{vintage}"].to_numpy(), draws)
         homes *= np.abs(column(f"moe_{vintage}")) / Z_90
         homes += column(f"estimate_{vintage}")
         stock += np.maximum(homes, 0, out=homes)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shorecount.functions.draws import keyed_normals
 from shorecount.operators.population import backcast, census
 from shorecount.operators.population.intervals import backcast_intervals
 from shorecount.queries import population
@@ -78,3 +79,17 @@ def test_intervals_cover_the_backcast_and_ignore_partitioning(spark, settings, d
     first_run = rows.toArrow()
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
     assert_same_rows(population.backcast_intervals(spark, damaged_dir), first_run)
+
+
+def test_no_two_of_many_keys_share_their_draws():
+    normals = keyed_normals(np.arange(100_000), 21)
+    assert len(np.unique(normals[:, :2], axis=0)) == 100_000
+    assert np.percentile(normals, [5, 50, 95]) == pytest.approx([-1.645, 0, 1.645], abs=0.01)
+    beside = np.hstack([normals[:-1], normals[1:]])
+    assert np.corrcoef(beside.T) == pytest.approx(np.eye(42), abs=0.02)
+
+
+def test_equal_block_groups_get_draws_of_their_own(spark):
+    units = {f"01001{number:04d}": ([500] * 8, 50, 2) for number in range(1500)}
+    rows = backcast_intervals(estimates_of(spark, units)).where("year = 1940")
+    assert rows.select("low", "high").distinct().count() == 1500
