@@ -4,12 +4,12 @@ Spark cuts every polygon along a grid of square tiles and closes the cuts, so ea
 measured on its own. No polygons are paired up, and a large one is spread over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shorecount.domain import WATER_LEVELS_FT
 from shorecount.functions.codes import parent_key
-from shorecount.functions.templates import array_of, literal
+from shorecount.functions.templates import array_of, for_each, formulas, literal
 from shorecount.operators.spatial.polygons import (
     ascending,
     crossing,
@@ -21,26 +21,31 @@ from shorecount.operators.spatial.polygons import (
 from shorecount.operators.spatial.trapezoids import AREA_SCHEMA, measure_tile
 from shorecount.operators.tables.joins import broadcast_if_few, join_parent
 from shorecount.operators.tables.reshape import union_all
-from shorecount.session import checkpoint
+from shorecount.session import checkpoint, stored
 
 TILE_M = 4096.0
 
 _OWNER = ("outline_id", "geoid", "level_ft")
 _TILE = ("tile_x", "tile_y")
+_PART = (*_TILE, "part")
+
+# A half that keeps more than this share of the edges lies where they pile up, and is not cut again.
+_WORTH_HALVING = 0.9
 
 
 def overlay(outlines: DataFrame, tile_m: float = TILE_M, edges_per_task: int = 20_000) -> DataFrame:
     """One row per block group with its ``total_area`` and an array of ``dry_area`` by level.
 
-    Areas are exact whatever ``tile_m`` is. A tile with more than ``edges_per_task`` edges is cut
-    further, into strips that are measured apart.
+    Areas are exact whatever ``tile_m`` is. A tile with more than ``edges_per_task`` edges is halved
+    until its parts have no more, unless that many pass through one spot. Parts without land are
+    dropped before they are measured.
     """
     polygons = land_and_water(outlines)
-    edges = checkpoint(_cut_into_tiles(polygon_edges(polygons), tile_m))
-    strips = _cut_into_strips(edges, tile_m, edges_per_task).groupBy(*_TILE, "strip")
+    edges = _cut_into_tiles(polygon_edges(polygons), tile_m)
+    parts = _bounded_parts(edges, edges_per_task).groupBy(*_PART)
     every_unit = polygons.where("geoid IS NOT NULL").select("geoid")
     return (
-        union_all(strips.applyInArrow(measure_tile, AREA_SCHEMA), every_unit)
+        union_all(parts.applyInArrow(measure_tile, AREA_SCHEMA), every_unit)
         .groupBy("geoid")
         .agg(
             F.expr("nvl(sum(total), 0) AS total_area"),
@@ -84,12 +89,71 @@ def _cut_into_tiles(edges: DataFrame, tile_m: float) -> DataFrame:
     return union_all(rising, corner_walls)
 
 
-def _cut_into_strips(edges: DataFrame, tile_m: float, edges_per_task: int) -> DataFrame:
-    """Cut crowded tiles into level strips. Any other tile is a single ``strip``."""
-    crowded = checkpoint(edges.groupBy(*_TILE).count().where(F.col("count") > edges_per_task))
-    strip_m = F.expr(f"{literal(tile_m)} / ceil(nvl(count, 1) / {edges_per_task})")
-    sized = join_parent(edges, broadcast_if_few(crowded), _TILE).withColumn("strip_m", strip_m)
-    return _cut(sized, "y", "strip_m", "strip").where("y0 != y1").select(*edges.columns, "strip")
+def _bounded_parts(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """The edges of the tiles that have land, by ``part``: the halves that lead to it, as text."""
+    names, finished = [*edges.columns, "part"], []
+    edges = checkpoint(edges.selectExpr("*", "'' AS part", "bigint(NULL) AS edges_before"))
+    crowded = f"count(*) > {edges_per_task}"
+    shrank = f"nvl(count(*) < {_WORTH_HALVING} * max(edges_before), true)"
+    while True:
+        parts = checkpoint(
+            edges.groupBy(*_PART)
+            .agg(F.expr(f"{crowded} AND {shrank} AS crowded"), F.count("geoid").alias("land"))
+            .where("land > 0")
+        )
+        on_land = join_parent(edges, broadcast_if_few(parts), _PART, "inner")
+        finished.append(on_land.where("NOT crowded").select(names))
+        if parts.where("crowded").isEmpty():
+            return union_all(*finished)
+        # A checkpoint would carry Spark's size estimate along, which every join multiplies.
+        edges = stored(_halve(on_land.where("crowded").select(names)), "halves")
+
+
+def _halve(edges: DataFrame) -> DataFrame:
+    """Cut each part at its median edge, along the axis that leaves the fuller half fewer edges."""
+    medians = edges.groupBy(*_PART).agg(
+        *for_each("percentile_approx(({a}0 + {a}1) / 2, 0.5, 1000) AS median_{a}", a="xy")
+    )
+    fuller = """
+        greatest(count_if(least({a}0, {a}1) <= median_{a}),
+                 count_if(greatest({a}0, {a}1) > median_{a}))
+    """
+    upright = F.expr(" < ".join(formulas(fuller, a="xy"))).alias("upright")
+    cuts = (
+        join_parent(edges, broadcast_if_few(checkpoint(medians)), _PART)
+        .groupBy(*medians.columns)
+        .agg(F.count("*").alias("edges_before"), upright)
+        .withColumn("cut", F.expr("if(upright, median_x, median_y)"))
+    )
+    carried = [*_OWNER, *_PART, "edges_before", "upright", "cut"]
+    middle = f"""
+        CASE WHEN upright AND least(x0, x1) < cut AND cut < greatest(x0, x1)
+                 THEN array(cut, least(greatest({crossing("x", "cut")}, y0), y1))
+             WHEN NOT upright AND y0 < cut AND cut < y1 THEN array({crossing("y", "cut")}, cut)
+             ELSE array(x1, y1) END
+    """
+    pieces = (
+        join_parent(edges, broadcast_if_few(checkpoint(cuts)), _PART)
+        .withColumn("m", F.expr(middle))
+        .selectExpr(*carried, "stack(2, x0, y0, m[0], m[1], m[0], m[1], x1, y1) (x0, y0, x1, y1)")
+        .where("y0 != y1")
+        .withColumn("half", F.expr("int(if(upright, greatest(x0, x1), y1) > cut)"))
+    )
+    # An upright cut runs inside a polygon wherever an odd number of its edges lie to the left.
+    # Both halves are closed by a wall there.
+    upward = Window.partitionBy(*_PART, "outline_id").orderBy("y0")
+    walls = (
+        pieces.where("upright AND half = 0")
+        .selectExpr(*carried, "explode(array(y0, y1)) AS y0")
+        .groupBy(*carried, "y0")
+        .count()
+        .where("count % 2 = 1")
+        .withColumns({"y1": F.lead("y0").over(upward), "turn": F.row_number().over(upward)})
+        .where("turn % 2 = 1")
+        .selectExpr(*carried, "cut AS x0", "y0", "cut AS x1", "y1", "explode(array(0, 1)) AS half")
+    )
+    halves = union_all(pieces, walls).withColumn("part", F.concat("part", "half"))
+    return halves.drop("upright", "cut", "half")
 
 
 def _cut(edges: DataFrame, axis: str, size: str, part: str) -> DataFrame:

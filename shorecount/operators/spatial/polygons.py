@@ -17,15 +17,19 @@ _USABLE_RINGS = """
         ring -> size(ring) >= 3
     )
 """
+_FOLLOWING = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
 
 
 def empty_outlines(outlines: DataFrame) -> DataFrame:
     """The outlines that enclose nothing, with the ``problem`` of each."""
-    # A ring has an inside if any of its edges forms a true triangle with its first point.
+    # Under the even-odd rule nothing is enclosed just if the edges cancel along every line, that
+    # is, if an even number of them end at each corner with each slope. Hashes then cancel too.
+    slope = "try_divide(b.y - a.y, b.x - a.x)"
+    ends = f"(a, b) -> xxhash64(a.x, a.y, {slope}) ^ xxhash64(b.x, b.y, {slope})"
     encloses = f"""
-        exists({_USABLE_RINGS}, ring -> exists(sequence(2, size(ring) - 1), i ->
-            (ring[i].x - ring[0].x) * (ring[i - 1].y - ring[0].y) !=
-            (ring[i].y - ring[0].y) * (ring[i - 1].x - ring[0].x)))
+        (aggregate(
+            flatten(transform({_USABLE_RINGS}, ring -> zip_with(ring, {_FOLLOWING}, {ends}))),
+            0L, (so_far, edge) -> so_far ^ edge) != 0)
     """
     problem = f"""
         CASE WHEN rings IS NULL OR size(rings) = 0 THEN 'no_rings'
@@ -49,12 +53,11 @@ def land_and_water(outlines: DataFrame) -> DataFrame:
 
 def polygon_edges(polygons: DataFrame) -> DataFrame:
     """One row per edge of each distinct polygon, from ``(x0, y0)`` up to ``(x1, y1)``."""
-    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
     edges = (
-        polygons.groupBy("geoid", "level_ft", "rings")
+        polygons.groupBy(F.xxhash64("rings").alias("digest"), "geoid", "level_ft", "rings")
         .agg(F.min("outline_id").alias("outline_id"))
-        .selectExpr("* EXCEPT (rings)", f"explode({_USABLE_RINGS}) AS ring")
-        .selectExpr("* EXCEPT (ring)", f"inline(arrays_zip(ring, {following})) AS (a, b)")
+        .selectExpr("* EXCEPT (digest, rings)", f"explode({_USABLE_RINGS}) AS ring")
+        .selectExpr("* EXCEPT (ring)", f"inline(arrays_zip(ring, {_FOLLOWING})) AS (a, b)")
         .selectExpr("* EXCEPT (a, b)", "a.x AS x0", "a.y AS y0", "b.x AS x1", "b.y AS y1")
     )
     return ascending(edges, "y")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shorecount.operators.spatial import overlay as overlay_module
 from shorecount.operators.spatial import trapezoids
 from shorecount.operators.spatial.overlay import overlay
 from shorecount.operators.spatial.polygons import empty_outlines
@@ -122,9 +123,9 @@ def test_overlay_of_tangled_shapes_is_right_for_any_tiles(spark, seed, step):
     polygons = tangled_polygons(seed, step)
     outlines = table(spark, "outlines", outline_rows(polygons))
     coarse, fine = (sorted(overlay(outlines, tile_m).collect()) for tile_m in (4096.0, 128.0))
-    in_strips = sorted(overlay(outlines, edges_per_task=3).collect())
+    in_halves = sorted(overlay(outlines, edges_per_task=3).collect())
     assert [row.geoid for row in fine] == ["a", "b", "c"]
-    for row, *others in zip(coarse, fine, in_strips, strict=True):
+    for row, *others in zip(coarse, fine, in_halves, strict=True):
         areas = [row.total_area, *row.dry_area]
         for other in others:
             assert areas == pytest.approx([other.total_area, *other.dry_area], abs=1e-3)
@@ -163,6 +164,31 @@ def test_outlines_that_enclose_nothing_are_reported(spark):
     assert_same_rows(problems, list(enumerate(expected)))
 
 
+def test_rings_that_cancel_under_the_even_odd_rule_are_reported(spark):
+    square, halves = box(0, 0, 100, 100), [box(0, 0, 40, 100), box(40, 0, 100, 100)[::-1]]
+    empty = [[square, square], [[(0, 0), (100, 0), (100, 100), (100, 0)]], [square, *halves]]
+    filled = [[square] * 3, [square, halves[0]], [[(0, 0), (9, 9), (9, 0), (0, 9)]]]
+    rows = table(spark, "outlines", outline_rows([("a", rings) for rings in empty + filled]))
+    found = empty_outlines(rows).select("outline_id", "problem")
+    assert_same_rows(found, [(n, "no_area") for n in range(3)])
+
+
+@pytest.mark.parametrize("turned", [False, True], ids=["east-west", "north-south"])
+def test_a_dense_shore_is_measured_in_bounded_parts_with_land(spark, monkeypatch, turned):
+    def checked_measure(part):
+        if len(part) > 6000 or part["geoid"].null_count == len(part):
+            raise ValueError("a part is too large or has no land")
+        return measure(part)
+
+    measure = trapezoids.measure_tile
+    monkeypatch.setattr(overlay_module, "measure_tile", checked_measure)
+    shore = [(10 + n / 10, 1000 + 2 * (n % 2)) for n in range(40_001)] + [(4010, 10), (10, 10)]
+    shapes = [("a", shore), (1, box(-50_000, -50_000, 2010, 50_000))]
+    polygons = [(owner, [[p[::-1] if turned else p for p in ring]]) for owner, ring in shapes]
+    (row,) = overlay(table(spark, "outlines", outline_rows(polygons)), 4096.0, 6000).collect()
+    assert [row.total_area, *row.dry_area[:2]] == pytest.approx([4000 * 991] * 2 + [2000 * 991])
+
+
 def test_exposure_of_an_outlined_coast(spark, tmp_path):
     water = [(level, [box(-10, -10, 20 * level, 110)]) for level in range(6)]
     land = [("01001a", [box(0, 0, 100, 100)]), ("01001b", [box(500, 0, 600, 100)])]
