@@ -15,3 +15,7 @@ class IncompleteFetch(JobError):
 
 class UnbalancedSeries(JobError):
     """The block groups of some county don't add up to its total."""
+
+
+class NotConverged(JobError):
+    """A model's fit has not settled within the passes allowed for it."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, PAST_YEARS
+from shorecount.errors import NotConverged
 from shorecount.functions.templates import array_of, formulas, literal, sum_of
 from shorecount.operators.population.vintages import with_stock
 from shorecount.session import checkpoint
@@ -21,6 +22,7 @@ _LATTICE_STEPS = 8
 
 # The passes stop once no more than this share of block groups would still change their cluster.
 _SETTLED = 0.01
+_MOST_PASSES = 50
 
 
 def growth_clusters(homes: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
@@ -92,7 +94,9 @@ def _weighted_k_means(
 
 def _settle(curves: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
     """Refine centres on all curves. Returns the final ones, and the means of their groups."""
-    while groups := _groups(curves, centres):
+    for _ in range(_MOST_PASSES):
+        if not (groups := _groups(curves, centres)):
+            return centres, centres
         centres = centres[[group.group for group in groups]]
         means = np.array([group.mean for group in groups])
         widest = max(groups, key=lambda group: np.subtract(group.highest, group.lowest).max())
@@ -107,7 +111,7 @@ def _settle(curves: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.n
         if curves.agg(moving).first()[0] <= _SETTLED:
             return centres, means
         centres = means
-    return centres, centres
+    raise NotConverged(f"the clusters have not settled after {_MOST_PASSES} passes")
 
 
 def _groups(curves: DataFrame, centres: np.ndarray) -> list[Row]:
