@@ -115,7 +115,7 @@ def state_space_projection(estimates: DataFrame, controls: DataFrame) -> DataFra
     """
     series = checkpoint(as_series(estimates))
     model, patterns = fit_trend_model(series)
-    states = _final_states(series, model, patterns)
+    states = checkpoint(_final_states(series, model, patterns))
     root, variance = _forecast(model)
     margin = f"{Z_90} * sqrt({variance})"
     return controlled_trends(states, controls, F.expr(_people(root))).selectExpr(

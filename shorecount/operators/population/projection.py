@@ -19,12 +19,14 @@ def project(
     controls: DataFrame,
     years: Sequence[int] = CENSUS_YEARS,
     keep: Sequence[str] = (),
+    checkpointed: bool = False,
 ) -> DataFrame:
     """Rows of ``geoid, fips, year, trend, population`` for each later year of a county's controls.
 
     The trend is fitted to the back-cast ``estimates`` for ``years`` and starts from the last of
     them. Growth goes on in a straight line. Decline is exponential, so that it never passes zero.
-    ``keep`` names further columns of ``estimates`` to carry along.
+    ``keep`` names further columns of ``estimates`` to carry along. They are read twice, so their
+    trends are checkpointed here unless the caller has ``checkpointed`` them already.
     """
     base_year = max(years)
     logs = estimates.select("*", *for_each("ln(population_{year}) AS log_{year}", year=years))
@@ -38,6 +40,7 @@ def project(
     )
     ahead = f"(year - {base_year})"
     trend = F.expr(f"if(slope >= 0, base + slope * {ahead}, base * exp(rate * {ahead}))")
+    growth = growth if checkpointed else checkpoint(growth)
     return controlled_trends(growth, controls, trend, base_year).selectExpr(
         "geoid", "fips", "year", "trend", "trend * scale AS population", *keep
     )
@@ -49,9 +52,9 @@ def controlled_trends(
     """Each block group's ``trend`` in every ``year`` that its county is projected for.
 
     ``scale`` makes the trends of a county and year sum to their control. The trend is evaluated
-    twice, for the sums and for the result, so that no row per year is ever shuffled.
+    twice, for the sums and for the result, so that no row per year is ever shuffled. Checkpoint
+    ``units`` first.
     """
-    units = checkpoint(units)
 
     def in_years(county_years: DataFrame) -> DataFrame:
         return join_parent(units, county_years, ["fips"], "inner").withColumn("trend", trend)
@@ -62,8 +65,9 @@ def controlled_trends(
 
 
 def population_series(estimates: DataFrame, controls: DataFrame) -> DataFrame:
-    """Back-cast, count and projection in one table, with the ``basis`` of each year."""
-    rows = union_all(by_year(estimates, "housing", "population"), project(estimates, controls))
+    """A checkpointed back-cast and its projection in one table, with the ``basis`` of each year."""
+    projected = project(estimates, controls, checkpointed=True)
+    rows = union_all(by_year(estimates, "housing", "population"), projected)
     return with_basis(rows).select("geoid", "fips", "year", "basis", "housing", "population")
 
 
