@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shorecount.errors import JobError, SetupError
-from shorecount.plans import exposure, ingest, national, population, updates
+from shorecount.plans import exposure, ingest, national, population, revision, updates
 from shorecount.queries import audits, flooding, learning, steps
 from shorecount.queries import ingest as ingest_queries
 from shorecount.queries import population as population_queries
@@ -61,6 +61,10 @@ def _metres(text: str) -> float:
 
 _STRICT = {"--strict": {"action": "store_true", "help": "stop if a county lacks a usable response"}}
 _SCENARIOS = {"--scenarios": {"type": _scenarios, "help": "years and feet, as in 2010=0,2100=3"}}
+_COLUMNS = {
+    "--decennial": {"nargs": "+", "metavar": "COLUMN", "help": "census columns, as in P0010001"},
+    "--survey": {"nargs": "+", "metavar": "COLUMN", "help": "survey columns, as in B25034_002E"},
+}
 _HEIGHTS = {
     "--rise-m": {"type": float, "help": "sea level rise"},
     "--flood-m": {"type": float, "help": "height of the 100-year flood above high water"},
@@ -83,9 +87,14 @@ JOBS = {
     "upper-homes": (population.upper_homes, {}),
     "validate-responses": (ingest.validate_responses, {}),
     "refetch-plan": (ingest.refetch_plan, {}),
+    "append-deliveries": (ingest.append_deliveries, _STRICT),
+    "extract-variables": (ingest.extract_variables, _COLUMNS | _STRICT),
     "upsert-survey": (updates.upsert_survey, {}),
+    "upsert-census": (updates.upsert_census, {}),
     "upsert-controls": (updates.upsert_controls, {}),
     "refresh-backcast": (updates.refresh_backcast, {}),
+    "revise-backcast": (revision.revise_backcast, {}),
+    "coast-exposure": (exposure.coast_exposure, _SCENARIOS),
     "exposure-report": (exposure.exposure_report, _SCENARIOS),
     "model-comparison": (exposure.model_comparison, _HEIGHTS),
     "grid-dry-land": (exposure.grid_dry_land, {}),

@@ -14,6 +14,7 @@ from shorecount.operators.flooding.layers import (
     flooded_at,
     with_flood_mask,
 )
+from shorecount.operators.spatial.crests import with_lowest_crest
 from shorecount.operators.spatial.distance import with_distance
 from shorecount.operators.spatial.regions import ANCHORED, summarise_regions
 
@@ -97,3 +98,23 @@ def flood_proximity(
         .agg(F.count("*").alias("cell_count"), sum_known("population").alias("people"))
         .where("band > 0")
     )
+
+
+def sea_reach(cells: DataFrame, flooded: DataFrame) -> DataFrame:
+    """The rise ``reach_m`` that first lets today's sea flow to each cell; null if none does.
+
+    A cell is ``sheltered`` if higher ground keeps the water out beyond its own height. Cells
+    without an elevation let no water through.
+    """
+    sea = flooded_at(0)
+    terrain = with_flood_mask(cells, flooded, [0]).selectExpr(
+        "cell_id",
+        "geoid",
+        "grid_x",
+        "grid_y",
+        f"{sea} AS source",
+        f"if({sea}, 0, nanvl(elevation_m, NULL)) AS height",
+    )
+    return with_lowest_crest(terrain).selectExpr(
+        "cell_id", "geoid", "crest AS reach_m", "crest > height AS sheltered"
+    )

@@ -13,7 +13,7 @@ from shorecount.domain import METRES_PER_FOOT, WATER_LEVELS_FT
 from shorecount.functions.aggregates import sum_known
 from shorecount.functions.codes import parent_key
 from shorecount.functions.templates import array_of, for_each, literal
-from shorecount.operators.tables.reshape import roll_up
+from shorecount.operators.tables.reshape import latest_per_key, roll_up, union_all
 from shorecount.session import checkpoint
 
 
@@ -70,6 +70,15 @@ def land_from_rows(dry_areas: DataFrame) -> DataFrame:
     return land.withColumn("fips", parent_key("geoid"))
 
 
+def whole_coast(gridded: DataFrame, outlined: DataFrame) -> DataFrame:
+    """The ``dry_area`` of every block group of either kind; one in both counts as ``gridded``."""
+    kinds = [
+        land.select("geoid", "fips", F.lit(land is gridded).alias("gridded"), "dry_area")
+        for land in (gridded, outlined)
+    ]
+    return latest_per_key(union_all(*kinds), ["geoid"], ["gridded"])
+
+
 def share_lost(level_ft: int | str, dry: str = "dry_area") -> str:
     """SQL text: the share of today's dry land that is lost at a level.
 
@@ -99,7 +108,7 @@ def land_loss(land: DataFrame) -> DataFrame:
 def flooded_units(cells: DataFrame, flooded: DataFrame) -> DataFrame:
     """The distinct cells, block groups and tracts that each layer touches, by state and overall.
 
-    The areas nest, so folding masks upwards counts them exactly for less than sketches would cost.
+    The areas nest, so folding masks upwards counts them exactly with only small shuffles.
     """
     levels = {"level": WATER_LEVELS_FT, "wet": [flooded_at(level) for level in WATER_LEVELS_FT]}
     tracts = (

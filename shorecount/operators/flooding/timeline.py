@@ -27,6 +27,18 @@ def county_exposure(exposure: DataFrame, *also: str) -> DataFrame:
     return exposure.groupBy("fips", "year", "level_ft").agg(*sums)
 
 
+def coast_rollup(exposure: DataFrame) -> DataFrame:
+    """The tiers per county, state and nation, with the block groups of each kind behind them."""
+    return roll_up(
+        exposure,
+        ["county", "state"],
+        ["year", "level_ft"],
+        F.expr("count_if(gridded) AS grid_units"),
+        F.expr("count_if(NOT gridded) AS outline_units"),
+        *for_each("sum({tier}) AS {tier}", tier=_TIERS),
+    )
+
+
 def undercount_rollup(exposure: DataFrame) -> DataFrame:
     """Per county, state and nation, the share of exposed people that inundation alone misses.
 

@@ -19,6 +19,13 @@ def census_units(census_long: DataFrame) -> DataFrame:
     return to_wide(long_census(census_long)).drop("counted")
 
 
+def counted_population(census_long: DataFrame) -> DataFrame:
+    """``geoid, fips, population`` of the block groups that have that variable; no other is read."""
+    people = {code: name for code, name in CENSUS_VARIABLES.items() if name == "population"}
+    rows = census_long.where(F.col("variable").isin(*people))
+    return to_wide(LongTable(rows, "counted", people, {"value": "{label}"})).drop("counted")
+
+
 def household_size(census: DataFrame) -> DataFrame:
     """Add ``pphu``, persons per housing unit. People in group quarters live in no housing unit."""
     return census.withColumn("pphu", safe_ratio(F.expr("population - group_quarters"), "housing"))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, CENSUS_YEARS, PAST_YEARS
+from shorecount.functions.codes import parent_key
 from shorecount.functions.numeric import drop_noise
 from shorecount.functions.templates import case_of
 from shorecount.operators.population.projection import project
+from shorecount.operators.tables.joins import attach_group_totals, join_parent
 from shorecount.operators.tables.quantiles import interpolated_quantile, with_running_weight
 from shorecount.session import checkpoint
 
@@ -63,3 +65,44 @@ def projection_holdout(estimates: DataFrame, totals: DataFrame) -> DataFrame:
     counted = estimates.withColumn("observed", F.col(f"population_{BASE_YEAR}"))
     projected = project(counted, controls, PAST_YEARS, keep=["observed"])
     return error_summary(projected.withColumnRenamed("population", "estimated"), ["fips"])
+
+
+def projection_errors(estimates: DataFrame, controls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Errors of the projection against later block-group ``counts``, by county and year."""
+    counted_years = controls.join(counts.select("year").distinct(), "year", "left_semi")
+    projected = project(estimates, counted_years).withColumnRenamed("population", "estimated")
+    observed = counts.selectExpr("geoid", "year", "population AS observed")
+    return error_summary(projected.join(observed, ["geoid", "year"]), ["fips", "year"])
+
+
+def error_autocorrelation(
+    housing: DataFrame, observed_counts: DataFrame, mapped: DataFrame, neighbours: DataFrame
+) -> DataFrame:
+    """Moran's I of the relative errors of back-cast homes, per census in each state and overall.
+
+    A block group of ``mapped`` takes part where it has a back-cast and a positive count. Near 0,
+    the errors of ``neighbours`` are unrelated; above it, churn has a geographic pattern.
+    """
+    counts = observed_counts.where("housing > 0").selectExpr("geoid", "year", "housing AS counted")
+    scope = ["state_code", "year"]
+    errors = checkpoint(
+        housing.where("housing IS NOT NULL")
+        .join(counts.join(mapped, "geoid", "left_semi"), ["geoid", "year"])
+        .withColumn("state_code", F.explode(F.array(parent_key("geoid", "state"), F.lit("all"))))
+        .selectExpr(*scope, "geoid", "(housing - counted) / counted AS error")
+    )
+    centred = attach_group_totals(errors, scope, F.avg("error").alias("mean"))
+    low, high = (
+        centred.selectExpr(*scope, f"geoid AS {end}", f"error - mean AS z_{end}")
+        for end in ("low", "high")
+    )
+    pairs = join_parent(neighbours, low, ["low"], "inner")
+    pairs = join_parent(pairs, high, ["high", *scope], "inner")
+    terms = low.selectExpr(*scope, "z_low * z_low AS square", "double(NULL) AS product").union(
+        pairs.selectExpr(*scope, "NULL", "z_low * z_high")
+    )
+    return terms.groupBy(*scope).agg(
+        F.count("square").alias("units"),
+        F.count("product").alias("links"),
+        F.expr("if(sum(square) >= 1e-12, try_divide(avg(product), avg(square)), NULL) AS morans_i"),
+    )

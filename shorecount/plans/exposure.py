@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from shorecount.domain import SCENARIOS
+from shorecount.errors import SetupError
 from shorecount.operators.flooding import elevation, exposure, layers, timeline
+from shorecount.operators.population.census import counted_population
 from shorecount.operators.spatial.overlay import TILE_M, overlay
 from shorecount.operators.spatial.polygons import empty_outlines
 from shorecount.operators.spatial.raster import CELL_M, rasterize
-from shorecount.plans.population import stored_census
 from shorecount.plans.reports import report
 from shorecount.session import checkpoint
 from shorecount.sources.inputs import Inputs
@@ -15,26 +16,37 @@ from shorecount.sources.store import publish
 
 
 def gridded_land(inputs: Inputs) -> DataFrame:
-    """The dry land of each block group on the grid, by water level."""
+    """The dry cells, land and people of each block group on the grid, by water level."""
+    if "dry_land" in inputs.locations:
+        raise SetupError("this job needs the grid's cells, which a dry_land table can't replace")
     return layers.dry_land(inputs.read("cells"), inputs.read("flooded"))
 
 
-def peopled_land(inputs: Inputs) -> DataFrame:
-    """The dry land with each block group's counted population.
+def measured_land(inputs: Inputs) -> DataFrame:
+    """The dry area of each block group by water level, for jobs that need no more than that.
 
     Measuring the grid is by far the largest step of any exposure job. If the inputs locate a
     ``dry_land`` table, from an earlier job or from other software, it is used instead.
     """
     if "dry_land" in inputs.locations:
-        land = layers.land_from_rows(inputs.read("dry_land"))
-    else:
-        land = gridded_land(inputs)
-    return exposure.with_population(land, stored_census(inputs))
+        return layers.land_from_rows(inputs.read("dry_land"))
+    return gridded_land(inputs)
+
+
+def coast_land(inputs: Inputs) -> DataFrame:
+    """The dry area of every block group by water level, whether it is gridded or outlined."""
+    return layers.whole_coast(gridded_land(inputs), overlay(inputs.read("outlines")))
+
+
+def peopled_land(inputs: Inputs, land: DataFrame | None = None) -> DataFrame:
+    """Land, by default the ``measured_land``, with each block group's counted population."""
+    counts = counted_population(inputs.read("census_long"))
+    return exposure.with_population(measured_land(inputs) if land is None else land, counts)
 
 
-def tidal_land(inputs: Inputs) -> DataFrame:
-    """The dry land with each block group's counted population and highest tide."""
-    return exposure.with_tide(peopled_land(inputs), inputs.read("tides"))
+def tidal_land(inputs: Inputs, land: DataFrame | None = None) -> DataFrame:
+    """The ``peopled_land`` with each block group's highest tide."""
+    return exposure.with_tide(peopled_land(inputs, land), inputs.read("tides"))
 
 
 def grid_dry_land(inputs: Inputs, output: str) -> DataFrame:
@@ -54,6 +66,16 @@ def exposure_report(
     return publish(stacked, f"{output}/exposure_report")
 
 
+def coast_exposure(
+    inputs: Inputs, output: str, scenarios: timeline.Scenarios = SCENARIOS
+) -> DataFrame:
+    """Publish the exposed people of the whole coast per county, state and nation."""
+    land = checkpoint(tidal_land(inputs, coast_land(inputs)))
+    exposed = exposure.with_exposure(timeline.in_scenarios(land, scenarios))
+    report(exposure.undefined_exposure(exposed), output, "undefined_coast_exposure")
+    return publish(timeline.coast_rollup(exposed), f"{output}/coast_exposure")
+
+
 def model_comparison(
     inputs: Inputs,
     output: str,

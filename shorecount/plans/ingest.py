@@ -1,10 +1,14 @@
 """Jobs that read one raw input and report what they could not use."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shorecount.errors import IncompleteFetch, SetupError
+from shorecount.operators.tables.joins import in_counties
 from shorecount.plans.reports import report
-from shorecount.session import checkpoint
+from shorecount.session import checkpoint, stored
 from shorecount.sources import county_list, responses, workbooks
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import publish
@@ -29,14 +33,56 @@ def load_totals(inputs: Inputs, output: str) -> DataFrame:
     return workbooks.workbook_totals(opened)
 
 
-def load_records(inputs: Inputs, output: str, product: str) -> DataFrame:
-    """Read each block group's latest delivery of one product, and quarantine bad responses."""
-    fetched = inputs.read("responses").where(F.col("product") == product)
-    checked = checkpoint(responses.check_responses(fetched))
+def load_records(
+    inputs: Inputs, output: str, columns: responses.Columns = responses.PRODUCTS
+) -> DataFrame:
+    """Read each block group's latest delivery of some products, and quarantine bad responses."""
+    checked = checkpoint(_check_products(inputs, columns))
     report(responses.unusable_responses(checked), output, "quarantine")
     return responses.latest_records(checked)
 
 
+def require_answers(unanswered: DataFrame) -> None:
+    """Raise ``IncompleteFetch`` if there is any open request."""
+    if gap := unanswered.first():
+        raise IncompleteFetch(f"no usable {gap.product} page {gap.page} for county {gap.fips}")
+
+
+def append_deliveries(inputs: Inputs, output: str, strict: bool = False) -> DataFrame:
+    """Publish the latest census and survey values of all counties as one long table.
+
+    Counties that are listed or were requested but lack a usable response are reported. If
+    ``strict``, one of them raises ``IncompleteFetch`` instead, before anything is published.
+    """
+    requested = inputs.read("responses").select(F.concat("state_code", "county_code"))
+    counties = listed_counties(inputs).select("fips").union(requested).distinct()
+    checked = _load_answers(inputs, output, responses.PRODUCTS, counties, strict)
+    values = responses.appended_rows(responses.latest_records(checked))
+    return publish(values, f"{output}/delivered_values")
+
+
+def extract_variables(
+    inputs: Inputs,
+    output: str,
+    decennial: Sequence[str] = (),
+    survey: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Publish any columns of the two products for the block groups of the listed counties.
+
+    A response needs only the chosen columns to be usable. Listed counties that lack one are
+    reported. If ``strict``, one of them raises ``IncompleteFetch`` before anything is published.
+    """
+    chosen = {"decennial": decennial, "survey": survey}
+    columns = {product: list(dict.fromkeys(names)) for product, names in chosen.items() if names}
+    if not columns:
+        raise SetupError("choose at least one column to extract")
+    counties = listed_counties(inputs)
+    checked = _load_answers(inputs, output, columns, counties, strict)
+    values = in_counties(responses.latest_values(checked, columns), counties)
+    return publish(values, f"{output}/extract")
+
+
 def validate_responses(inputs: Inputs, output: str) -> DataFrame:
     """Give every response a verdict and set the unusable ones aside."""
     checked = checkpoint(responses.check_responses(inputs.read("responses")).drop("rows"))
@@ -49,3 +95,21 @@ def refetch_plan(inputs: Inputs, output: str) -> DataFrame:
     checked = responses.check_responses(inputs.read("responses"))
     requests = responses.open_requests(checked, listed_counties(inputs))
     return publish(requests, f"{output}/open_requests")
+
+
+def _check_products(inputs: Inputs, columns: responses.Columns) -> DataFrame:
+    fetched = inputs.read("responses").where(F.col("product").isin(*columns))
+    return responses.check_responses(fetched, columns)
+
+
+def _load_answers(
+    inputs: Inputs, output: str, columns: responses.Columns, counties: DataFrame, strict: bool
+) -> DataFrame:
+    """Parse each response once, and stop on or report what is unusable or unanswered."""
+    checked = stored(_check_products(inputs, columns), "responses")
+    unanswered = responses.open_requests(checked, counties, columns)
+    if strict:
+        require_answers(unanswered)
+    report(unanswered, output, "unanswered_requests")
+    report(responses.unusable_responses(checked), output, "quarantine")
+    return checked

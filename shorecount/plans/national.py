@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 
 from shorecount.domain import SURVEY_VARIABLES, TOTAL_VARIABLE, VINTAGES
-from shorecount.errors import IncompleteFetch
 from shorecount.functions.templates import formulas
 from shorecount.operators.population import backcast
 from shorecount.operators.population.vintages import UPPER_ESTIMATE
 from shorecount.operators.tables.joins import in_counties
-from shorecount.plans.ingest import load_totals
+from shorecount.plans.ingest import load_totals, require_answers
 from shorecount.plans.population import write_populations
 from shorecount.plans.reports import report
-from shorecount.session import checkpoint, side_by_side
+from shorecount.session import checkpoint, side_by_side, stored
 from shorecount.sources import county_list, responses
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import publish_csv
@@ -43,10 +42,10 @@ def _load(inputs: Inputs, output: str, strict: bool) -> tuple[DataFrame, DataFra
     """The block groups of the listed counties and the county totals, with all reports written."""
     lines = county_list.parse_county_lines(inputs.read("county_list"))
     counties = county_list.county_codes(lines)
-    checked = checkpoint(responses.check_responses(inputs.read("responses")))
+    checked = stored(responses.check_responses(inputs.read("responses")), "responses")
     unanswered = responses.open_requests(checked, counties)
-    if strict and (gap := unanswered.first()):
-        raise IncompleteFetch(f"no usable {gap.product} page {gap.page} for county {gap.fips}")
+    if strict:
+        require_answers(unanswered)
 
     def listed_units() -> DataFrame:
         units = responses.delivered_units(responses.latest_records(checked))

@@ -1,5 +1,8 @@
 """Population jobs on the stored survey, census and county tables."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +10,15 @@ from shorecount.domain import BASE_YEAR, CENSUS_YEARS
 from shorecount.errors import UnbalancedSeries
 from shorecount.functions.templates import formulas
 from shorecount.operators.population import audits, backcast, census, projection, raking, vintages
+from shorecount.operators.tables.joins import broadcast_if_few, in_counties
 from shorecount.operators.tables.reshape import union_all
 from shorecount.plans.reports import report
 from shorecount.session import checkpoint
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import publish, publish_csv
 
+_MOST_NAMED_COUNTIES = 32
+
 
 def stored_totals(inputs: Inputs) -> DataFrame:
     """The stored totals of each county."""
@@ -34,6 +40,18 @@ def stored_backcast(inputs: Inputs, margins: bool = False) -> DataFrame:
     return backcast.backcast(stored_units(inputs, margins), stored_totals(inputs))
 
 
+def units_of_counties(inputs: Inputs, counties: DataFrame) -> DataFrame:
+    """The ``stored_units`` of a checkpointed table of ``fips``, cut down before the pivot."""
+    tables = [inputs.read(name) for name in ("survey", "census_long")]
+    named = [row.fips for row in counties.take(_MOST_NAMED_COUNTIES + 1)]
+    if len(named) <= _MOST_NAMED_COUNTIES:
+        # Prefixes reach the Parquet reader, which then skips the row groups of other counties.
+        wanted = reduce(or_, map(F.col("geoid").startswith, named), F.lit(False))
+        tables = [rows.where(wanted) for rows in tables]
+    counties = broadcast_if_few(counties)
+    return backcast.block_groups(*(in_counties(rows, counties) for rows in tables))
+
+
 def write_populations(estimates: DataFrame, path: str) -> DataFrame:
     """Publish a back-cast as CSV with the header GEOID, FIPS, p1940fin to p2010fin."""
     rows = backcast.published_layout(estimates)

@@ -7,18 +7,20 @@ stopped leaves the table as it was, and a run that is repeated finds nothing lef
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shorecount.domain import CENSUS_YEARS
+from shorecount.domain import CENSUS_YEARS, TOTAL_COLUMNS
 from shorecount.functions.templates import formulas
-from shorecount.operators.population.backcast import backcast, block_groups
+from shorecount.operators.population.backcast import backcast
 from shorecount.operators.population.census import totals_by_year
 from shorecount.operators.tables.joins import broadcast_if_few, in_counties
 from shorecount.operators.tables.reshape import to_long
 from shorecount.plans.ingest import load_records, load_totals
-from shorecount.plans.population import stored_backcast, stored_totals
+from shorecount.plans.population import stored_backcast, stored_totals, units_of_counties
 from shorecount.session import checkpoint
-from shorecount.sources.inputs import Inputs
-from shorecount.sources.responses import survey_rows
-from shorecount.sources.store import KeyedTable
+from shorecount.sources.inputs import SCHEMAS, Inputs
+from shorecount.sources.keyed import KeyedTable
+from shorecount.sources.responses import PRODUCTS, census_rows, survey_rows
+
+_BY_COUNTY = ["left(geoid, 5)"]
 
 
 def survey_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -27,7 +29,13 @@ def survey_table(spark: SparkSession, output: str) -> KeyedTable:
         "geoid string, variable string, estimate double, moe double, "
         "old_estimate double, old_moe double, outcome string"
     )
-    return KeyedTable(spark, f"{output}/survey", schema, ["geoid", "variable"])
+    return KeyedTable(spark, f"{output}/survey", schema, ["geoid", "variable"], _BY_COUNTY)
+
+
+def census_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The census table that ``upsert_census`` maintains."""
+    schema = "geoid string, variable string, value double, old_value double, outcome string"
+    return KeyedTable(spark, f"{output}/census", schema, ["geoid", "variable"], _BY_COUNTY)
 
 
 def controls_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -45,17 +53,40 @@ def backcast_table(spark: SparkSession, output: str) -> KeyedTable:
         "geoid string, fips string, year int, old_population double, population double, "
         "refreshed boolean, control_housing double, control_population double"
     )
-    return KeyedTable(spark, f"{output}/backcast", schema, ["geoid", "year"])
+    return KeyedTable(spark, f"{output}/backcast", schema, ["geoid", "year"], ["fips"])
+
+
+def applied_totals_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Per county, the totals that its stored back-cast rests on; null while it is being redone."""
+    return KeyedTable(spark, f"{output}/applied_totals", SCHEMAS["county_history"], ["fips"])
 
 
 def upsert_survey(inputs: Inputs, output: str) -> DataFrame:
     """Merge the latest fetched survey values into the stored survey table."""
-    delivered = survey_rows(load_records(inputs, output, "survey"))
+    records = load_records(inputs, output, {"survey": PRODUCTS["survey"]})
+    return merge_survey(inputs, output, records)
+
+
+def upsert_census(inputs: Inputs, output: str) -> DataFrame:
+    """Merge the latest fetched census counts into the stored census table."""
+    records = load_records(inputs, output, {"decennial": PRODUCTS["decennial"]})
+    return merge_census(inputs, output, records)
+
+
+def merge_survey(inputs: Inputs, output: str, records: DataFrame) -> DataFrame:
+    """``upsert_survey`` for records that are loaded already."""
     table = survey_table(inputs.spark, output)
-    _merge(table, inputs.read("survey").distinct(), delivered, ["estimate", "moe"])
+    _merge(table, inputs.read("survey"), survey_rows(records), ["estimate", "moe"])
     return table.read().drop("old_estimate", "old_moe")
 
 
+def merge_census(inputs: Inputs, output: str, records: DataFrame) -> DataFrame:
+    """``upsert_census`` for records that are loaded already."""
+    table = census_table(inputs.spark, output)
+    _merge(table, inputs.read("census_long"), census_rows(records), ["value"])
+    return table.read().drop("old_value")
+
+
 def upsert_controls(inputs: Inputs, output: str) -> DataFrame:
     """Merge corrected county totals from the workbooks into the stored totals."""
     delivered = totals_by_year(load_totals(inputs, output))
@@ -67,20 +98,24 @@ def upsert_controls(inputs: Inputs, output: str) -> DataFrame:
 def refresh_backcast(inputs: Inputs, output: str) -> DataFrame:
     """Redo the stored back-cast for the counties whose totals the workbooks change."""
     table = backcast_table(inputs.spark, output)
+    applied = applied_totals_table(inputs.spark, output)
     if not table.exists():
+        applied.upsert(stored_totals(inputs))
         first = _with_controls(stored_backcast(inputs))
         table.upsert(first.selectExpr("*", "population AS old_population", "false AS refreshed"))
-    stored = table.read()
 
-    totals = checkpoint(_changed_totals(load_totals(inputs, output), stored))
-    changed = broadcast_if_few(totals.select("fips"))
-    units = block_groups(
-        in_counties(inputs.read("survey"), changed),
-        in_counties(inputs.read("census_long"), changed),
-    )
-    redone = _with_controls(backcast(units, totals)).withColumn("refreshed", F.lit(True))
+    delivered = load_totals(inputs, output).select("fips", *TOTAL_COLUMNS)
+    pending = checkpoint(delivered.join(applied.read(), delivered.columns, "left_anti"))
+    # If the run stops from here on, the next one finds these counties in doubt and asks their rows.
+    applied.upsert(pending.withColumns(dict.fromkeys(TOTAL_COLUMNS, F.expr("double(NULL)"))))
+    stored = checkpoint(in_counties(table.read(near=pending), broadcast_if_few(pending)))
+
+    totals = checkpoint(_changed_totals(pending, stored))
+    redone = _with_controls(backcast(units_of_counties(inputs, totals.select("fips")), totals))
     before = stored.selectExpr("geoid", "year", "population AS old_population")
-    table.upsert(redone.join(in_counties(before, changed), ["geoid", "year"], "left"))
+    redone = redone.join(before, ["geoid", "year"], "left")
+    table.upsert(redone.withColumn("refreshed", F.lit(True)))
+    applied.upsert(pending)
     return table.read().drop("control_housing", "control_population")
 
 
@@ -91,8 +126,9 @@ def _merge(table: KeyedTable, first: DataFrame, delivered: DataFrame, values: li
     """
     old_values = formulas("{value} AS old_{value}", value=values)
     if not table.exists():
-        table.upsert(first.selectExpr(*table.keys, *values, *old_values, "'kept' AS outcome"))
-    stored = table.read().selectExpr(*table.keys, *old_values, "outcome")
+        once_each = first.select(*table.keys, *values).distinct()
+        table.upsert(once_each.selectExpr("*", *old_values, "'kept' AS outcome"))
+    stored = table.read(near=delivered).selectExpr(*table.keys, *old_values, "outcome")
     same = " AND ".join(formulas("{value} <=> old_{value}", value=values))
     outcome = f"""
         CASE WHEN outcome IS NULL THEN 'inserted'

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shorecount.operators.flooding import layers
 from shorecount.operators.population import audits, validation
-from shorecount.operators.population.backcast import by_year
+from shorecount.operators.population.backcast import by_year, housing_backcast
 from shorecount.operators.population.census import totals_by_year
+from shorecount.operators.population.vintages import survey_units
+from shorecount.operators.spatial.tiles import neighbours
 from shorecount.operators.tables import summary
 from shorecount.plans.ingest import listed_counties
 from shorecount.plans.population import stored_backcast, stored_totals
@@ -31,6 +33,22 @@ def projection_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.projection_holdout(stored_backcast(inputs), stored_totals(inputs))
 
 
+def projection_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the projection against the block-group counts after 2010, per county and year."""
+    inputs = Inputs(spark, data_dir)
+    later = map(inputs.read, ("future_controls", "later_counts"))
+    return validation.projection_errors(stored_backcast(inputs), *later)
+
+
+def backcast_error_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether neighbouring block groups have similar errors in their back-cast homes."""
+    inputs = Inputs(spark, data_dir)
+    housing = housing_backcast(survey_units(inputs.read("survey")), stored_totals(inputs))
+    cells, observed = inputs.read("cells"), inputs.read("observed_counts")
+    mapped = cells.select("geoid").distinct()
+    return validation.error_autocorrelation(housing, observed, mapped, neighbours(cells))
+
+
 def control_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether back-cast block groups add up to their county's population in each census."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,7 @@
 """The results of ``audits`` as DuckDB SQL."""
 
 from shorecount.queries.ingest_sql import counties
-from shorecount.queries.population_sql import backcast, projected_history
+from shorecount.queries.population_sql import HOUSING_BACKCAST, backcast, projected_history
 
 # Summarises ``pairs (fips, year, estimated, observed)``.
 _errors = """
@@ -137,3 +137,25 @@ SELECT column_name, count(v) AS known_values, count(*) - count(v) AS missing_val
        min(v) AS minimum, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
        avg(v) AS mean, quantile_cont(v, 0.75) AS q3, max(v) AS maximum
 FROM (SELECT column_name, if(isnan(entry), NULL, entry) AS v FROM entries) GROUP BY column_name"""
+
+BACKCAST_ERROR_AUTOCORRELATION = f"""
+WITH errors AS (
+    SELECT unnest([geoid[:2], 'all']) AS state_code, year, geoid, b.housing / o.housing - 1 AS error
+    FROM ({HOUSING_BACKCAST}) b JOIN observed_counts o USING (geoid, year)
+    WHERE b.housing IS NOT NULL AND o.housing > 0 AND geoid IN (SELECT geoid FROM cells)
+),
+centred AS (SELECT *, error - avg(error) OVER (PARTITION BY state_code, year) AS z FROM errors),
+touching AS (
+    SELECT DISTINCT a.geoid AS one, b.geoid AS other
+    FROM (SELECT geoid, grid_x + unnest([1, -1, 0, 0]) AS grid_x,
+                 grid_y + unnest([0, 0, 1, -1]) AS grid_y FROM cells) a
+    JOIN cells b USING (grid_x, grid_y) WHERE one < other
+),
+linked AS (
+    SELECT state_code, year, count(*) AS pairs, sum(a.z * b.z) AS products
+    FROM centred a JOIN centred b USING (state_code, year)
+    JOIN touching ON (a.geoid = one AND b.geoid = other) GROUP BY ALL
+)
+SELECT state_code, year, count(*) AS units, coalesce(pairs, 0) AS links,
+       if(sum(z * z) >= 1e-12, count(*) / pairs * products / sum(z * z), NULL) AS morans_i
+FROM centred LEFT JOIN linked USING (state_code, year) GROUP BY state_code, year, pairs, products"""

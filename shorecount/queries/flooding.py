@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shorecount.operators.flooding import connectivity, elevation, exposure, layers, timeline
+from shorecount.operators.population.backcast import backcast
 from shorecount.operators.population.projection import project
 from shorecount.operators.population.vintages import survey_units
 from shorecount.operators.spatial.overlay import overlay
 from shorecount.plans import exposure as jobs
-from shorecount.plans.exposure import gridded_land, peopled_land, tidal_land
-from shorecount.plans.population import stored_backcast, stored_census
-from shorecount.session import fresh_folder
+from shorecount.plans.exposure import gridded_land, measured_land, peopled_land, tidal_land
+from shorecount.plans.population import stored_totals, units_of_counties
+from shorecount.session import checkpoint, fresh_folder
 from shorecount.sources.inputs import Inputs
 
 
@@ -19,6 +20,12 @@ def exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.exposure_report(Inputs(spark, data_dir), output)
 
 
+def coast_exposure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published exposure of gridded and outlined coasts together, from counties up."""
+    output = fresh_folder(spark, "coast_exposure")
+    return jobs.coast_exposure(Inputs(spark, data_dir), output)
+
+
 def exposure_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published people per county whom each elevation model counts as exposed."""
     output = fresh_folder(spark, "model_comparison")
@@ -44,7 +51,7 @@ def dry_land_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of today's dry land that each block group loses at each water level."""
-    return layers.land_loss(gridded_land(Inputs(spark, data_dir)))
+    return layers.land_loss(measured_land(Inputs(spark, data_dir)))
 
 
 def exposure_inundated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +83,7 @@ def exposure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def outline_exposure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed people per county and scenario year where the coast is outlined, not gridded."""
     inputs = Inputs(spark, data_dir)
-    land = exposure.with_population(overlay(inputs.read("outlines")), stored_census(inputs))
-    rows = timeline.in_scenarios(exposure.with_tide(land, inputs.read("tides")))
+    rows = timeline.in_scenarios(tidal_land(inputs, overlay(inputs.read("outlines"))))
     return timeline.county_exposure(exposure.with_exposure(rows))
 
 
@@ -89,21 +95,23 @@ def exposure_undercount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed people per county, on the population projected for each scenario year."""
     inputs = Inputs(spark, data_dir)
-    projections = project(stored_backcast(inputs), inputs.read("future_controls"))
-    return timeline.projected_exposure(tidal_land(inputs), projections)
+    shore = checkpoint(tidal_land(inputs).drop("dry_cells", "dry_people"))
+    projections = project(_coastal_backcast(inputs, shore), inputs.read("future_controls"))
+    return timeline.projected_exposure(shore, projections)
 
 
 def exposure_historical(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per county and census since 1940 on the land that 3 ft of rise would reach."""
     inputs = Inputs(spark, data_dir)
-    shore = exposure.with_tide(gridded_land(inputs), inputs.read("tides"))
-    return timeline.historical_exposure(shore, stored_backcast(inputs))
+    shore = exposure.with_tide(measured_land(inputs), inputs.read("tides"))
+    shore = checkpoint(shore.drop("dry_cells", "dry_people"))
+    return timeline.historical_exposure(shore, _coastal_backcast(inputs, shore))
 
 
 def exposure_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each block group first floods at high tide, first loses land, and loses half."""
     inputs = Inputs(spark, data_dir)
-    return timeline.onset_years(exposure.with_tide(gridded_land(inputs), inputs.read("tides")))
+    return timeline.onset_years(exposure.with_tide(measured_land(inputs), inputs.read("tides")))
 
 
 def exposure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +121,15 @@ def exposure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_by_cell_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inundation by share of land, beside inundation by where people live."""
-    return exposure.inundation_by_weights(peopled_land(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return exposure.inundation_by_weights(peopled_land(inputs, gridded_land(inputs)))
 
 
 def exposed_housing_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes inundated per county and water level, by the decade in which they were built."""
     inputs = Inputs(spark, data_dir)
     homes = survey_units(inputs.read("survey"), margins=True)
-    return exposure.exposed_housing(gridded_land(inputs), homes)
+    return exposure.exposed_housing(measured_land(inputs), homes)
 
 
 def exposure_coastal_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +202,18 @@ def stranded_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return connectivity.stranded_population(inputs.read("cells"), inputs.read("flooded"))
 
 
+def sea_reach_heights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rise at which the sea first reaches each cell over connected land."""
+    inputs = Inputs(spark, data_dir)
+    return connectivity.sea_reach(inputs.read("cells"), inputs.read("flooded"))
+
+
+def _coastal_backcast(inputs: Inputs, shore: DataFrame) -> DataFrame:
+    """The back-cast of just the counties that have a shore; counties don't affect each other."""
+    counties = checkpoint(shore.select("fips").distinct())
+    return backcast(units_of_counties(inputs, counties), stored_totals(inputs))
+
+
 def _by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.with_exposure(layers.at_each_level(tidal_land(Inputs(spark, data_dir))))
 

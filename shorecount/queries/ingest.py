@@ -1,7 +1,10 @@
 """Reading, checking and merging the raw inputs."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shorecount.domain import CENSUS_VARIABLES, SURVEY_VARIABLES
 from shorecount.functions import text
 from shorecount.operators.population.census import totals_by_year
 from shorecount.plans import ingest, updates
@@ -28,16 +31,32 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.validate_responses(Inputs(spark, data_dir), output)
 
 
-def scan_decennial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long census table, from each block group's latest usable delivery."""
+def scan_decennial(
+    spark: SparkSession, data_dir: str, variables: Collection[str] = CENSUS_VARIABLES
+) -> DataFrame:
+    """The long census table, from each block group's latest delivery with all ``variables``."""
     output = fresh_folder(spark, "scan_decennial")
-    return responses.census_rows(ingest.load_records(Inputs(spark, data_dir), output, "decennial"))
+    records = ingest.load_records(Inputs(spark, data_dir), output, {"decennial": variables})
+    return responses.census_rows(records, variables)
 
 
-def scan_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_survey(
+    spark: SparkSession, data_dir: str, variables: Collection[str] = SURVEY_VARIABLES
+) -> DataFrame:
     """The long survey table with margins of error, from each block group's latest delivery."""
-    output = fresh_folder(spark, "scan_survey")
-    return responses.survey_rows(ingest.load_records(Inputs(spark, data_dir), output, "survey"))
+    output, columns = fresh_folder(spark, "scan_survey"), responses.survey_columns(variables)
+    records = ingest.load_records(Inputs(spark, data_dir), output, {"survey": columns})
+    return responses.survey_rows(records, variables)
+
+
+def extract_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published extract of homes, group quarters, and the newest and oldest vintages."""
+    return ingest.extract_variables(
+        Inputs(spark, data_dir),
+        fresh_folder(spark, "extract_variables"),
+        decennial=["H00010001", "P0430001"],
+        survey=["B25034_002E", "B25034_010E", "B25034_010M"],
+    )
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

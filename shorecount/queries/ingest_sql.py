@@ -17,15 +17,22 @@ counties AS (
     WHERE regexp_full_match(f[2], '[0-9]+') AND try_cast(f[2] AS DOUBLE) <= 56 AND f[3] IS NOT NULL
 )"""
 
-verdicts = """
-bodies AS (
-    SELECT DISTINCT *, state_code || county_code AS fips,
-           try(from_json_strict(body, '[["VARCHAR"]]')) AS lines,
-           ['state', 'county', 'tract', 'block group'] || CASE product
+_STANDARD_COLUMNS = """
                WHEN 'decennial' THEN ['H00010001', 'P0010001', 'P0430001']
                WHEN 'survey' THEN flatten(list_transform(
                    range(1, 11), lambda n: [printf('B25034_%03dE', n), printf('B25034_%03dM', n)]))
-           END AS needed
+"""
+_EXTRACTED_COLUMNS = """
+               WHEN 'decennial' THEN ['H00010001', 'P0430001']
+               WHEN 'survey' THEN ['B25034_002E', 'B25034_010E', 'B25034_010M']
+"""
+
+verdicts = f"""
+bodies AS (
+    SELECT DISTINCT *, state_code || county_code AS fips,
+           try(from_json_strict(body, '[["VARCHAR"]]')) AS lines,
+           ['state', 'county', 'tract', 'block group'] || CASE product {_STANDARD_COLUMNS} END
+               AS needed
     FROM responses
 ),
 verdicts AS (
@@ -88,6 +95,11 @@ SCAN_DECENNIAL = f"WITH {delivered} SELECT * FROM delivered_census"
 
 SCAN_SURVEY = f"WITH {delivered} SELECT * FROM delivered_survey"
 
+EXTRACT_VARIABLES = f"""
+WITH {counties}, {delivered.replace(_STANDARD_COLUMNS, _EXTRACTED_COLUMNS)}
+SELECT product, geoid, fips, title AS variable, value, response_id
+FROM delivered WHERE fips IN (SELECT fips FROM counties)"""
+
 REFETCH_PLAN = f"""
 WITH {counties}, {verdicts},
 expected AS (

@@ -14,7 +14,7 @@ from shorecount.operators.population import (
     trends,
     vintages,
 )
-from shorecount.plans import national, population, updates
+from shorecount.plans import national, population, revision, updates
 from shorecount.plans.population import stored_backcast, stored_census, stored_totals, stored_units
 from shorecount.session import fresh_folder
 from shorecount.sources.inputs import Inputs
@@ -44,6 +44,12 @@ def backcast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.refresh_backcast(Inputs(spark, data_dir), output)
 
 
+def backcast_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published back-cast before and after each kind of delivery is merged in."""
+    output = fresh_folder(spark, "backcast_revision")
+    return revision.revise_backcast(Inputs(spark, data_dir), output)
+
+
 def population_backcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people lived in each block group at every census from 1940 to 2010."""
     return backcast.by_year(stored_backcast(Inputs(spark, data_dir)), "population")

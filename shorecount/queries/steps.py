@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shorecount.domain import AREA_WIDTHS, BASE_YEAR, CENSUS_VARIABLES, PAST_YEARS, SCENARIOS, TIERS
 from shorecount.functions import aggregates, codes, numeric
-from shorecount.operators.flooding import elevation, exposure, layers
+from shorecount.operators.flooding import elevation, exposure, layers, timeline
 from shorecount.operators.population import backcast, projection, vintages
 from shorecount.operators.tables import joins, reshape
-from shorecount.plans.exposure import gridded_land
+from shorecount.plans.exposure import coast_land, tidal_land
+from shorecount.plans.ingest import append_deliveries
 from shorecount.plans.population import (
     stored_backcast,
     stored_census,
@@ -21,7 +22,7 @@ from shorecount.plans.population import (
 )
 from shorecount.queries.flooding import exposure_timeline
 from shorecount.session import fresh_folder
-from shorecount.sources import literals, responses
+from shorecount.sources import literals
 from shorecount.sources.inputs import Inputs
 
 
@@ -53,10 +54,7 @@ def requested_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest census and survey values of all counties, appended into one long table."""
-    checked = responses.check_responses(Inputs(spark, data_dir).read("responses"))
-    records = responses.latest_records(checked)
-    counts = responses.census_rows(records).withColumnRenamed("value", "estimate")
-    return reshape.union_all(responses.survey_rows(records), counts)
+    return append_deliveries(Inputs(spark, data_dir), fresh_folder(spark, "delivered_values"))
 
 
 def labelled_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,11 +171,11 @@ def upper_populations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_dry_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dry land of each county in each scenario year."""
+    """The dry land of each coastal county, gridded or outlined, in each scenario year."""
     scenarios = literals.inline_table(spark, SCENARIOS.items(), ["year", "level_ft"])
-    land = layers.dry_land_area(gridded_land(Inputs(spark, data_dir)))
-    rows = land.join(scenarios, "level_ft")
-    return rows.groupBy("fips", "year", "level_ft").agg(F.sum("dry_area").alias("dry_area"))
+    rows = layers.at_each_level(coast_land(Inputs(spark, data_dir))).join(scenarios, "level_ft")
+    dry_area = F.expr("sum(dry_area[level_ft]) AS dry_area")
+    return rows.groupBy("fips", "year", "level_ft").agg(dry_area)
 
 
 def ranked_elevation_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +191,10 @@ def county_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposed people of the whole nation per scenario year and tier."""
-    tiers = county_tiers(spark, data_dir).groupBy("year", "exposure", "tier_rank")
+    """Exposed people of the whole nation, gridded or outlined, per scenario year and tier."""
+    inputs = Inputs(spark, data_dir)
+    exposed = exposure.with_exposure(timeline.in_scenarios(tidal_land(inputs, coast_land(inputs))))
+    tiers = exposure.tier_rows(exposed, ["year"]).groupBy("year", "exposure", "tier_rank")
     return tiers.agg(F.sum("people").alias("people"))
 
 

@@ -1,6 +1,6 @@
 """The results of ``steps`` as DuckDB SQL."""
 
-from shorecount.queries.flooding_sql import CLASSIFY_ELEVATION, exposed, losses
+from shorecount.queries.flooding_sql import CLASSIFY_ELEVATION, exposed
 from shorecount.queries.ingest_sql import delivered
 from shorecount.queries.population_sql import (
     backcast,
@@ -100,11 +100,6 @@ PUBLISHED_UPPER_POPULATIONS = f"WITH {upper_backcast} {published_columns}"
 RECENT_DECADES = f"""
 SELECT * EXCLUDE (p1940fin, p1950fin, p1960fin) FROM ({PUBLISHED_POPULATIONS})"""
 
-SCENARIO_DRY_LAND = f"""
-WITH {losses}
-SELECT fips, year, level_ft, sum(dry_area) AS dry_area
-FROM dry JOIN scenarios USING (level_ft) GROUP BY ALL"""
-
 RANKED_ELEVATION_TIERS = f"""
 SELECT geoid, fips, tier,
        CASE tier WHEN 'indirect' THEN 1 WHEN 'direct' THEN 2 WHEN 'inundated' THEN 3 END
@@ -113,13 +108,3 @@ SELECT geoid, fips, tier,
 FROM ({CLASSIFY_ELEVATION})"""
 
 COUNTY_TIERS = f"WITH {exposed} SELECT * EXCLUDE (level_ft) FROM timeline_tiers"
-
-NATIONAL_TIERS = f"""
-WITH {exposed}
-SELECT year, exposure, tier_rank, sum(people) AS people FROM timeline_tiers GROUP BY ALL"""
-
-NATIONAL_STACKS = f"""
-SELECT *, coalesce(sum(people) OVER (PARTITION BY year ORDER BY tier_rank DESC
-                                     ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING), 0) AS stack_low,
-       stack_low + coalesce(people, 0) AS stack_high
-FROM ({NATIONAL_TIERS})"""

@@ -1,5 +1,7 @@
 """Listing and marking folders on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,3 +31,13 @@ class Folder:
     def touch(self, name: str) -> None:
         """Create an empty file at this relative path."""
         self._files.createNewFile(self._hadoop.Path(self._path, name))
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file at this relative path, where there must be none yet."""
+        with closing(self._files.create(self._hadoop.Path(self._path, name), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file at this relative path."""
+        with closing(self._files.open(self._hadoop.Path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()

@@ -6,12 +6,15 @@ from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shorecount.domain import TOTAL_COLUMNS
+from shorecount.domain import CENSUS_YEARS, TOTAL_COLUMNS
 from shorecount.errors import SetupError
+from shorecount.functions.templates import for_each
 from shorecount.sources import raw_files
 from shorecount.sources.folders import Folder
-from shorecount.sources.store import CSV_OPTIONS, published_folder
+from shorecount.sources.keyed import KeyedTable
+from shorecount.sources.store import CSV_OPTIONS, latest_version
 
 SCHEMAS = {
     "county_list": "line_no bigint, line string",
@@ -25,6 +28,7 @@ SCHEMAS = {
     "survey": "geoid string, variable string, estimate double, moe double",
     "future_controls": "fips string, year int, population double",
     "observed_counts": "geoid string, year int, housing double, population double",
+    "later_counts": "geoid string, year int, population double",
     "cells": (
         "cell_id bigint, geoid string, grid_x int, grid_y int, area double, elevation_m double, "
         "population double"
@@ -53,7 +57,7 @@ class Inputs:
     A table lies at ``<folder>/<name>.parquet`` unless ``locations`` gives another path or glob.
     The ending of a location chooses its reader: raw files as described in ``raw_files``, ``.csv``
     with a header and ``NA`` for null, and Parquet for everything else. A location may also be a
-    table that another job has published.
+    table that another job has published or keeps up to date.
     """
 
     spark: SparkSession
@@ -76,7 +80,10 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema. Nothing is inferred, so codes keep their zeros."""
         path = self.path(name)
-        return _load(self.spark.read, name, published_folder(self.spark, path) or path)
+        version = latest_version(self.spark, path)
+        if version and (table := KeyedTable.found_at(self.spark, path)):
+            return _conform(table.read(), name)
+        return _load(self.spark.read, name, version or path)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that it has now and gains later."""
@@ -89,6 +96,20 @@ class Inputs:
         return _load(self.spark.readStream.options(**pace), name, path)
 
 
+def _conform(rows: DataFrame, name: str) -> DataFrame:
+    """A keyed table in the layout of an input. County totals are kept with one row per census."""
+    if name == "county_history":
+        rows = rows.groupBy("fips").agg(
+            *for_each("max(housing) FILTER (WHERE year = {year}) AS h{year}", year=CENSUS_YEARS),
+            *for_each("max(population) FILTER (WHERE year = {year}) AS p{year}", year=CENSUS_YEARS),
+        )
+    schema = StructType.fromDDL(SCHEMAS[name])
+    # Place names are the only column that merging deliveries doesn't keep.
+    if missing := set(schema.names) - {*rows.columns, "name"}:
+        raise SetupError(f"the table given as {name} lacks {', '.join(sorted(missing))}")
+    return rows.to(schema)
+
+
 def _load(reader: raw_files.Reader, name: str, path: str) -> DataFrame:
     ending = PurePosixPath(path).suffix
     if (name, ending) in _RAW_READERS:

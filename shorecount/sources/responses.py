@@ -4,16 +4,21 @@ A body is a JSON array of arrays whose first row names the columns. Bodies are p
 are read, inside the JVM, and only the values that they hold are shuffled.
 """
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import CENSUS_VARIABLES, SURVEY_VARIABLES
 from shorecount.functions.codes import join_codes, parent_key
-from shorecount.functions.templates import array_of, for_each
+from shorecount.functions.templates import array_of, for_each, literal
 from shorecount.functions.text import parse_numbers, parsed_once
 from shorecount.operators.tables.joins import join_parent
 from shorecount.operators.tables.reshape import to_long, union_all
 
+# The value columns wanted of each product, as its responses name them.
+Columns = Mapping[str, Collection[str]]
+
 # The columns that make up a geoid, and the width of each.
 GEOGRAPHY = {"state": 2, "county": 3, "tract": 6, "block group": 1}
 
@@ -38,18 +43,20 @@ _FLAT_TABLE = rf"\A\s*+\[\s*+{_FLAT_ARRAY}(?:\s*+,\s*+{_FLAT_ARRAY})*+\s*+\]\s*+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
+def survey_columns(variables: Collection[str]) -> list[str]:
+    """The columns that hold survey variables: each one's estimate, then its margin of error."""
+    return [variable + suffix for variable in variables for suffix in "EM"]
+
+
+def check_responses(responses: DataFrame, columns: Columns = PRODUCTS) -> DataFrame:
     """Add each response's ``fips`` and ``verdict``: failed, malformed, incomplete or usable.
 
-    A usable response trades its ``body`` for ``rows`` of geoid and values, and their number,
-    ``data_rows``. The others keep the body, for the quarantine.
+    A usable response has its product's ``columns``. It trades its ``body`` for ``rows`` of geoid
+    and those values, and their number, ``data_rows``. The others keep the body, for the quarantine.
     """
     flat = F.when((F.col("http_status") == 200) & F.col("body").rlike(_FLAT_TABLE), F.col("body"))
     table = F.from_json(flat, "array<array<string>>", _STRICT_JSON)
-    needed = F.map_from_arrays(
-        array_of("'{product}'", product=PRODUCTS),
-        F.array(*(array_of("'{name}'", name=[*GEOGRAPHY, *names]) for names in PRODUCTS.values())),
-    )
+    needed = _of_product({product: [*GEOGRAPHY, *names] for product, names in columns.items()})
     verdict = """
         CASE WHEN NOT http_status <=> 200 THEN 'failed'
              WHEN parsed IS NULL OR exists(parsed, row -> size(row) != size(header))
@@ -62,9 +69,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     usable, after_header = F.col("verdict") == "usable", F.slice("parsed", 2, F.size("parsed"))
     return (
         responses.withColumn("parsed", parsed_once(table))
-        .withColumns(
-            {"header": F.get("parsed", 0), "needed": F.try_element_at(needed, F.col("product"))}
-        )
+        .withColumns({"header": F.get("parsed", 0), "needed": needed})
         .withColumn("verdict", F.expr(verdict))
         .withColumn("positions", parsed_once(positions))
         .withColumns(
@@ -79,6 +84,13 @@ def check_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _of_product(columns: Columns) -> Column:
+    """The columns of the row's product; null for any other product."""
+    listed = [array_of("{name}", name=map(literal, names)) for names in columns.values()]
+    by_product = F.map_from_arrays(F.lit(list(columns)), F.array(*listed))
+    return F.try_element_at(by_product, F.col("product"))
+
+
 def _read_row(row: Column) -> Column:
     """A data row's ``geoid`` and ``entries``. Placeholders, which are negative, become null."""
     positions = F.col("positions")
@@ -100,14 +112,31 @@ def unusable_responses(checked: DataFrame) -> DataFrame:
 
 def latest_records(checked: DataFrame) -> DataFrame:
     """One row per block group with each product's winning delivery, as in ``RECORD_SCHEMA``."""
-    deliveries = checked.select("*", F.posexplode("rows").alias("row_no", "row")).selectExpr(
-        "product", "row.geoid", "struct(fetched_at, response_id, row_no, row.entries) AS delivery"
-    )
     winners = for_each("max(delivery) FILTER (WHERE product = '{name}') AS {name}", name=PRODUCTS)
-    latest = deliveries.where("geoid IS NOT NULL").groupBy("geoid").agg(*winners)
+    latest = _deliveries(checked).groupBy("geoid").agg(*winners)
     return latest.select("geoid", parent_key("geoid").alias("fips"), *PRODUCTS)
 
 
+def latest_values(checked: DataFrame, columns: Columns) -> DataFrame:
+    """One row per product, block group and column, from the delivery that wins."""
+    latest = _deliveries(checked).groupBy("product", "geoid").agg(F.max("delivery").alias("won"))
+    return latest.select("*", F.posexplode("won.entries").alias("at", "value")).select(
+        "product",
+        "geoid",
+        parent_key("geoid").alias("fips"),
+        _of_product(columns)[F.col("at")].alias("variable"),
+        "value",
+        "won.response_id",
+    )
+
+
+def _deliveries(checked: DataFrame) -> DataFrame:
+    rows = checked.select("*", F.posexplode("rows").alias("row_no", "row")).selectExpr(
+        "product", "row.geoid", "struct(fetched_at, response_id, row_no, row.entries) AS delivery"
+    )
+    return rows.where("geoid IS NOT NULL")
+
+
 def delivered_units(records: DataFrame) -> DataFrame:
     """The records in the layout of ``block_groups`` with margins."""
     values = [
@@ -119,15 +148,30 @@ def delivered_units(records: DataFrame) -> DataFrame:
     return records.selectExpr("geoid", "fips", *present, *values)
 
 
-def census_rows(records: DataFrame) -> DataFrame:
+def census_rows(records: DataFrame, variables: Collection[str] = CENSUS_VARIABLES) -> DataFrame:
     """The long census table: ``geoid, fips, variable, value, response_id``."""
-    return _long_rows(records, "decennial", list(CENSUS_VARIABLES), value="entries[{at}]")
+    return _long_rows(records, "decennial", list(variables), value="entries[{at}]")
 
 
-def survey_rows(records: DataFrame) -> DataFrame:
+def survey_rows(records: DataFrame, variables: Collection[str] = SURVEY_VARIABLES) -> DataFrame:
     """The long survey table: ``geoid, fips, variable, estimate, moe, response_id``."""
     pairs = {"estimate": "entries[2 * {at}]", "moe": "entries[2 * {at} + 1]"}
-    return _long_rows(records, "survey", list(SURVEY_VARIABLES), **pairs)
+    return _long_rows(records, "survey", list(variables), **pairs)
+
+
+def appended_rows(records: DataFrame) -> DataFrame:
+    """The survey rows and the census rows, as estimates without margins, in one pass."""
+    cells = [(code, "survey", 2 * at, 2 * at + 1) for at, code in enumerate(SURVEY_VARIABLES)]
+    cells += [(code, "decennial", at, -1) for at, code in enumerate(CENSUS_VARIABLES)]
+    rows = to_long(
+        records,
+        ["geoid", "fips"],
+        dict(zip(["variable", "product", "at", "margin_at"], zip(*cells))),
+        estimate="{product}.entries[{at}]",
+        moe="get({product}.entries, {margin_at})",
+        response_id="{product}.response_id",
+    )
+    return rows.where("response_id IS NOT NULL").drop("product", "at", "margin_at")
 
 
 def _long_rows(records: DataFrame, product: str, codes: list[str], **measures: str) -> DataFrame:
@@ -137,14 +181,16 @@ def _long_rows(records: DataFrame, product: str, codes: list[str], **measures: s
     return rows.drop("at")
 
 
-def open_requests(checked: DataFrame, counties: DataFrame) -> DataFrame:
+def open_requests(
+    checked: DataFrame, counties: DataFrame, products: Collection[str] = PRODUCTS
+) -> DataFrame:
     """The requests of listed counties that no usable response answers, with their last attempt.
 
     Each product is expected to have a first page, and any other page that was ever requested.
     """
-    first_pages = to_long(counties, ["fips"], {"product": list(PRODUCTS)}, page="1")
+    first_pages = to_long(counties, ["fips"], {"product": list(products)}, page="1")
     requests = (
-        union_all(checked.where(F.col("product").isin(*PRODUCTS)), first_pages)
+        union_all(checked.where(F.col("product").isin(*products)), first_pages)
         .groupBy("product", "fips", "page")
         .agg(
             F.expr("count_if(verdict = 'usable') AS answers"),

@@ -6,18 +6,15 @@ Each write goes to a new numbered folder under the table's path and counts only
     populations/00000002-changes/_PUBLISHED
     populations/00000003-changes/              stopped half way, so readers skip it
 
-Readers start from the newest marked ``full`` folder. Nothing is overwritten or deleted, so they
-never see half a table and earlier versions stay available.
+Readers start from the newest marked folder. Nothing is overwritten or deleted, so they never see
+half a table and earlier versions stay available.
 """
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from shorecount.operators.tables.reshape import latest_per_key, union_all
 from shorecount.sources.folders import Folder
 
 # The format of published CSV files: a header line, NA for null, and text kept as it is.
@@ -28,6 +25,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The file that every version of a ``KeyedTable`` has.
+KEYED_LAYOUT = "_LAYOUT.json"
+
 _log = logging.getLogger(__name__)
 
 _MARK = "_PUBLISHED"
@@ -35,16 +35,11 @@ _DIGITS = 8
 _VERSION_GLOB = "[0-9]" * _DIGITS + "-{full,changes}"
 
 
-def current_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders that make up a table now: its last full version, then any later changes."""
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest marked folder of a table, if it has any."""
     folder = Folder(spark, path)
-    current = []
-    for version in sorted(folder.names(_VERSION_GLOB), reverse=True):
-        if folder.has(f"{version}/{_MARK}"):
-            current.insert(0, f"{path}/{version}")
-            if version.endswith("full"):
-                break
-    return current
+    newest_first = sorted(folder.names(_VERSION_GLOB), reverse=True)
+    return next((f"{path}/{name}" for name in newest_first if folder.has(f"{name}/{_MARK}")), None)
 
 
 def publish(
@@ -54,11 +49,11 @@ def publish(
 
     ``check`` sees the written rows before any reader does, and can refuse them by raising.
     """
-    version = _write(rows.sparkSession, rows.write.format("parquet"), path, "full")
+    version = write_version(rows.sparkSession, rows.write.format("parquet"), path, "full")
     written = rows.sparkSession.read.schema(rows.schema).parquet(version)
     if check is not None:
         check(written)
-    _mark(rows.sparkSession, version)
+    mark(rows.sparkSession, version)
     return written
 
 
@@ -68,17 +63,17 @@ def publish_csv(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     The files are written in parallel. Taken by name, they hold the rows in ``order``.
     """
     writer = rows.orderBy(*order).write.format("csv").options(**CSV_OPTIONS)
-    version = _write(rows.sparkSession, writer, path, "full")
-    _mark(rows.sparkSession, version)
+    version = write_version(rows.sparkSession, writer, path, "full")
+    mark(rows.sparkSession, version)
     return rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS).csv(version)
 
 
 def published_folder(spark: SparkSession, path: str) -> str | None:
     """The folder of the files that were last published at ``path``, if any were."""
-    versions = current_versions(spark, path)
-    if len(versions) > 1:
-        raise ValueError(f"{path} has been updated by key; read it as a KeyedTable")
-    return versions[0] if versions else None
+    version = latest_version(spark, path)
+    if version and Folder(spark, version).has(KEYED_LAYOUT):
+        raise ValueError(f"{path} is updated by key; read it as a KeyedTable")
+    return version
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -89,56 +84,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A stored table with one row per key, where an update writes only the rows that change.
-
-    Once ``max_changes`` updates have piled up, they are folded into a new full version.
-    One job at a time may write to it.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    max_changes: int = 8
-
-    def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return bool(current_versions(self.spark, self.path))
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes don't affect them. Empty before the first write."""
-        reader = self.spark.read.schema(self.schema)
-        versions = current_versions(self.spark, self.path)
-        if not versions:
-            # The filter tells the optimiser that there is nothing to join with.
-            return self.spark.createDataFrame([], self.schema).where("false")
-        full = reader.parquet(versions[0])
-        if len(versions) == 1:
-            return full
-        numbered = [
-            reader.parquet(version).withColumn("version", F.lit(number))
-            for number, version in enumerate(versions[1:])
-        ]
-        changes = union_all(*numbered)
-        if len(numbered) > 1:
-            changes = latest_per_key(changes, self.keys, ["version"])
-        untouched = full.join(changes, list(self.keys), "left_anti")
-        return changes.drop("version").unionByName(untouched)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store rows with unique keys in place of any with the same key, and read them back."""
-        versions = len(current_versions(self.spark, self.path))
-        kind = "changes" if versions else "full"
-        version = _write(self.spark, rows.write.format("parquet"), self.path, kind)
-        _mark(self.spark, version)
-        if versions >= self.max_changes:
-            publish(self.read(), self.path)
-        return self.spark.read.schema(self.schema).parquet(version)
-
-
-def _write(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str) -> str:
+def write_version(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str) -> str:
     """Write the next version of a table, unmarked, and return its folder."""
     numbers = [int(name[:_DIGITS]) for name in Folder(spark, path).names(_VERSION_GLOB)]
     version = f"{path}/{max(numbers, default=0) + 1:0{_DIGITS}d}-{kind}"
@@ -146,6 +92,7 @@ def _write(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str) -
     return version
 
 
-def _mark(spark: SparkSession, version: str) -> None:
+def mark(spark: SparkSession, version: str) -> None:
+    """Let readers see a written version."""
     Folder(spark, version).touch(_MARK)
     _log.info("published %s", version)

@@ -8,25 +8,25 @@ from shorecount.plans.population import stored_totals
 from shorecount.session import checkpoint
 from shorecount.sources import responses
 from shorecount.sources.inputs import SCHEMAS, Inputs
-from shorecount.sources.store import KeyedTable
+from shorecount.sources.keyed import KeyedTable
 from shorecount.streaming.runner import Pace, run, touched_groups
 
 
 def records_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The winning delivery of each product and block group that a stream has seen."""
-    return KeyedTable(spark, f"{folder}/records", responses.RECORD_SCHEMA, ["geoid"])
+    return KeyedTable(spark, f"{folder}/records", responses.RECORD_SCHEMA, ["geoid"], ["fips"])
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The unusable responses that a stream has seen."""
     schema = f"{SCHEMAS['responses']}, verdict string"
-    return KeyedTable(spark, f"{folder}/quarantine", schema, ["response_id"])
+    return KeyedTable(spark, f"{folder}/quarantine", schema, ["response_id"], ["state_code"])
 
 
 def populations_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The back-cast that ``stream_backcast`` maintains."""
     schema = "geoid string, fips string, year int, population double"
-    return KeyedTable(spark, f"{folder}/populations", schema, ["geoid", "year"])
+    return KeyedTable(spark, f"{folder}/populations", schema, ["geoid", "year"], ["fips"])
 
 
 def stream_survey(inputs: Inputs, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -59,7 +59,8 @@ def _store(batch: DataFrame, folder: str) -> DataFrame:
     quarantine_table(batch.sparkSession, folder).upsert(responses.unusable_responses(checked))
 
     table, products = records_table(batch.sparkSession, folder), responses.PRODUCTS
-    stored = table.read().select("geoid", *for_each("{name} AS stored_{name}", name=products))
-    compared = responses.latest_records(checked).join(stored, "geoid", "left")
+    delivered = responses.latest_records(checked)
+    earlier = for_each("{name} AS stored_{name}", name=products)
+    compared = delivered.join(table.read(near=delivered).select("geoid", *earlier), "geoid", "left")
     winners = for_each("greatest({name}, stored_{name}) AS {name}", name=products)
     return table.upsert(compared.select("geoid", "fips", *winners))

@@ -8,18 +8,25 @@ from shorecount.functions.aggregates import sum_known
 from shorecount.functions.templates import for_each, formulas
 from shorecount.operators.flooding.layers import assigned_cells
 from shorecount.operators.tables.reshape import to_long
+from shorecount.session import checkpoint
 from shorecount.sources.inputs import Inputs
-from shorecount.sources.store import KeyedTable
+from shorecount.sources.keyed import KeyedTable
 from shorecount.streaming.runner import Pace, run, touched_groups
 
 _FIRST_LISTED = formulas("first_{level}", level=WATER_LEVELS_FT)
+_CELL_SCHEMA = "cell_id bigint, fips string, area double, population double"
+
+
+def grid_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The grid as it was when the stream first ran, stored so that cells can be looked up by id."""
+    return KeyedTable(spark, f"{folder}/grid", _CELL_SCHEMA, ["cell_id"], ["cell_id"])
 
 
 def listed_cells_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Every cell that has been listed, with when it was first published at each level."""
     times = formulas("{name} timestamp", name=_FIRST_LISTED)
-    schema = ", ".join(["cell_id bigint, fips string, area double, population double", *times])
-    return KeyedTable(spark, f"{folder}/listed_cells", schema, ["cell_id"])
+    schema = ", ".join([_CELL_SCHEMA, *times])
+    return KeyedTable(spark, f"{folder}/listed_cells", schema, ["cell_id"], ["fips"])
 
 
 def totals_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -35,26 +42,29 @@ def stream_flooded_population(inputs: Inputs, output: str, pace: Pace = Pace())
     """Keep the flooded cells, land and people per county and water level current."""
     folder = f"{output}/flood_stream"
     listed, totals = listed_cells_table(inputs.spark, folder), totals_table(inputs.spark, folder)
+    grid = grid_table(inputs.spark, folder)
+    if not grid.exists():
+        cells = assigned_cells(inputs.read("cells"))
+        grid.upsert(cells.select("cell_id", "fips", "area", "population"))
 
     def redo_counties(batch: DataFrame) -> None:
-        written = listed.upsert(_earliest_listings(batch, inputs.read("cells"), listed.read()))
+        written = listed.upsert(_earliest_listings(batch, grid, listed))
         totals.upsert(_county_totals(touched_groups(listed, written, ["fips"])))
 
     run(inputs.stream("flooded", pace.files_per_batch), redo_counties, folder, pace)
     return totals.read()
 
 
-def _earliest_listings(batch: DataFrame, cells: DataFrame, stored: DataFrame) -> DataFrame:
+def _earliest_listings(batch: DataFrame, grid: KeyedTable, listed: KeyedTable) -> DataFrame:
     """The batch's cells with their earliest time per level, in the batch or before it."""
     earliest = "min(published_at) FILTER (WHERE level_ft = {level}) AS new_{level}"
     merged = "least(first_{level}, new_{level}) AS first_{level}"
-    return (
-        batch.where(F.col("level_ft").isin(*WATER_LEVELS_FT))
-        .groupBy("cell_id")
-        .agg(*for_each(earliest, level=WATER_LEVELS_FT))
-        .join(assigned_cells(cells), "cell_id")
-        .join(stored.select("cell_id", *_FIRST_LISTED), "cell_id", "left")
-        .select("cell_id", "fips", "area", "population", *for_each(merged, level=WATER_LEVELS_FT))
+    listings = batch.where(F.col("level_ft").isin(*WATER_LEVELS_FT))
+    new = listings.groupBy("cell_id").agg(*for_each(earliest, level=WATER_LEVELS_FT))
+    located = checkpoint(new.join(grid.read(near=listings), "cell_id"))
+    stored = listed.read(near=located).select("cell_id", *_FIRST_LISTED)
+    return located.join(stored, "cell_id", "left").select(
+        "cell_id", "fips", "area", "population", *for_each(merged, level=WATER_LEVELS_FT)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorecount.sources.inputs import Inputs
-from shorecount.sources.store import KeyedTable
+from shorecount.sources.keyed import KeyedTable
 from shorecount.streaming.runner import Pace, run, touched_groups
 
 _HOUR = ["product", "hour_start"]
@@ -16,7 +16,7 @@ def fetches_table(spark: SparkSession, folder: str) -> KeyedTable:
         "response_id bigint, product string, hour_start timestamp, state_code string, "
         "county_code string, failed boolean, bytes int"
     )
-    return KeyedTable(spark, f"{folder}/fetches", schema, ["response_id"])
+    return KeyedTable(spark, f"{folder}/fetches", schema, ["response_id"], _HOUR)
 
 
 def progress_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shorecount.operators.tables.joins import join_parent
-from shorecount.sources.store import KeyedTable
+from shorecount.sources.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -38,5 +38,6 @@ def run(stream: DataFrame, apply: Callable[[DataFrame], object], folder: str, pa
 
 
 def touched_groups(table: KeyedTable, written: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All stored rows of the groups that a batch has just ``written`` to."""
-    return join_parent(table.read(), written.select(*keys).distinct(), keys, "left_semi")
+    """All rows of the groups that a batch has just ``written`` to a table bucketed by ``keys``."""
+    groups = written.select(*keys).distinct()
+    return join_parent(table.read(near=groups), groups, keys, "left_semi")

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shorecount.session import CHECKPOINT_SETTING, build_session
+from shorecount.sources.keyed import BUCKETS_SETTING
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -49,6 +50,7 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            BUCKETS_SETTING: "3",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -72,14 +74,20 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -68,14 +68,14 @@ def stopping_at(folder: str, after: int = 0) -> Iterator[None]:
 
     The first ``after`` such writes still succeed.
     """
-    mark, seen = store._mark, count()
+    mark, seen = store.mark, count()
 
     def mark_or_stop(spark: SparkSession, version: str) -> None:
         if folder in "/".join(Path(version).parts[-2:]) and next(seen) >= after:
             raise InterruptedError("stopped by the test")
         mark(spark, version)
 
-    with patch.object(store, "_mark", mark_or_stop), pytest.raises(Exception, match="by the test"):
+    with patch.object(store, "mark", mark_or_stop), pytest.raises(Exception, match="by the test"):
         yield
 
 

@@ -47,7 +47,7 @@ def raw_tables(damaged_dir, delivered_totals):
 
 
 def csv_lines(spark, path):
-    (version,) = store.current_versions(spark, str(path))
+    version = store.latest_version(spark, str(path))
     (file,) = Path(version).glob("*.csv")
     return file.read_text().splitlines()
 
@@ -150,7 +150,7 @@ def test_a_series_that_does_not_add_up_is_not_published(spark, tiny_dir, tmp_pat
     )
     with pytest.raises(UnbalancedSeries, match="is off by"):
         population.population_series(Inputs(spark, tiny_dir), str(tmp_path))
-    assert not store.current_versions(spark, f"{tmp_path}/population_series")
+    assert not store.latest_version(spark, f"{tmp_path}/population_series")
 
 
 def test_workbook_rows_and_their_merge(spark, damaged_dir, delivered_totals):
@@ -192,7 +192,7 @@ def test_refresh_writes_only_the_changed_counties(spark, tmp_path):
         sheet = [TOTALS_HEADER, *([fips, *[4] * 8, *[people] * 8] for fips, people in counties)]
         write_tables(tmp_path, control_workbooks=[("a.xlsx", at(0), workbook(sheet))])
         rows = updates.refresh_backcast(Inputs(spark, str(tmp_path)), str(tmp_path))
-        written = spark.read.parquet(store.current_versions(spark, f"{tmp_path}/backcast")[-1])
+        written = spark.read.parquet(store.latest_version(spark, f"{tmp_path}/backcast"))
         people = {row.fips: row.population for row in rows.where("year = 1940").collect()}
         return people, {row.fips for row in written.collect()}
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shorecount.operators.population import backcast, census, projection, raking
 from shorecount.operators.tables.joins import broadcast_if_few, in_counties
-from shorecount.queries import flooding, population, steps
+from shorecount.queries import flooding, population
+from shorecount.sources import responses
+from shorecount.sources.inputs import Inputs
 from tests.builders import CENSUS_HEADER, COUNTED
 from tests.support import assert_same_rows, table
 
@@ -40,14 +42,16 @@ def test_backcast_reads_each_table_once_and_shuffles_wide_rows_once(spark, tiny_
     assert not re.search("Window|Python|Arrow|Cartesian|NestedLoop|moe|name", plan)
 
 
-def test_joining_the_backcast_does_not_read_its_inputs_again(spark, tiny_dir, final_plan):
-    assert final_plan(flooding.exposure_historical(spark, tiny_dir)).count("FileScan") == 6
+def test_exposure_backcasts_only_coastal_counties_and_reads_once(spark, tiny_dir, final_plan):
+    plan = final_plan(flooding.exposure_historical(spark, tiny_dir))
+    assert plan.count("FileScan") == 3 and plan.count("LeftSemi") == 2
 
 
 def test_exposure_pushes_its_filters_and_skips_unused_columns(spark, tiny_dir, final_plan):
     plan = final_plan(flooding.exposure_timeline(spark, tiny_dir))
     assert plan.count("FileScan") == 4
     assert "PushedFilters: [In(level_ft" in plan and "PushedFilters: [IsNotNull(geoid)" in plan
+    assert "EqualTo(variable,P0010001)" in plan
     assert not re.search("Window|Cartesian|NestedLoop|elevation_m|grid_x|published_at", plan)
 
 
@@ -56,9 +60,10 @@ def test_hotspots_are_cut_to_the_top_before_the_shuffle(spark, tiny_dir, final_p
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_a_body_is_parsed_once_per_scan(spark, tiny_dir, final_plan):
-    plan = final_plan(steps.delivered_values(spark, tiny_dir))
-    assert plan.count("from_json") == plan.count("FileScan")
+def test_both_products_come_from_one_parse_of_each_body(spark, tiny_dir, final_plan):
+    checked = responses.check_responses(Inputs(spark, tiny_dir).read("responses"))
+    plan = final_plan(responses.appended_rows(responses.latest_records(checked)))
+    assert plan.count("from_json") == plan.count("FileScan") == plan.count("- Exchange") == 1
 
 
 @pytest.mark.parametrize(("most", "join"), [(50, "BroadcastHashJoin"), (49, "SortMergeJoin")])

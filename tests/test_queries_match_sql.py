@@ -26,6 +26,7 @@ STATEMENTS = {
     ingest.validate_responses: ingest_sql.VALIDATE_RESPONSES,
     ingest.scan_decennial: ingest_sql.SCAN_DECENNIAL,
     ingest.scan_survey: ingest_sql.SCAN_SURVEY,
+    ingest.extract_variables: ingest_sql.EXTRACT_VARIABLES,
     ingest.refetch_plan: ingest_sql.REFETCH_PLAN,
     ingest.survey_upsert: ingest_sql.SURVEY_UPSERT,
     ingest.collapse_spaces: ingest_sql.COLLAPSE_SPACES,
@@ -52,6 +53,7 @@ STATEMENTS = {
     audits.holdout_errors: audits_sql.HOLDOUT_ERRORS,
     audits.housing_holdout_errors: audits_sql.HOUSING_HOLDOUT_ERRORS,
     audits.projection_holdout: audits_sql.PROJECTION_HOLDOUT,
+    audits.backcast_error_autocorrelation: audits_sql.BACKCAST_ERROR_AUTOCORRELATION,
     audits.control_total_audit: audits_sql.CONTROL_TOTAL_AUDIT,
     audits.backcast_gap_reasons: audits_sql.BACKCAST_GAP_REASONS,
     audits.input_coverage_audit: audits_sql.INPUT_COVERAGE_AUDIT,
@@ -88,7 +90,6 @@ STATEMENTS = {
     streams.stream_backcast: streams_sql.STREAM_BACKCAST,
     streams.stream_fetch_progress: streams_sql.STREAM_FETCH_PROGRESS,
     streams.stream_flooded_population: streams_sql.STREAM_FLOODED_POPULATION,
-    steps.scenario_dry_land: steps_sql.SCENARIO_DRY_LAND,
     steps.populations_csv: steps_sql.PUBLISHED_POPULATIONS,
     steps.upper_populations_csv: steps_sql.PUBLISHED_UPPER_POPULATIONS,
     steps.state_block_groups: steps_sql.STATE_BLOCK_GROUPS,
@@ -107,8 +108,6 @@ STATEMENTS = {
     steps.stock_beside_past_counts: steps_sql.STOCK_BESIDE_PAST_COUNTS,
     steps.strict_county_counts: steps_sql.STRICT_COUNTY_COUNTS,
     steps.known_county_counts: steps_sql.KNOWN_COUNTY_COUNTS,
-    steps.national_tiers: steps_sql.NATIONAL_TIERS,
-    steps.national_stacks: steps_sql.NATIONAL_STACKS,
     steps.ordered_populations: steps_sql.PUBLISHED_POPULATIONS,
     steps.delivered_values: steps_sql.DELIVERED_VALUES,
     steps.enclosing_areas: steps_sql.ENCLOSING_AREAS,

@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from shorecount.errors import SetupError
 from shorecount.sources import store
+from shorecount.sources.keyed import KeyedTable
 from tests.support import assert_same_rows, table
 
 SCHEMA = "k string, v double"
@@ -14,6 +16,10 @@ def failing(rows):
     return rows.repartition(2).selectExpr("k", "double(raise_error('stopped')) AS v")
 
 
+def versions_in(rows):
+    return {Path(file).parts[-3] for file in rows.inputFiles()}
+
+
 def test_publishing_replaces_the_table(spark, tmp_path):
     path = str(tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -48,7 +54,7 @@ def test_csv_keeps_zeros_nulls_digits_and_order(spark, settings, tmp_path):
     read_back = store.publish_csv(table(spark, SCHEMA, rows), str(tmp_path), order=["k"])
     assert sorted(map(tuple, read_back.collect())) == rows[::-1]
 
-    (version,) = store.current_versions(spark, str(tmp_path))
+    version = store.latest_version(spark, str(tmp_path))
     files = [file.read_text().splitlines() for file in sorted(Path(version).glob("*.csv"))]
     assert len(files) > 1 and {lines[0] for lines in files} == {"k,v"}
     lines = [line for lines in files for line in lines[1:]]
@@ -56,7 +62,7 @@ def test_csv_keeps_zeros_nulls_digits_and_order(spark, settings, tmp_path):
 
 
 def test_keyed_table_follows_a_dictionary_through_updates_and_folding(spark, tmp_path):
-    stored = store.KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_changes=3)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_changes=2)
     assert not stored.exists()
     assert_same_rows(stored.read(), [])
     expected = {}
@@ -64,16 +70,32 @@ def test_keyed_table_follows_a_dictionary_through_updates_and_folding(spark, tmp
         stored.upsert(table(spark, SCHEMA, update.items()))
         expected |= update
         assert_same_rows(stored.read(), list(expected.items()))
-    kinds = [version.rsplit("-")[-1] for version in store.current_versions(spark, stored.path)]
-    assert kinds == ["full", "changes"]
+    assert versions_in(stored.read()) == {"00000004-full", "00000006-changes"}
     with pytest.raises(ValueError, match="KeyedTable"):
         store.read_published(spark, stored.path)
 
 
 def test_a_stopped_upsert_changes_nothing(spark, tmp_path):
-    stored = store.KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     rows = table(spark, SCHEMA, [("a", 1)])
     stored.upsert(rows)
     with pytest.raises(Exception, match="stopped"):
         stored.upsert(failing(rows))
     assert_same_rows(stored.read(), rows)
+
+
+def test_a_bucket_is_read_and_folded_without_the_others(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], bucket_by=["k"], max_changes=1)
+    first = [(str(n), 0) for n in range(30)]
+    stored.upsert(table(spark, SCHEMA, first))
+    change = stored.upsert(table(spark, SCHEMA, [("0", 1)]))
+    assert_same_rows(KeyedTable.found_at(spark, stored.path).read(), [("0", 1), *first[1:]])
+    assert versions_in(stored.read()) == {"00000001-full", "00000003-changes"}
+    near = stored.read(near=change)
+    assert versions_in(near) == {"00000003-changes"} and near.count() < 20
+
+
+def test_a_published_table_is_not_taken_over_as_a_keyed_one(spark, tmp_path):
+    rows = store.publish(table(spark, SCHEMA, [("a", 1)]), str(tmp_path))
+    with pytest.raises(SetupError, match="without buckets"):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).upsert(rows)
