@@ -23,6 +23,8 @@ def by_text_size(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator
     for batch in batches:
         for start, stop in runs(pc.binary_length(batch["text"]).to_numpy(), most_bytes):
             yield batch.slice(start, stop - start)
+            # Arrow would keep what the slice's work has freed, where NumPy can't use it.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -56,6 +58,13 @@ def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds_of(lengths + 1)
 
 
+def buckets_of(grams: np.ndarray, bits: int) -> np.ndarray:
+    """One of ``2 ** bits`` buckets for each gram, by Fibonacci hashing."""
+    hashes = grams * np.uint64(0x9E3779B97F4A7C15)
+    hashes >>= 64 - bits
+    return hashes.view(np.int64)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -64,10 +73,3 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """One list per run of ``values``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection of unsigned 64-bit values that mixes all bits."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shorecount.llm.batches import bounds_of, scramble
+from shorecount.functions.draws import scramble
+from shorecount.llm.batches import bounds_of
 
 _CONFIDENCE_STEPS = np.array([0.5, 2.5, 8.5, 32.5], np.float32)
 _PRIOR_COUNT = np.float32(0.3)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.errors import SetupError
-from shorecount.llm.batches import as_lists, by_text_size, grams_of
+from shorecount.llm.batches import as_lists, buckets_of, by_text_size, grams_of
 from shorecount.llm.columns import ascii_lower
 
 MOST_LANGUAGES = 256
@@ -88,8 +88,6 @@ def with_log_likelihoods(rows: DataFrame, profiles: LanguageProfiles) -> DataFra
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every trigram, by Fibonacci hashing, and the bounds of each text's."""
+    """The bucket of every trigram, and the bounds of each text's."""
     trigrams, bounds = grams_of(pc.utf8_lower(texts), order=2)
-    trigrams *= np.uint64(0x9E3779B97F4A7C15)
-    trigrams >>= 64 - _BUCKET_BITS
-    return trigrams.view(np.int64), bounds
+    return buckets_of(trigrams, _BUCKET_BITS), bounds

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shorecount.llm.batches import bounds_of, runs, scramble, split_words
+from shorecount.functions.draws import scramble
+from shorecount.llm.batches import bounds_of, runs, split_words
 
 _SHINGLES_IN_CACHE = 1 << 15
 _FEW_HOLDERS = 16

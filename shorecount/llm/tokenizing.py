@@ -17,7 +17,7 @@ from shorecount.errors import SetupError
 from shorecount.llm.batches import as_lists, runs, split_words
 
 _CHARACTERS_PER_CALL = 20_000
-_MOST_KNOWN_WORDS = 1_000_000
+_MOST_KNOWN_WORDS = 500_000
 
 # The Latin, Greek and Cyrillic letters. No two of them combine under Unicode normalisation.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
