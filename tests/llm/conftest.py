@@ -15,7 +15,8 @@ def corpus_dir(sample_dir, tmp_path_factory):
     """The sample documents and labels, with odd texts among them, each twice."""
     folder = tmp_path_factory.mktemp("corpus")
     odd = [(-1 - n, text, None, None, None) for n, text in enumerate(ODD_TEXTS * 2)]
-    parts = [pq.read_table(f"{sample_dir}/documents.parquet"), arrow_table(SCHEMAS["documents"], odd)]
+    sample = pq.read_table(f"{sample_dir}/documents.parquet")
+    parts = [sample, arrow_table(SCHEMAS["documents"], odd)]
     pq.write_table(pa.concat_tables(parts), folder / "documents.parquet")
     pq.write_table(pq.read_table(f"{sample_dir}/labels.parquet"), folder / "labels.parquet")
     return str(folder)

@@ -53,8 +53,8 @@ def test_unsafe_templates_and_lossy_tokenizers_are_refused(spark):
 
 
 def test_nulls_ties_and_repeats(spark, codec):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, -5, None, None)]
-    rows += [(None, 0, "assistant", "twice")] * 2
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
+    rows += [(1, -5, None, None)] + [(None, 0, "assistant", "twice")] * 2
     rows += [(2, n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, prose(1, 50_000)])]
     turns = with_clashing_columns(table(spark, SCHEMAS["conversations"], rows))
     said = {}

@@ -15,7 +15,8 @@ WEIGHTS = "source string, weight double"
 
 def test_weights_go_round_by_code_point_with_null_last(spark):
     rows = documents(spark, [(1, "", "en", source) for source in ["b", None, "Z", "é", "a", "b"]])
-    assert dict(cyclic_weights(rows, [5, 2, 1]).collect()) == {"Z": 5, "a": 2, "b": 1, "é": 5, None: 2}
+    weights = dict(cyclic_weights(rows, [5, 2, 1]).collect())
+    assert weights == {"Z": 5, "a": 2, "b": 1, "é": 5, None: 2}
 
 
 @pytest.mark.parametrize(

@@ -29,7 +29,7 @@ def by_all_pairs(texts, size):
 
 
 def drifting_copies(count, seed):
-    """Texts that each differ from an earlier one in a few words, many of them near the threshold."""
+    """Texts that each differ from an earlier one in a few words, many near the threshold."""
     dice, made = random.Random(seed), [prose(n, 80).split() for n in range(3)]
     while len(made) < count:
         words = list(dice.choice(made[: dice.choice([3, count])]))

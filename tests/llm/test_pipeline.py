@@ -35,7 +35,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     good, cut, distinct, mixed, packed = stage_results(spark, docs, folder)
 
     assert {row.doc_id for row in good} == set(texts) - {200}
-    assert {row.doc_id: row.text for row in cut if row.text != texts[row.doc_id]} == {201: prose(201)}
+    changed = {row.doc_id: row.text for row in cut if row.text != texts[row.doc_id]}
+    assert changed == {201: prose(201)}
     assert {row.doc_id for row in distinct} == set(texts) - {200, 202}
     assert sum(len(split_words(row.text)) for row in mixed) == pytest.approx(151 * 60 * 1.5, abs=30)
 

@@ -45,13 +45,14 @@ def test_allowed_errors_equal_the_exact_binomial_tail(spark):
         return sum(Fraction(tail, 20**trials) <= 0.01 for tail in accumulate(terms)) - 1
 
     trials = [0, 1, 89, 90, 129, 130, 1000, 16_000]
-    found = table(spark, "n bigint", zip(trials)).select("n", allowed_errors(F.col("n"), 0.05, 0.01))
+    rows = table(spark, "n bigint", zip(trials))
+    found = rows.select("n", allowed_errors(F.col("n"), 0.05, 0.01))
     assert dict(found.collect()) == {n: exactly(n) for n in trials}
 
 
 def test_the_guarantee_holds_in_every_stratum_where_junk_looks_like_prose(spark):
-    # Good documents have 0 to 3 symbols per word, evenly. The many bad ones, at 1.5 to 3, would pull
-    # an uncontrolled cutoff down to where it rejects half of the good.
+    # Good documents have 0 to 3 symbols per word, evenly. The many bad ones, at 1.5 to 3, would
+    # pull an uncontrolled cutoff down to where it rejects half of the good.
     dice, rows, labels = random.Random(4), [], []
     for doc_id in range(20 * 900):
         good = doc_id // 20 < 300

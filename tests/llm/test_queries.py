@@ -86,4 +86,5 @@ def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark, corpus_dir):
 def test_page_texts_alone_name_the_language_that_the_markup_declares(spark, sample_dir):
     found = queries.page_languages(spark, sample_dir).toArrow().to_pandas()
     assert len(found) == len(read(sample_dir, "pages"))
-    assert (found.lang == found.declared).mean() >= (found.text_lang == found.declared).mean() > 0.98
+    fused, alone = ((found[name] == found.declared).mean() for name in ("lang", "text_lang"))
+    assert fused >= alone > 0.98

@@ -17,7 +17,8 @@ def test_equals_trying_every_rule_on_every_url(spark, plans_of):
 
     def place(labels):
         host = ".".join(dice.choices(["a", "b", "ab", "a-", "é"], k=dice.randint(*labels)))
-        return host, dice.choice(["", "/", "/"]) and "/" + "".join(dice.choices("xy/", k=dice.randrange(4)))
+        path = "/" + "".join(dice.choices("xy/", k=dice.randrange(4)))
+        return host, dice.choice(["", path, path])
 
     rules = {place((1, 3)): dice.choice(["allow", "block"]) for _ in range(150)}
     urls = [place((1, 4)) for _ in range(2000)] + [("a.b", "/x")] * 1000
@@ -41,7 +42,8 @@ def test_odd_urls_and_rules(spark):
     rows = [*enumerate(urls), (None, f"h://b.test{long_path}"), (0, None)]
     pages = with_clashing_columns(table(spark, PAGES, rows))
     given = [("A.test", None, "allow"), ("b.test", "/", "block"), ("b.test", "/", "allow")]
-    rules = table(spark, RULES, [*given, (None, "/", "allow"), ("", "", "allow"), ("test", "", None)])
+    ignored = [(None, "/", "allow"), ("", "", "allow"), ("test", "", None)]
+    rules = table(spark, RULES, given + ignored)
     assert_same_rows(
         judge_urls(pages, rules, default="unsure"),
         [
