@@ -44,7 +44,9 @@ def revise_backcast(inputs: Inputs, output: str) -> DataFrame:
     }
     # A merge removes nothing, so the last stage has every block group.
     by_year = array_of("population_{year}", year=CENSUS_YEARS)
-    *earlier, joined = (rows.select("geoid", "fips", by_year.alias(n)) for n, rows in stages.items())
+    *earlier, joined = (
+        rows.select("geoid", "fips", by_year.alias(name)) for name, rows in stages.items()
+    )
     for rows in earlier:
         joined = joined.join(rows.drop("fips"), "geoid", "left")
     years = {"year": CENSUS_YEARS, "at": range(len(CENSUS_YEARS))}
