@@ -16,14 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.llm.batches import by_text_size, grams_of, joined_words
+from shorecount.llm.batches import buckets_of, by_text_size, grams_of, joined_words
 from shorecount.llm.bit_models import Contexts, Mixer, bits_of, opinions
 from shorecount.llm.columns import or_empty
 from shorecount.session import stored
 
-_TEXT_BYTES_PER_BATCH = 4 << 20
+_TEXT_BYTES_PER_BATCH = 2 << 20
 _GRAMS_PER_SHARD = 500_000
 _MOST_HELD_GRAMS = 1 << 20
+_MEMORY_BITS = 21
 _GRAMS_PER_STEP = 128
 _GRAMS_PER_CALL = 4096
 _CELLS_PER_PAGE = 1 << 18
@@ -51,6 +52,29 @@ class ContextMixingModel:
         return costs
 
 
+class _CostMemory:
+    """The costs of recent grams, each in the one slot that it hashes to."""
+
+    def __init__(self, model: ContextMixingModel) -> None:
+        self._model = model
+        self._grams = np.zeros(1 << _MEMORY_BITS, np.uint64)
+        self._costs = np.full(len(self._grams), model.costs(self._grams[:1])[0])
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The model's costs, worked out only for the grams that are not held."""
+        slots = buckets_of(grams, _MEMORY_BITS)
+        costs, missed = self._costs.take(slots), np.flatnonzero(self._grams.take(slots) != grams)
+        coded = pa.array(grams[missed]).dictionary_encode()
+        new = coded.dictionary.to_numpy()
+        new_costs, slots = self._model.costs(new), buckets_of(new, _MEMORY_BITS)
+        costs[missed] = new_costs[coded.indices.to_numpy()]
+
+        self._grams[slots] = new
+        placed = self._grams[slots] == new
+        self._costs[slots[placed]] = new_costs[placed]
+        return costs
+
+
 def train_model(
     documents: DataFrame, contexts: Contexts = Contexts(), words_only: bool = False
 ) -> ContextMixingModel:
@@ -88,16 +112,11 @@ def score_texts(
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, costs = np.empty(0, np.uint64), np.empty(0)
+        memory = _CostMemory(model)
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             texts = joined_words(batch["text"]) if model.words_only else batch["text"]
             grams, bounds = grams_of(texts, model.contexts.orders[-1])
-            # Grams that were costed before come first, so new ones follow in the dictionary.
-            known, costs = known[:_MOST_HELD_GRAMS], costs[:_MOST_HELD_GRAMS]
-            coded = pa.chunked_array([known, grams]).dictionary_encode().chunks[-1]
-            known = coded.dictionary.to_numpy()
-            costs = np.concatenate([costs, model.costs(known[len(costs) :])])
-            bits = np.add.reduceat(costs[coded.indices.to_numpy()], bounds[:-1])
+            bits = np.add.reduceat(memory.costs(grams), bounds[:-1])
             yield pa.record_batch({"row": batch["row"], "n_bytes": np.diff(bounds), "bits": bits})
 
     rows = documents.select(F.struct(*carried).alias("row"), or_empty("text").alias("text"))
