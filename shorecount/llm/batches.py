@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches of texts that tasks receive."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 # UTF-8 never has this byte. It ends a text, and stands for what precedes its start.
 _END = b"\xff"
 
+# Per byte: whether it is the first in UTF-8 only of characters that are not white space.
+_OPENS_WORD = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xEE])
+
 
 def runs(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut items into runs ``(start, stop)`` that exceed ``budget`` by at most their last item."""
@@ -35,6 +38,26 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()]
 
 
+def split_keeping_spaces(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """Pieces that join up to the texts, in one array, and the bounds of each text's pieces in it.
+
+    The space before a word opens the word's piece, and the newline before one is a piece itself.
+    """
+    encoded = [text.encode() for text in texts]
+    bounds = bounds_of(np.fromiter(map(len, encoded), np.int64))
+    data = np.frombuffer(b"".join([*encoded, _END]), np.uint8)
+    opens = _OPENS_WORD[data]
+    opens[bounds] = False
+    space, newline = (opens[1:] & (data[:-1] == byte) for byte in b" \n")
+
+    cuts = np.append(space | newline, False)
+    cuts[1:] |= newline
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
+    return pieces, np.searchsorted(starts, bounds)
+
+
 def joined_words(texts: pa.Array) -> pa.Array:
     """Each text as its words, with A to Z in lower case and one space between them."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))

@@ -8,7 +8,7 @@ Control strings within texts are escaped as well, which keeps the written-out fo
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ _SCHEMA = (
     "conv_id bigint, section bigint, part bigint, n_turns bigint, formatted string, "
     "token_ids array<int>, loss_mask array<boolean>"
 )
-_CHARACTERS_PER_BATCH = 1 << 19
+_CHARACTERS_PER_BATCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class ChatCodec:
         self.template = template
         self._shared = SharedTokenizer(spark, tokenizer_file, literal_specials=True)
         self.first_reserved_id = self._shared.tokenizer.get_vocab_size()
-        self._controls = template.controls
+        self._controls, self._by_word = template.controls, self._shared.is_byte_level()
         # The place after a control string's first character, however often it is escaped already.
         seam = "|".join(
             rf"{re.escape(control[0])}(?=\\*{re.escape(control[1:])})" for control in self._controls
@@ -90,10 +90,18 @@ class ChatCodec:
 
     def encode(self, turns: Sequence[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
         """The written-out form, the ids and the loss mask of turns ``(role, text)``."""
-        segments = [segment for turn in turns for segment in self._segments(*turn)]
-        strings = [string for string, _, _ in segments]
+        formatted, ids, mask, _ = self.encode_all([turns])
+        return formatted[0], ids, mask
+
+    def encode_all(
+        self, chats: Iterable[Sequence[Turn]]
+    ) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """``encode`` for many: their forms, all ids, all masks, and each one's bounds in those."""
+        per_chat = [[s for turn in turns for s in self._segments(*turn)] for turns in chats]
+        segments = list(chain.from_iterable(per_chat))
         is_control, learned = np.array([flags for _, *flags in segments], bool).T
-        content, bounds = self._shared.encode([s for s, control, _ in segments if not control])
+        encode = self._shared.encode_by_spaced_word if self._by_word else self._shared.encode
+        content, bounds = encode([s for s, control, _ in segments if not control])
 
         lengths = np.ones(len(segments), np.int64)
         lengths[~is_control] = np.diff(bounds)
@@ -106,7 +114,10 @@ class ChatCodec:
         steps = np.zeros(starts[-1] + 1, np.int64)
         np.add.at(steps, starts[:-1][learned], 1)
         np.add.at(steps, starts[1:][learned], -1)
-        return "".join(strings), ids, np.cumsum(steps[:-1]) > 0
+        mask = np.cumsum(steps[:-1]) > 0
+
+        formatted = ["".join(string for string, _, _ in chat) for chat in per_chat]
+        return formatted, ids, mask, starts[bounds_of(np.fromiter(map(len, per_chat), np.int64))]
 
     def decode(self, ids: np.ndarray) -> list[Turn]:
         """The turns that ``encode`` made these ids from."""
@@ -177,16 +188,16 @@ def format_chats(
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, characters = [], 0
-        for *place, its_turns in _parts(batches, part_chars):
-            formatted, ids, mask = codec.encode(its_turns)
-            rows.append((*place, len(its_turns), formatted, ids, mask))
-            characters += len(formatted)
+        parts, characters = [], 0
+        framing = sum(map(len, codec.template.other))
+        for part in _parts(batches, part_chars):
+            parts.append(part)
+            characters += sum(framing + len(role) + len(text) for role, text in part[-1])
             if characters >= _CHARACTERS_PER_BATCH:
-                yield _as_batch(rows)
-                rows, characters = [], 0
-        if rows:
-            yield _as_batch(rows)
+                yield _as_batch(parts, codec)
+                parts, characters = [], 0
+        if parts:
+            yield _as_batch(parts, codec)
 
     return ordered.select("conv_id", "section", "role", "text").mapInArrow(assemble, _SCHEMA)
 
@@ -230,9 +241,9 @@ def _parts(
         yield conv_id, section, part, turns
 
 
-def _as_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
-    *numbers, formatted, ids, masks = zip(*rows)
-    bounds = bounds_of(np.array([len(row) for row in ids]))
-    columns = [pa.array(values, pa.int64()) for values in numbers] + [pa.array(formatted)]
-    columns += [as_lists(np.concatenate(values), bounds) for values in (ids, masks)]
+def _as_batch(parts: Sequence[tuple], codec: ChatCodec) -> pa.RecordBatch:
+    *places, chats = zip(*parts)
+    formatted, ids, mask, bounds = codec.encode_all(chats)
+    columns = [pa.array(values, pa.int64()) for values in (*places, map(len, chats))]
+    columns += [pa.array(formatted), as_lists(ids, bounds), as_lists(mask, bounds)]
     return pa.record_batch(columns, names=[entry.split()[0] for entry in _SCHEMA.split(", ")])

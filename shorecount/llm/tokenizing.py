@@ -12,12 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shorecount.errors import SetupError
-from shorecount.llm.batches import as_lists, runs, split_words
+from shorecount.llm.batches import as_lists, runs, split_keeping_spaces, split_words
 
 _CHARACTERS_PER_CALL = 20_000
 _MOST_KNOWN_WORDS = 500_000
+_MOST_KNOWN_BYTES = 16 << 20
 
 # The Latin, Greek and Cyrillic letters. No two of them combine under Unicode normalisation.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
@@ -57,26 +59,46 @@ class SharedTokenizer:
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``encode`` for a tokenizer that drops white space, encoding each distinct word once."""
-        local = self._shared.value
-        if "words" not in local:
-            local["words"] = _WordMemory(self.tokenizer)
-        its_words, word_bounds = split_words(texts)
-        coded = its_words.cast(pa.string()).dictionary_encode()
-        per_word = local["words"].ids_of(coded.dictionary).take(coded.indices)
-        return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[word_bounds]
+        return self._recall(*split_words(texts))
+
+    def encode_by_spaced_word(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for a byte-level tokenizer, encoding each distinct word and its space once."""
+        return self._recall(*split_keeping_spaces(texts))
+
+    def is_byte_level(self) -> bool:
+        """Whether texts reach the model unchanged, cut by the byte-level pattern alone."""
+        tokenizer = self.tokenizer
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        return (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and all(token.special and self._literal_specials for token in added)
+        )
 
     def drops_white_space(self) -> bool:
         """Whether a probe with all kinds of ASCII white space encodes as its words do."""
         probe = " It's 12\tbig,\n\n(odd)  wörds .\r\n- 's\x0b3\x0cend "
         return np.array_equal(self.encode([probe])[0], self.encode(probe.split())[0])
 
+    def _recall(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in one array, and where bounds between the words lie in it."""
+        local = self._shared.value
+        if "words" not in local:
+            local["words"] = _WordMemory(self.tokenizer)
+        coded = words.cast(pa.string()).dictionary_encode()
+        per_word = local["words"].ids_of(coded.dictionary).take(coded.indices)
+        return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[bounds]
+
 
 class _WordMemory:
     """The ids of the words met so far. Once it is full, it keeps those that were met first.
 
     The steps before a tokenizer's model take four fifths of the time that a word takes to encode.
     They are therefore asked once how they spell each letter and at which marks they end a word, and
-    a word of such letters, with such marks after it, goes straight to the model.
+    a word of such letters, with such marks after it, goes straight to the model. So does the space
+    before it, which a byte-level tokenizer counts as part of the word.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -94,7 +116,7 @@ class _WordMemory:
 
         encoded = self._encode(new.to_numpy(zero_copy_only=False))
         ids = pa.concat_arrays([self._ids, as_lists(*_joined(encoded))])
-        if len(self._words) < _MOST_KNOWN_WORDS:
+        if len(self._words) < _MOST_KNOWN_WORDS and self._words.nbytes < _MOST_KNOWN_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
@@ -102,27 +124,29 @@ class _WordMemory:
         def in_full(text: str) -> list[int]:
             return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-        letters, by_model = frozenset(map(chr, self._spellings)), self._tokenizer.model.tokenize
-        ending = cache(in_full)
+        letters = frozenset(map(chr, self._spellings)) - {" "}
+        by_model, ending = self._tokenizer.model.tokenize, cache(in_full)
         for word in words:
-            if letters.issuperset(stem := word.rstrip(self._marks)):
-                tokens = by_model(stem.translate(self._spellings)) if stem else []
+            stem = word.rstrip(self._marks)
+            if (bare := stem.removeprefix(" ")) and letters.issuperset(bare):
+                tokens = by_model(stem.translate(self._spellings))
                 yield [token.id for token in tokens] + ending(word[len(stem) :])
             else:
                 yield in_full(word)
 
 
 def _letters_and_marks(tokenizer: Tokenizer) -> tuple[dict[int, str], str]:
-    """How the model gets each letter that never parts a word, and the marks that always do."""
+    """How the model gets a space and each letter that never parts a word; the marks that do."""
     normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if normalizer is None or splitter is None or any(token[0].isalpha() for token in added):
+    if splitter is None or any(token[0].isalpha() for token in added):
         return {}, ""
 
     def pieces(text: str) -> list[str]:
-        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
 
-    spellings = {}
+    spellings = {ord(" "): "".join(pieces(" "))}
     for letter in _LETTERS:
         spelling = "".join(pieces(letter))
         if pieces(f"a{letter}a{letter}") == [f"a{spelling}a{spelling}"]:
