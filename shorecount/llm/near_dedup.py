@@ -6,8 +6,8 @@
    in many bands still travels once.
 3. A task gets a bounded block of one neighbourhood, computes the exact overlaps and returns a
    spanning forest of the links. Pairs never become rows.
-4. A neighbourhood of several blocks is finished by comparing its blocks with each other. Members
-   of its largest group so far need not meet again, so a flood of copies costs linear work.
+4. A neighbourhood of several blocks is finished by comparing its blocks with each other, but for
+   the members that ``crowds`` proves need not meet.
 """
 
 from collections.abc import Iterator
@@ -16,17 +16,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.llm.batches import as_lists, by_text_size
 from shorecount.llm.columns import document_key, keyed, or_empty
-from shorecount.llm.shingles import ShingleSets
+from shorecount.llm.crowds import deal, open_comparisons
+from shorecount.llm.shingles import TEXT_BYTES_PER_BATCH, ShingleSets
 from shorecount.operators.spatial.graph import components, lowest_connected
 from shorecount.operators.tables.joins import attach_group_totals, broadcast_if_few, join_parent
 from shorecount.session import checkpoint, stored
 
-_TEXT_BYTES_PER_BATCH = 2 << 20
 _LINKS_PER_TASK = 500_000
 _KEY = ["doc_id", "content"]
 _SKETCH = "doc_id bigint, content bigint, n_shingles bigint, digest binary, buckets array<bigint>"
@@ -52,6 +52,11 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_size) < 1:
             raise ValueError("the threshold must lie in (0, 1], and the counts must be positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a fraction, so that a pair right on it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -103,7 +108,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
+        for batch in by_text_size(batches, TEXT_BYTES_PER_BATCH):
             sets = ShingleSets.of(batch["text"], similarity.shingle_words)
             keys = sets.band_keys(similarity.bands, similarity.band_size)
             bounds = np.arange(len(batch) + 1) * similarity.bands
@@ -143,46 +148,19 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     blocks = F.ceil(F.sum("load")).cast("long").alias("blocks")
     members = checkpoint(attach_group_totals(members.join(loads, "doc_id"), ["anchor"], blocks))
 
-    within = members.select("anchor", "doc_id", _deal(F.col("blocks")).alias("task"))
+    within = members.select("anchor", "doc_id", deal(F.col("blocks")).alias("task"))
     links = checkpoint(_spanning_links(within, texts, similarity))
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return links
-    across = _block_pairs(crowded, components(links, _LINKS_PER_TASK))
+    roots, threshold = components(links, _LINKS_PER_TASK), similarity.exact_threshold
+    across = open_comparisons(crowded, roots, texts, similarity.shingle_words, threshold)
     return links.union(_spanning_links(across, texts, similarity))
 
 
-def _deal(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("anchor", "doc_id"), blocks)
-
-
-def _block_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """A ``task`` for each pair of blocks of which at least one lies outside the largest group."""
-    placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = checkpoint(placed.selectExpr("anchor", "doc_id", "load", "nvl(root, doc_id) AS root"))
-    groups = placed.groupBy("anchor", "root").agg(F.sum("load").alias("load"))
-    layouts = groups.groupBy("anchor").agg(
-        F.expr("max(struct(load, root)).root AS largest"),
-        F.expr("bigint(ceil(max(load))) AS core"),
-        F.expr("bigint(ceil(sum(load) - max(load))) AS fringe"),
-    )
-    unsettled = join_parent(placed, layouts.where("fringe > 0"), ["anchor"], "inner")
-
-    # The fringe's blocks are numbered first, and those of the largest group after them.
-    core, fringe, block, partner = map(F.col, ("core", "fringe", "block", "partner"))
-    inside = F.col("root") == F.col("largest")
-    partners = F.when(inside, fringe).otherwise(fringe + core)
-    task = F.least(block, partner) * (fringe + core) + F.greatest(block, partner)
-    return (
-        unsettled.withColumn("block", F.when(inside, fringe + _deal(core)).otherwise(_deal(fringe)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select("anchor", "doc_id", task.alias("task"))
-    )
-
-
 def _spanning_links(tasks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Link each document to the lowest id that true links within its task lead to."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10_000)
+    threshold = similarity.exact_threshold
 
     def link(members: pa.Table) -> pa.Table:
         members = members.sort_by("doc_id")

@@ -12,6 +12,8 @@ import xxhash
 from shorecount.functions.draws import scramble
 from shorecount.llm.batches import bounds_of, runs, split_words
 
+TEXT_BYTES_PER_BATCH = 2 << 20
+
 _SHINGLES_IN_CACHE = 1 << 15
 _FEW_HOLDERS = 16
 _COLUMNS_PER_PRODUCT = 2048

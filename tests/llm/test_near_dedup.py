@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shorecount.llm import near_dedup
+from shorecount.llm import crowds, near_dedup
 from shorecount.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from shorecount.llm.shingles import ShingleSets
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
@@ -47,7 +48,9 @@ def test_equals_comparing_all_pairs_whatever_the_block_size(spark, size, block):
     assert sorted(found.collect()) == by_all_pairs(texts, size)
 
 
-def test_a_flood_of_near_copies_costs_linear_work_in_small_tasks(spark, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch):
+    """The number of documents in each comparing task that the test runs."""
     sizes, compare = [], near_dedup._spanning_links
 
     def noting_sizes(tasks, *rest):
@@ -55,12 +58,47 @@ def test_a_flood_of_near_copies_costs_linear_work_in_small_tasks(spark, monkeypa
         return compare(tasks, *rest)
 
     monkeypatch.setattr(near_dedup, "_spanning_links", noting_sizes)
+    return sizes
+
+
+def test_a_flood_of_near_copies_costs_linear_work_in_small_tasks(spark, sizes):
     rows = documents(spark, [(n, f"{prose(0, 200)} tail{n}") for n in range(3000)])
     found = near_duplicate_groups(rows, Similarity(block_documents=50))
     assert {row.component_id for row in found.collect()} == {0}
     assert max(sizes) < 200 and sum(sizes) < 4 * 3000
 
 
+def test_a_flood_of_pages_from_one_template_costs_linear_work(spark, sizes):
+    # Any two pages share 62% to 78% of their shingles, and only the added copies are linked.
+    pages = [f"{prose(0, 200)} {prose(n + 1, 28 + n % 32)}" for n in range(3000)]
+    rows = documents(spark, enumerate(pages + [f"{page} again" for page in pages[:20]]))
+    similarity = Similarity(block_documents=50)
+    found = near_duplicate_groups(rows, similarity).select("doc_id", "component_id")
+    assert dict(found.collect()) == {n: n % 3000 for n in range(3020)}
+    assert max(sizes) < 200 and sum(sizes) < similarity.bands * 3020
+
+
+def test_every_linked_pair_of_a_crowd_shares_a_task(spark):
+    dice = random.Random(3)
+    tails = [prose(dice.randrange(1, 150), dice.randrange(40)) for _ in range(200)]
+    texts = [(n % 190, f"{prose(0, 100)} {tail}") for n, tail in enumerate(tails)]
+    members = spark.range(190).selectExpr("0L AS anchor", "id AS doc_id", "0.5 AS load")
+    roots = spark.range(8).selectExpr("id AS node", "0L AS root")
+    rows = documents(spark, texts).select("doc_id", "text")
+    tasks = {n: set() for n in range(190)}
+    for row in crowds.open_comparisons(members, roots, rows, 5, Fraction(4, 5)).collect():
+        tasks[row.doc_id].add(row.task)
+
+    sets = [(n, shingles(text, 5)) for n, text in texts]
+    linked = [
+        (i, j)
+        for (i, one), (j, other) in combinations(sets, 2)
+        if i != j and max(i, j) >= 8 and 5 * len(one & other) >= 4 * len(one | other)
+    ]
+    assert linked and all(tasks[i] & tasks[j] for i, j in linked)
+    assert not all(tasks.values())
+
+
 def test_overlaps_are_exact():
     texts = drifting_copies(120, 1) + [prose(9, 3000)] * 20 + ["", "one"]
     sets = [shingles(text, 2) for text in texts]
