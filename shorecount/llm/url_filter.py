@@ -6,7 +6,7 @@ sweep over sorted rules and URLs can keep the active rules on a stack. The first
 ruled hosts that a URL lies under, and the second the rules of each of them that fit its path.
 
 Neither side is broadcast, so the rules may be as many as the URLs. A salt follows each URL's key,
-which spreads a busy host over as many slices as its share of the rows calls for.
+which spreads a busy host or a much repeated URL over as many slices as its share calls for.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,41 +14,38 @@ from pyspark.sql import functions as F
 
 from shorecount.llm.columns import ascii_lower, or_empty
 from shorecount.llm.ranges import slice_bounds, slice_of
+from shorecount.llm.urls import canonical_host, canonical_path, url_host, url_path
 from shorecount.session import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-
 # Bytes that UTF-8 never uses: one parts the fields of a key, and one sorts after any continuation.
 _SEPARATOR, _BEYOND = b"\xfe", b"\xff"
 
 
-def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    return ascii_lower(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
-
-
-def url_path(url: Column | str) -> Column:
-    """What follows the host up to ``?`` or ``#``."""
-    return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
-
-
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, canonical: bool = False
+) -> DataFrame:
     """The ``host``, ``path``, winning ``rule`` and ``verdict`` of each ``(page_id, url)``.
 
     A rule ``(host, path, verdict)`` fits its host and all subdomains if the URL's path starts with
     the rule's. The longest rule wins, then the one with the longer host. Without a rule that fits,
     ``rule`` is null and the verdict is ``default``.
 
-    A URL that is null or lacks ``://`` has an empty host and path. Pages equal in id, host and path
-    give one row, and a null id is an id like any other. A rule's null path fits every path, a rule
+    Hosts and paths are taken as written. With ``canonical`` they are first put in the form that a
+    server takes them in, so that no port, escape or ``..`` gets past a rule written in that form.
+
+    Every row gives one row, also if it is repeated or its id is null. A URL that is null or lacks
+    ``://`` is taken to have an empty host and path. A rule's null path fits every path, a rule
     without host or verdict is ignored, and of two equal rules the one that blocks wins. Other
     columns are ignored, and either table may be empty.
     """
-    rules = checkpoint(_canonical(rules))
-    page = F.struct("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    urls = pages.select(page.alias("page")).withColumn("key", _host_key("page.host"))
+    rules = checkpoint(_ranked(rules))
+    host, path = (canonical_host, canonical_path) if canonical else (url_host, url_path)
+    # The number tells equal rows apart, and the checkpoint fixes it against retries.
+    number = F.monotonically_increasing_id().alias("number")
+    page = F.struct(number, "page_id", host("url").alias("host"), path("url").alias("path"))
+    urls = checkpoint(pages.select(page.alias("page"))).withColumn("key", _host_key("page.host"))
 
     hosts = rules.selectExpr("host_key AS key", "host_key AS entry").distinct()
     under_hosts = checkpoint(
@@ -60,10 +57,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
     winners = fitting.groupBy("page").agg(F.max(F.array_max("stack")).alias("winner"))
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    return winners.select("page.*", "winner.rule", verdict)
+    return winners.select("page.page_id", "page.host", "page.path", "winner.rule", verdict)
 
 
-def _canonical(rules: DataFrame) -> DataFrame:
+def _ranked(rules: DataFrame) -> DataFrame:
     """One row per host and path, with an ``entry`` that sorts by precedence."""
     usable = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
     merged = usable.groupBy(ascii_lower("host").alias("host"), or_empty("path").alias("path")).agg(

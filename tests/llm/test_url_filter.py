@@ -47,17 +47,25 @@ def test_odd_urls_and_rules(spark):
     assert_same_rows(
         judge_urls(pages, rules, default="unsure"),
         [
-            *[(n, "", "", None, "unsure") for n in range(3)],
+            *[(n, "", "", None, "unsure") for n in (0, 0, 1, 2)],
             (3, "www.a.test", "", "a.test", "allow"),
             (4, "b.test", "/A://c", "b.test/", "block"),
             (5, "notb.test", "/", None, "unsure"),
             (None, "b.test", long_path, "b.test/", "block"),
         ],
     )
-    assert judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == 7
+    assert judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(rows)
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_no_spelling_of_a_blocked_address_gets_past_canonical_matching(spark):
+    spellings = ["B.test:443/no/", "me@b.test./no/x", "b.test//n%6F/", "b.test/yes/../no/./"]
+    urls = [f"https://{rest}" for rest in [*spellings, "b.test/no/../yes", "b.test@a.test/no/"]]
+    rules = table(spark, RULES, [("b.test", "/no/", "block")])
+    found = judge_urls(table(spark, PAGES, enumerate(urls)), rules, canonical=True)
+    assert [row.verdict for row in sorted(found.collect())] == ["block"] * 4 + ["allow"] * 2
+
+
 def test_slices_are_even_and_in_order(spark):
     rows = spark.range(50_000)
     position = F.format_string("%06d", "id").cast("binary")
