@@ -14,9 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.llm.columns import ascii_lower, let, or_empty
+from shorecount.llm.columns import let
 from shorecount.llm.language_profiles import LanguageProfiles, with_log_likelihoods
-from shorecount.llm.url_filter import url_host
+from shorecount.llm.markup import declared_language, decode_references, visible_text
+from shorecount.llm.urls import canonical_host, host_suffix, registered_domain
 from shorecount.operators.tables.joins import broadcast_if_few, join_parent
 from shorecount.session import checkpoint, stored
 
@@ -40,12 +41,6 @@ SUFFIX_LANGUAGES = {
     "uk": "en",
 }
 
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)\b.*?(?:</\1\s*+>|\z))"
-_TAG_OR_ENTITY = r"<[^<>]*+>|&#?\w{1,32}+;"
-_DECLARATIONS = (
-    r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]+)""",
-    r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]+)""",
-)
 _LEVELS = ("suffix", "domain", "host")
 _MOST_BROADCAST_VOTES = 500_000
 
@@ -53,18 +48,6 @@ _MOST_BROADCAST_VOTES = 500_000
 _DECLARED_RIGHT, _DECLARED_WEIGHT = 0.9, 10.0
 
 
-def visible_text(html: Column | str) -> Column:
-    """A page's text without markup, comments, scripts, styles, menus and footers."""
-    bare = F.regexp_replace(F.regexp_replace(or_empty(html), _HIDDEN, " "), _TAG_OR_ENTITY, " ")
-    return F.trim(F.regexp_replace(bare, r"\s{2,}|[\t-\r]", " "))
-
-
-def declared_language(html: Column | str) -> Column:
-    """The primary language of ``<html lang>``, else of a content-language tag, else null."""
-    found = [F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS]
-    return ascii_lower(F.coalesce(*found))
-
-
 def identify_languages(
     pages: DataFrame,
     profiles: LanguageProfiles,
@@ -115,16 +98,16 @@ def identify_languages(
 
 def _evidence(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Each page's host, declaration, text likelihoods and the ``vote`` that these amount to."""
-    host = F.regexp_replace(url_host("url"), r"^.*@|\.?(:\d*)?$", "")
     parsed = pages.select(
         "page_id",
-        host.alias("host"),
+        canonical_host("url").alias("host"),
         declared_language("html").alias("declared"),
         visible_text("html").alias("text"),
     )
     has_text = (F.get("log_likelihoods", 0) < 0).cast("double")
     vote = F.transform(_softmax(F.col("log_likelihoods")), lambda share: share * has_text)
-    return stored(with_log_likelihoods(parsed, profiles).withColumn("vote", vote), "page-evidence")
+    weighed = with_log_likelihoods(parsed, profiles, decode_references)
+    return stored(weighed.withColumn("vote", vote), "page-evidence")
 
 
 def _declared_place(languages: Sequence[str]) -> Column:
@@ -155,8 +138,8 @@ def _host_votes(evidence: DataFrame, width: int) -> DataFrame:
         evidence.where("host != ''")
         .groupBy("host")
         .agg(_sum_of("vote", width).alias("host_votes"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumn("domain", registered_domain(F.col("host")))
+        .withColumn("suffix", host_suffix(F.col("host")))
     )
     joined = hosts
     for level in _LEVELS[:-1]:

@@ -1,7 +1,7 @@
 """How likely a text is in each language, by naive Bayes over hashed byte trigrams."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,13 +68,18 @@ def train_profiles(labelled: DataFrame) -> LanguageProfiles:
     return LanguageProfiles(kept, labelled.sparkSession.sparkContext.broadcast(table))
 
 
-def with_log_likelihoods(rows: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Replace ``text``, which has no nulls, by its ``log_likelihoods``; zeros if it is empty."""
+def with_log_likelihoods(
+    rows: DataFrame, profiles: LanguageProfiles, decode: Callable[[pa.Array], pa.Array]
+) -> DataFrame:
+    """Replace ``text``, which has no nulls, by its ``log_likelihoods``; zeros if it is empty.
+
+    ``decode`` turns a batch of these texts into plain ones, like those that the profiles have seen.
+    """
     width = len(profiles.languages)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
-            buckets, bounds = _buckets(batch["text"])
+            buckets, bounds = _buckets(decode(batch["text"]))
             sums = np.zeros((len(batch), width))
             for i, profile in enumerate(profiles.table.value):
                 sums[:, i] = np.add.reduceat(profile.take(buckets), bounds[:-1], dtype=np.float64)

@@ -1,10 +1,12 @@
 """Fusing the evidence on a page's language. Languages, pages and addresses are made up."""
 
+import pyarrow as pa
 import pytest
 
 from shorecount.llm.inputs import SCHEMAS
-from shorecount.llm.language_id import declared_language, identify_languages, visible_text
+from shorecount.llm.language_id import identify_languages
 from shorecount.llm.language_profiles import train_profiles
+from shorecount.llm.markup import declared_language, decode_references, visible_text
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import table
 
@@ -31,10 +33,27 @@ def test_markup_is_read_but_not_taken_for_text(spark):
     markup = [
         '<HTML class=a xml:lang="DE-at"><script>x="</p>"</script><nav>menu</nav>a&amp;<!-- c -->b',
         "<meta content='fr' http-equiv='Content-Language'><p lang=en>c<style>never closed",
+        f"<nav-bar>caf&eacute;</nav-bar>&nbsp;&#1103;&#x44F; &lt;p&gt; &#{'9' * 5000}; &#xD800;",
     ]
     rows = table(spark, "html string", zip(markup))
-    found = rows.select(declared_language("html"), visible_text("html")).collect()
-    assert found == [("de", "a b"), ("fr", "c")]
+    declared, texts = zip(*rows.select(declared_language("html"), visible_text("html")).collect())
+    assert declared == ("de", "fr", None)
+    assert decode_references(pa.array(texts)).to_pylist() == ["a& b", "c", "café яя <p> \ufffd"]
+    assert decode_references(pa.array(["x", "y", "&#122;"])[1:]).to_pylist() == ["y", "z"]
+
+
+def test_a_text_written_in_references_counts_as_the_plain_one(spark, profiles):
+    plain = prose(0, 6, letters=LETTERS["fr"])
+    pages = [(None, plain), (None, "".join(f"&#{ord(c)};" for c in plain)), (None, "&nbsp;")]
+    written, encoded, blank = identify(spark, profiles, pages)
+    assert encoded.text_lang == "fr" and encoded.posterior == pytest.approx(written.posterior)
+    assert blank.text_lang is None
+
+
+def test_owners_under_one_registry_have_priors_of_their_own(spark, profiles):
+    crawl = [page("a.large.co.zz", "de")] * 40 + [page("a.small.co.zz", "fr")] * 10
+    found = identify(spark, profiles, [page("b.small.co.zz"), page("b.large.co.zz"), *crawl])
+    assert [row.lang for row in found[:2]] == ["fr", "de"]
 
 
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark, profiles):
