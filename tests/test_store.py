@@ -95,6 +95,17 @@ def test_a_bucket_is_read_and_folded_without_the_others(spark, tmp_path):
     assert versions_in(near) == {"00000003-changes"} and near.count() < 20
 
 
+def test_a_crowded_bucket_is_written_and_read_by_many_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], bucket_by=["left(k, 1)"])
+    stored.upsert(spark.range(0, 60_000, 1, 8).selectExpr("'a' || id AS k", "double(id) AS v"))
+    rows = stored.read(near=table(spark, SCHEMA, [("a", 0)]))
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 1
+    loads = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(rows.inputFiles()) >= 4 and sum(count for _, count in loads) == 60_000
+    assert max(count for _, count in loads) <= 30_000
+
+
 def test_a_published_table_is_not_taken_over_as_a_keyed_one(spark, tmp_path):
     rows = store.publish(table(spark, SCHEMA, [("a", 1)]), str(tmp_path))
     with pytest.raises(SetupError, match="without buckets"):
