@@ -12,7 +12,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorecount.errors import SetupError
@@ -22,6 +22,8 @@ from shorecount.llm.tokenizing import SharedTokenizer
 
 Turn = tuple[str, str]
 
+SECTION_TURNS = 1024
+
 _SCHEMA = (
     "conv_id bigint, section bigint, part bigint, n_turns bigint, formatted string, "
     "token_ids array<int>, loss_mask array<boolean>"
@@ -167,22 +169,23 @@ class ChatCodec:
 
 
 def format_chats(
-    turns: DataFrame, codec: ChatCodec, section_turns: int = 1024, part_chars: int = 1 << 20
+    turns: DataFrame,
+    codec: ChatCodec,
+    section_turns: int = SECTION_TURNS,
+    part_chars: int = 1 << 20,
 ) -> DataFrame:
     """The ``formatted`` text, ``token_ids`` and ``loss_mask`` of ``(conv_id, turn, role, text)``.
 
     An ordinary conversation gives one row. So that no row or task has to hold one of any length,
     every ``section_turns`` turn numbers form a ``section``, and a new ``part`` of it begins after
-    ``part_chars`` characters. Joined in that order, the rows are the whole conversation.
+    ``part_chars`` characters. Joined in that order, the rows are the whole conversation. The parts
+    of a section follow each other in one partition, so only ``scattered_chats`` need gathering.
 
     Turns go by number, null last, and ties by role and text. Every row is a turn, also a repeated
     one. A null role or text is empty, and a null ``conv_id`` is an id like any other. Other columns
     are ignored, and no rows give no rows.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
-    placed = turns.select(
-        F.col("conv_id").cast("long"), number, *(or_empty(c).alias(c) for c in ("role", "text"))
-    ).withColumn("section", F.expr(f"turn DIV {section_turns}"))
+    placed = _placed(turns, section_turns, *(or_empty(c).alias(c) for c in ("role", "text")))
     ordered = placed.repartition("conv_id", "section").sortWithinPartitions(
         "conv_id", "turn", "role", "text"
     )
@@ -202,6 +205,13 @@ def format_chats(
     return ordered.select("conv_id", "section", "role", "text").mapInArrow(assemble, _SCHEMA)
 
 
+def scattered_chats(turns: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
+    """The ``conv_id`` of each conversation that ``format_chats`` gives in several sections."""
+    chats = _placed(turns, section_turns).groupBy("conv_id")
+    spread = chats.agg(F.expr("min(section) < max(section) AS scattered"))
+    return spread.where("scattered").select("conv_id")
+
+
 def read_chats(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     """What the ids and masks of ``format_chats`` say: each row's ``turns`` and ``learned_text``."""
     carried = ["conv_id", "section", "part", "formatted_chars"]
@@ -225,6 +235,13 @@ def read_chats(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     )
 
 
+def _placed(turns: DataFrame, section_turns: int, *carried: Column) -> DataFrame:
+    """Each turn's ``conv_id``, its number with null as the highest, and its ``section``."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
+    numbered = turns.select(F.col("conv_id").cast("long"), number, *carried)
+    return numbered.withColumn("section", F.expr(f"turn DIV {section_turns}"))
+
+
 def _parts(
     batches: Iterable[pa.RecordBatch], part_chars: int
 ) -> Iterator[tuple[int | None, int, int, list[Turn]]]:

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shorecount.errors import SetupError
-from shorecount.llm.chat import ChatCodec, Template, format_chats, read_chats
+from shorecount.llm.chat import ChatCodec, Template, format_chats, read_chats, scattered_chats
 from shorecount.llm.inputs import SCHEMAS, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import table
@@ -68,6 +68,17 @@ def test_nulls_ties_and_repeats(spark, codec):
     assert format_chats(turns.limit(0), codec).count() == 0
 
 
+def test_only_scattered_chats_leave_their_partition(spark, codec):
+    numbers = {1: range(8), 2: range(8, 16), 3: range(4, 12), 4: [0, None], None: [0, 8]}
+    rows = [(conv_id, n, "user", "some words") for conv_id, its in numbers.items() for n in its]
+    turns = table(spark, SCHEMAS["conversations"], rows[::-1])
+    assert {row.conv_id for row in scattered_chats(turns, 8).collect()} == {3, 4, None}
+    parts = format_chats(turns, codec, 8, 20).select("conv_id", "part").collect()
+    for conv_id in (1, 2):
+        first = parts.index((conv_id, 0))
+        assert parts[first : first + 4] == [(conv_id, part) for part in range(4)]
+
+
 def test_a_long_conversation_comes_in_bounded_parts_that_join_up(spark, codec):
     said = [(("user", "assistant")[n % 2], prose(n, 5)) for n in range(200)]
     turns = table(spark, SCHEMAS["conversations"], [(1, n, *turn) for n, turn in enumerate(said)])
