@@ -42,7 +42,7 @@ def stored_backcast(inputs: Inputs, margins: bool = False) -> DataFrame:
 
 def units_of_counties(inputs: Inputs, counties: DataFrame) -> DataFrame:
     """The ``stored_units`` of a checkpointed table of ``fips``, cut down before the pivot."""
-    tables = [inputs.read(name) for name in ("survey", "census_long")]
+    tables = [inputs.read(name, counties) for name in ("survey", "census_long")]
     named = [row.fips for row in counties.take(_MOST_NAMED_COUNTIES + 1)]
     if len(named) <= _MOST_NAMED_COUNTIES:
         # Prefixes reach the Parquet reader, which then skips the row groups of other counties.

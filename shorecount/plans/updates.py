@@ -17,11 +17,9 @@ from shorecount.plans.ingest import load_records, load_totals
 from shorecount.plans.population import stored_backcast, stored_totals, units_of_counties
 from shorecount.session import checkpoint
 from shorecount.sources.inputs import SCHEMAS, Inputs
-from shorecount.sources.keyed import KeyedTable
+from shorecount.sources.keyed import BY_COUNTY, KeyedTable
 from shorecount.sources.responses import PRODUCTS, census_rows, survey_rows
 
-_BY_COUNTY = ["left(geoid, 5)"]
-
 
 def survey_table(spark: SparkSession, output: str) -> KeyedTable:
     """The survey table that ``upsert_survey`` maintains."""
@@ -29,13 +27,13 @@ def survey_table(spark: SparkSession, output: str) -> KeyedTable:
         "geoid string, variable string, estimate double, moe double, "
         "old_estimate double, old_moe double, outcome string"
     )
-    return KeyedTable(spark, f"{output}/survey", schema, ["geoid", "variable"], _BY_COUNTY)
+    return KeyedTable(spark, f"{output}/survey", schema, ["geoid", "variable"], BY_COUNTY)
 
 
 def census_table(spark: SparkSession, output: str) -> KeyedTable:
     """The census table that ``upsert_census`` maintains."""
     schema = "geoid string, variable string, value double, old_value double, outcome string"
-    return KeyedTable(spark, f"{output}/census", schema, ["geoid", "variable"], _BY_COUNTY)
+    return KeyedTable(spark, f"{output}/census", schema, ["geoid", "variable"], BY_COUNTY)
 
 
 def controls_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -13,7 +13,7 @@ from shorecount.errors import SetupError
 from shorecount.functions.templates import for_each
 from shorecount.sources import raw_files
 from shorecount.sources.folders import Folder
-from shorecount.sources.keyed import KeyedTable
+from shorecount.sources.keyed import BY_COUNTY, KeyedTable
 from shorecount.sources.store import CSV_OPTIONS, latest_version
 
 SCHEMAS = {
@@ -77,12 +77,17 @@ class Inputs:
             raise SetupError(f"no location is given for the input table {name}")
         return f"{self.folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema. Nothing is inferred, so codes keep their zeros."""
+    def read(self, name: str, counties: DataFrame | None = None) -> DataFrame:
+        """A table with its declared schema. Nothing is inferred, so codes keep their zeros.
+
+        Given ``counties``, a table that is bucketed by county gives only the buckets of those.
+        """
         path = self.path(name)
         version = latest_version(self.spark, path)
         if version and (table := KeyedTable.found_at(self.spark, path)):
-            return _conform(table.read(), name)
+            prunes = counties is not None and table.bucket_by == BY_COUNTY
+            near = counties.selectExpr("fips AS geoid") if prunes else None
+            return _conform(table.read(near), name)
         return _load(self.spark.read, name, version or path)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:

@@ -21,6 +21,8 @@ from shorecount.sources.folders import Folder
 # The session setting for the number of buckets that a new table gets.
 BUCKETS_SETTING = "spark.shorecount.buckets"
 
+BY_COUNTY = ["left(geoid, 5)"]
+
 _DEFAULT_BUCKETS = 16
 
 

@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shorecount.errors import IncompleteFetch
-from shorecount.plans import ingest, revision, updates
+from shorecount.plans import ingest, population, revision, updates
 from shorecount.queries import ingest as ingest_queries
-from shorecount.sources.inputs import Inputs
-from shorecount.sources.keyed import KeyedTable
+from shorecount.sources.inputs import SCHEMAS, Inputs
+from shorecount.sources.keyed import BY_COUNTY, KeyedTable
 from shorecount.sources.store import read_published
 from shorecount.streaming.deliveries import stream_backcast, stream_survey
 from shorecount.streaming.flooding import stream_flooded_population
@@ -132,6 +132,18 @@ def test_a_batch_of_one_row_reads_one_bucket(
     assert buckets_read[:reads] == [1] * reads and len(buckets_read) <= reads + 1
 
 
+def test_one_county_takes_one_bucket_of_upserted_inputs(spark, sample_dir, tmp_path, buckets_read):
+    plain = Inputs(spark, sample_dir)
+    paths = {name: f"{tmp_path}/{name}" for name in ("survey", "census_long")}
+    for name, path in paths.items():
+        table = KeyedTable(spark, path, SCHEMAS[name], ["geoid", "variable"], BY_COUNTY)
+        table.upsert(plain.read(name).distinct())
+    county = spark.sql("SELECT '07001' AS fips")
+    found = population.units_of_counties(Inputs(spark, sample_dir, paths), county).collect()
+    assert buckets_read == [1, 1]
+    assert found and set(found) == set(population.units_of_counties(plain, county).collect())
+
+
 def test_refreshing_one_county_reads_one_bucket(spark, sample_dir, tmp_path, buckets_read):
     book = ("a.xlsx", at(0), workbook([TOTALS_HEADER, [7001, *[200] * 16]]))
     path = f"{write_tables(tmp_path, control_workbooks=[book])}/control_workbooks.parquet"
