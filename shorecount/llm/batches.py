@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # UTF-8 never has this byte. It ends a text, and stands for what precedes its start.
-_END = b"\xff"
+END = b"\xff"
 
 # Per byte: whether it is the first in UTF-8 only of characters that are not white space.
 _OPENS_WORD = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xEE])
@@ -45,7 +45,7 @@ def split_keeping_spaces(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     """
     encoded = [text.encode() for text in texts]
     bounds = bounds_of(np.fromiter(map(len, encoded), np.int64))
-    data = np.frombuffer(b"".join([*encoded, _END]), np.uint8)
+    data = np.frombuffer(b"".join([*encoded, END]), np.uint8)
     opens = _OPENS_WORD[data]
     opens[bounds] = False
     space, newline = (opens[1:] & (data[:-1] == byte) for byte in b" \n")
@@ -64,30 +64,6 @@ def joined_words(texts: pa.Array) -> pa.Array:
     return pc.binary_join(pc.ascii_split_whitespace(trimmed), pa.scalar(" ", texts.type))
 
 
-def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all bytes and of each text's end, and the bounds of each text's grams.
-
-    A *gram* is one byte with the ``order`` bytes before it, packed in 64 bits with that one lowest.
-    """
-    lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
-    framed = pc.binary_join_element_wise(_END * 7, texts.cast(pa.binary()), _END, b"")
-    size = int(lengths.sum()) + 8 * len(texts)
-    windows = np.ndarray(size - 7, ">u8", framed.buffers()[2], strides=(1,))
-
-    # The last seven windows that start in a text's frame would end in the next one's.
-    wanted = np.ones(size, bool)
-    wanted[np.cumsum(lengths + 8)[:, None] - np.arange(1, 8)] = False
-    grams = (windows & np.uint64(2 ** (8 * order + 8) - 1))[wanted[:-7]]
-    return grams, bounds_of(lengths + 1)
-
-
-def buckets_of(grams: np.ndarray, bits: int) -> np.ndarray:
-    """One of ``2 ** bits`` buckets for each gram, by Fibonacci hashing."""
-    hashes = grams * np.uint64(0x9E3779B97F4A7C15)
-    hashes >>= 64 - bits
-    return hashes.view(np.int64)
-
-
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

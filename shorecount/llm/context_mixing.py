@@ -16,9 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.llm.batches import buckets_of, by_text_size, grams_of, joined_words
+from shorecount.llm.batches import by_text_size, joined_words
 from shorecount.llm.bit_models import Contexts, Mixer, bits_of, opinions
 from shorecount.llm.columns import or_empty
+from shorecount.llm.grams import buckets_of, gram_pieces, grams_per_text
 from shorecount.session import stored
 
 _TEXT_BYTES_PER_BATCH = 2 << 20
@@ -115,9 +116,10 @@ def score_texts(
         memory = _CostMemory(model)
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             texts = joined_words(batch["text"]) if model.words_only else batch["text"]
-            grams, bounds = grams_of(texts, model.contexts.orders[-1])
-            bits = np.add.reduceat(memory.costs(grams), bounds[:-1])
-            yield pa.record_batch({"row": batch["row"], "n_bytes": np.diff(bounds), "bits": bits})
+            bits, n_bytes = np.zeros(len(texts)), grams_per_text(texts)
+            for piece in gram_pieces(texts, model.contexts.orders[-1]):
+                piece.add_up(memory.costs(piece.grams), bits)
+            yield pa.record_batch({"row": batch["row"], "n_bytes": n_bytes, "bits": bits})
 
     rows = documents.select(F.struct(*carried).alias("row"), or_empty("text").alias("text"))
     schema = rows.select("row").schema.toNullable().add("n_bytes", "long").add("bits", "double")
@@ -137,11 +139,12 @@ def gram_counts(documents: DataFrame, order: int, words_only: bool = False) -> D
         held = None
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             texts = joined_words(batch["text"]) if words_only else batch["text"]
-            found = np.unique(grams_of(texts, order)[0].view(np.int64), return_counts=True)
-            held = _merge_counts(held, found) if held else found
-            if len(held[0]) > _MOST_HELD_GRAMS:
-                yield pa.record_batch(list(held), names=["gram", "times"])
-                held = None
+            for piece in gram_pieces(texts, order):
+                found = np.unique(piece.grams.view(np.int64), return_counts=True)
+                held = _merge_counts(held, found) if held else found
+                if len(held[0]) > _MOST_HELD_GRAMS:
+                    yield pa.record_batch(list(held), names=["gram", "times"])
+                    held = None
         if held:
             yield pa.record_batch(list(held), names=["gram", "times"])
 

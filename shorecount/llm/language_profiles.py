@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.errors import SetupError
-from shorecount.llm.batches import as_lists, buckets_of, by_text_size, grams_of
+from shorecount.llm.batches import as_lists, by_text_size
 from shorecount.llm.columns import ascii_lower
+from shorecount.llm.grams import GramPiece, buckets_of, gram_pieces, grams_per_text
 
 MOST_LANGUAGES = 256
 
@@ -48,8 +49,8 @@ def train_profiles(labelled: DataFrame) -> LanguageProfiles:
         totals = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             for lang in batch["lang"].unique():
-                buckets, _ = _buckets(batch["text"].filter(pc.equal(batch["lang"], lang)))
-                totals[lang.as_py()] += np.bincount(buckets, minlength=_BUCKETS)
+                for _, buckets in _trigrams(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    totals[lang.as_py()] += np.bincount(buckets, minlength=_BUCKETS)
         for lang, times in totals.items():
             (buckets,) = times.nonzero()
             cells = languages.index(lang) * _BUCKETS + buckets
@@ -79,11 +80,11 @@ def with_log_likelihoods(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
-            buckets, bounds = _buckets(decode(batch["text"]))
-            sums = np.zeros((len(batch), width))
-            for i, profile in enumerate(profiles.table.value):
-                sums[:, i] = np.add.reduceat(profile.take(buckets), bounds[:-1], dtype=np.float64)
-            sums[np.diff(bounds) == 1] = 0
+            texts, sums = decode(batch["text"]), np.zeros((len(batch), width))
+            for piece, buckets in _trigrams(texts):
+                for profile, totals in zip(profiles.table.value, sums.T):
+                    piece.add_up(profile.take(buckets), totals)
+            sums[grams_per_text(texts) == 1] = 0
             # Each byte lies in three trigrams, and should count once.
             lists = as_lists(sums.reshape(-1) / 3, np.arange(len(batch) + 1) * width)
             yield batch.drop_columns("text").append_column("log_likelihoods", lists)
@@ -92,7 +93,7 @@ def with_log_likelihoods(
     return rows.mapInArrow(weigh, result.schema.toNullable())
 
 
-def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every trigram, and the bounds of each text's."""
-    trigrams, bounds = grams_of(pc.utf8_lower(texts), order=2)
-    return buckets_of(trigrams, _BUCKET_BITS), bounds
+def _trigrams(texts: pa.Array) -> Iterator[tuple[GramPiece, np.ndarray]]:
+    """The trigrams of the texts in lower case, piece by piece, and the bucket of each."""
+    for piece in gram_pieces(pc.utf8_lower(texts), order=2):
+        yield piece, buckets_of(piece.grams, _BUCKET_BITS)

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shorecount.llm.batches import grams_of
 from shorecount.llm.bit_models import Contexts, Mixer
 from shorecount.llm.context_mixing import score_texts, train_model
+from shorecount.llm.grams import gram_pieces
 from shorecount.llm.inputs import read_table
 from shorecount.llm.unigram import unigram_scores
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
@@ -33,9 +33,9 @@ def total_bits(rows, model):
 
 
 def test_grams_start_and_end_with_the_end_byte():
-    grams, bounds = grams_of(pa.array(["skipped", "ab", ""])[1:], 2)
-    assert grams.tolist() == [0xFFFF61, 0xFF6162, 0x6162FF, 0xFFFFFF]
-    assert bounds.tolist() == [0, 3, 4]
+    (piece,) = gram_pieces(pa.array(["skipped", "ab", ""])[1:], 2)
+    assert piece.grams.tolist() == [0xFFFF61, 0xFF6162, 0x6162FF, 0xFFFFFF]
+    assert (piece.starts.tolist(), piece.owners.tolist()) == ([0, 3], [0, 1])
 
 
 @pytest.mark.parametrize("context", [b" the ", b"\xff" * 5, b"\x00\x01zq9"])
@@ -64,7 +64,8 @@ def test_odd_rows_score_as_they_would_alone(spark, model):
     found = score_texts(rows, model, carried=["doc_id", "text"]).collect()
     assert [row[:2] for row in found] == [row[:2] for row in odd_rows()]
     for row in found:
-        alone = model.costs(grams_of(pa.array([row.text or ""]), 5)[0])
+        (whole,) = gram_pieces(pa.array([row.text or ""]), 5, stretch=1 << 30)
+        alone = model.costs(whole.grams)
         assert (row.n_bytes, row.bits) == (len(alone), pytest.approx(alone.sum()))
         assert row.score == pytest.approx(-row.bits_per_byte * row.n_bytes * math.log10(2))
     assert score_texts(rows.limit(0), model).count() == 0
