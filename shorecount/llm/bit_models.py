@@ -9,9 +9,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shorecount.functions.draws import scramble
-from shorecount.llm.batches import bounds_of
-
 _CONFIDENCE_STEPS = np.array([0.5, 2.5, 8.5, 32.5], np.float32)
 _PRIOR_COUNT = np.float32(0.3)
 _STRETCH_LIMIT = 12.0
@@ -26,10 +23,11 @@ def bits_of(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Contexts:
-    """One bit predictor per order: a hashed table of how often a 0 and a 1 followed a context.
+    """One bit predictor per order: how often a 0 and a 1 followed each context.
 
-    A context is the last ``order`` bytes and the bits of the current byte so far. Each table has
-    at most ``2 ** table_bits`` slots, whatever the size of the corpus.
+    A context is the last ``order`` bytes and the bits of the current byte so far. Every context has
+    counts of its own. Scoring broadcasts a table of at most ``2 ** table_bits`` frequent grams and
+    joins the others, so ``table_bits`` trades memory for shuffling and changes no score.
     """
 
     orders: Sequence[int] = (0, 1, 2, 3, 4, 5)
@@ -41,24 +39,6 @@ class Contexts:
         if not 4 <= self.table_bits <= 26:
             raise ValueError("table_bits must lie between 4 and 26")
 
-    @property
-    def bounds(self) -> np.ndarray:
-        """Where each order's table starts among all slots, and then where the last one ends."""
-        return bounds_of(np.array([2 ** min(12 + 3 * n, self.table_bits) for n in self.orders]))
-
-    def slots(self, grams: np.ndarray) -> np.ndarray:
-        """Per order, the slot of each bit. The four bits of a nibble lie within 16 slots."""
-        high, low = ((grams >> shift).astype(np.int32) & 15 | 16 for shift in (4, 0))
-        nodes = np.stack([half >> (4 - bit) for half in (high, low) for bit in range(4)], axis=1)
-        slots = np.empty((len(self.orders), len(grams) * 8), np.int32)
-        bounds = self.bounds.tolist()
-        for i, order in enumerate(self.orders):
-            history = grams & np.uint64(2 ** (8 * order + 8) - 256)
-            hashed = scramble(np.stack([history + 1, history + high.astype(np.uint64)], axis=1))
-            homes = (hashed & np.uint64(bounds[i + 1] - bounds[i] - 1)).astype(np.int32)
-            slots[i] = (np.repeat(homes, 4) ^ nodes.reshape(-1)) + bounds[i]
-        return slots
-
 
 def opinions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Counts as 16 bits: the log-odds of a 1 in 256ths, and below them a step of confidence."""

@@ -1,7 +1,7 @@
 """Scoring texts in bits per byte with a context-mixing model learned from the corpus.
 
-Training reads the texts once, into a table of how often each gram occurs. That table fills the
-hashed bit predictors. The mixer then runs online over its shards: it predicts every gram from
+Training reads the texts once, into a table of how often each gram occurs. That table gives the
+bit predictors' counts. The mixer then runs online over its shards: it predicts every gram from
 counts that leave that occurrence out, as if it had come last, and learns from the error. The
 shards' mixers are averaged. Scoring changes nothing, so a score depends on the text alone.
 """
@@ -15,11 +15,16 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shorecount.llm.batches import by_text_size, joined_words
-from shorecount.llm.bit_models import Contexts, Mixer, bits_of, opinions
+from shorecount.llm.bit_counts import opinions_on, opinions_on_counted, suffix_counts, unpacked
+from shorecount.llm.bit_models import Contexts, Mixer
 from shorecount.llm.columns import or_empty
-from shorecount.llm.grams import buckets_of, gram_pieces, grams_per_text
+from shorecount.llm.grams import GramPiece, buckets_of, gram_pieces, grams_per_text
+from shorecount.llm.unigram import most_frequent
+from shorecount.operators.tables.joins import join_parent
 from shorecount.session import stored
 
 _TEXT_BYTES_PER_BATCH = 2 << 20
@@ -28,46 +33,53 @@ _MOST_HELD_GRAMS = 1 << 20
 _MEMORY_BITS = 21
 _GRAMS_PER_STEP = 128
 _GRAMS_PER_CALL = 4096
-_CELLS_PER_PAGE = 1 << 18
 
-# Counts are kept as 16-bit floats. A slot's two counts are scaled down together to stay in range.
-_HIGHEST_COUNT = 60_000
+# Costs are multiples of this many bits, so that they add up to the same sum in any order.
+_COST_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A trained model. The size of its broadcast table of opinions is fixed by ``contexts``."""
+    """A trained model: the mixer's ``parameters``, and two stored tables that grow with the corpus.
+
+    ``counts`` has the ``suffix_counts``, and ``known`` the opinions on every gram of the training.
+    """
 
     contexts: Contexts
-    table: Broadcast
+    counts: DataFrame
+    known: DataFrame
     parameters: np.ndarray
     words_only: bool
 
+    def cost_table(self, grams: DataFrame) -> DataFrame:
+        """Each distinct ``gram`` with the ``cost`` of its byte in bits."""
+        return _priced(opinions_on(grams, self.counts, self.contexts.orders), self)
+
     def costs(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that each gram's byte costs."""
-        mixer, costs = Mixer(len(self.contexts.orders), self.parameters), np.empty(len(grams))
-        for start in range(0, len(grams), _GRAMS_PER_CALL):
-            some = slice(start, start + _GRAMS_PER_CALL)
-            heard = self.table.value.take(self.contexts.slots(grams[some]))
-            costs[some] = mixer.code(grams[some], heard)
-        return costs
+        """The bits that each gram's byte costs, for grams on hand. Each call runs Spark jobs."""
+        keys = grams.astype(np.int64)
+        asked = self.counts.sparkSession.createDataFrame(pa.table({"gram": np.unique(keys)}))
+        return _look_up(keys, *_sorted_costs(self.cost_table(asked)))
 
 
 class _CostMemory:
-    """The costs of recent grams, each in the one slot that it hashes to."""
+    """The broadcast costs of recent grams, each in the one slot that it hashes to."""
 
-    def __init__(self, model: ContextMixingModel) -> None:
-        self._model = model
+    def __init__(self, common: Broadcast) -> None:
+        self._common = common.value
         self._grams = np.zeros(1 << _MEMORY_BITS, np.uint64)
-        self._costs = np.full(len(self._grams), model.costs(self._grams[:1])[0])
+        self._costs = np.full(len(self._grams), self._search(self._grams[:1])[0])
+
+    def _search(self, grams: np.ndarray) -> np.ndarray:
+        return _look_up(grams.view(np.int64), *self._common)
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
-        """The model's costs, worked out only for the grams that are not held."""
+        """The costs, searched only for the grams that are not held; NaN if not broadcast."""
         slots = buckets_of(grams, _MEMORY_BITS)
         costs, missed = self._costs.take(slots), np.flatnonzero(self._grams.take(slots) != grams)
         coded = pa.array(grams[missed]).dictionary_encode()
         new = coded.dictionary.to_numpy()
-        new_costs, slots = self._model.costs(new), buckets_of(new, _MEMORY_BITS)
+        new_costs, slots = self._search(new), buckets_of(new, _MEMORY_BITS)
         costs[missed] = new_costs[coded.indices.to_numpy()]
 
         self._grams[slots] = new
@@ -85,22 +97,10 @@ def train_model(
     space between them. It does not depend on how the rows are partitioned. Without rows, it gives
     every byte eight bits.
     """
-    context = documents.sparkSession.sparkContext
-    grams = stored(gram_counts(documents, contexts.orders[-1], words_only), "grams")
-    shards = grams.count() // _GRAMS_PER_SHARD + 1
-    sharded = grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-    sharded = sharded.repartition(2 * shards, "shard")
-
-    counts = _bit_counts(sharded, contexts)
-    shared_counts = context.broadcast(counts)
-    parameters = _train_mixer(sharded, contexts, shared_counts)
-    shared_counts.destroy()
-
-    table = np.empty(len(counts), np.int16)
-    for start in range(0, len(counts), _CELLS_PER_PAGE):
-        page = slice(start, start + _CELLS_PER_PAGE)
-        table[page] = opinions(*counts[page].T.astype(np.float32))
-    return ContextMixingModel(contexts, context.broadcast(table), parameters, words_only)
+    orders = contexts.orders
+    counts = stored(suffix_counts(gram_counts(documents, orders[-1], words_only), orders), "counts")
+    known = stored(opinions_on_counted(counts, orders), "grams")
+    return ContextMixingModel(contexts, counts, known, _train_mixer(known, len(orders)), words_only)
 
 
 def score_texts(
@@ -110,20 +110,24 @@ def score_texts(
 
     ``score`` is the log10 probability of the text and its end, which counts as one of ``n_bytes``.
     A null text is scored as an empty one. Every row gives one row, and equal texts score the same.
+
+    The costs of frequent grams are broadcast, which keeps most of the text out of the shuffle. The
+    other grams are joined to the whole table of counts, so no context is lost.
     """
+    frequent = most_frequent(model.known, "times", 2**model.contexts.table_bits)
+    common = documents.sparkSession.sparkContext.broadcast(_sorted_costs(_priced(frequent, model)))
+    rows = documents.select(
+        F.monotonically_increasing_id().alias("place"),
+        F.struct(*carried).alias("row"),
+        or_empty("text").alias("text"),
+    )
+    tallies = stored(_tally(rows, common, model.contexts.orders[-1], model.words_only), "tallies")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _CostMemory(model)
-        for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
-            texts = joined_words(batch["text"]) if model.words_only else batch["text"]
-            bits, n_bytes = np.zeros(len(texts)), grams_per_text(texts)
-            for piece in gram_pieces(texts, model.contexts.orders[-1]):
-                piece.add_up(memory.costs(piece.grams), bits)
-            yield pa.record_batch({"row": batch["row"], "n_bytes": n_bytes, "bits": bits})
-
-    rows = documents.select(F.struct(*carried).alias("row"), or_empty("text").alias("text"))
-    schema = rows.select("row").schema.toNullable().add("n_bytes", "long").add("bits", "double")
-    return rows.mapInArrow(score, schema).select(
+    rare = tallies.where("gram IS NOT NULL").select("place", "gram", "times")
+    priced = join_parent(rare, model.cost_table(rare), ["gram"])
+    rest = priced.groupBy("place").agg(F.expr("sum(times * double(cost)) AS rest"))
+    totals = tallies.where("gram IS NULL").join(rest, "place", "left").orderBy("place")
+    return totals.withColumn("bits", F.expr("bits + nvl(rest, 0)")).select(
         "row.*",
         "n_bytes",
         "bits",
@@ -161,59 +165,87 @@ def _merge_counts(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, n
     return grams[starts], np.add.reduceat(times[order], starts)
 
 
-def _bit_counts(sharded: DataFrame, contexts: Contexts) -> np.ndarray:
-    """Per slot, how often a 0 and a 1 followed. The shards' tables are summed page by page."""
-    cells = 2 * int(contexts.bounds[-1])
+def _tally(rows: DataFrame, common: Broadcast, order: int, words_only: bool) -> DataFrame:
+    """For each text, one row with the ``bits`` of its common grams and one per other ``gram``."""
 
-    def as_page(start: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"page": [start], "counts": [counts.tobytes()]})
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = _CostMemory(common)
+        for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
+            texts = joined_words(batch["text"]) if words_only else batch["text"]
+            bits = np.zeros(len(texts))
+            for piece in gram_pieces(texts, order):
+                costs = memory.costs(piece.grams)
+                rare = np.flatnonzero(np.isnan(costs))
+                costs[rare] = 0
+                piece.add_up(costs, bits)
+                yield as_tallies(batch, **_count_per_text(piece, rare, batch["place"].to_numpy()))
+            own = {"place": batch["place"], "row": batch["row"]}
+            yield as_tallies(batch, **own, n_bytes=grams_per_text(texts), bits=bits)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(cells, np.float32)
-        for batch in batches:
-            grams = batch["gram"].to_numpy().view(np.uint64)
-            times = np.repeat(batch["times"].to_numpy().astype(np.float32), 8)
-            for places in 2 * contexts.slots(grams) + bits_of(grams):
-                np.add.at(table, places, times)
-        for start in range(0, cells, _CELLS_PER_PAGE):
-            if (counts := table[start : start + _CELLS_PER_PAGE]).any():
-                yield as_page(start, counts)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, start = 0.0, None
+    def as_tallies(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        fields = [*batch.drop_columns("text").schema, *to_arrow_schema(added)]
+        nulls = {field.name: pa.nulls(len(columns["place"]), field.type) for field in fields}
+        return pa.record_batch(nulls | columns)
+
+    added = StructType.fromDDL("n_bytes bigint, bits double, gram bigint, times bigint")
+    return rows.mapInArrow(tally, StructType([*rows.drop("text").schema.toNullable(), *added]))
+
+
+def _count_per_text(piece: GramPiece, chosen: np.ndarray, places: np.ndarray) -> dict:
+    """How many ``times`` each ``gram`` among the ``chosen`` occurs in the text at a ``place``."""
+    owners = piece.owners[np.searchsorted(piece.starts, chosen, "right") - 1]
+    grams, kinds = np.unique(piece.grams[chosen].view(np.int64), return_inverse=True)
+    pairs, times = np.unique(owners << 32 | kinds, return_counts=True)
+    return {"place": places[pairs >> 32], "gram": grams[pairs & 0xFFFFFFFF], "times": times}
+
+
+def _priced(judged: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """The ``cost`` of each ``gram``, given the opinions ``heard`` on it."""
+    inputs, parameters = len(model.contexts.orders), model.parameters
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer(inputs, parameters)
         for batch in batches:
-            start = batch["page"][0].as_py()
-            for counts in batch["counts"]:
-                total = total + np.frombuffer(counts.as_buffer(), np.float32).astype(np.float64)
-        slots = total.reshape(-1, 2)
-        excess = np.maximum(slots.max(axis=1, keepdims=True) / _HIGHEST_COUNT, 1)
-        yield as_page(start, (slots / excess).astype(np.float16))
-
-    schema = "page bigint, counts binary"
-    pages = sharded.sortWithinPartitions("gram").mapInArrow(fill, schema)
-    summed = pages.groupBy("page").applyInArrow(add_up, schema)
-    table = np.zeros(cells, np.float16)
-    # A few pages at a time, so that the table is held only once.
-    for start, counts in summed.repartition(cells // (16 * _CELLS_PER_PAGE) + 1).toLocalIterator():
-        table[start : start + _CELLS_PER_PAGE] = np.frombuffer(counts, np.float16)
-    return table.reshape(-1, 2)
-
-
-def _train_mixer(sharded: DataFrame, contexts: Contexts, counts: Broadcast) -> np.ndarray:
+            for start in range(0, len(batch), _GRAMS_PER_CALL):
+                some = batch.slice(start, _GRAMS_PER_CALL)
+                grams = some["gram"].to_numpy().view(np.uint64)
+                steps = np.rint(mixer.code(grams, unpacked(some["heard"], inputs)) / _COST_STEP)
+                costs = (steps * _COST_STEP).astype(np.float32)
+                yield pa.record_batch({"gram": some["gram"], "cost": costs})
+
+    return judged.select("gram", "heard").mapInArrow(price, "gram bigint, cost float")
+
+
+def _sorted_costs(priced: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = priced.toArrow().sort_by("gram")
+    return table["gram"].to_numpy(), table["cost"].to_numpy()
+
+
+def _look_up(wanted: np.ndarray, grams: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The costs of the ``wanted`` among the sorted ``grams``, and NaN for those that are absent."""
+    if not len(grams):
+        return np.full(len(wanted), np.nan)
+    places = np.searchsorted(grams, wanted).clip(max=len(grams) - 1)
+    return np.where(grams[places] == wanted, costs[places], np.float64("nan"))
+
+
+def _train_mixer(known: DataFrame, inputs: int) -> np.ndarray:
     """The mean of the parameters that one online pass over each shard ends with."""
 
     def learn(shard: pa.Table) -> pa.Table:
-        mixer, mean_times = Mixer(len(contexts.orders)), shard["times"].to_numpy().mean()
+        mixer, mean_times = Mixer(inputs), shard["times"].to_numpy().mean()
         for step in shard.sort_by("turn").combine_chunks().to_batches(_GRAMS_PER_STEP):
             grams = step["gram"].to_numpy().view(np.uint64)
-            seen = counts.value.take(contexts.slots(grams), axis=0).astype(np.float32)
-            zeros, ones = ((seen[..., bit] - (bits_of(grams) == bit)).clip(0) for bit in (0, 1))
-            mixer.code(grams, opinions(zeros, ones), step["times"].to_numpy() / mean_times)
+            heard = unpacked(step["heard_before"], inputs)
+            mixer.code(grams, heard, step["times"].to_numpy() / mean_times)
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
+    shards = known.count() // _GRAMS_PER_SHARD + 1
+    sharded = known.drop("heard").withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
+    sharded = sharded.repartition(2 * shards, "shard")
     shuffled = sharded.withColumn("turn", F.xxhash64("gram", "shard"))
     learned = shuffled.groupBy("shard").applyInArrow(learn, "place bigint, value float")
-    parameters = Mixer(len(contexts.orders)).parameters
+    parameters = Mixer(inputs).parameters
     for place, value in learned.groupBy("place").agg(F.avg("value")).collect():
         parameters[place] = value
     return parameters

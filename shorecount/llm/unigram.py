@@ -36,7 +36,8 @@ def unigram_scores(
     total, kinds, ends = vocabulary.selectExpr(
         "nvl(sum(seen), 0)", "count(*)", f"nvl(sum(seen) FILTER (WHERE token = '{_END}'), 0)"
     ).first()
-    common = _most_frequent(vocabulary, common_tokens).toArrow().combine_chunks()
+    short = vocabulary.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
+    common = most_frequent(short, "seen", common_tokens).toArrow().combine_chunks()
     tallies = _tally(documents, documents.sparkSession.sparkContext.broadcast(common))
 
     # A document's own row has no word to join on; its hash spreads it instead.
@@ -71,16 +72,15 @@ def token_counts(documents: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(F.sum("seen").alias("seen"))
 
 
-def _most_frequent(vocabulary: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` short tokens: those above the count that a histogram shows to allow it."""
-    short = vocabulary.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
-    level = F.floor(4 * F.log2("seen"))
+def most_frequent(counted: DataFrame, count: str, most: int) -> DataFrame:
+    """At most ``most`` rows: those above the ``count`` that a histogram shows to allow it."""
+    level = F.floor(4 * F.log2(count))
     taken = 0
-    for lowest, size in sorted(short.groupBy(level).count().collect(), reverse=True):
+    for lowest, size in sorted(counted.groupBy(level).count().collect(), reverse=True):
         taken += size
         if taken > most:
-            return short.where(level > lowest)
-    return short
+            return counted.where(level > lowest)
+    return counted
 
 
 def _tally(documents: DataFrame, common: Broadcast) -> DataFrame:

@@ -2,18 +2,19 @@
 
 import math
 import zlib
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shorecount.llm.bit_models import Contexts, Mixer
+from shorecount.llm.bit_models import Contexts, Mixer, opinions
 from shorecount.llm.context_mixing import score_texts, train_model
 from shorecount.llm.grams import gram_pieces
 from shorecount.llm.inputs import read_table
 from shorecount.llm.unigram import unigram_scores
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 SMALL = Contexts(table_bits=20)
 
@@ -56,7 +57,44 @@ def test_learned_mixing_beats_even_mixing_and_deflate_on_held_out_text(corpus, m
 def test_the_model_does_not_depend_on_the_partitions(corpus, model):
     again = train_model(corpus.where("doc_id % 5 > 0").repartition(5), SMALL)
     assert np.array_equal(again.parameters, model.parameters)
-    assert np.array_equal(again.table.value, model.table.value)
+    assert sorted(again.counts.collect()) == sorted(model.counts.collect())
+    assert again.known.toArrow().sort_by("gram") == model.known.toArrow().sort_by("gram")
+
+
+def grams_of(text, order):
+    framed = b"\xff" * order + text.encode() + b"\xff"
+    return [int.from_bytes(framed[n : n + order + 1]) for n in range(len(framed) - order)]
+
+
+def contexts_and_bits(grams, order):
+    spelled = [f"{gram:064b}"[-8 * order - 8 :] for gram in grams]
+    return [(bits[:place], bits[place]) for bits in spelled for place in range(-8, 0)]
+
+
+@pytest.mark.parametrize("orders", [(0, 1, 2, 3, 4, 5), (1, 7)])
+def test_every_context_has_counts_of_its_own_whatever_is_broadcast(spark, settings, orders):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    # The texts are made up for the test.
+    training = [prose(1, 300), prose(2, 300), "é é é " * 40]
+    texts = [training[0], prose(3, 100), prose(3, 100), "é é é Ж#7 " * 9, ""]
+    trained = train_model(documents(spark, list(enumerate(training))), Contexts(orders, 4))
+    rows = documents(spark, [(None, text) for text in texts])
+    found = [row.bits for row in score_texts(rows, trained).collect()]
+
+    grams = [gram for text in training for gram in grams_of(text, orders[-1])]
+    seen = Counter(pair for order in orders for pair in contexts_and_bits(grams, order))
+    for text, bits in zip(texts, found, strict=True):
+        grams = grams_of(text, orders[-1])
+        zeros, ones = (
+            np.array([[seen[one, bit] for one, _ in contexts_and_bits(grams, n)] for n in orders])
+            for bit in "01"
+        )
+        mixer = Mixer(len(orders), trained.parameters)
+        costs = mixer.code(np.array(grams, np.uint64), opinions(zeros, ones))
+        assert bits == pytest.approx(costs.sum())
+
+    roomy = replace(trained, contexts=Contexts(orders))
+    assert [row.bits for row in score_texts(rows, roomy).collect()] == found
 
 
 def test_odd_rows_score_as_they_would_alone(spark, model):
