@@ -1,5 +1,7 @@
 """What a page's markup shows to a reader, and the language that it claims."""
 
+import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shorecount.llm.columns import ascii_lower, or_empty
 
-_HIDDEN = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)(?=[\s/>]).*?(?:</\1\s*+>|\z))"
-)
+_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*+>|\z))"
+_MENUS = "(nav|footer|aside)"
+_MENU_TAG = re.compile(rf"(?ai)<(?:{_MENUS}(?=[\s/>])|/{_MENUS}\s*+>)")
 # No character has so long a number, and Python refuses to parse the very longest.
 _TAG_OR_OVERLONG_REFERENCE = r"<[^<>]*+>|&#\d{32,}+;?"
 _DECLARATIONS = (
@@ -23,13 +25,38 @@ _DECLARATIONS = (
 def visible_text(html: Column | str) -> Column:
     """A page's text without tags, comments, scripts, styles, menus and footers.
 
+    A menu or footer without an end tag of its own keeps its text, so that what follows isn't lost.
     References such as ``&eacute;`` stay in it, for ``decode_references``.
     """
     shown = F.regexp_replace(or_empty(html), _HIDDEN, " ")
+    shown = F.arrow_udf(_without_menus, "string")(shown)
     bare = F.regexp_replace(shown, _TAG_OR_OVERLONG_REFERENCE, " ")
     return F.trim(F.regexp_replace(bare, r"\s{2,}|[\t-\r]", " "))
 
 
+def _without_menus(pages: pa.Array) -> pa.Array:
+    return pa.array((_cut_menus(page.as_py()) for page in pages), pages.type, size=len(pages))
+
+
+def _cut_menus(page: str) -> str:
+    """The page with a space for each ``nav``, ``footer`` and ``aside`` that has its own end tag."""
+    kept, opened, depths, position = [], [], Counter(), 0
+    for tag in _MENU_TAG.finditer(page):
+        kept.append(page[position : tag.start()])
+        name, position = (tag[1] or tag[2]).lower(), tag.start()
+        if tag[1]:
+            opened.append((name, len(kept)))
+            depths[name] += 1
+        elif depths[name]:
+            # An end tag also closes what was left open inside its element.
+            closed = None
+            while closed != name:
+                closed, start = opened.pop()
+                depths[closed] -= 1
+            kept[start:], position = [" "], tag.end()
+    return "".join([*kept, page[position:]])
+
+
 def decode_references(texts: pa.Array) -> pa.Array:
     """Results of ``visible_text`` with each character reference replaced by its character."""
     has_reference = pc.match_substring(texts, "&")

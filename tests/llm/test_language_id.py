@@ -42,6 +42,24 @@ def test_markup_is_read_but_not_taken_for_text(spark):
     assert decode_references(pa.array(["x", "y", "&#122;"])[1:]).to_pylist() == ["y", "z"]
 
 
+def test_a_menu_hides_text_only_up_to_an_end_tag_of_its_own(spark):
+    # The pages are made up for the test, most with an end tag left out on purpose.
+    expected = {
+        "<div><nav>menu</div><article>long text</article>": "menu long text",
+        "<div><ASIDE class=a>note</div>text<footer>end": "note text end",
+        "<div><nav>menu</div>text<nav>links</nav>more": "menu text more",
+        "a<aside>b<aside>c</aside>d</ASIDE >e": "a e",
+        "a<footer>b<nav>c</footer>d</nav>e": "a d e",
+        "<div><nav>a</div>b<!-- </nav> --><script>'</nav>'</script>c": "a b c",
+        "a<script>b<p>c": "a",
+        "a<!-- b<p>c": "a",
+        "<nav>" * 100_000 + "text": "text",
+        None: "",
+    }
+    rows = table(spark, "html string", zip(expected))
+    assert [text for (text,) in rows.select(visible_text("html")).collect()] == [*expected.values()]
+
+
 def test_a_text_written_in_references_counts_as_the_plain_one(spark, profiles):
     plain = prose(0, 6, letters=LETTERS["fr"])
     pages = [(None, plain), (None, "".join(f"&#{ord(c)};" for c in plain)), (None, "&nbsp;")]
