@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shorecount.llm import (
     context_mixing,
+    importance,
     language_id,
     language_profiles,
     line_dedup,
@@ -12,6 +13,8 @@ from shorecount.llm import (
     near_dedup,
     packing,
     quality,
+    spelling,
+    suffix_dedup,
     unigram,
 )
 from shorecount.llm.columns import document_key
@@ -87,3 +90,26 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language_profiles.train_profiles(read_table(spark, folder, "documents"))
     identified = language_id.identify_languages(read_table(spark, folder, "pages"), profiles)
     return identified.drop("posterior")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary of all documents, with the common spelling of each rare one."""
+    documents = read_table(spark, folder, "documents")
+    return spelling.group_variants(spelling.letter_runs(documents, spelling.Spelling.shortest))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to repeated strings of 200 bytes, with a digest of the rest."""
+    return suffix_dedup.cut_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(removed_spans, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark's texts, and its rank among the 5% drawn."""
+    documents, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return importance.rank_by_importance(documents, target)
