@@ -26,14 +26,14 @@ def transform(strings: Sequence[bytes]) -> np.ndarray:
     """The transform of one or more strings. Their suffixes are sorted by prefix doubling."""
     ends = np.cumsum([len(string) for string in strings])
     symbols = np.insert(np.frombuffer(b"".join(strings), np.uint8).astype(SYMBOL) + 1, ends, _END)
-    block, order = _by_first_symbol(symbols)
-    tied, width = order[len(strings) :], 1
+    tied, block = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
+    keys, width = _opening_keys(symbols, len(strings))
     while len(tied):
-        keys = block[tied] * len(symbols) + block[tied + width]
         order = np.argsort(keys)
-        tied, opens = tied[order], _changes(keys[order])
-        _split(block, tied, opens)
-        tied, width = tied[~(opens & np.append(opens[1:], True))], 2 * width
+        tied, heads = tied.take(order), np.flatnonzero(_changes(keys.take(order)))
+        _, sizes, _ = _split(block, tied, heads)
+        tied = tied.compress((sizes > 1).repeat(sizes))
+        keys, width = block.take(tied) * len(symbols) + block.take(tied + width), 2 * width
     rows = np.empty_like(symbols)
     rows[block] = np.roll(symbols, 1)
     return rows
@@ -55,24 +55,25 @@ class Shards:
 
     def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows in order of ``depth`` symbols, and how many each shares with the row before."""
-        block, moving = _by_first_symbol(self._first)
-        common = np.full(len(block), depth, np.int32)
-        common[block] = 0
+        moving = np.argsort(self._first, kind="stable")
+        first = self._first.take(moving)
+        block, common = np.zeros(len(first), np.int32), np.full(len(first), depth, np.int32)
+        places, _, _ = _split(block, moving, np.flatnonzero(_changes(first) | (first == _END)))
+        common[places] = 0
         for shared in range(1, depth):
-            symbols = self._before[moving]
-            moving = moving[np.argsort(symbols, kind="stable")[(symbols == _END).sum() :]]
-            if not len(moving):
+            symbols = self._before.take(moving)
+            order = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == _END) :]
+            if not len(order):
                 break
-            opens, moving = _changes(block[moving]), self._longer[moving]
-            opened_before = _split(block, moving, opens)
-            cuts = np.flatnonzero(opens & ~opened_before)
-            common[block[moving[cuts]]] = shared
-
-            former = np.cumsum(opened_before)
-            parted = np.zeros(former[-1] + 1, bool)
-            parted[former[cuts]] = True
-            moving = moving[parted[former]]
-        return _interleave(block), common
+            moving = moving.take(order)
+            heads = np.flatnonzero(_changes(symbols.take(order)) | _changes(block.take(moving)))
+            moving = self._longer.take(moving)
+            places, sizes, cut = _split(block, moving, heads)
+            common[places.compress(cut)] = shared
+            cut[:-1] |= cut[1:]
+            moving = moving.compress(cut.repeat(sizes))
+        # Rows that share a block to the end follow each other shard by shard.
+        return np.argsort(block, kind="stable"), common
 
     def suffixes(self, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, string and length of every suffix of at least ``shortest`` bytes.
@@ -101,32 +102,34 @@ class Shards:
         return strings[repeated], lengths[repeated]
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    return np.append(True, values[1:] != values[:-1])
+def _opening_keys(symbols: np.ndarray, strings: int) -> tuple[np.ndarray, int]:
+    """As many of each suffix's first symbols as fit in one number, and how many those are."""
+    bits = (strings + 256).bit_length()
+    digits = symbols + np.int64(strings)
+    digits[symbols == _END] = np.arange(strings)
+    keys = np.zeros_like(digits)
+    for ahead in range(63 // bits):
+        keys = keys << bits | np.roll(digits, -ahead)
+    return keys, 63 // bits
 
 
-def _by_first_symbol(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each suffix's block, named by the place where it starts, and the suffixes in that order."""
-    order = np.argsort(first, kind="stable")
-    block = np.zeros_like(order)
-    _split(block, order, _changes(first[order]) | (first[order] == _END))
-    return block, order
+def _changes(values: np.ndarray) -> np.ndarray:
+    changes = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:])
+    return changes
+
 
+def _split(
+    block: np.ndarray, members: np.ndarray, heads: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut blocks, given by all their members in order, into the runs that start at ``heads``.
 
-def _split(block: np.ndarray, members: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """Cut blocks, given by all their members in order. Returns where the uncut ones opened."""
-    former, index = block[members], np.arange(len(members))
+    A block is named by the place where it starts. Returns each run's place and size, and whether
+    a new cut lies before it.
+    """
+    former = block.take(members.take(heads))
     opened_before = _changes(former)
-    place = former + index - np.maximum.accumulate(index * opened_before)
-    block[members] = np.maximum.accumulate(place * (opens | opened_before))
-    return opened_before
-
-
-def _interleave(block: np.ndarray) -> np.ndarray:
-    """The rows by place. Those that share a block follow each other shard by shard."""
-    order = np.empty_like(block)
-    order[block] = np.arange(len(block))
-    sizes = np.bincount(block, minlength=len(block))
-    tied = np.flatnonzero(sizes[block] > 1)
-    order[sizes != 1] = tied[np.argsort(block[tied], kind="stable")]
-    return order
+    places = former + heads - np.maximum.accumulate(heads * opened_before)
+    sizes = np.concatenate([heads[1:], [len(members)]]) - heads
+    block[members] = places.astype(block.dtype).repeat(sizes)
+    return places, sizes, ~opened_before

@@ -36,14 +36,17 @@ _SHARD_SCHEMA = (
 )
 _SPAN_SCHEMA = "anchor long, digest long, first int, after int"
 
+# An anchor is crowded if its segments alone would fill more families than this.
+_FAMILIES_PER_CROWD = 4
+
 
 @dataclass(frozen=True)
 class Repeats:
     """How long a string must be to count as a repeat, and how much text a task is given."""
 
     shortest_bytes: int = 200
-    shard_bytes: int = 2**17
-    shards_per_merge: int = 8
+    shard_bytes: int = 2**16
+    shards_per_merge: int = 4
 
     def __post_init__(self) -> None:
         if min(self.shortest_bytes, self.shard_bytes, self.shards_per_merge) < 1:
@@ -137,7 +140,8 @@ def _distinct_with_text(segments: DataFrame, texts: DataFrame, repeats: Repeats)
     distinct = segments.groupBy(*_SEGMENT, "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
     )
-    crowded = (F.sum("length") > repeats.family_bytes).alias("crowded")
+    distinct = stored(distinct, "segments")
+    crowded = (F.sum("length") > _FAMILIES_PER_CROWD * repeats.family_bytes).alias("crowded")
     wanted = F.struct(*_SEGMENT, "copies", "length", "crowded", "place.start")
     by_text = (
         join_parent(distinct, distinct.groupBy("anchor").agg(crowded), ["anchor"])
@@ -145,7 +149,8 @@ def _distinct_with_text(segments: DataFrame, texts: DataFrame, repeats: Repeats)
         .agg(F.collect_list(wanted).alias("wanted"))
     )
     return (
-        by_text.join(texts.select("key", "text").dropDuplicates(["key"]), "key")
+        by_text.join(texts.select("key", "text"), "key")
+        .dropDuplicates(["key"])
         .select("text", F.inline("wanted"))
         .selectExpr("* EXCEPT (text, start)", "substr(text, start + 1, length) AS text")
     )
