@@ -7,6 +7,9 @@ PAST_YEARS = CENSUS_YEARS[:-1]
 # Columns that hold a county's counted homes (h) and people (p) at each census.
 TOTAL_COLUMNS = tuple(f"{kind}{year}" for kind in "hp" for year in CENSUS_YEARS)
 
+# The columns of a response that make up a geoid, from the largest area down, and their widths.
+GEOGRAPHY = {"state": 2, "county": 3, "tract": 6, "block group": 1}
+
 # Length of the prefix of a block group's geoid that names each larger area.
 AREA_WIDTHS = {"state": 2, "county": 5, "tract": 11}
 
@@ -47,6 +50,9 @@ Z_90 = 1.645
 WATER_LEVELS_FT = tuple(range(6))
 METRES_PER_FOOT = 0.3048
 
+# The side of a cell of the land grid.
+CELL_M = 100.0
+
 # Scenario year and its feet of rise. Reports on a single level default to the last one.
 SCENARIOS = {2010: 0, 2058: 1, 2082: 2, 2100: 3}
 PLANNING_LEVEL_FT = 3

@@ -20,6 +20,8 @@ SETTINGS = {
     # Joins of block groups to their county rely on adaptive execution to split a large county.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a join rely on the order in which a bucketed grid is stored, instead of sorting it again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

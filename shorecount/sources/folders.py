@@ -13,6 +13,10 @@ class Folder:
         self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def location(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether the path names a single file rather than a folder."""
         return self._files.isFile(self._path)

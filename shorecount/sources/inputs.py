@@ -12,10 +12,13 @@ from shorecount.domain import CENSUS_YEARS, TOTAL_COLUMNS
 from shorecount.errors import SetupError
 from shorecount.functions.templates import for_each
 from shorecount.sources import raw_files
+from shorecount.sources.bucketed import buckets_of, read_bucketed
 from shorecount.sources.folders import Folder
 from shorecount.sources.keyed import BY_COUNTY, KeyedTable
 from shorecount.sources.store import CSV_OPTIONS, latest_version
 
+_RINGS = "rings array<array<struct<x: double, y: double>>>"
+
 SCHEMAS = {
     "county_list": "line_no bigint, line string",
     "control_workbooks": "file_name string, saved_at timestamp, content binary",
@@ -24,6 +27,7 @@ SCHEMAS = {
         "fetched_at timestamp, http_status int, body string"
     ),
     "county_history": "fips string, " + ", ".join(f"{name} double" for name in TOTAL_COLUMNS),
+    "county_totals": "fips string, year int, housing double, population double",
     "census_long": "geoid string, name string, variable string, value double",
     "survey": "geoid string, variable string, estimate double, moe double",
     "future_controls": "fips string, year int, population double",
@@ -36,10 +40,9 @@ SCHEMAS = {
     "flooded": "cell_id bigint, level_ft int, published_at timestamp",
     "dry_land": "geoid string, level_ft int, dry_area double",
     "tides": "fips string, tide_ft int",
-    "outlines": (
-        "outline_id bigint, layer string, geoid string, level_ft int, "
-        "rings array<array<struct<x: double, y: double>>>"
-    ),
+    "outlines": f"outline_id bigint, layer string, geoid string, level_ft int, {_RINGS}",
+    "source_outlines": f"outline_id bigint, geoid string, {_RINGS}",
+    "source_counts": "geoid string, people double",
 }
 
 _RAW_READERS = {
@@ -88,6 +91,8 @@ class Inputs:
             prunes = counties is not None and table.bucket_by == BY_COUNTY
             near = counties.selectExpr("fips AS geoid") if prunes else None
             return _conform(table.read(near), name)
+        if version and (buckets := buckets_of(self.spark, version)):
+            return read_bucketed(self.spark, version, SCHEMAS[name], buckets)
         return _load(self.spark.read, name, version or path)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:

@@ -84,10 +84,15 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def next_version(spark: SparkSession, path: str, kind: str) -> str:
+    """The folder that the next version of a table is to be written to."""
+    numbers = [int(name[:_DIGITS]) for name in Folder(spark, path).names(_VERSION_GLOB)]
+    return f"{path}/{max(numbers, default=0) + 1:0{_DIGITS}d}-{kind}"
+
+
 def write_version(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str) -> str:
     """Write the next version of a table, unmarked, and return its folder."""
-    numbers = [int(name[:_DIGITS]) for name in Folder(spark, path).names(_VERSION_GLOB)]
-    version = f"{path}/{max(numbers, default=0) + 1:0{_DIGITS}d}-{kind}"
+    version = next_version(spark, path, kind)
     writer.save(version)
     return version
 
