@@ -16,7 +16,9 @@ from shorecount.operators.flooding.layers import (
 )
 from shorecount.operators.spatial.crests import with_lowest_crest
 from shorecount.operators.spatial.distance import with_distance
+from shorecount.operators.spatial.halos import Tiling
 from shorecount.operators.spatial.regions import ANCHORED, summarise_regions
+from shorecount.operators.spatial.routes import with_route_lengths
 
 
 def flood_patches(
@@ -87,6 +89,34 @@ def stranded_population(
     )
 
 
+def escape_detours(
+    cells: DataFrame,
+    flooded: DataFrame,
+    level_ft: int = PLANNING_LEVEL_FT,
+    high_ground_m: float = Heights.zone_m,
+    tiling: Tiling = Tiling(),
+) -> DataFrame:
+    """Each cell that stays dry, with its shortest dry route to high ground today and at a level.
+
+    A length is null where there is no such route. ``detour_m`` is what the water adds.
+    """
+    land = with_flood_mask(cells, flooded, [0, level_ft]).selectExpr(
+        "cell_id",
+        "geoid",
+        "grid_x",
+        "grid_y",
+        f"NOT {flooded_at(0)} AS today_m",
+        f"NOT {flooded_at(level_ft)} AS route_m",
+        f"NOT {flooded_at(level_ft)} AS stays_dry",
+        f"nanvl(elevation_m, NULL) > {literal(high_ground_m)} AS high",
+    )
+    ever_dry = land.where("today_m OR route_m")
+    routes = with_route_lengths(ever_dry, ["today_m", "route_m"], "high", tiling=tiling)
+    return routes.where("stays_dry").selectExpr(
+        "cell_id", "geoid", "today_m", "route_m", "route_m - today_m AS detour_m"
+    )
+
+
 def flood_proximity(
     cells: DataFrame, flooded: DataFrame, level_ft: int = PLANNING_LEVEL_FT, reach: int = 10
 ) -> DataFrame:
