@@ -4,7 +4,7 @@ Spark cuts every polygon along a grid of square tiles and closes the cuts, so ea
 measured on its own. No polygons are paired up, and a large one is spread over many tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shorecount.domain import WATER_LEVELS_FT
@@ -24,6 +24,7 @@ from shorecount.operators.tables.reshape import union_all
 from shorecount.session import checkpoint, stored
 
 TILE_M = 4096.0
+EDGES_PER_TASK = 20_000
 
 _OWNER = ("outline_id", "geoid", "level_ft")
 _TILE = ("tile_x", "tile_y")
@@ -33,7 +34,9 @@ _PART = (*_TILE, "part")
 _WORTH_HALVING = 0.9
 
 
-def overlay(outlines: DataFrame, tile_m: float = TILE_M, edges_per_task: int = 20_000) -> DataFrame:
+def overlay(
+    outlines: DataFrame, tile_m: float = TILE_M, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """One row per block group with its ``total_area`` and an array of ``dry_area`` by level.
 
     Areas are exact whatever ``tile_m`` is. A tile with more than ``edges_per_task`` edges is halved
@@ -41,8 +44,7 @@ def overlay(outlines: DataFrame, tile_m: float = TILE_M, edges_per_task: int = 2
     dropped before they are measured.
     """
     polygons = land_and_water(outlines)
-    edges = _cut_into_tiles(polygon_edges(polygons), tile_m)
-    parts = _bounded_parts(edges, edges_per_task).groupBy(*_PART)
+    parts = tiled_edges(polygons, tile_m, edges_per_task)
     every_unit = polygons.where("geoid IS NOT NULL").select("geoid")
     return (
         union_all(parts.applyInArrow(measure_tile, AREA_SCHEMA), every_unit)
@@ -55,6 +57,12 @@ def overlay(outlines: DataFrame, tile_m: float = TILE_M, edges_per_task: int = 2
     )
 
 
+def tiled_edges(polygons: DataFrame, tile_m: float, edges_per_task: int) -> GroupedData:
+    """The closed edges of polygons like ``land_and_water``, by the part of a tile they lie in."""
+    edges = _cut_into_tiles(polygon_edges(polygons), tile_m)
+    return _bounded_parts(edges, edges_per_task).groupBy(*_PART)
+
+
 def _cut_into_tiles(edges: DataFrame, tile_m: float) -> DataFrame:
     """The upright and sloping edges of each polygon's part in each tile.
 

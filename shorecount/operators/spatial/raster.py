@@ -7,12 +7,10 @@ and only words of land are ever unpacked, so open water costs next to nothing.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shorecount.domain import WATER_LEVELS_FT
+from shorecount.domain import CELL_M, WATER_LEVELS_FT
 from shorecount.functions.templates import formulas, sum_of
 from shorecount.operators.spatial.polygons import enclosed_runs, land_and_water, polygon_edges
 
-CELL_M = 100.0
-
 
 def rasterize(outlines: DataFrame, cell_m: float = CELL_M) -> DataFrame:
     """One row per square in a block group, with the first level that floods it and how many do.

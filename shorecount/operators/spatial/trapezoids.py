@@ -1,4 +1,4 @@
-"""Exact areas of land and dry land within one tile.
+"""Exact areas of land, of dry land and of overlaps within one tile.
 
 The tile is sliced into level slabs at every corner and wherever two edges cross. Within a slab the
 edges keep their order, so the gap between two neighbours is a trapezoid that is wholly inside or
@@ -9,12 +9,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shorecount.domain import WATER_LEVELS_FT
 from shorecount.operators.tables.arrow import codes, matrix
 
 _AREAS = ["total", *(f"dry_{level}" for level in WATER_LEVELS_FT)]
 AREA_SCHEMA = "geoid string, " + ", ".join(f"{name} double" for name in _AREAS)
+OVERLAP_SCHEMA = "source_geoid string, target_geoid string, area double"
+
+# The letter before a geoid that tells which of two sets of boundaries it belongs to.
+SOURCE, TARGET = "S", "T"
 
 # Trapezoids are rounded to multiples of this many square metres, which add up without error.
 # Land that two levels leave equally dry thus has the very same area at both.
@@ -38,6 +43,43 @@ def measure_tile(tile: pa.Table) -> pa.Table:
     return pa.table({"geoid": geoids, **dict(zip(_AREAS, areas))}).drop_null()
 
 
+def measure_overlaps(tile: pa.Table) -> pa.Table:
+    """The area that each source shares with each target in a tile, in one or more rows."""
+    names = tile["geoid"].unique()
+    polygon, shape = codes(tile["outline_id"]), codes(tile["geoid"]).astype(np.int64)
+    is_source = pc.starts_with(tile["geoid"], SOURCE).to_numpy()
+    pairs, areas = [np.empty(0, np.int64)], [np.empty(0)]
+    if is_source.any() and not is_source.all():
+        edges = matrix(tile, ["x0", "y0", "x1", "y1"])
+        edges -= np.tile(edges[0, :2], 2)
+        for edge, gap in _bands(edges, np.unique(edges[:, 1::2])):
+            step, owner, before = _steps(polygon[edge]), shape[edge], np.append(0, np.cumsum(gap))
+            sides = (_stretches(step, owner, side) for side in (is_source[edge], ~is_source[edge]))
+            source, target = _overlapping(*sides)
+            left, right = np.maximum(source[0], target[0]), np.minimum(source[1], target[1])
+            pair = owner[source[0]] * len(names) + owner[target[0]]
+            distinct, which = np.unique(pair, return_inverse=True)
+            pairs.append(distinct)
+            areas.append(np.bincount(which, before[right] - before[left]))
+    geoids = pc.utf8_slice_codeunits(names, 1)
+    source, target = map(geoids.take, np.divmod(np.concatenate(pairs), len(names)))
+    return pa.table({"source_geoid": source, "target_geoid": target, "area": np.concatenate(areas)})
+
+
+def _overlapping(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of stretches that overlap, which is to say that one starts inside the other."""
+
+    def starting_inside(outer: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inner = inner[:, np.argsort(inner[0])]
+        first, after = np.searchsorted(inner[0], outer)
+        count = after - first
+        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - after, count)
+        return np.repeat(outer, count, axis=1), inner[:, inside]
+
+    both_ways = zip(starting_inside(ones, others), reversed(starting_inside(others, ones)))
+    return tuple(map(np.hstack, both_ways))
+
+
 def _bands(edges: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the edges of each slab from left to right, with the area of the gap after each."""
     while True:
@@ -81,17 +123,26 @@ def _areas(
     gap: np.ndarray, polygon: np.ndarray, shape: np.ndarray, level: np.ndarray, shapes: int
 ) -> np.ndarray:
     """Add up the gaps inside each shape: all of them, then those that each level leaves dry."""
-    # A polygon has an even number of edges in every slab, so they enter and leave it in turn.
-    step = np.ones(len(polygon), int)
-    step[np.argsort(polygon, kind="stable")[1::2]] = -1
-    # A shape reaches from one of its edges to its next wherever any of its polygons is open.
-    land = np.flatnonzero(level < 0)
-    land = land[np.argsort(shape[land], kind="stable")]
-    inside = np.flatnonzero(np.cumsum(step[land]) > 0)
-    left, right = land[inside], land[inside + 1]
+    step = _steps(polygon)
+    left, right = _stretches(step, shape, level < 0)
     dry = [np.cumsum(step * (level == level_ft))[:-1] == 0 for level_ft in WATER_LEVELS_FT]
     areas = []
     for counted in (True, *dry):
         before = np.concatenate([[0], np.cumsum(gap * counted)])
         areas.append(np.bincount(shape[left], before[right] - before[left], shapes))
     return np.array(areas)
+
+
+def _steps(polygon: np.ndarray) -> np.ndarray:
+    """1 where an edge enters its polygon and -1 where it leaves it. In a slab they take turns."""
+    step = np.ones(len(polygon), int)
+    step[np.argsort(polygon, kind="stable")[1::2]] = -1
+    return step
+
+
+def _stretches(step: np.ndarray, shape: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The left and right edges between which any polygon of a ``chosen`` shape is open."""
+    edges = np.flatnonzero(chosen)
+    edges = edges[np.argsort(shape[edges], kind="stable")]
+    inside = np.flatnonzero(np.cumsum(step[edges]) > 0)
+    return np.stack([edges[inside], edges[inside + 1]])
