@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from shorecount.domain import SCENARIOS
+from shorecount.domain import CELL_M, PLANNING_LEVEL_FT, SCENARIOS
 from shorecount.errors import SetupError
-from shorecount.operators.flooding import elevation, exposure, layers, timeline
+from shorecount.operators.flooding import connectivity, elevation, exposure, layers, timeline
+from shorecount.operators.flooding.filling import with_nearest_tide
 from shorecount.operators.population.census import counted_population
 from shorecount.operators.spatial.overlay import TILE_M, overlay
 from shorecount.operators.spatial.polygons import empty_outlines
-from shorecount.operators.spatial.raster import CELL_M, rasterize
+from shorecount.operators.spatial.raster import rasterize
 from shorecount.plans.reports import report
 from shorecount.session import checkpoint
 from shorecount.sources.inputs import Inputs
@@ -49,17 +50,32 @@ def tidal_land(inputs: Inputs, land: DataFrame | None = None) -> DataFrame:
     return exposure.with_tide(peopled_land(inputs, land), inputs.read("tides"))
 
 
+def land_with_nearest_tide(inputs: Inputs) -> DataFrame:
+    """The ``peopled_land`` with a highest tide that is borrowed where its county has none."""
+    return with_nearest_tide(peopled_land(inputs), inputs.read("cells"), inputs.read("tides"))
+
+
 def grid_dry_land(inputs: Inputs, output: str) -> DataFrame:
     """Publish the dry land of each block group on the grid, per water level."""
     return publish(layers.dry_land_area(gridded_land(inputs)), f"{output}/grid_dry_land")
 
 
 def exposure_report(
-    inputs: Inputs, output: str, scenarios: timeline.Scenarios = SCENARIOS
+    inputs: Inputs,
+    output: str,
+    scenarios: timeline.Scenarios = SCENARIOS,
+    borrow_tides: bool = False,
 ) -> DataFrame:
-    """Publish the stacked tiers of exposed people per county and scenario."""
-    land = tidal_land(inputs).select("geoid", "fips", "dry_area", "population", "tide_ft")
-    exposed = exposure.with_exposure(timeline.in_scenarios(checkpoint(land), scenarios))
+    """Publish the stacked tiers of exposed people per county and scenario.
+
+    With ``borrow_tides``, block groups without a tide take the nearest one, and are reported.
+    """
+    land = land_with_nearest_tide(inputs) if borrow_tides else tidal_land(inputs)
+    land = checkpoint(land.drop("dry_cells", "dry_people"))
+    if borrow_tides:
+        borrowed = land.where("filled").select("geoid", "tide_ft", "source_fips", "distance_m")
+        report(borrowed, output, "borrowed_tides")
+    exposed = exposure.with_exposure(timeline.in_scenarios(land, scenarios))
     report(exposure.undefined_exposure(exposed), output, "undefined_exposure")
     tiers = exposure.tier_rows(timeline.county_exposure(exposed), ["fips", "year", "level_ft"])
     stacked = exposure.stack_tiers(tiers, ["fips", "year", "level_ft"])
@@ -76,6 +92,17 @@ def coast_exposure(
     return publish(timeline.coast_rollup(exposed), f"{output}/coast_exposure")
 
 
+def escape_detours(
+    inputs: Inputs,
+    output: str,
+    level_ft: int = PLANNING_LEVEL_FT,
+    zone_m: float = elevation.Heights.zone_m,
+) -> DataFrame:
+    """Publish how much farther each dry cell lies from high ground once its routes are flooded."""
+    grid = map(inputs.read, ("cells", "flooded"))
+    return publish(connectivity.escape_detours(*grid, level_ft, zone_m), f"{output}/escape_detours")
+
+
 def model_comparison(
     inputs: Inputs,
     output: str,
