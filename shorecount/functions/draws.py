@@ -22,3 +22,11 @@ def keyed_normals(keys: np.ndarray, draws: int) -> np.ndarray:
     uniforms = (bits.astype(np.float32) + 0.5) * np.float32(2**-32)
     radius, angle = np.sqrt(-2 * np.log(uniforms[:, ::2])), 2 * np.pi * uniforms[:, 1::2]
     return np.hstack([radius * np.cos(angle), radius * np.sin(angle)], dtype=float)[:, :draws]
+
+
+def keyed_poissons(keys: np.ndarray, draws: int) -> np.ndarray:
+    """A row of independent Poisson draws with mean 1 for each 64-bit key."""
+    counters = np.arange(1, draws + 1, dtype=np.uint64) * _GOLDEN_GAMMA
+    uniforms = (scramble(keys.view(np.uint64)[:, None] + counters) >> 11) * 2.0**-53
+    chances = np.exp(-1) / np.cumprod([1.0, *range(1, 18)])
+    return np.searchsorted(np.cumsum(chances), uniforms, "right")

@@ -49,14 +49,20 @@ def error_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def holdout_errors(
+def holdout_pairs(
     estimates: DataFrame, observed_counts: DataFrame, measure: str = "population"
 ) -> DataFrame:
-    """Errors of back-cast ``population`` or ``housing`` against past counts, by county and year."""
+    """Each past count as ``observed``, beside what the back-cast ``estimated`` for its year."""
     observed = observed_counts.selectExpr("geoid", "year", f"{measure} AS observed")
     in_that_year = case_of(measure + "_{year}", year=CENSUS_YEARS)
-    pairs = estimates.join(observed, "geoid").withColumn("estimated", in_that_year)
-    return error_summary(pairs, ["fips", "year"])
+    return estimates.join(observed, "geoid").withColumn("estimated", in_that_year)
+
+
+def holdout_errors(
+    estimates: DataFrame, observed_counts: DataFrame, measure: str = "population"
+) -> DataFrame:
+    """Errors of back-cast ``population`` or ``housing`` against past counts, by county and year."""
+    return error_summary(holdout_pairs(estimates, observed_counts, measure), ["fips", "year"])
 
 
 def projection_holdout(estimates: DataFrame, totals: DataFrame) -> DataFrame:

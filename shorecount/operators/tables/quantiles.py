@@ -13,8 +13,10 @@ from shorecount.functions.templates import literal
 from shorecount.session import checkpoint
 
 
-def with_running_weight(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``running_weight`` and ``total_weight`` to rows of ``(*keys, value, weight)``.
+def with_running_weight(
+    histogram: DataFrame, keys: Sequence[str], weights: Sequence[str] = ("weight",)
+) -> DataFrame:
+    """Add ``running_<weight>`` and ``total_<weight>`` to rows of ``(*keys, value, *weights)``.
 
     There must be one row per group and value. The rows are cut into even, sorted slices; a window
     then covers one slice, or one row per slice, and never a whole group.
@@ -26,19 +28,20 @@ def with_running_weight(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*keys, "slice")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(*(F.sum(w).alias(w) for w in weights))
         .select(
             *keys,
             "slice",
-            F.zeroifnull(F.sum("weight").over(earlier)).alias("earlier_weight"),
-            F.sum("weight").over(group).alias("total_weight"),
+            *(F.zeroifnull(F.sum(w).over(earlier)).alias(f"earlier_{w}") for w in weights),
+            *(F.sum(w).over(group).alias(f"total_{w}") for w in weights),
         )
     )
-    within_slice = F.sum("weight").over(Window.partitionBy(*keys, "slice").orderBy("value"))
+    within_slice = Window.partitionBy(*keys, "slice").orderBy("value")
+    running = {f"running_{w}": F.col(f"earlier_{w}") + F.sum(w).over(within_slice) for w in weights}
     return (
         sliced.join(offsets, [*keys, "slice"])
-        .withColumn("running_weight", F.col("earlier_weight") + within_slice)
-        .drop("slice", "earlier_weight")
+        .withColumns(running)
+        .drop("slice", *(f"earlier_{w}" for w in weights))
     )
 
 

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from shorecount.domain import BASE_YEAR, CENSUS_YEARS
 from shorecount.errors import UnbalancedSeries
 from shorecount.functions.templates import formulas
-from shorecount.operators.population import audits, backcast, census, projection, raking, vintages
+from shorecount.operators.population import (
+    audits,
+    backcast,
+    census,
+    projection,
+    raking,
+    reconciling,
+    vintages,
+)
 from shorecount.operators.tables.joins import broadcast_if_few, in_counties
 from shorecount.operators.tables.reshape import union_all
 from shorecount.plans.reports import report
@@ -52,6 +60,19 @@ def units_of_counties(inputs: Inputs, counties: DataFrame) -> DataFrame:
     return backcast.block_groups(*(in_counties(rows, counties) for rows in tables))
 
 
+def coastal_backcast(inputs: Inputs, shore: DataFrame) -> DataFrame:
+    """The back-cast of just the counties that have a shore; counties don't affect each other."""
+    counties = checkpoint(shore.select("fips").distinct())
+    return backcast.backcast(units_of_counties(inputs, counties), stored_totals(inputs))
+
+
+def reconcile_survey(inputs: Inputs, output: str) -> DataFrame:
+    """Publish the surveyed homes, adjusted to block-group totals and the county's count."""
+    homes = vintages.survey_units(inputs.read("survey"), margins=True)
+    reconciled = reconciling.reconcile_survey(homes, stored_totals(inputs))
+    return publish(reconciled, f"{output}/reconciled_survey")
+
+
 def write_populations(estimates: DataFrame, path: str) -> DataFrame:
     """Publish a back-cast as CSV with the header GEOID, FIPS, p1940fin to p2010fin."""
     rows = backcast.published_layout(estimates)
