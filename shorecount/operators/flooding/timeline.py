@@ -92,6 +92,14 @@ def projected_exposure(
 
     ``shore`` is land with a tide and the counted population, which stands for the base year.
     """
+    rows = with_projected_population(shore, projections, scenarios)
+    return county_exposure(with_exposure(rows), "population")
+
+
+def with_projected_population(
+    shore: DataFrame, projections: DataFrame, scenarios: Scenarios = SCENARIOS
+) -> DataFrame:
+    """Repeat land that has a counted population for each scenario, with that year's instead."""
     weights = [decade_weights(year) for year in scenarios]
     decades = sorted(set().union(*weights) - {BASE_YEAR})
     if decades:
@@ -103,8 +111,7 @@ def projected_exposure(
         for shares in weights
     ]
     rows = in_scenarios(shore.withColumnRenamed("population", f"in_{BASE_YEAR}"), scenarios)
-    rows = rows.withColumn("population", case_of("{blend}", year=scenarios, blend=blends))
-    return county_exposure(with_exposure(rows), "population")
+    return rows.withColumn("population", case_of("{blend}", year=scenarios, blend=blends))
 
 
 def decade_weights(year: int) -> dict[int, float]:
