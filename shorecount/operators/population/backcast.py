@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.domain import BASE_YEAR, CENSUS_YEARS, PAST_YEARS
+from shorecount.domain import BASE_YEAR, CENSUS_YEARS
 from shorecount.functions.aggregates import sum_strict
 from shorecount.functions.numeric import safe_ratio
 from shorecount.functions.templates import for_each
@@ -41,32 +41,39 @@ def block_groups(survey: DataFrame, census_long: DataFrame, margins: bool = Fals
     return to_wide(long_survey(survey, margins), long_census(census_long))
 
 
-def backcast(units: DataFrame, totals: DataFrame, variants: Mapping[str, str] = POINT) -> DataFrame:
+def backcast(
+    units: DataFrame,
+    totals: DataFrame,
+    variants: Mapping[str, str] = POINT,
+    years: Sequence[int] = CENSUS_YEARS,
+    base_year: int = BASE_YEAR,
+) -> DataFrame:
     """Add the whole back-cast to the rows of ``block_groups``, given ``county_totals``.
 
     Each step adds ``<step>_<year>`` columns: ``stock``, ``county_stock``, ``housing``, ``seed``,
     ``population`` and ``county_population``. Spark computes only those that are used later.
     The population of the base year is the count itself, unscaled. Undefined values are null.
     """
-    units = household_size(units)
+    units, estimated = household_size(units), [year for year in years if year != base_year]
     sums = [F.sum("population").alias("county_count")]
     for suffix, built in variants.items():
-        units = with_stock(units, built, f"stock{suffix}")
-        sums += _county_stocks(suffix)
-        sums += _per_year("sum(stock{at} * pphu) AS county_weight{at}", suffix, PAST_YEARS)
+        units = with_stock(units, built, f"stock{suffix}", years)
+        sums += _county_stocks(suffix, years)
+        sums += _per_year("sum(stock{at} * pphu) AS county_weight{at}", suffix, estimated)
 
     counties = units.groupBy("fips").agg(*sums).join(totals, "fips", "left")
     for suffix in variants:
-        counties = _with_people_rates(_with_factors(counties, suffix), suffix)
+        counties = _with_factors(counties, suffix, years)
+        counties = _with_people_rates(counties, suffix, estimated, base_year)
 
     estimates = join_parent(units, counties, ["fips"])
     for suffix in variants:
         estimates = estimates.select(
             "*",
-            *_per_year("stock{at} * factor{at} AS housing{at}", suffix),
-            *_per_year("stock{at} * pphu * seed_rate{at} AS seed{at}", suffix, PAST_YEARS),
-            *_per_year("stock{at} * pphu * raked_rate{at} AS population{at}", suffix, PAST_YEARS),
-            *_per_year("population AS population{at}", suffix, [BASE_YEAR]),
+            *_per_year("stock{at} * factor{at} AS housing{at}", suffix, years),
+            *_per_year("stock{at} * pphu * seed_rate{at} AS seed{at}", suffix, estimated),
+            *_per_year("stock{at} * pphu * raked_rate{at} AS population{at}", suffix, estimated),
+            *_per_year("population AS population{at}", suffix, [base_year]),
         )
     return estimates
 
@@ -114,14 +121,16 @@ def _per_year(template: str, suffix: str = "", years: Sequence[int] = CENSUS_YEA
     return for_each(template, year=years, at=[f"{suffix}_{year}" for year in years])
 
 
-def _county_stocks(suffix: str = "") -> list[Column]:
+def _county_stocks(suffix: str = "", years: Sequence[int] = CENSUS_YEARS) -> list[Column]:
     """A block group that the survey skipped adds nothing; one with a gap spoils the sum."""
-    names = [f"stock{suffix}_{year}" for year in CENSUS_YEARS]
+    names = [f"stock{suffix}_{year}" for year in years]
     return [sum_strict(name, where="surveyed").alias(f"county_{name}") for name in names]
 
 
-def _with_factors(counties: DataFrame, suffix: str = "") -> DataFrame:
-    factors = _per_year("try_divide(h{year}, county_stock{at}) AS factor{at}", suffix)
+def _with_factors(
+    counties: DataFrame, suffix: str = "", years: Sequence[int] = CENSUS_YEARS
+) -> DataFrame:
+    factors = _per_year("try_divide(h{year}, county_stock{at}) AS factor{at}", suffix, years)
     return counties.select("*", *factors)
 
 
@@ -129,13 +138,15 @@ def _county_factors(stocks: DataFrame, totals: DataFrame) -> DataFrame:
     return _with_factors(stocks.groupBy("fips").agg(*_county_stocks()).join(totals, "fips", "left"))
 
 
-def _with_people_rates(counties: DataFrame, suffix: str) -> DataFrame:
+def _with_people_rates(
+    counties: DataFrame, suffix: str, estimated: Sequence[int], base_year: int
+) -> DataFrame:
     """Add the people per unit of ``stock * pphu``, before and after raking to the county."""
-    counties = counties.withColumn("county_pphu", safe_ratio(f"p{BASE_YEAR}", f"h{BASE_YEAR}"))
+    counties = counties.withColumn("county_pphu", safe_ratio(f"p{base_year}", f"h{base_year}"))
     for step in (
         "factor{at} * try_divide(try_divide(p{year}, h{year}), county_pphu) AS seed_rate{at}",
         "seed_rate{at} * try_divide(p{year}, seed_rate{at} * county_weight{at}) AS raked_rate{at}",
         "raked_rate{at} * county_weight{at} AS county_population{at}",
     ):
-        counties = counties.select("*", *_per_year(step, suffix, PAST_YEARS))
-    return counties.withColumn(f"county_population{suffix}_{BASE_YEAR}", F.col("county_count"))
+        counties = counties.select("*", *_per_year(step, suffix, estimated))
+    return counties.withColumn(f"county_population{suffix}_{base_year}", F.col("county_count"))

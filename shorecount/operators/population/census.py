@@ -1,10 +1,13 @@
 """The base-year count of each block group, and the counted totals of each county."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.domain import BASE_YEAR, CENSUS_VARIABLES, CENSUS_YEARS, TOTAL_COLUMNS
 from shorecount.functions.numeric import safe_ratio
+from shorecount.functions.templates import for_each
 from shorecount.operators.tables.joins import join_parent
 from shorecount.operators.tables.reshape import LongTable, to_long, to_wide
 
@@ -44,14 +47,31 @@ def totals_by_year(totals: DataFrame, *keep: str) -> DataFrame:
     return rows.select("fips", "year", "housing", "population", *keep)
 
 
+def totals_from_rows(rows: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The reverse of ``totals_by_year``, for any years.
+
+    A null total counts as 0, and a year without a row is null. Rows that disagree stop the job.
+    """
+    low, high = (end + "(nvl({name}, 0)) FILTER (WHERE year = {year})" for end in ("min", "max"))
+    stop = "raise_error(concat('conflicting totals for county ', fips))"
+    totals = for_each(
+        f"if({low} != {high}, {stop}, {low}) AS {{name[0]}}{{year}}",
+        name=[name for name in ("housing", "population") for _ in years],
+        year=[*years, *years],
+    )
+    return rows.groupBy("fips").agg(*totals)
+
+
 def parent_household_size(totals: DataFrame) -> DataFrame:
     """Persons per housing unit of each county and census, group quarters included."""
     return totals_by_year(totals).withColumn("pphu", safe_ratio("population", "housing"))
 
 
-def relative_household_size(census: DataFrame, totals: DataFrame) -> DataFrame:
+def relative_household_size(
+    census: DataFrame, totals: DataFrame, base_year: int = BASE_YEAR
+) -> DataFrame:
     """Each block group's persons per housing unit as a ratio to its county's in the base year."""
-    county_size = safe_ratio(f"p{BASE_YEAR}", f"h{BASE_YEAR}").alias("county_pphu")
+    county_size = safe_ratio(f"p{base_year}", f"h{base_year}").alias("county_pphu")
     sizes = join_parent(household_size(census), totals.select("fips", county_size), ["fips"])
     return sizes.select(
         "geoid", "fips", "pphu", "county_pphu", safe_ratio("pphu", "county_pphu").alias("ratio")

@@ -1,5 +1,7 @@
 """Surveyed homes by the decade in which they were built."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,24 @@ def survey_units(survey: DataFrame, margins: bool = False) -> DataFrame:
     return to_wide(long_survey(survey, margins))
 
 
-def with_stock(homes: DataFrame, built: str = POINT_ESTIMATE, name: str = "stock") -> DataFrame:
+def vintage_before(year: int) -> str:
+    """The label of the vintage that first counts in a census year."""
+    return f"a{year - 1}"
+
+
+def with_stock(
+    homes: DataFrame,
+    built: str = POINT_ESTIMATE,
+    name: str = "stock",
+    years: Sequence[int] = CENSUS_YEARS,
+) -> DataFrame:
     """Add ``<name>_<year>``: the homes of today that already stood at each census.
 
     One unknown vintage leaves the stock of its own and every later census unknown.
     """
     stocks = [
-        f"{sum_of(built, vintage=COUNTED_VINTAGES[:count])} AS {name}_{year}"
-        for count, year in enumerate(CENSUS_YEARS, start=1)
+        f"{sum_of(built, vintage=map(vintage_before, years[:count]))} AS {name}_{year}"
+        for count, year in enumerate(years, start=1)
     ]
     return homes.selectExpr("*", *stocks)
 

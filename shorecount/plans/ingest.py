@@ -37,7 +37,7 @@ def load_records(
     inputs: Inputs, output: str, columns: responses.Columns = responses.PRODUCTS
 ) -> DataFrame:
     """Read each block group's latest delivery of some products, and quarantine bad responses."""
-    checked = checkpoint(_check_products(inputs, columns))
+    checked = checkpoint(_check_products(inputs.read("responses"), columns))
     report(responses.unusable_responses(checked), output, "quarantine")
     return responses.latest_records(checked)
 
@@ -56,7 +56,7 @@ def append_deliveries(inputs: Inputs, output: str, strict: bool = False) -> Data
     """
     requested = inputs.read("responses").select(F.concat("state_code", "county_code"))
     counties = listed_counties(inputs).select("fips").union(requested).distinct()
-    checked = _load_answers(inputs, output, responses.PRODUCTS, counties, strict)
+    checked = load_answers(inputs.read("responses"), output, responses.PRODUCTS, counties, strict)
     values = responses.appended_rows(responses.latest_records(checked))
     return publish(values, f"{output}/delivered_values")
 
@@ -78,7 +78,7 @@ def extract_variables(
     if not columns:
         raise SetupError("choose at least one column to extract")
     counties = listed_counties(inputs)
-    checked = _load_answers(inputs, output, columns, counties, strict)
+    checked = load_answers(inputs.read("responses"), output, columns, counties, strict)
     values = in_counties(responses.latest_values(checked, columns), counties)
     return publish(values, f"{output}/extract")
 
@@ -97,19 +97,26 @@ def refetch_plan(inputs: Inputs, output: str) -> DataFrame:
     return publish(requests, f"{output}/open_requests")
 
 
-def _check_products(inputs: Inputs, columns: responses.Columns) -> DataFrame:
-    fetched = inputs.read("responses").where(F.col("product").isin(*columns))
-    return responses.check_responses(fetched, columns)
-
-
-def _load_answers(
-    inputs: Inputs, output: str, columns: responses.Columns, counties: DataFrame, strict: bool
+def load_answers(
+    fetched: DataFrame,
+    output: str,
+    columns: responses.Columns,
+    counties: DataFrame,
+    strict: bool,
+    geography: str = "block group",
 ) -> DataFrame:
     """Parse each response once, and stop on or report what is unusable or unanswered."""
-    checked = stored(_check_products(inputs, columns), "responses")
+    checked = stored(_check_products(fetched, columns, geography), "responses")
     unanswered = responses.open_requests(checked, counties, columns)
     if strict:
         require_answers(unanswered)
     report(unanswered, output, "unanswered_requests")
     report(responses.unusable_responses(checked), output, "quarantine")
     return checked
+
+
+def _check_products(
+    fetched: DataFrame, columns: responses.Columns, geography: str = "block group"
+) -> DataFrame:
+    wanted = fetched.where(F.col("product").isin(*columns))
+    return responses.check_responses(wanted, columns, geography)

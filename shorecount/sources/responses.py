@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.domain import CENSUS_VARIABLES, SURVEY_VARIABLES
+from shorecount.domain import CENSUS_VARIABLES, GEOGRAPHY, SURVEY_VARIABLES
 from shorecount.functions.codes import join_codes, parent_key
 from shorecount.functions.templates import array_of, for_each, literal
 from shorecount.functions.text import parse_numbers, parsed_once
@@ -19,9 +19,6 @@ from shorecount.operators.tables.reshape import to_long, union_all
 # The value columns wanted of each product, as its responses name them.
 Columns = Mapping[str, Collection[str]]
 
-# The columns that make up a geoid, and the width of each.
-GEOGRAPHY = {"state": 2, "county": 3, "tract": 6, "block group": 1}
-
 # The value columns that each product must have, and their names in a block-group table.
 PRODUCTS = {
     "decennial": CENSUS_VARIABLES,
@@ -48,25 +45,32 @@ def survey_columns(variables: Collection[str]) -> list[str]:
     return [variable + suffix for variable in variables for suffix in "EM"]
 
 
-def check_responses(responses: DataFrame, columns: Columns = PRODUCTS) -> DataFrame:
+def check_responses(
+    responses: DataFrame, columns: Columns = PRODUCTS, geography: str = "block group"
+) -> DataFrame:
     """Add each response's ``fips`` and ``verdict``: failed, malformed, incomplete or usable.
 
     A usable response has its product's ``columns``. It trades its ``body`` for ``rows`` of geoid
     and those values, and their number, ``data_rows``. The others keep the body, for the quarantine.
+    One that has the codes of smaller areas than ``geography`` is ``mismatched``.
     """
+    depth = list(GEOGRAPHY).index(geography) + 1
+    areas, smaller = list(GEOGRAPHY)[:depth], map(literal, list(GEOGRAPHY)[depth:])
     flat = F.when((F.col("http_status") == 200) & F.col("body").rlike(_FLAT_TABLE), F.col("body"))
     table = F.from_json(flat, "array<array<string>>", _STRICT_JSON)
-    needed = _of_product({product: [*GEOGRAPHY, *names] for product, names in columns.items()})
-    verdict = """
+    needed = _of_product({product: [*areas, *names] for product, names in columns.items()})
+    verdict = f"""
         CASE WHEN NOT http_status <=> 200 THEN 'failed'
              WHEN parsed IS NULL OR exists(parsed, row -> size(row) != size(header))
                  THEN 'malformed'
+             WHEN arrays_overlap(header, array({", ".join(smaller)})) THEN 'mismatched'
              WHEN forall(needed, name -> size(filter(header, title -> title = name)) = 1)
                  THEN 'usable'
              ELSE 'incomplete' END
     """
     positions = F.expr("transform(needed, name -> int(array_position(header, name)) - 1)")
     usable, after_header = F.col("verdict") == "usable", F.slice("parsed", 2, F.size("parsed"))
+    rows = F.transform(after_header, lambda row: _read_row(row, areas))
     return (
         responses.withColumn("parsed", parsed_once(table))
         .withColumns({"header": F.get("parsed", 0), "needed": needed})
@@ -77,7 +81,7 @@ def check_responses(responses: DataFrame, columns: Columns = PRODUCTS) -> DataFr
                 "body": F.when(~usable, F.col("body")),
                 "fips": F.concat("state_code", "county_code"),
                 "data_rows": F.when(usable, F.size("parsed") - 1),
-                "rows": F.when(usable, F.transform(after_header, _read_row)),
+                "rows": F.when(usable, rows),
             }
         )
         .drop("parsed", "header", "needed", "positions")
@@ -91,11 +95,11 @@ def _of_product(columns: Columns) -> Column:
     return F.try_element_at(by_product, F.col("product"))
 
 
-def _read_row(row: Column) -> Column:
+def _read_row(row: Column, areas: list[str]) -> Column:
     """A data row's ``geoid`` and ``entries``. Placeholders, which are negative, become null."""
     positions = F.col("positions")
-    codes = [(row[positions[at]], width) for at, width in enumerate(GEOGRAPHY.values())]
-    value_positions = F.slice(positions, len(GEOGRAPHY) + 1, F.size(positions))
+    codes = [(row[positions[at]], GEOGRAPHY[area]) for at, area in enumerate(areas)]
+    value_positions = F.slice(positions, len(areas) + 1, F.size(positions))
     entries = parse_numbers(F.transform(value_positions, lambda position: row[position]), lowest=0)
     return F.struct(join_codes(*codes).alias("geoid"), entries.alias("entries"))
 
