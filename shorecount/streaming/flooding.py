@@ -16,10 +16,13 @@ from shorecount.streaming.runner import Pace, run, touched_groups
 _FIRST_LISTED = formulas("first_{level}", level=WATER_LEVELS_FT)
 _CELL_SCHEMA = "cell_id bigint, fips string, area double, population double"
 
+# Grids are numbered area by area, so runs of ids share a bucket and a county's sheet touches few.
+_BY_RUN_OF_IDS = ["cell_id DIV 8192"]
+
 
 def grid_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The grid as it was when the stream first ran, stored so that cells can be looked up by id."""
-    return KeyedTable(spark, f"{folder}/grid", _CELL_SCHEMA, ["cell_id"], ["cell_id"])
+    return KeyedTable(spark, f"{folder}/grid", _CELL_SCHEMA, ["cell_id"], _BY_RUN_OF_IDS)
 
 
 def listed_cells_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -8,8 +8,9 @@ import pytest
 
 from shorecount.queries import ingest_sql, streams_sql
 from shorecount.sources.inputs import Inputs
+from shorecount.sources.keyed import BUCKETS_SETTING
 from shorecount.streaming import deliveries
-from shorecount.streaming.flooding import stream_flooded_population
+from shorecount.streaming.flooding import grid_table, stream_flooded_population
 from shorecount.streaming.progress import stream_fetch_progress
 from shorecount.streaming.runner import Pace
 from tests.builders import SURVEY_HEADER
@@ -76,3 +77,14 @@ def test_saved_response_files_can_be_streamed(spark, tmp_path):
         (tmp_path / f"survey_01_{county}.json").write_text(json.dumps(body, indent=1))
         stored = deliveries.stream_survey(inputs, str(tmp_path))
     assert_same_rows(stored.select("fips", "estimate").distinct(), [("01001", 5), ("01002", 7)])
+
+
+def test_the_sheet_of_one_county_opens_a_small_share_of_the_grid(spark, settings, tmp_path):
+    settings({BUCKETS_SETTING: "16"})
+    cells = spark.range(400_000).selectExpr(
+        "id AS cell_id", "string(id DIV 3000) AS fips", "1D AS area", "1D AS population"
+    )
+    grid = grid_table(spark, str(tmp_path))
+    grid.upsert(cells)
+    opened = grid.read(near=cells.where("fips = '51'").select("cell_id"))
+    assert opened.where("fips = '51'").count() == 3000 and opened.count() < 400_000 / 4
