@@ -10,11 +10,24 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shorecount.domain import WATER_LEVELS_FT
 from shorecount.errors import JobError, SetupError
-from shorecount.plans import exposure, ingest, national, population, revision, updates
+from shorecount.plans import (
+    boundaries,
+    exposure,
+    grid,
+    ingest,
+    national,
+    population,
+    release,
+    retreat,
+    revision,
+    updates,
+)
 from shorecount.queries import audits, flooding, learning, steps
 from shorecount.queries import ingest as ingest_queries
 from shorecount.queries import population as population_queries
+from shorecount.releases import SMALL_AREAS
 from shorecount.session import build_session
 from shorecount.sources.inputs import SCHEMAS, Inputs
 from shorecount.sources.store import publish
@@ -44,6 +57,12 @@ def _scenarios(text: str) -> dict[int, int]:
     return {int(year): int(feet) for year, feet in (pair.split("=") for pair in text.split(","))}
 
 
+def _vintages(text: str) -> dict[str, int]:
+    if not re.fullmatch(r"\w+=\d+(,\w+=\d+)*", text):
+        raise argparse.ArgumentTypeError("expected VARIABLE=YEAR pairs, as in B25034_002=2020")
+    return {code: int(year) for code, year in (pair.split("=") for pair in text.split(","))}
+
+
 def _location(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in SCHEMAS:
@@ -65,10 +84,26 @@ _COLUMNS = {
     "--decennial": {"nargs": "+", "metavar": "COLUMN", "help": "census columns, as in P0010001"},
     "--survey": {"nargs": "+", "metavar": "COLUMN", "help": "survey columns, as in B25034_002E"},
 }
+_RELEASE = {
+    "--geography": {"choices": SMALL_AREAS, "help": "the areas that the responses are for"},
+    "--vintages": {"type": _vintages, "help": "survey variables and the years they count from"},
+    "--census-years": {"type": int, "nargs": "+", "metavar": "YEAR", "help": "years to publish"},
+    "--base-year": {"type": int, "help": "the census that the responses hold"},
+    "--census-variables": {
+        "nargs": 3,
+        "metavar": ("HOMES", "PEOPLE", "GROUP_QUARTERS"),
+        "help": "the columns of that census",
+    },
+}
+_BORROW = {"--borrow-tides": {"action": "store_true", "help": "use the nearest known tide"}}
+_BUCKETS = {"--buckets": {"type": int, "help": "how many tasks can work on the grid at once"}}
+_LEVEL = {"--level-ft": {"type": int, "choices": WATER_LEVELS_FT, "help": "feet of rise"}}
+_ROOM = {"--room-share": {"type": float, "help": "newcomers per resident who stays dry"}}
+_ZONE = {"--zone-m": {"type": float, "help": "top of the low coastal zone"}}
 _HEIGHTS = {
     "--rise-m": {"type": float, "help": "sea level rise"},
     "--flood-m": {"type": float, "help": "height of the 100-year flood above high water"},
-    "--zone-m": {"type": float, "help": "top of the low coastal zone"},
+    **_ZONE,
 }
 _TILE = {"--tile-m": {"type": _metres, "help": "side of the tiles that tasks measure"}}
 _CELL = {"--cell-m": {"type": _metres, "help": "side of a grid square"}}
@@ -82,6 +117,9 @@ _NAME = {"name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of
 JOBS = {
     "national-backcast": (national.national_backcast, _STRICT),
     "national-backcast-upper": (national.national_backcast_upper, _STRICT),
+    "release-backcast": (release.release_backcast, _RELEASE | _STRICT),
+    "reconcile-survey": (population.reconcile_survey, {}),
+    "move-counts": (boundaries.move_counts, _TILE),
     "population-series": (population.population_series, {}),
     "population-grid": (population.population_grid, {}),
     "upper-homes": (population.upper_homes, {}),
@@ -95,7 +133,12 @@ JOBS = {
     "refresh-backcast": (updates.refresh_backcast, {}),
     "revise-backcast": (revision.revise_backcast, {}),
     "coast-exposure": (exposure.coast_exposure, _SCENARIOS),
-    "exposure-report": (exposure.exposure_report, _SCENARIOS),
+    "exposure-report": (exposure.exposure_report, _SCENARIOS | _BORROW),
+    "escape-detours": (exposure.escape_detours, _LEVEL | _ZONE),
+    "retreat-projection": (retreat.retreat_projection, _SCENARIOS | _ROOM),
+    "bucket-grid": (grid.bucket_grid, _BUCKETS),
+    "bucket-layers": (grid.bucket_layers, {}),
+    "fill-elevations": (grid.fill_elevations, {}),
     "model-comparison": (exposure.model_comparison, _HEIGHTS),
     "grid-dry-land": (exposure.grid_dry_land, {}),
     "overlay-dry-land": (exposure.overlay_dry_land, _TILE),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shorecount.operators.flooding import layers
-from shorecount.operators.population import audits, validation
+from shorecount.operators.population import audits, bootstrap, validation
 from shorecount.operators.population.backcast import by_year, housing_backcast
 from shorecount.operators.population.census import totals_by_year
 from shorecount.operators.population.vintages import survey_units
@@ -20,6 +20,13 @@ def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.holdout_errors(stored_backcast(inputs), inputs.read("observed_counts"))
 
 
+def holdout_error_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The back-cast's hold-out errors with 90% intervals, per census in each state and overall."""
+    inputs = Inputs(spark, data_dir)
+    pairs = validation.holdout_pairs(stored_backcast(inputs), inputs.read("observed_counts"))
+    return bootstrap.error_intervals(pairs)
+
+
 def housing_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the back-cast homes against past block-group counts, per county and census."""
     inputs = Inputs(spark, data_dir)

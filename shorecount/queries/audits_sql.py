@@ -159,3 +159,18 @@ linked AS (
 SELECT state_code, year, count(*) AS units, coalesce(pairs, 0) AS links,
        if(sum(z * z) >= 1e-12, count(*) / pairs * products / sum(z * z), NULL) AS morans_i
 FROM centred LEFT JOIN linked USING (state_code, year) GROUP BY state_code, year, pairs, products"""
+
+# What ``holdout_error_intervals`` returns, but for the intervals.
+STATE_HOLDOUT_ERRORS = f"""
+WITH {backcast},
+pairs AS (
+    SELECT unnest([geoid[:2], 'all']) AS fips, geoid[:11] AS tract, year,
+           b.population AS estimated, o.population AS observed
+    FROM backcast b JOIN observed_counts o USING (geoid, year)
+    WHERE b.population - o.population IS NOT NULL
+), {_errors}
+SELECT fips AS state_code, year, unnest(['mean_error', 'rmse', 'mape']) AS metric, pairs, tracts,
+       unnest([mean_error, rmse, mape]) AS value
+FROM error_summary
+JOIN (SELECT fips, year, count(DISTINCT tract) AS tracts FROM pairs GROUP BY ALL) USING (fips, year)
+"""

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shorecount.domain import PLANNING_LEVEL_FT
 from shorecount.operators.flooding import connectivity, elevation, exposure, layers, timeline
-from shorecount.operators.population.backcast import backcast
+from shorecount.operators.flooding.filling import filled_elevations, filling_errors
 from shorecount.operators.population.projection import project
 from shorecount.operators.population.vintages import survey_units
 from shorecount.operators.spatial.overlay import overlay
 from shorecount.plans import exposure as jobs
+from shorecount.plans import grid, retreat
 from shorecount.plans.exposure import gridded_land, measured_land, peopled_land, tidal_land
-from shorecount.plans.population import stored_totals, units_of_counties
+from shorecount.plans.population import coastal_backcast
 from shorecount.session import checkpoint, fresh_folder
 from shorecount.sources.inputs import Inputs
 
@@ -96,7 +98,7 @@ def exposure_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed people per county, on the population projected for each scenario year."""
     inputs = Inputs(spark, data_dir)
     shore = checkpoint(tidal_land(inputs).drop("dry_cells", "dry_people"))
-    projections = project(_coastal_backcast(inputs, shore), inputs.read("future_controls"))
+    projections = project(coastal_backcast(inputs, shore), inputs.read("future_controls"))
     return timeline.projected_exposure(shore, projections)
 
 
@@ -105,7 +107,7 @@ def exposure_historical(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     shore = exposure.with_tide(measured_land(inputs), inputs.read("tides"))
     shore = checkpoint(shore.drop("dry_cells", "dry_people"))
-    return timeline.historical_exposure(shore, _coastal_backcast(inputs, shore))
+    return timeline.historical_exposure(shore, coastal_backcast(inputs, shore))
 
 
 def exposure_onset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,10 +210,40 @@ def sea_reach_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     return connectivity.sea_reach(inputs.read("cells"), inputs.read("flooded"))
 
 
-def _coastal_backcast(inputs: Inputs, shore: DataFrame) -> DataFrame:
-    """The back-cast of just the counties that have a shore; counties don't affect each other."""
-    counties = checkpoint(shore.select("fips").distinct())
-    return backcast(units_of_counties(inputs, counties), stored_totals(inputs))
+def bucketed_dry_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``dry_land_area`` of the grid and its layers, once stored in matching buckets."""
+    inputs, output = Inputs(spark, data_dir), fresh_folder(spark, "bucketed_grid")
+    grid.bucket_grid(inputs, output)
+    return layers.dry_land_area(gridded_land(grid.on_bucketed_grid(inputs, output)))
+
+
+def escape_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much farther each dry cell lies from high ground once 3 ft of rise floods its routes."""
+    inputs = Inputs(spark, data_dir)
+    return connectivity.escape_detours(inputs.read("cells"), inputs.read("flooded"))
+
+
+def nearest_tides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each block group's own or nearest highest tide, and the people whom it reaches at 3 ft."""
+    land = jobs.land_with_nearest_tide(Inputs(spark, data_dir))
+    return exposure.with_exposure(layers.at_each_level(land, [PLANNING_LEVEL_FT])).select(
+        "geoid", "fips", "tide_ft", "filled", "source_fips", "distance_m", "direct"
+    )
+
+
+def fill_elevation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell without an elevation, with the one that its surroundings imply and its tier."""
+    return filled_elevations(Inputs(spark, data_dir).read("cells"))
+
+
+def elevation_fill_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of filled elevations against measured ones that were held out, by size of gap."""
+    return filling_errors(Inputs(spark, data_dir).read("cells"))
+
+
+def retreat_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published projection after inundated people have moved to the nearest room."""
+    return retreat.retreat_projection(Inputs(spark, data_dir), fresh_folder(spark, "retreat"))
 
 
 def _by_level(spark: SparkSession, data_dir: str) -> DataFrame:

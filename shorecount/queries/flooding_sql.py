@@ -102,8 +102,7 @@ FROM (SELECT *, unnest(['county', 'state', 'nation']) AS area_type,
       WHERE inundated + direct + indirect IS NOT NULL)
 GROUP BY ALL"""
 
-EXPOSURE_PROJECTED = f"""
-WITH {losses}, {projection},
+scenario_people = f"""{losses}, {projection},
 people AS (
     SELECT geoid, 2010 AS year, population FROM counts
     UNION ALL
@@ -112,7 +111,22 @@ people AS (
         0.8 * max(population) FILTER (year = 2080) + 0.2 * max(population) FILTER (year = 2090),
         max(population) FILTER (year = 2100)])
     FROM projection GROUP BY geoid
+)"""
+
+# What ``retreat_projection`` starts from: its first columns, and each block group's centre.
+DISPLACEMENT = f"""
+WITH {scenario_people},
+centres AS (
+    SELECT geoid, avg(grid_x) / 10 AS x_km, avg(grid_y) / 10 AS y_km FROM cells GROUP BY ALL
 )
+SELECT geoid, fips, year, population, greatest(population * loss, 0) AS displaced,
+       greatest(0.25 * (population - displaced), 0) AS room, x_km, y_km
+FROM losses JOIN scenarios USING (level_ft) JOIN people USING (geoid, year)
+JOIN centres USING (geoid)
+WHERE population * loss IS NOT NULL"""
+
+EXPOSURE_PROJECTED = f"""
+WITH {scenario_people}
 SELECT fips, year, level_ft, sum(population) AS population, {_tier_sums}
 FROM (SELECT fips, year, level_ft, {_tiers}
       FROM tidal JOIN scenarios USING (level_ft) LEFT JOIN people USING (geoid, year))
@@ -232,3 +246,28 @@ nearest AS (
 SELECT fips, coalesce(distance, 11)::INTEGER AS band, count(*) AS cell_count, sum(people) AS people
 FROM land_cells LEFT JOIN nearest USING (grid_x, grid_y)
 WHERE cell_id NOT IN (SELECT cell_id FROM wet) GROUP BY ALL"""
+
+NEAREST_TIDES = f"""
+WITH {losses}, {counts},
+runs AS (
+    SELECT geoid, fips, tide_ft, grid_y, min(grid_x)::BIGINT AS west, max(grid_x)::BIGINT AS east
+    FROM (SELECT *, grid_x - row_number() OVER (PARTITION BY geoid, grid_y ORDER BY grid_x) AS run
+          FROM land_cells LEFT JOIN tides USING (fips))
+    GROUP BY geoid, fips, tide_ft, grid_y, run
+),
+nearest AS (
+    SELECT a.geoid,
+           min({{'squared': pow(greatest(a.west - b.east, b.west - a.east, 0), 2)
+                                + pow(a.grid_y::BIGINT - b.grid_y, 2),
+                 'fips': b.fips, 'tide_ft': b.tide_ft}}) AS gauge
+    FROM runs a, runs b WHERE a.tide_ft IS NULL AND b.tide_ft IS NOT NULL GROUP BY ALL
+    UNION
+    SELECT geoid, {{'squared': 0, 'fips': fips, 'tide_ft': tide_ft}}
+    FROM runs WHERE tide_ft IS NOT NULL
+)
+SELECT u.geoid, u.fips, gauge.tide_ft AS tide_ft, coalesce(gauge.squared > 0, false) AS filled,
+       gauge.fips AS source_fips, 100 * sqrt(gauge.squared) AS distance_m,
+       population * loss AS direct
+FROM (SELECT DISTINCT geoid, fips FROM land_cells) u
+LEFT JOIN nearest USING (geoid) LEFT JOIN counts USING (geoid)
+LEFT JOIN losses l ON l.geoid = u.geoid AND l.level_ft = 3 + gauge.tide_ft"""

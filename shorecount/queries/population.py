@@ -50,6 +50,12 @@ def backcast_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision.revise_backcast(Inputs(spark, data_dir), output)
 
 
+def reconcile_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published homes by vintage that lie nearest the survey and meet the county's count."""
+    output = fresh_folder(spark, "reconciled_survey")
+    return population.reconcile_survey(Inputs(spark, data_dir), output)
+
+
 def population_backcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people lived in each block group at every census from 1940 to 2010."""
     return backcast.by_year(stored_backcast(Inputs(spark, data_dir)), "population")

@@ -50,6 +50,7 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             BUCKETS_SETTING: "3",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
@@ -74,6 +75,19 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def final_plan(capsys):
+    """Run a query and return the physical plan that it ended up with."""
+
+    def explain(rows):
+        rows.collect()
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explain
+
+
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

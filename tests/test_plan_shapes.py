@@ -24,17 +24,6 @@ AS_IF_HUGE = {
 }
 
 
-@pytest.fixture
-def final_plan(capsys):
-    def explain(rows):
-        rows.collect()
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explain
-
-
 def test_backcast_reads_each_table_once_and_shuffles_wide_rows_once(spark, tiny_dir, final_plan):
     plan = final_plan(population.population_backcast(spark, tiny_dir))
     assert plan.count("FileScan") == 3

@@ -63,6 +63,8 @@ STATEMENTS = {
     flooding.exposure_report: flooding_sql.EXPOSURE_REPORT,
     flooding.exposure_model_comparison: flooding_sql.EXPOSURE_MODEL_COMPARISON,
     flooding.dry_land_area: flooding_sql.DRY_LAND_AREA,
+    flooding.bucketed_dry_land: flooding_sql.DRY_LAND_AREA,
+    flooding.nearest_tides: flooding_sql.NEAREST_TIDES,
     flooding.land_loss: flooding_sql.LAND_LOSS,
     flooding.exposure_inundated: flooding_sql.EXPOSURE_INUNDATED,
     flooding.exposure_direct: flooding_sql.EXPOSURE_DIRECT,
