@@ -28,8 +28,10 @@ _FILLED_SCHEMA = "grid_x int, grid_y int, filled double"
 _POSITION = ["grid_x", "grid_y"]
 _SPOT = [*TILE, "spot"]
 
-# The largest error of a solve within one task.
-_TASK_ERROR = 1e-9
+_WHOLE_GAP_ERROR = 1e-9
+
+# A tile is solved to this share of the change at which the rounds end.
+_TILE_ERROR = 0.1
 
 # Filled values are rounded to this many decimals, so that a mean of exactly 0.5 is just that.
 _DECIMALS = 7
@@ -42,7 +44,7 @@ class Solver:
     """How large a gap one task solves, and how and to what error larger ones are solved."""
 
     cells_per_task: int = 500_000
-    tiling: Tiling = Tiling(side=512, halo=64)
+    tiling: Tiling = Tiling(side=256, halo=48)
     tolerance: float = 1e-4
     most_rounds: int = 1000
 
@@ -110,12 +112,15 @@ def _by_gap(borders: DataFrame) -> DataFrame:
 
 
 def _solve_whole(cells: pa.Table) -> pa.Table:
-    return _filled(cells, _solve(cells, cells["load"].to_numpy()))
+    return _filled(cells, _solve(cells, cells["load"].to_numpy(), _WHOLE_GAP_ERROR))
 
 
-def _solve(cells: pa.Table, load: np.ndarray) -> np.ndarray:
-    equations = Laplacian.on_cells(*_positions(cells), cells["neighbours"].to_numpy())
-    return equations.solve(load, _TASK_ERROR / equations.sensitivity())
+def _solve(cells: pa.Table, load: np.ndarray, error: float) -> np.ndarray:
+    x, y = _positions(cells)
+    order, values = np.lexsort((y, x)), np.empty(len(x))
+    equations = Laplacian(x[order], y[order], cells["neighbours"].to_numpy()[order])
+    values[order] = equations.solve(load[order], error / equations.sensitivity())
+    return values
 
 
 def _positions(cells: pa.Table) -> list[np.ndarray]:
@@ -133,12 +138,12 @@ def _solve_in_tiles(equations: DataFrame, solver: Solver) -> DataFrame:
     # An error is passed from ring to ring until it meets the border. Adding 1 in every round counts
     # those passes, and so bounds the error that is left per unit of a round's largest change.
     passes = _settle(tiles.withColumn("load", F.lit(0.0)), solver, added=1.0, change=0.5)
-    sensitivity = 2 * passes.agg(F.expr("nvl(max(value), 1)")).first()[0]
-    rings = _settle(tiles, solver, added=0.0, change=solver.tolerance / sensitivity)
+    change = solver.tolerance / (3 * passes.agg(F.expr("nvl(max(value), 1)")).first()[0])
+    rings = _settle(tiles, solver, added=0.0, change=change)
 
     def own_cells(tile: pa.Table, ring: pa.Table) -> pa.Table:
         own = tile.filter(tiling.depth(tile["spot"].to_numpy()) >= tiling.halo)
-        return _filled(own, _solve_tile(tile, ring, tiling)[own["spot"].to_numpy()])
+        return _filled(own, _solve_tile(tile, ring, tiling, change)[own["spot"].to_numpy()])
 
     both = tiles.groupBy(*TILE).cogroup(rings.groupBy(*TILE))
     return both.applyInArrow(own_cells, _FILLED_SCHEMA)
@@ -148,7 +153,7 @@ def _settle(tiles: DataFrame, solver: Solver, added: float, change: float) -> Da
     """The ``value`` on the rings that a round, plus ``added``, moves by at most ``change``."""
 
     def hand_over(key: tuple, tile: pa.Table, ring: pa.Table) -> pa.Table:
-        values = _solve_tile(tile, ring, solver.tiling) + added
+        values = _solve_tile(tile, ring, solver.tiling, change) + added
         return solver.tiling.handed_over(tuple(at.as_py() for at in key), values, "result")
 
     history = f"{SPOT_SCHEMA}, results array<double>, changes array<double>, value double"
@@ -184,14 +189,14 @@ def _blend(products: np.ndarray) -> list[float]:
     return (shares / shares.sum()).tolist()
 
 
-def _solve_tile(tile: pa.Table, ring: pa.Table, tiling: Tiling) -> np.ndarray:
+def _solve_tile(tile: pa.Table, ring: pa.Table, tiling: Tiling, change: float) -> np.ndarray:
     """The values of a tile's square by spot, given those on its ring; NaN where there is no gap."""
     values, spots = np.full(tiling.width**2, np.nan), tile["spot"].to_numpy()
     depth = tiling.depth(spots)
     if depth.max(initial=0) >= tiling.halo:
         values[spots] = 0
         values[ring["spot"].to_numpy()] = ring["value"].to_numpy()
-        one, other = touching(*_positions(tile))
-        load = tile["load"].to_numpy() + np.bincount(one, values[spots[other]], len(spots))
-        values[spots[depth > 0]] = _solve(tile.filter(depth > 0), load[depth > 0])
+        inner, beside = depth > 0, touching(*_positions(tile))
+        load = tile["load"].to_numpy() + values[spots[beside]].sum(axis=0, where=beside >= 0)
+        values[spots[inner]] = _solve(tile.filter(inner), load[inner], _TILE_ERROR * change)
     return values

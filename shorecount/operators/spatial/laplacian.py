@@ -12,31 +12,30 @@ _WELL_HELD = 0.6
 
 
 class Laplacian:
-    """``diagonal * value - (the weighted sum of linked values)``, for each of a set of cells.
+    """``diagonal * value - (the weighted sum of touching values)``, for each of a set of cells.
 
     It is solved by conjugate gradients with a multigrid cycle over blocks of two by two cells,
-    which keeps the number of steps nearly independent of the width of a gap.
+    which keeps the number of steps nearly independent of the width of a gap. It is fastest if the
+    cells come in order of their positions.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, diagonal: np.ndarray, links: tuple) -> None:
-        self._diagonal = diagonal
-        self._one, self._other, self._weight = links
+    def __init__(
+        self, x: np.ndarray, y: np.ndarray, diagonal: np.ndarray, weights: np.ndarray | None = None
+    ) -> None:
+        """``weights`` are by side and cell, as in ``touching``, and are 1 by default."""
+        self._diagonal, self._beside = diagonal.astype(float), touching(x, y)
+        self._weights = (self._beside >= 0).astype(np.uint8) if weights is None else weights
         self._coarser = None
-        if np.any(self.linked_sum(np.ones(len(x))) > _WELL_HELD * diagonal):
+        if np.any(self._weights.sum(axis=0) > _WELL_HELD * diagonal):
             self._coarsen((x - x.min()) >> 1, (y - y.min()) >> 1)
 
-    @classmethod
-    def on_cells(cls, x: np.ndarray, y: np.ndarray, neighbours: np.ndarray) -> "Laplacian":
-        """The operator of unknown cells, given the number of all cells that touch each."""
-        one, other = touching(x, y)
-        return cls(x, y, neighbours.astype(float), (one, other, np.ones(len(one))))
-
     def __matmul__(self, values: np.ndarray) -> np.ndarray:
-        return self._diagonal * values - self.linked_sum(values)
-
-    def linked_sum(self, values: np.ndarray) -> np.ndarray:
-        """For each cell, the weighted sum of the values that it is linked to."""
-        return np.bincount(self._one, self._weight * values.take(self._other), len(values))
+        result, term = self._diagonal * values, np.empty_like(values)
+        for beside, weights in zip(self._beside, self._weights):
+            values.take(beside, out=term, mode="clip")
+            term *= weights
+            result -= term
+        return result
 
     def solve(self, load: np.ndarray, residual: float) -> np.ndarray:
         """Values that miss no equation by more than ``residual``."""
@@ -61,13 +60,10 @@ class Laplacian:
 
     def _coarsen(self, x: np.ndarray, y: np.ndarray) -> None:
         _, first, self._block = np.unique(x << 32 | y, return_index=True, return_inverse=True)
-        count, one, other = len(first), self._block[self._one], self._block[self._other]
-        inner = one == other
-        within = np.bincount(one[inner], self._weight[inner], count)
-        pairs, link = np.unique((one * count + other)[~inner], return_inverse=True)
-        links = (*np.divmod(pairs, count), np.bincount(link, self._weight[~inner]))
-        diagonal = np.bincount(self._block, self._diagonal) - within
-        self._coarser = Laplacian(x[first], y[first], diagonal, links)
+        inner = self._weights * (self._block[self._beside] == self._block)
+        diagonal = np.bincount(self._block, self._diagonal - inner.sum(axis=0))
+        weights = np.array([np.bincount(self._block, side) for side in self._weights - inner])
+        self._coarser = Laplacian(x[first], y[first], diagonal, weights)
 
     def _cycle(self, load: np.ndarray) -> np.ndarray:
         values = _DAMPING * load / self._diagonal
@@ -77,12 +73,12 @@ class Laplacian:
         return values + _DAMPING * (load - self @ values) / self._diagonal
 
 
-def touching(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of cells that share a side, each in both directions."""
-    pairs = []
-    for along, across in ((x, y), (y, x)):
+def touching(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """By side and cell, the number of the cell that lies there; -1 if none does."""
+    beside = np.full((4, len(x)), -1)
+    for (after, before), along, across in ((beside[:2], x, y), (beside[2:], y, x)):
         order = np.lexsort((along, across))
         adjoin = (np.diff(along[order]) == 1) & (np.diff(across[order]) == 0)
-        ends = np.stack([order[:-1][adjoin], order[1:][adjoin]])
-        pairs += [ends, ends[::-1]]
-    return tuple(np.concatenate(pairs, axis=1))
+        first, second = order[:-1][adjoin], order[1:][adjoin]
+        after[first], before[second] = second, first
+    return beside

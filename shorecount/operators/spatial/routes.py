@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shorecount.operators.spatial.halos import SPOT_SCHEMA, Tiling
 from shorecount.operators.spatial.tiles import TILE
+from shorecount.operators.tables.arrow import over_all_tasks
 from shorecount.session import stored
 
 _SHEET = [*TILE, "layer"]
@@ -64,8 +65,12 @@ def with_route_lengths(
 
 def _settled_rings(maps: DataFrame, solver: "_Solver") -> DataFrame:
     """The final ``length`` at each spot of each ring that has a route."""
+
+    def solved(sheets: DataFrame) -> DataFrame:
+        return over_all_tasks(sheets, *_SHEET).mapInArrow(solver.offers, _OFFER_SCHEMA)
+
     nothing = F.array().cast("array<struct<spot bigint, length double>>")
-    offers = maps.withColumn("ring", nothing).mapInArrow(solver.offers, _OFFER_SCHEMA)
+    offers = solved(maps.withColumn("ring", nothing))
     shorter = F.expr("NOT min(length) <=> min(length) FILTER (WHERE own) AS shorter")
     while True:
         rings = offers.groupBy(*_SHEET, "spot").agg(F.min("length").alias("length"), shorter)
@@ -75,8 +80,8 @@ def _settled_rings(maps: DataFrame, solver: "_Solver") -> DataFrame:
             return rings
         known = rings.join(due.distinct(), _SHEET).groupBy(*_SHEET)
         known = known.agg(F.collect_list(F.struct("spot", "length")).alias("ring"))
-        offers = maps.join(known, _SHEET).mapInArrow(solver.offers, _OFFER_SCHEMA)
-        offers = offers.unionByName(rings.drop("shorter").withColumn("own", F.lit(True)))
+        earlier = rings.drop("shorter").withColumn("own", F.lit(True))
+        offers = solved(maps.join(known, _SHEET)).unionByName(earlier)
 
 
 @dataclass(frozen=True)

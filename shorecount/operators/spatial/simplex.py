@@ -26,7 +26,9 @@ def cheapest_plan(
 
     # One more origin fills the spare capacity at no cost. A trace added to every supply rules out
     # flows of 0, with which the method could go round in circles.
-    costs = np.vstack([np.abs(origins[:, None] - destinations), np.zeros(len(taken))])
+    costs = np.zeros((len(sent) + 1, len(taken)))
+    for row, origin in zip(costs, origins):
+        row[:] = np.abs(origin - destinations)
     count, scale = len(costs), 2 * len(costs) + 1
     sent = [amount * scale + 1 for amount in (*sent, sum(taken) - sum(sent))]
     taken = [amount * scale for amount in taken]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shorecount.functions.templates import literal, sum_of
 from shorecount.operators.spatial.simplex import GRAIN, NOWHERE, cheapest_plan
-from shorecount.operators.tables.arrow import codes
+from shorecount.operators.tables.arrow import codes, over_all_tasks
 from shorecount.operators.tables.joins import attach_group_totals, join_parent
 from shorecount.operators.tables.quantiles import with_running_weight
 from shorecount.operators.tables.reshape import union_all
@@ -39,7 +39,11 @@ _WORTH_A_SWEEP = 5e-4
 # The angle between the seams of successive sweeps, which never repeats: the golden angle.
 _TURN = math.pi * (3 - math.sqrt(5))
 
-PLACES_PER_TASK = 3000
+# A task holds the distances between these, at most 128 MB.
+PLACES_PER_TASK = 8000
+
+# Neighbourhoods are planned many times over, so they are this much smaller than a task could hold.
+_PARTS_PER_TASK = 4
 
 
 def cheapest_moves(places: DataFrame, places_per_task: int = PLACES_PER_TASK) -> DataFrame:
@@ -57,7 +61,8 @@ def cheapest_moves(places: DataFrame, places_per_task: int = PLACES_PER_TASK) ->
     largest = places.agg(F.max(size)).first()[0] or 0
     if largest > places_per_task:
         levels = math.ceil(math.log2(largest / places_per_task) / _LEVEL_BITS)
-        plans.append(_by_levels(places.where(size > places_per_task), levels, places_per_task))
+        part = max(places_per_task // _PARTS_PER_TASK, 2)
+        plans.append(_by_levels(places.where(size > places_per_task), levels, part))
     moves = union_all(*plans).where("origin IS NOT NULL AND destination IS NOT NULL")
     return moves.selectExpr("group", *_ENDS, "amount", f"{_DISTANCE} AS distance")
 
@@ -77,7 +82,8 @@ def _as_end(end: str) -> list[str]:
 
 def _replan(moves: DataFrame) -> DataFrame:
     schema = moves.select(*_ROUTE, "amount").schema
-    return moves.groupBy("group", "part").applyInArrow(_replan_part, schema)
+    parts = over_all_tasks(moves, "group", "part").groupBy("group", "part")
+    return parts.applyInArrow(_replan_part, schema)
 
 
 def _replan_part(moves: pa.Table) -> pa.Table:

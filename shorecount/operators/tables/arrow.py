@@ -4,6 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out groups that are small but costly, which Spark would merge by their size in bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def matrix(batch: pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -54,7 +54,7 @@ def test_no_cycle_of_changes_shortens_a_larger_plan(room):
 
 
 def test_large_groups_are_planned_in_bounded_parts_and_nearly_as_short(spark, monkeypatch):
-    replan, most = transport._replan_part, 200
+    replan, most = transport._replan_part, 600
 
     def bounded(moves):
         if len(moves) > most:
