@@ -12,26 +12,25 @@ from pyspark.sql import functions as F
 from shorecount.llm.columns import let
 
 _SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 8
+_SAMPLES_PER_SLICE = 16
 _MOST_SLICES = 2**15
-_BOUND_BYTES = 512
+
+# Positions that agree in this many bytes share a slice.
+BOUND_BYTES = 256
 
 
 def slice_bounds(rows: DataFrame, position: Column) -> list[bytes]:
     """Sorted bounds that cut the binary ``position`` into a few slices per shuffle partition.
 
-    They come from a sample of fixed size. Any bounds give right results; these give even ones.
+    The rows are counted, so that a sample of fixed size comes back however many partitions they
+    have. Any bounds give right results; these give even ones.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, _MOST_SLICES)
-    sample = (
-        rows.select(F.substring(position, 1, _BOUND_BYTES).alias("bound"))
-        .withColumn("lot", F.xxhash64("bound"))
-        .orderBy("lot")
-        .take(slices * _SAMPLES_PER_SLICE)
-    )
-    ordered = sorted({bytes(row.bound) for row in sample})
-    return ordered[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    share = min(slices * _SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0)
+    sample = rows.sample(share, seed=0).select(F.substring(position, 1, BOUND_BYTES)).collect()
+    ordered = sorted(bytes(bound) for (bound,) in sample)
+    return sorted({ordered[len(ordered) * cut // slices] for cut in range(1, slices) if ordered})
 
 
 def slice_of(position: Column, bounds: Sequence[bytes]) -> Column:

@@ -2,18 +2,19 @@
 
 Written backwards, as ``com.example.www.``, a host is a prefix of all its subdomains, and all keys
 with one prefix form an interval of the sort order. Two such intervals are nested or disjoint, so a
-sweep over sorted rules and URLs can keep the active rules on a stack. The first sweep finds the
-ruled hosts that a URL lies under, and the second the rules of each of them that fit its path.
+sweep over sorted rules and URLs can keep the active rules on a stack. Only its top is ever needed:
+the first sweep finds the longest ruled host that a URL lies under, and the second, for that host
+and each domain above it, the longest rule that fits the URL's path.
 
 Neither side is broadcast, so the rules may be as many as the URLs. A salt follows each URL's key,
 which spreads a busy host or a much repeated URL over as many slices as its share calls for.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shorecount.llm.columns import ascii_lower, or_empty
-from shorecount.llm.ranges import slice_bounds, slice_of
+from shorecount.llm.columns import ascii_lower, let, or_empty, positions
+from shorecount.llm.ranges import BOUND_BYTES, slice_bounds, slice_of
 from shorecount.llm.urls import canonical_host, canonical_path, url_host, url_path
 from shorecount.session import checkpoint
 
@@ -22,6 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 # Bytes that UTF-8 never uses: one parts the fields of a key, and one sorts after any continuation.
 _SEPARATOR, _BEYOND = b"\xfe", b"\xff"
 
+# The start of a key that chooses its slice. It leaves room for the salt, however long the key is.
+_ROUTED_BYTES = BOUND_BYTES - 9
+
 
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, canonical: bool = False
@@ -48,14 +52,13 @@ def judge_urls(
     urls = checkpoint(pages.select(page.alias("page"))).withColumn("key", _host_key("page.host"))
 
     hosts = rules.selectExpr("host_key AS key", "host_key AS entry").distinct()
-    under_hosts = checkpoint(
-        _with_stack(urls, hosts).select("page", F.explode_outer("stack").alias("host_key"))
-    )
-    fitting = _with_stack(
+    domains = F.explode_outer(_domains("top")).alias("host_key")
+    under_hosts = checkpoint(_with_top_of_stack(urls, hosts).select("page", domains))
+    fitting = _with_top_of_stack(
         under_hosts.select("page", _path_key("page.path")),
         rules.select(_path_key("path"), "entry"),
     )
-    winners = fitting.groupBy("page").agg(F.max(F.array_max("stack")).alias("winner"))
+    winners = fitting.groupBy("page").agg(F.max("top").alias("winner"))
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
     return winners.select("page.page_id", "page.host", "page.path", "winner.rule", verdict)
 
@@ -81,31 +84,44 @@ def _path_key(path: str) -> Column:
     return F.concat(host_key, F.lit(_SEPARATOR), F.col(path).cast("binary")).alias("key")
 
 
-def _with_stack(points: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each point's ``page`` with a ``stack``: the entries of its key's prefixes, shortest first."""
-    salt = F.unhex(F.hex(F.xxhash64("page")))
-    position = F.concat("key", F.lit(_SEPARATOR), salt).alias("position")
-    bounds = slice_bounds(points, position)
-    probes = points.select(slice_of(position, bounds).alias("slice"), position, "page")
+def _domains(host_key: str) -> Column:
+    """The keys of a host and of every domain above it."""
+
+    def keys(labels: Column) -> Column:
+        def key(last: Column) -> Column:
+            return F.concat(F.array_join(F.slice(labels, 1, last + 1), "."), F.lit("."))
+
+        return F.transform(positions(F.size(labels) - 1), key).cast("array<binary>")
+
+    return let(F.split(F.col(host_key).cast("string"), r"\."), keys)
+
+
+def _with_top_of_stack(points: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each point's ``page`` with the ``top`` entry: that of its key's longest prefix, or null."""
+    separator, beyond = F.lit(_SEPARATOR), F.lit(_BEYOND)
+    routed = F.substring("key", 1, _ROUTED_BYTES)
+    salted = F.concat(routed, separator, F.unhex(F.hex(F.xxhash64("page"))))
+    bounds = slice_bounds(points, salted)
+    position = F.concat("key", separator).alias("position")
+    probes = points.select(slice_of(salted, bounds).alias("slice"), position, "page")
 
     # An interval goes to every slice that it overlaps, so each slice can be swept on its own.
-    start, end = F.col("key"), F.concat("key", F.lit(_BEYOND))
-    overlapped = F.explode(F.sequence(slice_of(start, bounds), slice_of(end, bounds)))
-    push = F.struct(start.alias("position"), F.lit(1).alias("step"), "entry")
-    pop = F.struct(end.alias("position"), F.lit(-1).alias("step"), "entry")
-    edges = prefixes.withColumn("slice", overlapped).select("slice", F.inline(F.array(push, pop)))
-
-    in_order = Window.partitionBy("slice").orderBy("position")
-    sweep = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    height = F.zeroifnull(F.sum("step").over(sweep)).cast("int")
-    deepest = edges.select(height.alias("height")).agg(F.max("height")).first()[0] or 1
-
-    # Slot n of the stack holds the last entry that was pushed at height n.
-    pushed_at = F.when(F.col("step") == 1, F.col("height"))
-    slots = [
-        F.last(F.when(pushed_at == slot, F.col("entry")), ignorenulls=True).over(sweep)
-        for slot in range(1, deepest + 1)
-    ]
-    events = edges.unionByName(probes, allowMissingColumns=True).withColumn("height", height)
-    swept = events.withColumn("stack", F.slice(F.array(*slots), 1, F.col("height")))
-    return swept.where(F.col("step").isNull()).select("page", "stack")
+    overlapped = F.sequence(slice_of(routed, bounds), slice_of(F.concat(routed, beyond), bounds))
+    push = F.struct(F.col("key").alias("position"), F.lit(1).alias("step"), "entry")
+    pop = F.struct(F.concat("key", beyond).alias("position"), F.lit(-1).alias("step"), "entry")
+    edges = prefixes.withColumn("slice", F.explode(overlapped))
+    events = edges.select("slice", F.inline(F.array(push, pop)))
+
+    def sweep(*keys: str) -> WindowSpec:
+        in_order = Window.partitionBy("slice", *keys).orderBy("position")
+        return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # The top of the stack is the last entry that was pushed at its present height.
+    pushed = F.when(F.col("step") == 1, F.col("entry"))
+    return (
+        events.unionByName(probes, allowMissingColumns=True)
+        .withColumn("height", F.sum("step").over(sweep()))
+        .withColumn("top", F.last(pushed, ignorenulls=True).over(sweep("height")))
+        .where(F.col("step").isNull())
+        .select("page", "top")
+    )

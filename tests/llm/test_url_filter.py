@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from shorecount.llm import url_filter
 from shorecount.llm.ranges import slice_bounds, slice_of
 from shorecount.llm.url_filter import judge_urls
 from tests.llm.corpus import with_clashing_columns
@@ -73,3 +74,42 @@ def test_slices_are_even_and_in_order(spark):
     slices = sorted(sliced.agg(F.min("id"), F.max("id")).collect())
     assert [low for _, low, _ in slices[1:]] == [high + 1 for _, _, high in slices[:-1]]
     assert len(slices) == 64 and max(high - low for _, low, high in slices) < 3 * 50_000 / 64
+
+
+def test_the_sample_does_not_grow_with_the_partitions(spark, monkeypatch):
+    frame, sent = type(spark.range(0)), []
+    collect = frame.collect
+
+    def noting(rows):
+        assert "Limit" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        sent.extend(collect(rows))
+        return sent
+
+    monkeypatch.setattr(frame, "collect", noting)
+    slice_bounds(spark.range(0, 10**6, 1, 200), F.col("id").cast("string").cast("binary"))
+    assert 900 < len(sent) < 1200
+
+
+def test_urls_that_share_a_long_prefix_are_spread_evenly(spark, monkeypatch):
+    fullest = []
+
+    def noting(rows, position):
+        bounds = slice_bounds(rows, position)
+        sizes = rows.groupBy(slice_of(position, bounds)).count().collect()
+        fullest.append(max(size for _, size in sizes))
+        return bounds
+
+    monkeypatch.setattr(url_filter, "slice_bounds", noting)
+    folder = "/" + "p" * 600
+    pages = table(spark, PAGES, [(n, f"h://a.test{folder}{n}") for n in range(4000)])
+    rules = [("a.test", f"{folder}1", "block"), ("a.test", f"{folder}12", "allow")]
+    blocked = judge_urls(pages, table(spark, RULES, rules)).where("verdict = 'block'")
+    assert blocked.count() == 1111 - 111 and max(fullest) < 200
+
+
+def test_the_plan_does_not_widen_with_the_depth_of_the_rules(spark, plans_of):
+    pages = table(spark, PAGES, [(n, "h://a.test" + "/x" * n) for n in range(1, 300)])
+    rules = table(spark, RULES, [("test", "/x" * n, str(n)) for n in range(1, 300)])
+    found = judge_urls(pages, rules)
+    assert plans_of(found).count("last(") <= 3
+    assert_same_rows(found.select("page_id", "verdict"), [(n, str(n)) for n in range(1, 300)])
