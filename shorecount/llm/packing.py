@@ -8,6 +8,8 @@ Each task tokenizes and packs its own partition as it streams by. Nothing is shu
 holds only its open windows.
 """
 
+import heapq
+import random
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain, groupby
@@ -34,6 +36,9 @@ _SCHEMA = (
 _TEXT_BYTES_PER_BATCH = 2 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
+# A further copy of a document waits for up to this many tokens before it is packed.
+_COPY_DELAY_TOKENS = 1 << 22
+
 
 class Piece(NamedTuple):
     """The ``ids`` of one copy of a document from position ``start`` on."""
@@ -120,7 +125,8 @@ def pack_documents(
     holds little-endian unsigned 32-bit ids, padded to ``window`` unless ``n_tokens`` is a power of
     two. A piece tells that ``length`` of a document's ``doc_tokens`` ids, from ``start`` on, lie at
     ``offset``. Every row is packed; ``copy`` numbers the rows of one ``doc_id``, which may be null,
-    within a partition. Other columns are ignored, and no rows give no sequences.
+    within a partition, and copies share a sequence only by chance. Of equally good windows the
+    fullest is taken. Other columns are ignored, and no rows give no sequences.
 
     A document that fits a window is cut only at the end of a partition, as far as that brings the
     padding down to the share ``most_padding`` of its tokens. ``by_word`` encodes each distinct word
@@ -140,9 +146,8 @@ def pack_documents(
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Piece]]:
         packer = SumOfSquaresPacker(window)
-        for doc_id, copies in groupby(tokenize(batches), key=lambda document: document[0]):
-            for copy, (_, ids) in enumerate(copies):
-                yield from packer.add(Piece(doc_id, copy, len(ids), 0, ids))
+        for piece in _with_copies_apart(tokenize(batches)):
+            yield from packer.add(piece)
         yield from packer.finish(most_padding)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,6 +169,19 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("token_ids", F.expr(covered))
 
 
+def _with_copies_apart(documents: Iterable[tuple[int | None, np.ndarray]]) -> Iterator[Piece]:
+    """Number the copies of each id and hold the later ones back. A model could just repeat them."""
+    dice, waiting, tokens = random.Random(0), [], 0
+    for doc_id, copies in groupby(documents, key=lambda document: document[0]):
+        for copy, (_, ids) in enumerate(copies):
+            tokens += len(ids)
+            due = tokens + (dice.randrange(_COPY_DELAY_TOKENS) if copy else 0)
+            heapq.heappush(waiting, (due, tokens, Piece(doc_id, copy, len(ids), 0, ids)))
+            while waiting and waiting[0][0] <= tokens:
+                yield heapq.heappop(waiting)[-1]
+    yield from (piece for *_, piece in sorted(waiting))
+
+
 def _as_batch(
     sequences: Iterable[tuple[int, list[Piece]]], window: int, pad_id: int
 ) -> pa.RecordBatch:
