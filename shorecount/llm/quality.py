@@ -6,6 +6,9 @@ documents shows that they reject less than the allowed share. Testing in a fixed
 correction along the ladder; across strata the error probability is divided (Bonferroni). Each rule
 then steps back to the level at which it makes the fewest errors, which can only reject less.
 
+A rule may not suit a stratum at all, as word lengths don't suit a script without spaces. A few of
+the labels are therefore set aside to switch such rules off first, so that the others can climb.
+
 See Angelopoulos et al., "Learn then Test" (2021).
 """
 
@@ -27,6 +30,9 @@ MOST_REPEAT_PERCENT = 20
 
 _ALL_RULES = -1
 
+# One labelled document in this many screens the rules, and takes no part in the tests.
+_SCREENING = 16
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -74,6 +80,9 @@ class Policy:
     With probability ``confidence`` or more, in all strata at once, the rules reject at most the
     share ``false_rejection`` of the good documents that pass the base checks. That holds if the
     labelled documents are a random sample of their stratum, the value of the column ``stratum``.
+
+    Strata with too few good labels for a guarantee of their own count as one: the share then holds
+    for them together, not for each. Where nothing can be certified, the rules are off.
     """
 
     rules: Sequence[Rule] = RULES
@@ -87,13 +96,16 @@ class Policy:
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each row's ``doc_id``, signals, ``base_failed``, ``kept`` and ``failed_rules``.
+    """Each row's ``doc_id``, signals, ``base_failed, kept, failed_rules`` and ``guarantee``.
+
+    The guarantee is the stratum's ``own``, is ``pooled``, or is ``none`` with all rules off.
 
     The base checks need no labels: a document fails them with under 10 words, as a null or empty
     text does, or with over 20% of its words in repeated windows. ``labels`` gives the ``quality``,
     0 or 1, of some ``doc_id``. Null labels are ignored, and of conflicting ones the good one
     counts. Repeated rows are all judged but count once as evidence. Null is a stratum like any
-    other. Other columns are ignored, and either table may be empty.
+    other. A ratio right on a cutoff passes, and a very long text is measured whole. Other columns
+    are ignored, and either table may be empty.
     """
     return _verdicts(documents, labels, policy).select("key.doc_id", "*").drop("key")
 
@@ -159,12 +171,19 @@ def _verdicts(documents: DataFrame, labels: DataFrame, policy: Policy) -> DataFr
         *measured.columns,
         (~F.col("base_failed") & (F.size(failed) == 0)).alias("kept"),
         failed.alias("failed_rules"),
+        "guarantee",
     )
 
 
 def _calibrate(measured: DataFrame, labels: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``stratum``, whether it is ``pooled``, and the ``levels`` of the rules in it."""
-    histogram = checkpoint(_label_histogram(measured, labels, policy.rules))
+    """Each ``stratum``, whether it is ``pooled``, its ``guarantee`` and its rules' ``levels``."""
+    evidence = checkpoint(_evidence(measured, labels, policy.rules))
+    screens = F.col("is_good") & (F.pmod(F.xxhash64("key"), F.lit(_SCREENING)) == 0)
+    unfit = checkpoint(_unfit_rules(evidence.where(screens), len(policy.rules)))
+    tested = join_parent(evidence, unfit, ["stratum"]).withColumns(
+        {"is_good": F.when(~screens, F.col("is_good")), "firsts": _where_fit("firsts", LEVELS + 1)}
+    )
+    histogram = checkpoint(_label_histogram(tested))
     strata = histogram.where(F.col("rule") == _ALL_RULES).groupBy("stratum")
     strata = strata.agg(F.sum("good").alias("good"))
 
@@ -178,26 +197,48 @@ def _calibrate(measured: DataFrame, labels: DataFrame, policy: Policy) -> DataFr
 
     pooled_histogram = join_parent(histogram, pools, ["stratum"])
     levels = _choose_levels(pooled_histogram, policy.false_rejection, risk / tests)
-    return join_parent(pools, levels, ["pool"]).select("stratum", "pool.pooled", "levels")
+    return join_parent(join_parent(pools, levels, ["pool"]), unfit, ["stratum"]).select(
+        "stratum",
+        "pool.pooled",
+        F.expr("if(certified = 0, 'none', if(pool.pooled, 'pooled', 'own')) AS guarantee"),
+        _where_fit("levels", 0).alias("levels"),
+    )
 
 
-def _label_histogram(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Good and bad documents by stratum, rule and the level from which it rejects them.
+def _unfit_rules(good: DataFrame, rules: int) -> DataFrame:
+    """Per ``stratum``, which rules are ``unfit``: at level 1 they reject most good documents."""
+    rejected = (F.count_if(F.col("firsts")[rule] == 1) for rule in range(rules))
+    unfit = F.array(*((count > 1) & (2 * count > F.count("*")) for count in rejected))
+    return good.groupBy("stratum").agg(unfit.alias("unfit"))
 
-    A bad document counts only for the rules that it offends most, so that no rule is tightened to
-    catch what another one catches at less cost.
-    """
+
+def _where_fit(by_rule: str, otherwise: int) -> Column:
+    return F.transform(
+        by_rule, lambda value, rule: F.when(F.get("unfit", rule), otherwise).otherwise(value)
+    )
+
+
+def _evidence(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each labelled document once, with the ``firsts``: the level from which each rule rejects."""
     known = labels.select("doc_id", "quality").dropna()
     known = known.groupBy("doc_id").agg(F.max(F.col("quality") > 0).alias("is_good"))
     evidence = join_parent(measured.withColumn("doc_id", F.col("key.doc_id")), known, ["doc_id"])
     counts = F.col("is_good").isNotNull() & ~F.col("base_failed")
     # Rows that are no evidence collapse to one per stratum, so that every stratum gets cutoffs.
-    evidence = evidence.select(
+    return evidence.select(
         "stratum",
         F.when(counts, F.col("key")).alias("key"),
         F.when(counts, F.col("is_good")).alias("is_good"),
         F.array(*(F.when(counts, rule.first_level()) for rule in rules)).alias("firsts"),
     ).distinct()
+
+
+def _label_histogram(evidence: DataFrame) -> DataFrame:
+    """Good and bad documents by stratum, rule and the level from which it rejects them.
+
+    A bad document counts only for the rules that it offends most, so that no rule is tightened to
+    catch what another one catches at less cost.
+    """
     worst = F.array_min("firsts")
     by_rule = evidence.select(
         "*", F.posexplode(F.array_prepend("firsts", worst)).alias("place", "first_level")
@@ -231,8 +272,8 @@ def _choose_levels(histogram: DataFrame, false_rejection: float, significance: f
         .where(~together & (level <= F.col("certified")))
         .withColumn("fewest", F.min(errors).over(Window.partitionBy("pool", "rule")))
         .where(errors == F.col("fewest"))
-        .groupBy("pool", "rule")
+        .groupBy("pool", "certified", "rule")
         .agg(F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY level)) AS level"))
     )
     by_rule = F.sort_array(F.collect_list(F.struct("rule", "level")))
-    return best.groupBy("pool").agg(by_rule["level"].alias("levels"))
+    return best.groupBy("pool", "certified").agg(by_rule["level"].alias("levels"))

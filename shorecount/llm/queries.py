@@ -32,7 +32,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge_quality(documents, labels)
-    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "guarantee")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
+from shorecount.llm.columns import document_key
 from shorecount.llm.quality import (
     Policy,
     Rule,
@@ -80,6 +81,52 @@ def test_strata_with_few_labels_share_a_guarantee_or_have_their_rules_off(spark)
     assert rejected(labels) == {-1: ["symbols"], -2: ["symbols"]}
     assert rejected(labels.where("doc_id < 170")) == {-1: ["symbols"]}
 
+    def guarantees(labels):
+        judged = judge_quality(corpus, labels, Policy(SYMBOLS_ONLY))
+        return dict(judged.where("doc_id < 0").select("doc_id", "guarantee").collect())
+
+    assert guarantees(labels) == {-1: "own", -2: "pooled"}
+    assert guarantees(labels.where("doc_id < 170")) == {-1: "own", -2: "none"}
+
+
+def test_a_rule_that_does_not_suit_a_stratum_leaves_the_others_on(spark):
+    def unspaced(seed):
+        return prose(seed, 144, line_words=6).replace(" ", "")
+
+    rows = [(n, unspaced(n), "long") if n % 2 else (n, prose(n), "short") for n in range(600)]
+    junk = [(-1, unspaced(1) + "#" * 99, "long"), (-2, unspaced(2), "short")]
+    labels = table(spark, LABELS, [(row[0], 1) for row in rows])
+    judged = judge_quality(documents(spark, rows + junk), labels).where("NOT kept")
+    assert dict(judged.select("doc_id", "failed_rules").collect()) == {
+        -1: ["symbols"],
+        -2: ["long_words"],
+    }
+
+
+def test_cutoffs_equal_trying_every_level(spark):
+    dice = random.Random(6)
+    goodness = {n: n % 3 > 0 for n in range(1200)}
+    symbols = {n: int(dice.gauss(80 if goodness[n] else 170, 30)) % 300 | 1 for n in goodness}
+    rows = documents(spark, [(n, prose(0, 100) + "#" * symbols[n], str(n % 2)) for n in goodness])
+    lots = dict(rows.select("doc_id", F.xxhash64(document_key("lang"))).collect())
+
+    def best_cutoff(stratum):
+        own = [n for n in goodness if n % 2 == stratum]
+        good = [symbols[n] for n in own if goodness[n] and lots[n] % 16]
+        bad, errors = [symbols[n] for n in own if not goodness[n]], {}
+        for cutoff in range(310, -1, -10):
+            rejected, n = sum(count > cutoff for count in good), len(good)
+            if sum(comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(rejected + 1)) > 0.05 / 2:
+                break
+            errors[cutoff] = rejected + sum(count <= cutoff for count in bad)
+        tied = [cutoff for cutoff in errors if errors[cutoff] == min(errors.values())]
+        return tied[(len(tied) - 1) // 2]
+
+    labels = table(spark, LABELS, [(n, int(good)) for n, good in goodness.items()])
+    found = judge_quality(rows, labels, Policy(SYMBOLS_ONLY)).select("doc_id", "kept")
+    cutoffs = best_cutoff(0), best_cutoff(1)
+    assert dict(found.collect()) == {n: symbols[n] <= cutoffs[n % 2] for n in goodness}
+
 
 def test_odd_rows_and_labels(spark):
     rows = with_clashing_columns(documents(spark, odd_rows()))
