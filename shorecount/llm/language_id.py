@@ -6,6 +6,9 @@ Only the text model needs labels. The other two factors come from grouped sums o
 alone suggest. A host's prior shrinks towards its domain's, that towards its address suffix's, and
 that towards the whole crawl's, each without the page itself. Long texts thus speak for themselves,
 and short ones lean on their markup and their neighbours.
+
+A page may also be in a language that has no profile. That is weighed against all the others by how
+novel its text is, and its declaration or its suffix then names it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -47,6 +50,9 @@ _MOST_BROADCAST_VOTES = 500_000
 # Before any page is seen, a declaration counts as right this often, with the weight of ten pages.
 _DECLARED_RIGHT, _DECLARED_WEIGHT = 0.9, 10.0
 
+# The prior of a language without a profile: if only the suffix names one, and if nothing does.
+_OTHER_BY_SUFFIX, _OTHER_UNNAMED = 0.5, 0.01
+
 
 def identify_languages(
     pages: DataFrame,
@@ -56,13 +62,15 @@ def identify_languages(
 ) -> DataFrame:
     """Each ``(page_id, url, html)`` with its most probable ``lang`` and its ``confidence``.
 
-    ``text_lang``, ``declared`` and ``prior_lang`` tell what each kind of evidence says alone, and
-    ``posterior`` gives every language's probability. A level's parent counts as ``shrinkage``
-    pages, and so does the language that ``suffix_languages`` expects of a suffix.
+    ``text_lang``, ``declared`` and ``prior_lang`` tell what each kind of evidence says alone.
+    ``other`` is the probability of a language without a profile, and ``posterior`` shares out the
+    rest. Where ``other`` wins, ``lang`` is the one that is declared or that the suffix suggests, or
+    else null. A level's parent counts as ``shrinkage`` pages, and so does the language that
+    ``suffix_languages`` expects of a suffix.
 
-    What a page lacks, be it text, a known declared language or a host, is no evidence, so a page of
-    nulls gets the crawl's prior. Ties go to the first language by name. Every row gives one row and
-    counts as a page. Profiles without languages give nulls. Other columns are ignored.
+    What a page lacks, be it text, a declared language or a host, is no evidence, so a page of nulls
+    gets the crawl's prior. A very long page is read whole, in pieces. Ties go to the first language
+    by name. Every row gives one row and counts as a page, and other columns are ignored.
     """
     languages = list(profiles.languages)
     evidence = _evidence(pages, profiles)
@@ -78,7 +86,9 @@ def identify_languages(
         join_parent(evidence, hosts, ["host"])
         .withColumn("prior", prior)
         .withColumn("posterior", posterior)
+        .withColumns(_other_language(languages, suffix_languages))
     )
+    confidence = (1 - F.col("other")) * F.array_max("posterior")
     names = F.lit(languages).cast("array<string>")
 
     def best(values: str) -> Column:
@@ -86,16 +96,40 @@ def identify_languages(
 
     return fused.select(
         "page_id",
-        best("posterior").alias("lang"),
-        F.array_max("posterior").alias("confidence"),
-        F.when(F.array_max("vote") > 0, best("vote")).alias("text_lang"),
+        F.when(confidence >= F.col("other"), best("posterior"))
+        .otherwise(F.col("other_lang"))
+        .alias("lang"),
+        F.greatest(confidence, "other").alias("confidence"),
+        F.when(_has_known_text(), best("vote")).alias("text_lang"),
         "declared",
         best("prior").alias("prior_lang"),
         "host",
         F.map_from_arrays(names, "posterior").alias("posterior"),
+        "other",
     )
 
 
+def _other_language(
+    languages: Sequence[str], suffix_languages: Mapping[str, str]
+) -> dict[str, Column]:
+    """The probability that a page is in a language without a profile, and that one's name."""
+    unknown = {key: lang for key, lang in suffix_languages.items() if lang not in languages}
+    suffixes, names = (F.lit(list(v)).cast("array<string>") for v in (unknown, unknown.values()))
+    suggested = F.try_element_at(F.map_from_arrays(suffixes, names), F.col("suffix"))
+    declared = F.when(_declared_place(languages) == 0, F.col("declared"))
+    prior = (
+        F.when(declared.isNotNull(), _DECLARED_RIGHT)
+        .when(F.col("declared").isNull() & suggested.isNotNull(), _OTHER_BY_SUFFIX)
+        .otherwise(_OTHER_UNNAMED)
+    )
+    known = F.zip_with("log_likelihoods", "prior", lambda fit, share: fit + F.log(share))
+    other = F.col("other_log_likelihood") + F.log(prior / (1 - prior))
+    return {
+        "other": _softmax(F.array_prepend(known, other))[0],
+        "other_lang": F.coalesce(declared, suggested),
+    }
+
+
 def _evidence(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Each page's host, declaration, text likelihoods and the ``vote`` that these amount to."""
     parsed = pages.select(
@@ -104,12 +138,16 @@ def _evidence(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
         declared_language("html").alias("declared"),
         visible_text("html").alias("text"),
     )
-    has_text = (F.get("log_likelihoods", 0) < 0).cast("double")
-    vote = F.transform(_softmax(F.col("log_likelihoods")), lambda share: share * has_text)
+    votes = _has_known_text().cast("double")
+    vote = F.transform(_softmax(F.col("log_likelihoods")), lambda share: share * votes)
     weighed = with_log_likelihoods(parsed, profiles, decode_references)
     return stored(weighed.withColumn("vote", vote), "page-evidence")
 
 
+def _has_known_text() -> Column:
+    return F.array_max("log_likelihoods") > F.col("other_log_likelihood")
+
+
 def _declared_place(languages: Sequence[str]) -> Column:
     """The declared language's place among ``languages``, from 1; 0 if it is none of them."""
     place = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("declared"))

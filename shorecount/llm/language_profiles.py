@@ -1,6 +1,5 @@
-"""How likely a text is in each language, by naive Bayes over hashed byte trigrams."""
+"""How likely a text is in each language, by naive Bayes over byte trigrams."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,59 +13,71 @@ from pyspark.sql import functions as F
 from shorecount.errors import SetupError
 from shorecount.llm.batches import as_lists, by_text_size
 from shorecount.llm.columns import ascii_lower
-from shorecount.llm.grams import GramPiece, buckets_of, gram_pieces, grams_per_text
+from shorecount.llm.grams import GramPiece, gram_pieces, grams_per_text
+from shorecount.session import checkpoint
 
-MOST_LANGUAGES = 256
-
-_BUCKET_BITS = 15
-_BUCKETS = 1 << _BUCKET_BITS
+_TRIGRAMS = 1 << 24
 _TEXT_BYTES_PER_BATCH = 2 << 20
 
 # The share of a profile that is the mean of all, so that no single trigram rules a language out.
 _BACKGROUND = 0.05
 
+# The share of an unknown language's trigrams that may be any at all. The rest follow that mean.
+_NOVELTY = 0.5
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The ``languages``, and a broadcast table of log probabilities by language and bucket."""
+    """The ``languages``, and broadcasts of the seen ``trigrams`` and of their log probabilities.
+
+    The ``table`` has a last row for all other languages, and a first column for unseen trigrams.
+    """
 
     languages: Sequence[str]
+    trigrams: Broadcast
     table: Broadcast
 
 
-def train_profiles(labelled: DataFrame) -> LanguageProfiles:
-    """Count the trigrams of every ``(lang, text)``. Rows that lack either are skipped.
+def train_profiles(
+    labelled: DataFrame, most_languages: int = 256, most_cells: int = 1 << 26
+) -> LanguageProfiles:
+    """Count each trigram of every ``(lang, text)`` exactly. Rows that lack either are skipped.
 
-    The table has a fixed number of buckets for each of at most ``MOST_LANGUAGES`` languages.
+    The table has four bytes per language and seen trigram, and goes to every task. Its size is
+    checked first, and the job stops rather than merge or drop counts to stay within the limits.
     """
-    named = labelled.select(ascii_lower("lang").alias("lang"), "text").where("lang != ''")
-    found = named.select("lang").distinct().take(MOST_LANGUAGES + 1)
-    if len(found) > MOST_LANGUAGES:
-        raise SetupError(f"the labels name more than {MOST_LANGUAGES} languages")
-    languages = sorted(row.lang for row in found)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             for lang in batch["lang"].unique():
-                for _, buckets in _trigrams(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    totals[lang.as_py()] += np.bincount(buckets, minlength=_BUCKETS)
-        for lang, times in totals.items():
-            (buckets,) = times.nonzero()
-            cells = languages.index(lang) * _BUCKETS + buckets
-            yield pa.record_batch({"cell": cells, "times": times[buckets]})
-
-    counted = named.where("text != ''").mapInArrow(count, "cell bigint, times bigint")
-    cells = counted.groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
-    counts = np.zeros((len(languages), _BUCKETS))
-    counts.reshape(-1)[cells["cell"].to_numpy()] = cells["times"].to_numpy()
-
-    seen = counts.any(axis=1)
-    shares = counts[seen] / counts[seen].sum(axis=1, keepdims=True)
-    background = (shares.sum(axis=0) + 1 / _BUCKETS) / (len(shares) + 1)
-    table = np.log((1 - _BACKGROUND) * shares + _BACKGROUND * background).astype(np.float32)
-    kept = [lang for lang, has_text in zip(languages, seen) if has_text]
-    return LanguageProfiles(kept, labelled.sparkSession.sparkContext.broadcast(table))
+                for piece in _trigrams(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    seen, times = np.unique(piece.grams.astype(np.int32), return_counts=True)
+                    names = pa.repeat(lang, len(seen))
+                    yield pa.record_batch({"lang": names, "trigram": seen, "times": times})
+
+    named = labelled.select(ascii_lower("lang").alias("lang"), "text")
+    cells = checkpoint(
+        named.where("lang != '' AND text != ''")
+        .mapInArrow(count, "lang string, trigram int, times bigint")
+        .groupBy("lang", "trigram")
+        .agg(F.sum("times").alias("times"))
+    )
+    height, width = cells.agg(F.count_distinct("lang"), F.count_distinct("trigram")).first()
+    if height > most_languages or height * width > most_cells:
+        raise SetupError(f"{height} languages of {width} trigrams exceed the profiles' limits")
+
+    found = cells.toArrow()
+    languages = sorted(found["lang"].unique().to_pylist())
+    row = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
+    trigrams, column = np.unique(found["trigram"].to_numpy(), return_inverse=True)
+    shares = np.zeros((height, width + 1), np.float32)
+    shares[row, column + 1] = found["times"].to_numpy()
+    shares /= shares.sum(axis=1, keepdims=True)
+    background = (shares.sum(axis=0) + 1 / _TRIGRAMS) / (height + 1)
+    known = (1 - _BACKGROUND) * shares + _BACKGROUND * background
+    table = np.log(np.vstack([known, (1 - _NOVELTY) * background + _NOVELTY / _TRIGRAMS]))
+    broadcast = labelled.sparkSession.sparkContext.broadcast
+    return LanguageProfiles(languages, broadcast(trigrams), broadcast(table))
 
 
 def with_log_likelihoods(
@@ -74,26 +85,34 @@ def with_log_likelihoods(
 ) -> DataFrame:
     """Replace ``text``, which has no nulls, by its ``log_likelihoods``; zeros if it is empty.
 
-    ``decode`` turns a batch of these texts into plain ones, like those that the profiles have seen.
+    ``other_log_likelihood`` is that in a language without a profile. ``decode`` turns a batch of
+    these texts into plain ones, like those that the profiles have seen.
     """
     width = len(profiles.languages)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column_of = np.zeros(_TRIGRAMS, np.int32)
+        column_of[profiles.trigrams.value] = np.arange(len(profiles.trigrams.value)) + 1
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
-            texts, sums = decode(batch["text"]), np.zeros((len(batch), width))
-            for piece, buckets in _trigrams(texts):
+            texts, sums = decode(batch["text"]), np.zeros((len(batch), width + 1))
+            for piece in _trigrams(texts):
+                columns = column_of.take(piece.grams.view(np.int64)).astype(np.int64)
                 for profile, totals in zip(profiles.table.value, sums.T):
-                    piece.add_up(profile.take(buckets), totals)
+                    piece.add_up(profile.take(columns), totals)
             sums[grams_per_text(texts) == 1] = 0
             # Each byte lies in three trigrams, and should count once.
-            lists = as_lists(sums.reshape(-1) / 3, np.arange(len(batch) + 1) * width)
-            yield batch.drop_columns("text").append_column("log_likelihoods", lists)
+            sums /= 3
+            lists = as_lists(sums[:, :-1].ravel(), np.arange(len(batch) + 1) * width)
+            yield (
+                batch.drop_columns("text")
+                .append_column("log_likelihoods", lists)
+                .append_column("other_log_likelihood", pa.array(sums[:, -1]))
+            )
 
-    result = rows.drop("text").withColumn("log_likelihoods", F.lit(None).cast("array<double>"))
-    return rows.mapInArrow(weigh, result.schema.toNullable())
+    carried = rows.drop("text").schema.toNullable().toDDL()
+    added = "log_likelihoods array<double>, other_log_likelihood double"
+    return rows.mapInArrow(weigh, f"{carried}, {added}")
 
 
-def _trigrams(texts: pa.Array) -> Iterator[tuple[GramPiece, np.ndarray]]:
-    """The trigrams of the texts in lower case, piece by piece, and the bucket of each."""
-    for piece in gram_pieces(pc.utf8_lower(texts), order=2):
-        yield piece, buckets_of(piece.grams, _BUCKET_BITS)
+def _trigrams(texts: pa.Array) -> Iterator[GramPiece]:
+    return gram_pieces(pc.utf8_lower(texts), order=2)

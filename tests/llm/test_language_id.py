@@ -1,8 +1,12 @@
 """Fusing the evidence on a page's language. Languages, pages and addresses are made up."""
 
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from shorecount.errors import SetupError
 from shorecount.llm.inputs import SCHEMAS
 from shorecount.llm.language_id import identify_languages
 from shorecount.llm.language_profiles import train_profiles
@@ -108,3 +112,57 @@ def test_empty_long_and_repeated_input(spark, profiles):
     assert identify_languages(rows.limit(0), profiles).count() == 0
     untrained = train_profiles(documents(spark, []))
     assert [row.lang for row in identify_languages(rows, untrained).collect()] == [None, None]
+
+
+def test_an_unknown_language_is_named_by_its_markup_or_suffix_or_not_at_all(spark, profiles):
+    russian, italian = prose(1, letters="аеинорстлу"), prose(1, letters="aeinorstlzcg")
+    asked = {
+        ("https://a.test/", f'<html lang="it">{italian}'): "it",
+        ("https://a.ru/", russian): "ru",
+        ("https://a.test/", f'<html lang="de">{russian}'): None,
+        page("b.ru", "fr", "ja"): "fr",
+    }
+    found = identify(spark, profiles, asked)
+    assert [row.lang for row in found] == list(asked.values())
+    assert [round(row.other) for row in found] == [1, 1, 1, 0]
+
+
+def test_a_tie_goes_to_the_first_language(spark, profiles):
+    (found,) = identify(spark, profiles, [(None, None)])
+    assert (found.lang, found.posterior) == ("de", {"de": 0.5, "fr": 0.5})
+
+
+def test_profiles_over_their_limit_stop_the_job(spark):
+    with pytest.raises(SetupError, match="1 languages of 5 trigrams"):
+        train_profiles(documents(spark, [(1, "abcd")]), most_cells=4)
+
+
+def test_the_posterior_equals_bayes_rule_worked_page_by_page(spark, profiles):
+    def trigrams(text):
+        framed = b"\xff\xff" + text.encode() + b"\xff"
+        return [framed[at : at + 3] for at in range(len(framed) - 2)]
+
+    def shares(weights):
+        return weights / weights.sum(axis=-1, keepdims=True)
+
+    counts = [Counter(trigrams(prose(1, 20_000, letters=letters))) for letters in LETTERS.values()]
+
+    def likelihood(text):
+        own = np.array([[one[gram] / one.total() for one in counts] for gram in trigrams(text)])
+        smoothed = 0.95 * own + 0.05 * (own.sum(axis=1, keepdims=True) + 2**-24) / 3
+        return smoothed.prod(axis=0) ** (1 / 3)
+
+    hosts = [f"h{n % 4}.d{n % 3}.s{n % 2}" for n in range(40)]
+    declared = np.array([n % 5 > 1 for n in range(40)], int)
+    pages = [page(hosts[n], "de", [*LETTERS][declared[n]], 2, n) for n in range(40)]
+    votes = shares(np.array([likelihood(prose(n, 2, letters=LETTERS["de"])) for n in range(40)]))
+    found = identify(spark, profiles, pages)
+    cast = votes * [[row.text_lang is not None] for row in found]
+    declaring = shares((np.eye(2)[declared].T @ cast + [[9, 1], [1, 9]]).T).T
+    for n, row in enumerate(found):
+        prior = shares(cast.sum(axis=0) - cast[n] + 1)
+        for start in (6, 3, 0):
+            fellows = [host[start:] == hosts[n][start:] for host in hosts]
+            prior = shares(cast[fellows].sum(axis=0) - cast[n] + 5 * prior)
+        expected = shares(votes[n] * declaring[declared[n]] * prior)
+        assert row.posterior == pytest.approx(dict(zip(LETTERS, expected)), abs=1e-4)
