@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
 Each stage takes a session, the documents that the stage before it kept and the folder of tables.
-All but the last return the columns that they were given. What they do with nulls, repeats and
-empty input is stated by the operators that they call.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+very long texts whole, accepts null in any column, and turns no rows into no rows.
 """
 
 import argparse
@@ -17,27 +17,42 @@ from shorecount.session import build_session, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, with cutoffs set by the labels."""
+    """Drop the documents that the quality rules reject, with cutoffs set by the labels.
+
+    Null and empty texts go. Repeated rows fare alike, and a ratio right on a cutoff stays.
+    """
     return quality.keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut three-line windows that the corpus had before, and drop documents that lose all words."""
+    """Cut three-line windows that the corpus had before, and drop documents that lose all words.
+
+    The lowest id keeps a shared window. Null and empty texts stay, and repeated rows fare alike.
+    """
     return line_dedup.remove_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% of their five-word shingles."""
+    """Keep the lowest id of each group linked by 80% of their five-word shingles.
+
+    Null and empty texts, and rows without an id, link with nothing. A repeated row stays once.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole documents until the sources have their target weights."""
+    """Drop and repeat whole documents until the sources have their target weights.
+
+    Null and empty texts go, null is a source of its own, and repeated rows fare alike.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of 4,096 ids, with the pieces of documents that it holds."""
+    """One row per sequence of 4,096 ids, with the pieces of documents that it holds.
+
+    A null or empty text is one end id. Repeated rows are all packed, and kept apart.
+    """
     return queries.training_sequences(docs)
 
 

@@ -110,6 +110,7 @@ def score_texts(
 
     ``score`` is the log10 probability of the text and its end, which counts as one of ``n_bytes``.
     A null text is scored as an empty one. Every row gives one row, and equal texts score the same.
+    A very long text is scored whole, piece by piece.
 
     The costs of frequent grams are broadcast, which keeps most of the text out of the shuffle. The
     other grams are joined to the whole table of counts, so no context is lost.

@@ -32,8 +32,8 @@ def weighted_fingerprints(
 
     Words are compared in lower case. Null and empty texts, and those without words, all have the
     same fingerprint, which resembles no other. Rows with the same keys, which may be null, give one
-    fingerprint, of each word's highest count among them; repeats thus change nothing. Other columns
-    are ignored, and no rows give no rows.
+    fingerprint, of each word's highest count among them; repeats thus change nothing. Every word of
+    a very long text counts. Other columns are ignored, and no rows give no rows.
     """
     owners = [f"key_{i}" for i in range(len(keys))]
     texts = documents.select(*keys, "text").toDF(*owners, "text")

@@ -21,7 +21,7 @@ def cut_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame
     lines are skipped when windows are formed, so a text with too few other lines, or a null one,
     stays as it is. Occurrences are ordered by ``doc_id``, null first, and then by line. Rows equal
     in id and text are one document and fare alike; different texts under one id are ordered by
-    hash. Other columns are ignored, and no rows give no rows.
+    hash. A very long text is read whole. Other columns are ignored, and no rows give no rows.
     """
     text, spans = F.col("row.text"), F.coalesce("spans", F.array())
     removed = F.aggregate(

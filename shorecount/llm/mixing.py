@@ -48,7 +48,8 @@ def plan_mix(
     among the others in the same way. Null is a source like any other; a source without a positive
     weight gets nothing, and of several weights the highest counts. A document without words gets no
     copy. Rows equal in id, source and text all get the same number, and so act as one document of
-    their joint size. Ids may be null, other columns are ignored, and either table may be empty.
+    their joint size. A very long document is taken whole or not at all. Ids may be null, other
+    columns are ignored, and either table may be empty.
     """
     planned = _plan(documents, weights, budget, seed)
     return planned.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows"))).select(

@@ -64,7 +64,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     ``component_id`` is the lowest id that links lead to, and the row of that id is kept. A text
     that is null or has no words is linked with nothing. So is a row without an id, which is kept
     and has a null ``component_id``. Rows that share an id are one node, with the links of all their
-    texts. Other columns are ignored, and no rows give no rows.
+    texts. A very long text is compared whole. Other columns are ignored, and no rows give no rows.
     """
     return _grouped(documents, similarity).drop("content")
 

@@ -41,8 +41,8 @@ def judge_urls(
 
     Every row gives one row, also if it is repeated or its id is null. A URL that is null or lacks
     ``://`` is taken to have an empty host and path. A rule's null path fits every path, a rule
-    without host or verdict is ignored, and of two equal rules the one that blocks wins. Other
-    columns are ignored, and either table may be empty.
+    without host or verdict is ignored, and of two equal rules the one that blocks wins. A very
+    long URL is matched whole. Other columns are ignored, and either table may be empty.
     """
     rules = checkpoint(_ranked(rules))
     host, path = (canonical_host, canonical_path) if canonical else (url_host, url_path)
