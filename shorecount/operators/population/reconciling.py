@@ -64,6 +64,14 @@ def reconcile_survey(homes: DataFrame, totals: DataFrame) -> DataFrame:
     ).drop("vintage")
 
 
+def with_reconciled_estimates(survey: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """The whole survey, with the reconciled homes and their sum in place of the estimates."""
+    totals = reconciled.groupBy("geoid", F.lit(TOTAL_VARIABLE)).agg(F.sum("homes"))
+    homes = reconciled.select("geoid", "variable", "homes").union(totals)
+    merged = survey.join(homes, ["geoid", "variable"], "left")
+    return merged.withColumn("estimate", F.coalesce("homes", "estimate")).drop("homes")
+
+
 def _participants(homes: DataFrame) -> DataFrame:
     """The estimates and variances, and how stiffly the total resists more counted homes.
 

@@ -20,7 +20,7 @@ SPOT_SCHEMA = "tile_x bigint, tile_y bigint, spot bigint"
 class Tiling:
     """Tiles of ``side`` cells with a ``halo`` all round. A *spot* numbers a cell of that square."""
 
-    side: int = 256
+    side: int = 512
     halo: int = 16
 
     def __post_init__(self) -> None:

@@ -66,11 +66,21 @@ def coastal_backcast(inputs: Inputs, shore: DataFrame) -> DataFrame:
     return backcast.backcast(units_of_counties(inputs, counties), stored_totals(inputs))
 
 
-def reconcile_survey(inputs: Inputs, output: str) -> DataFrame:
-    """Publish the surveyed homes, adjusted to block-group totals and the county's count."""
+def reconciled_homes(inputs: Inputs) -> DataFrame:
+    """The stored survey's homes by vintage, beside those that agree with the totals."""
     homes = vintages.survey_units(inputs.read("survey"), margins=True)
-    reconciled = reconciling.reconcile_survey(homes, stored_totals(inputs))
-    return publish(reconciled, f"{output}/reconciled_survey")
+    return reconciling.reconcile_survey(homes, stored_totals(inputs))
+
+
+def reconcile_survey(inputs: Inputs, output: str) -> DataFrame:
+    """Publish the surveyed homes, adjusted to block-group totals and the county's count.
+
+    ``reconciled_survey`` has them among the other estimates, and can be any job's ``survey``.
+    """
+    reconciled = publish(reconciled_homes(inputs), f"{output}/reconciled_homes")
+    survey = reconciling.with_reconciled_estimates(inputs.read("survey"), reconciled)
+    publish(survey, f"{output}/reconciled_survey")
+    return reconciled
 
 
 def write_populations(estimates: DataFrame, path: str) -> DataFrame:

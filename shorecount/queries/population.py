@@ -51,9 +51,8 @@ def backcast_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published homes by vintage that lie nearest the survey and meet the county's count."""
-    output = fresh_folder(spark, "reconciled_survey")
-    return population.reconcile_survey(Inputs(spark, data_dir), output)
+    """The homes by vintage that lie nearest to the survey and meet their county's count."""
+    return population.reconciled_homes(Inputs(spark, data_dir))
 
 
 def population_backcast(spark: SparkSession, data_dir: str) -> DataFrame:

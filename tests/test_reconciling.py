@@ -3,7 +3,11 @@
 import numpy as np
 import pytest
 
+from shorecount.operators.population.backcast import housing_factors
+from shorecount.operators.population.vintages import survey_units
+from shorecount.plans import population
 from shorecount.queries.population import reconcile_survey
+from shorecount.sources.inputs import Inputs
 from tests.support import assert_same_rows, read_rows, write_tables
 
 VARIABLES = [f"B25034_{number:03d}" for number in range(1, 11)]
@@ -72,3 +76,15 @@ def test_every_county_of_the_damaged_sample_meets_its_count(spark, damaged_dir):
     counts = {fips: count for fips, count in counts.items() if fips in sums}
     assert found.homes.min() == 0 and len(counts) > 20
     assert sums[list(counts)].to_dict() == pytest.approx(counts, abs=1e-6)
+
+
+def test_a_backcast_of_the_reconciled_survey_needs_no_scaling_in_the_base_year(spark, tmp_path):
+    survey = [("010011", variable, 10, 1 + n) for n, variable in enumerate(VARIABLES)]
+    survey += [("010021", variable, 10, None) for variable in VARIABLES]
+    controls = [history("01001", 120), history("01002", 120)]
+    data = write_tables(tmp_path, survey=survey, county_history=controls)
+    population.reconcile_survey(Inputs(spark, data), data)
+    inputs = Inputs(spark, data, {"survey": f"{data}/reconciled_survey"})
+    factors = housing_factors(survey_units(inputs.read("survey")), population.stored_totals(inputs))
+    factors = factors.where("year = 2010").select("fips", "factor")
+    assert_same_rows(factors, [("01001", 1), ("01002", 1.5)])
