@@ -6,7 +6,6 @@ import zlib
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from tokenizers import Tokenizer
 
 from shorecount.llm import queries, queries_sql
