@@ -1,7 +1,7 @@
 """The parts of a context-mixing model, vectorised over the bits of many bytes.
 
-A gram, one byte with the few before it, is all that the model knows when it predicts that byte's
-eight bits. Equal grams therefore cost the same, wherever they occur.
+A gram, one byte with the few before it, is all that they know when they predict that byte's eight
+bits. They therefore give equal grams the same cost, wherever these occur.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Costs are multiples of this many bits, so that they add up to the same sum in any order.
+COST_STEP = 2.0**-20
+
 _CONFIDENCE_STEPS = np.array([0.5, 2.5, 8.5, 32.5], np.float32)
 _PRIOR_COUNT = np.float32(0.3)
 _STRETCH_LIMIT = 12.0
@@ -28,16 +31,21 @@ class Contexts:
     A context is the last ``order`` bytes and the bits of the current byte so far. Every context has
     counts of its own. Scoring broadcasts a table of at most ``2 ** table_bits`` frequent grams and
     joins the others, so ``table_bits`` trades memory for shuffling and changes no score.
+
+    ``recalling`` more predictors, of 8, 16, 24 ... bytes, learn from the text that is being scored.
     """
 
     orders: Sequence[int] = (0, 1, 2, 3, 4, 5)
     table_bits: int = 22
+    recalling: int = 3
 
     def __post_init__(self) -> None:
         if not self.orders or list(self.orders) != sorted(set(self.orders) & set(range(8))):
             raise ValueError("the orders must rise, from 0 at least to 7 at most")
         if not 4 <= self.table_bits <= 26:
             raise ValueError("table_bits must lie between 4 and 26")
+        if not 0 <= self.recalling <= 32:
+            raise ValueError("recalling must lie between 0 and 32")
 
 
 def opinions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

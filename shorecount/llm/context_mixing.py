@@ -3,7 +3,10 @@
 Training reads the texts once, into a table of how often each gram occurs. That table gives the
 bit predictors' counts. The mixer then runs online over its shards: it predicts every gram from
 counts that leave that occurrence out, as if it had come last, and learns from the error. The
-shards' mixers are averaged. Scoring changes nothing, so a score depends on the text alone.
+shards' mixers are averaged.
+
+While a text is scored, the predictors of ``recall`` go on learning from it, so a passage costs less
+the second time. Nothing passes from one text to the next, so a score depends on its text alone.
 """
 
 import math
@@ -18,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shorecount.llm.batches import by_text_size, joined_words
+from shorecount.llm.batches import as_lists, bounds_of, by_text_size, joined_words
 from shorecount.llm.bit_counts import opinions_on, opinions_on_counted, suffix_counts, unpacked
-from shorecount.llm.bit_models import Contexts, Mixer
+from shorecount.llm.bit_models import COST_STEP, Contexts, Mixer
 from shorecount.llm.columns import or_empty
 from shorecount.llm.grams import GramPiece, buckets_of, gram_pieces, grams_per_text
+from shorecount.llm.recall import guesses_in, savings
 from shorecount.llm.unigram import most_frequent
 from shorecount.operators.tables.joins import join_parent
 from shorecount.session import stored
@@ -33,9 +37,10 @@ _MOST_HELD_GRAMS = 1 << 20
 _MEMORY_BITS = 21
 _GRAMS_PER_STEP = 128
 _GRAMS_PER_CALL = 4096
-
-# Costs are multiples of this many bits, so that they add up to the same sum in any order.
-_COST_STEP = 2.0**-20
+_TALLIES = """
+    n_bytes bigint, bits double, gram bigint, times bigint,
+    stretch bigint, outcomes array<tinyint>, costs array<float>, unpriced array<bigint>
+"""
 
 
 @dataclass(frozen=True)
@@ -110,7 +115,7 @@ def score_texts(
 
     ``score`` is the log10 probability of the text and its end, which counts as one of ``n_bytes``.
     A null text is scored as an empty one. Every row gives one row, and equal texts score the same.
-    A very long text is scored whole, piece by piece.
+    A very long text is scored whole, and what it taught is forgotten after every 256 KB.
 
     The costs of frequent grams are broadcast, which keeps most of the text out of the shuffle. The
     other grams are joined to the whole table of counts, so no context is lost.
@@ -122,12 +127,14 @@ def score_texts(
         F.struct(*carried).alias("row"),
         or_empty("text").alias("text"),
     )
-    tallies = stored(_tally(rows, common, model.contexts.orders[-1], model.words_only), "tallies")
+    tallies = stored(_tally(rows, common, model.contexts, model.words_only), "tallies")
 
     rare = tallies.where("gram IS NOT NULL").select("place", "gram", "times")
-    priced = join_parent(rare, model.cost_table(rare), ["gram"])
-    rest = priced.groupBy("place").agg(F.expr("sum(times * double(cost)) AS rest"))
-    totals = tallies.where("gram IS NULL").join(rest, "place", "left").orderBy("place")
+    prices = stored(model.cost_table(rare), "prices")
+    priced = join_parent(rare, prices, ["gram"]).selectExpr("place", "times * double(cost) AS bits")
+    late = priced.union(_late_savings(tallies.where("stretch IS NOT NULL"), prices))
+    rest = late.groupBy("place").agg(F.sum("bits").alias("rest"))
+    totals = tallies.where("n_bytes IS NOT NULL").join(rest, "place", "left").orderBy("place")
     return totals.withColumn("bits", F.expr("bits + nvl(rest, 0)")).select(
         "row.*",
         "n_bytes",
@@ -166,20 +173,30 @@ def _merge_counts(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, n
     return grams[starts], np.add.reduceat(times[order], starts)
 
 
-def _tally(rows: DataFrame, common: Broadcast, order: int, words_only: bool) -> DataFrame:
-    """For each text, one row with the ``bits`` of its common grams and one per other ``gram``."""
+def _tally(rows: DataFrame, common: Broadcast, contexts: Contexts, words_only: bool) -> DataFrame:
+    """Rows of three kinds for each text.
+
+    One has the ``bits`` that the costs of common grams settle. Then there is one per other
+    ``gram``, and one per ``stretch`` that has such a gram among its guesses.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _CostMemory(common)
+        memory, stretches = _CostMemory(common), 0
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             texts = joined_words(batch["text"]) if words_only else batch["text"]
-            bits = np.zeros(len(texts))
-            for piece in gram_pieces(texts, order):
+            bits, places = np.zeros(len(texts)), batch["place"].to_numpy()
+            for piece in gram_pieces(texts, contexts.orders[-1]):
                 costs = memory.costs(piece.grams)
+                saved, waiting, guesses = _recall(piece, costs, contexts.recalling)
+                names = {"place": places[piece.owners[waiting]], "stretch": stretches + waiting}
+                yield as_tallies(batch, **names, **guesses)
+                stretches += len(saved)
+                np.subtract.at(bits, piece.owners, saved)
+
                 rare = np.flatnonzero(np.isnan(costs))
                 costs[rare] = 0
                 piece.add_up(costs, bits)
-                yield as_tallies(batch, **_count_per_text(piece, rare, batch["place"].to_numpy()))
+                yield as_tallies(batch, **_count_per_text(piece, rare, places))
             own = {"place": batch["place"], "row": batch["row"]}
             yield as_tallies(batch, **own, n_bytes=grams_per_text(texts), bits=bits)
 
@@ -188,10 +205,48 @@ def _tally(rows: DataFrame, common: Broadcast, order: int, words_only: bool) ->
         nulls = {field.name: pa.nulls(len(columns["place"]), field.type) for field in fields}
         return pa.record_batch(nulls | columns)
 
-    added = StructType.fromDDL("n_bytes bigint, bits double, gram bigint, times bigint")
+    added = StructType.fromDDL(_TALLIES)
     return rows.mapInArrow(tally, StructType([*rows.drop("text").schema.toNullable(), *added]))
 
 
+def _recall(
+    piece: GramPiece, costs: np.ndarray, predictors: int
+) -> tuple[np.ndarray, np.ndarray, dict]:
+    """What guessing saves each stretch, which ones must wait for a cost, and their guesses."""
+    sources, outcomes, bounds = guesses_in(piece, predictors)
+    costs = costs[sources].astype(np.float32)
+    rare = np.flatnonzero(np.isnan(costs))
+    rare_bounds = np.searchsorted(rare, bounds)
+    waiting = np.flatnonzero(np.diff(rare_bounds))
+    saved = savings(outcomes, np.nan_to_num(costs), bounds)
+    saved[waiting] = 0
+    guesses = {
+        "outcomes": as_lists(outcomes, bounds),
+        "costs": as_lists(costs, bounds),
+        "unpriced": as_lists(piece.grams[sources[rare]].view(np.int64), rare_bounds),
+    }
+    return saved, waiting, {name: lists.take(waiting) for name, lists in guesses.items()}
+
+
+def _late_savings(waiting: DataFrame, prices: DataFrame) -> DataFrame:
+    """The ``bits``, mostly negative, that guessing adds to each stretch that waited for costs."""
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            costs = np.array(batch["costs"].flatten())
+            costs[np.isnan(costs)] = batch["late"].flatten().to_numpy()
+            bounds = bounds_of(batch["costs"].value_lengths().to_numpy())
+            saved = savings(batch["outcomes"].flatten().to_numpy(), costs, bounds)
+            yield pa.record_batch({"place": batch["place"], "bits": -saved})
+
+    name = ["place", "stretch"]
+    asked = waiting.select(*name, F.posexplode("unpriced").alias("turn", "gram"))
+    in_turn = F.expr("sort_array(collect_list(struct(turn, cost))).cost AS late")
+    late = join_parent(asked, prices, ["gram"]).groupBy(*name).agg(in_turn)
+    complete = waiting.select(*name, "outcomes", "costs").join(late, name)
+    return complete.mapInArrow(save, "place bigint, bits double")
+
+
 def _count_per_text(piece: GramPiece, chosen: np.ndarray, places: np.ndarray) -> dict:
     """How many ``times`` each ``gram`` among the ``chosen`` occurs in the text at a ``place``."""
     owners = piece.owners[np.searchsorted(piece.starts, chosen, "right") - 1]
@@ -210,8 +265,8 @@ def _priced(judged: DataFrame, model: ContextMixingModel) -> DataFrame:
             for start in range(0, len(batch), _GRAMS_PER_CALL):
                 some = batch.slice(start, _GRAMS_PER_CALL)
                 grams = some["gram"].to_numpy().view(np.uint64)
-                steps = np.rint(mixer.code(grams, unpacked(some["heard"], inputs)) / _COST_STEP)
-                costs = (steps * _COST_STEP).astype(np.float32)
+                steps = np.rint(mixer.code(grams, unpacked(some["heard"], inputs)) / COST_STEP)
+                costs = (steps * COST_STEP).astype(np.float32)
                 yield pa.record_batch({"gram": some["gram"], "cost": costs})
 
     return judged.select("gram", "heard").mapInArrow(price, "gram bigint, cost float")

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 from shorecount.llm.batches import END, bounds_of, runs
 
+STRETCH = 1 << 18
+
 _STRETCHES_PER_PIECE = 10
 
 
@@ -33,7 +35,7 @@ def grams_per_text(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64) + 1
 
 
-def gram_pieces(texts: pa.Array, order: int, stretch: int = 1 << 18) -> Iterator[GramPiece]:
+def gram_pieces(texts: pa.Array, order: int, stretch: int = STRETCH) -> Iterator[GramPiece]:
     """All grams of a byte and the ``order`` bytes before it, text by text.
 
     A text is cut every ``stretch`` grams from its own start, so that the rounding of a sum over it

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shorecount.llm.bit_models import Contexts, Mixer, opinions
+from shorecount.llm.bit_models import Contexts, Mixer
 from shorecount.llm.context_mixing import score_texts, train_model
 from shorecount.llm.grams import gram_pieces
 from shorecount.llm.inputs import read_table
 from shorecount.llm.unigram import unigram_scores
+from tests.llm.byte_coder import bits_byte_by_byte
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 SMALL = Contexts(table_bits=20)
@@ -71,6 +72,24 @@ def contexts_and_bits(grams, order):
     return [(bits[:place], bits[place]) for bits in spelled for place in range(-8, 0)]
 
 
+def cost_bit_by_bit(gram, seen, orders, parameters):
+    weights = parameters[: -256 * 25].astype(float).reshape(len(orders), -1)
+    curves = parameters[-256 * 25 :].reshape(256, 25)
+    cost, partial_byte = 0, 1
+    for step in zip(*(contexts_and_bits([gram], order) for order in orders)):
+        gate, stretches = 0, []
+        for rank, (context, bit) in enumerate(step):
+            zeros, ones = seen[context, "0"], seen[context, "1"]
+            stretches.append(round(256 * math.log((ones + 0.3) / (zeros + 0.3))) / 256)
+            if zeros + ones:
+                gate = 4 * rank + sum(zeros + ones >= least for least in (1, 3, 9, 33))
+        mixed = min(max(weights[:, gate] @ stretches, -12), 12)
+        one = 1 / (1 + math.exp(-mixed - np.interp(mixed, range(-12, 13), curves[partial_byte])))
+        cost -= math.log2(one if bit == "1" else 1 - one)
+        partial_byte = 2 * partial_byte + int(bit)
+    return cost
+
+
 @pytest.mark.parametrize("orders", [(0, 1, 2, 3, 4, 5), (1, 7)])
 def test_every_context_has_counts_of_its_own_whatever_is_broadcast(spark, settings, orders):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
@@ -85,13 +104,8 @@ def test_every_context_has_counts_of_its_own_whatever_is_broadcast(spark, settin
     seen = Counter(pair for order in orders for pair in contexts_and_bits(grams, order))
     for text, bits in zip(texts, found, strict=True):
         grams = grams_of(text, orders[-1])
-        zeros, ones = (
-            np.array([[seen[one, bit] for one, _ in contexts_and_bits(grams, n)] for n in orders])
-            for bit in "01"
-        )
-        mixer = Mixer(len(orders), trained.parameters)
-        costs = mixer.code(np.array(grams, np.uint64), opinions(zeros, ones))
-        assert bits == pytest.approx(costs.sum())
+        costs = [cost_bit_by_bit(gram, seen, orders, trained.parameters) for gram in grams]
+        assert bits == pytest.approx(bits_byte_by_byte(text, costs))
 
     roomy = replace(trained, contexts=Contexts(orders))
     assert [row.bits for row in score_texts(rows, roomy).collect()] == found
@@ -101,14 +115,21 @@ def test_odd_rows_score_as_they_would_alone(spark, model):
     rows = with_clashing_columns(documents(spark, odd_rows())).coalesce(1)
     found = score_texts(rows, model, carried=["doc_id", "text"]).collect()
     assert [row[:2] for row in found] == [row[:2] for row in odd_rows()]
-    for row in found:
-        (whole,) = gram_pieces(pa.array([row.text or ""]), 5, stretch=1 << 30)
-        alone = model.costs(whole.grams)
-        assert (row.n_bytes, row.bits) == (len(alone), pytest.approx(alone.sum()))
+    grams = [np.array(grams_of(row.text or "", 5), np.uint64) for row in found]
+    costs = np.split(model.costs(np.concatenate(grams)), np.cumsum([len(one) for one in grams]))
+    for row, alone in zip(found, costs):
+        assert row.n_bytes == len(alone)
+        assert row.bits == pytest.approx(bits_byte_by_byte(row.text or "", alone))
         assert row.score == pytest.approx(-row.bits_per_byte * row.n_bytes * math.log10(2))
     assert score_texts(rows.limit(0), model).count() == 0
 
 
+def test_a_passage_costs_less_each_time_that_a_text_repeats_it(spark, model):
+    rows = documents(spark, [(times, f"{prose(1, 200)} " * times) for times in (1, 2, 50)])
+    once, twice, often = (row.bits for row in sorted(score_texts(rows, model).collect()))
+    assert twice - once < once / 2 and often - twice < 48 * once / 10
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     rows = documents(spark, [(1, "é")])
     assert total_bits(rows, train_model(rows.limit(0), Contexts(table_bits=8))) == 24
