@@ -10,10 +10,14 @@ of it. In them, a shingle is *contested* if documents of two groups have it, and
   similar. Texts for which that is under the threshold are *distant* and need not meet each other.
 
 The last two settle a flood of pages that fill one template with different content.
+
+Pages that are put together from stock phrases have hardly a private shingle. Such a crowd is split
+into ever finer neighbourhoods, for as long as finding them costs less than comparing would.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,34 +34,81 @@ from shorecount.session import checkpoint
 _FEW_BLOCKS = 3
 
 
+class Split(NamedTuple):
+    """A way to get rows ``(anchor, doc_id)`` of finer ``neighbourhoods`` from a crowd's texts.
+
+    It costs as much as sending each text to ``price`` tasks.
+    """
+
+    price: float
+    neighbourhoods: Callable[[DataFrame], DataFrame]
+
+
 def deal(blocks: Column) -> Column:
     """The one of some blocks that a member ``(anchor, doc_id)`` goes to."""
     return F.pmod(F.xxhash64("anchor", "doc_id"), blocks)
 
 
 def open_comparisons(
-    members: DataFrame, roots: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
+    members: DataFrame,
+    roots: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    threshold: Fraction,
+    splits: Iterable[Split] = (),
 ) -> DataFrame:
     """Rows ``(anchor, doc_id, task)``: neighbours that could link two groups share a task.
 
     ``members`` has rows ``(anchor, doc_id, load)``, where the load is a share of a block, and
-    ``roots`` the groups so far as ``(node, root)``. A task gets about two blocks at most.
+    ``roots`` the groups so far as ``(node, root)``. ``splits`` come in rising order of price. A
+    task gets about two blocks at most.
     """
     placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = checkpoint(placed.selectExpr("anchor", "doc_id", "load", "nvl(root, doc_id) AS root"))
-    groups = placed.groupBy("anchor", "root").agg(F.sum("load").alias("load"))
+    placed = placed.selectExpr("anchor", "doc_id", "load", "nvl(root, doc_id) AS root")
+    unsettled = _unsettled(placed)
+
+    wide = unsettled.where(F.col("fringe") > _FEW_BLOCKS)
+    narrow = unsettled.where(F.col("fringe") <= _FEW_BLOCKS).withColumn("distant", F.lit(False))
+    if wide.isEmpty():
+        return _block_pairs(_in_blocks(narrow))
+    rooted = texts.join(wide.select("doc_id", "root").distinct(), "doc_id")
+    sifted = wide.join(_sift(rooted, shingle_words, threshold), "doc_id")
+    return _block_pairs(_cheapest_blocks(checkpoint(narrow.unionByName(sifted)), texts, splits))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The neighbourhoods of several groups, with the ``largest`` and the load of its ``fringe``."""
+    members = checkpoint(members)
+    groups = members.groupBy("anchor", "root").agg(F.sum("load").alias("load"))
     layouts = groups.groupBy("anchor").agg(
-        F.expr("max(struct(load, root)).root AS largest"), F.expr("sum(load) - max(load) AS fringe")
+        F.expr("max(struct(load, root)).root AS largest"),
+        F.expr("sum(load) - max(load) AS fringe"),
+        F.expr("sum(load) <= 1 AS fits"),
     )
-    unsettled = checkpoint(join_parent(placed, layouts.where("fringe > 0"), ["anchor"], "inner"))
+    return checkpoint(join_parent(members, layouts.where("fringe > 0"), ["anchor"], "inner"))
 
-    wide = unsettled.where(F.col("fringe") > _FEW_BLOCKS)
-    remaining = unsettled.where(F.col("fringe") <= _FEW_BLOCKS).withColumn("distant", F.lit(False))
-    if not wide.isEmpty():
-        rooted = texts.join(wide.select("doc_id", "root").distinct(), "doc_id")
-        sifted = wide.join(_sift(rooted, shingle_words, threshold), "doc_id")
-        remaining = checkpoint(remaining.unionByName(sifted))
-    return _block_pairs(remaining)
+
+def _cheapest_blocks(members: DataFrame, texts: DataFrame, splits: Iterable[Split]) -> DataFrame:
+    """The blocks of the neighbourhoods as they are, or of finer ones whose texts travel less."""
+    best = _in_blocks(members)
+    trips = _trips(best)
+    if trips <= _FEW_BLOCKS * members.count():
+        return best
+    distant = F.bool_and("distant").alias("distant")
+    crowd = checkpoint(members.groupBy("doc_id", "load", "root").agg(distant))
+    texts, size = texts.join(crowd, "doc_id", "left_semi"), crowd.count()
+    for split in splits:
+        if split.price * size >= trips:
+            break
+        finer = _in_blocks(_unsettled(split.neighbourhoods(texts).join(crowd, "doc_id")))
+        if (finer_trips := _trips(finer)) < trips:
+            best, trips = finer, finer_trips
+    return best
+
+
+def _trips(blocks: DataFrame) -> int:
+    """How many texts the comparing tasks would receive in all."""
+    return blocks.agg(F.sum("partners")).first()[0] or 0
 
 
 def _sift(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -94,10 +145,14 @@ def _sift(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFram
     )
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """A ``task`` for each pair of blocks, unless both are distant or of the largest group."""
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Each member's ``block``, which meets all but the ``skipped`` ones from ``start`` on.
+
+    Two blocks need not meet if both are distant or of the largest group. A neighbourhood that
+    ``fits`` one block is not divided.
+    """
     kinds = ("near", "far", "core")
-    kind = F.expr("CASE WHEN root = largest THEN 'core' WHEN distant THEN 'far' ELSE 'near' END")
+    kind = F.expr("if(fits, 'near', if(root = largest, 'core', if(distant, 'far', 'near')))")
     counts = [F.expr(f"bigint(ceil(sum(if(kind = '{k}', load, 0)))) AS {k}") for k in kinds]
     counted = attach_group_totals(members.withColumn("kind", kind), ["anchor"], *counts)
 
@@ -113,7 +168,14 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return (
         ranged.withColumn("block", F.col("start") + deal(F.col("own")))
         .withColumn("skipped", F.expr("if(kind = 'near', 0, own)"))
-        .withColumn("place", F.explode(positions(F.expr("total - skipped"))))
+        .withColumn("partners", F.expr("total - skipped"))
+    )
+
+
+def _block_pairs(blocks: DataFrame) -> DataFrame:
+    """A ``task`` for each pair of blocks that meet."""
+    return (
+        blocks.withColumn("place", F.explode(positions(F.col("partners"))))
         .withColumn("partner", F.expr("if(place < start, place, place + skipped)"))
         .withColumn("task", F.expr("least(block, partner) * total + greatest(block, partner)"))
         .select("anchor", "doc_id", "task")

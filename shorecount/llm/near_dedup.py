@@ -7,12 +7,16 @@
 3. A task gets a bounded block of one neighbourhood, computes the exact overlaps and returns a
    spanning forest of the links. Pairs never become rows.
 4. A neighbourhood of several blocks is finished by comparing its blocks with each other, but for
-   the members that ``crowds`` proves need not meet.
+   the members that ``crowds`` proves need not meet. Where that leaves much to compare, the members
+   are first banded again, with longer bands and more of them.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +25,17 @@ from pyspark.sql import functions as F
 
 from shorecount.llm.batches import as_lists, by_text_size
 from shorecount.llm.columns import document_key, keyed, or_empty
-from shorecount.llm.crowds import deal, open_comparisons
+from shorecount.llm.crowds import Split, deal, open_comparisons
 from shorecount.llm.shingles import TEXT_BYTES_PER_BATCH, ShingleSets
 from shorecount.operators.spatial.graph import components, lowest_connected
+from shorecount.operators.tables.arrow import over_all_tasks
 from shorecount.operators.tables.joins import attach_group_totals, broadcast_if_few, join_parent
 from shorecount.session import checkpoint, stored
 
+# Sketching this many signature values of a text costs about as much as sending it to a task.
+_VALUES_PER_TRIP = 512
+
+_VALUES_PER_BATCH = 1 << 22
 _LINKS_PER_TASK = 500_000
 _KEY = ["doc_id", "content"]
 _SKETCH = "doc_id bigint, content bigint, n_shingles bigint, digest binary, buckets array<bigint>"
@@ -37,8 +46,9 @@ class Similarity:
     """Two documents are linked if their sets of word shingles reach a Jaccard ``threshold``.
 
     A pair of similarity ``s`` is missed with probability ``(1 - s ** band_size) ** bands`` at most:
-    5 in a million at 0.8 by default. A block holds about ``block_bytes`` of text and
-    ``block_documents`` documents at most; these bound a task's memory and never limit the result.
+    5 in a million at 0.8 by default, and twice that in a crowd that is banded again. A block holds
+    about ``block_bytes`` of text and ``block_documents`` documents at most; these bound a task's
+    memory and never limit the result.
     """
 
     shingle_words: int = 5
@@ -57,6 +67,12 @@ class Similarity:
         """The threshold as a fraction, so that a pair right on it is not lost to rounding."""
         return Fraction(self.threshold).limit_denominator(10_000)
 
+    def with_band_size(self, band_size: int) -> "Similarity":
+        """Bands of another size, and enough of them to miss a linked pair no more often."""
+        agreement = min(self.threshold, 0.999)
+        old, new = (math.log1p(-(agreement**size)) for size in (self.band_size, band_size))
+        return replace(self, band_size=band_size, bands=math.ceil(self.bands * old / new))
+
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -107,8 +123,11 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    most = _VALUES_PER_BATCH // (similarity.bands * similarity.band_size) + 1
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, TEXT_BYTES_PER_BATCH):
+        slices = (whole.slice(at, most) for whole in batches for at in range(0, len(whole), most))
+        for batch in by_text_size(slices, TEXT_BYTES_PER_BATCH):
             sets = ShingleSets.of(batch["text"], similarity.shingle_words)
             keys = sets.band_keys(similarity.bands, similarity.band_size)
             bounds = np.arange(len(batch) + 1) * similarity.bands
@@ -135,6 +154,19 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     return checkpoint(members.select("anchor", "doc_id").distinct())
 
 
+def _longer_bands(similarity: Similarity) -> Iterator[Split]:
+    """Bandings that ever fewer unlinked texts pass, and linked ones as surely as before."""
+
+    def neighbourhoods(texts: DataFrame, finer: Similarity) -> DataFrame:
+        texts = over_all_tasks(texts.withColumn("content", F.xxhash64("text")), *_KEY)
+        return _neighbourhoods(stored(_sketch(texts, finer).where("n_shingles > 0"), "sketches"))
+
+    for times in count(2):
+        finer = similarity.with_band_size(times * similarity.band_size)
+        price = finer.bands * finer.band_size / _VALUES_PER_TRIP
+        yield Split(price, partial(neighbourhoods, finer=finer))
+
+
 def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(low, high)`` that connect whatever true links within a neighbourhood connect."""
     wanted = broadcast_if_few(checkpoint(members.select("doc_id").distinct()))
@@ -154,7 +186,8 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     if crowded.isEmpty():
         return links
     roots, threshold = components(links, _LINKS_PER_TASK), similarity.exact_threshold
-    across = open_comparisons(crowded, roots, texts, similarity.shingle_words, threshold)
+    splits = _longer_bands(similarity)
+    across = open_comparisons(crowded, roots, texts, similarity.shingle_words, threshold, splits)
     return links.union(_spanning_links(across, texts, similarity))
 
 

@@ -78,6 +78,24 @@ def test_a_flood_of_pages_from_one_template_costs_linear_work(spark, sizes):
     assert max(sizes) < 200 and sum(sizes) < similarity.bands * 3020
 
 
+def test_a_crowd_of_pages_from_stock_phrases_is_split_and_loses_no_link(spark, sizes):
+    dice, phrases = random.Random(5), [prose(n + 1, 5) for n in range(40)]
+    choices = [dice.sample(phrases, 10) for _ in range(1400)]
+    choices += [[*one[2:], *dice.sample(phrases, 2)] for one in choices[:100]]
+    pages = [" ".join([prose(0), *one]) for one in choices]
+    similarity = Similarity(shingle_words=2, block_documents=64)
+    found = near_duplicate_groups(documents(spark, enumerate(pages)), similarity).collect()
+    assert sorted(found) == by_all_pairs(pages, 2)
+    assert sum(not row.kept for row in found) >= 90
+    assert max(sizes) < 200 and sum(sizes) < similarity.bands * len(pages)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+def test_longer_bands_miss_a_linked_pair_no_more_often(threshold):
+    longer = Similarity(threshold=threshold).with_band_size(18)
+    assert (1 - threshold**18) ** longer.bands <= (1 - threshold**6) ** 40
+
+
 def test_every_linked_pair_of_a_crowd_shares_a_task(spark):
     dice = random.Random(3)
     tails = [prose(dice.randrange(1, 150), dice.randrange(40)) for _ in range(200)]
