@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,14 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64``, unsigned, of values that are given as their little-endian bytes."""
+    hashed = 42
+    for value in values:
+        hashed = xxhash.xxh64_intdigest(value, hashed)
+    return hashed
+
+
 def split_words(text: str | None) -> list[str]:
     """The words of a text, which only ASCII white space parts."""
     return [word.decode() for word in (text or "").encode().split()]

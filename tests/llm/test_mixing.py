@@ -1,13 +1,14 @@
 """Source targets and pivotal rounding."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from struct import pack
 
 import numpy as np
 import pytest
 
 from shorecount.llm.mixing import Budget, cyclic_weights, mix_sources, plan_mix, source_targets
 from shorecount.llm.pivotal import pivotal_sample
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, spark_hash, with_clashing_columns
 from tests.support import table
 
 WEIGHTS = "source string, weight double"
@@ -46,6 +47,35 @@ def test_duels_up_a_deep_tree_keep_each_chance_and_each_total(spark):
     assert np.abs(drawn @ sizes - np.dot(sizes, chances)).max() <= 2.5 + 1e-9
 
 
+def drawn_duel_by_duel(sizes, chances, fan_in, levels):
+    mass, leaves = sizes * chances, -(-len(sizes) // fan_in)
+    nodes = {key: spark_hash(pack("<q", key), bytes(4)) for key in range(len(sizes))}
+    nodes = {key: (node - (node >> 63 << 64)) % leaves for key, node in nodes.items()}
+    for level in range(levels):
+        queues = defaultdict(list)
+        for key in sorted(nodes, key=lambda key: (sizes[key], key), reverse=True):
+            queues[nodes.pop(key)].append(key)
+        for node, (holder, *rivals) in queues.items():
+            for rival in rivals:
+                gain = min(sizes[holder] - mass[holder], mass[rival])
+                loss = min(sizes[rival] - mass[rival], mass[holder])
+                draw = spark_hash(pack("<q", rival), bytes(4), pack("<i", level)) / 2**64
+                moved = gain if draw < loss / (gain + loss) else -loss
+                mass[holder], mass[rival] = mass[holder] + moved, mass[rival] - moved
+                holder = holder if 1e-9 < mass[holder] < sizes[holder] - 1e-9 else rival
+            nodes[holder] = node // fan_in
+    return np.flatnonzero(2 * mass >= sizes).tolist()
+
+
+def test_the_draw_equals_a_loop_over_the_duels(spark):
+    dice = np.random.default_rng(2)
+    sizes, chances = dice.integers(1, 50, 100), dice.random(100)
+    rows = [(0, key, int(sizes[key]), float(chances[key])) for key in range(100)]
+    items = table(spark, "stratum int, key bigint, size int, chance double", rows)
+    found = sorted(row.key for row in pivotal_sample(items, fan_in=5).collect())
+    assert found == drawn_duel_by_duel(sizes, chances, fan_in=5, levels=3)
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitions(spark):
     rows = documents(spark, [(n, prose(n, 1 + n % 9)) for n in range(400)])
     weights = table(spark, WEIGHTS, [("web", 1)])
