@@ -33,11 +33,13 @@ class Contexts:
     joins the others, so ``table_bits`` trades memory for shuffling and changes no score.
 
     ``recalling`` more predictors, of 8, 16, 24 ... bytes, learn from the text that is being scored.
+    With ``phrases``, one more guesses the long passages that the training texts repeat.
     """
 
     orders: Sequence[int] = (0, 1, 2, 3, 4, 5)
     table_bits: int = 22
     recalling: int = 3
+    phrases: bool = True
 
     def __post_init__(self) -> None:
         if not self.orders or list(self.orders) != sorted(set(self.orders) & set(range(8))):

@@ -7,6 +7,7 @@ shards' mixers are averaged.
 
 While a text is scored, the predictors of ``recall`` go on learning from it, so a passage costs less
 the second time. Nothing passes from one text to the next, so a score depends on its text alone.
+Last, the predictor of ``phrases`` makes those passages cheap that the training texts repeat.
 """
 
 import math
@@ -26,9 +27,11 @@ from shorecount.llm.bit_counts import opinions_on, opinions_on_counted, suffix_c
 from shorecount.llm.bit_models import COST_STEP, Contexts, Mixer
 from shorecount.llm.columns import or_empty
 from shorecount.llm.grams import GramPiece, buckets_of, gram_pieces, grams_per_text
+from shorecount.llm.phrases import Phrases, likeliest_sequels, phrases_in, saving, with_guess
 from shorecount.llm.recall import guesses_in, savings
 from shorecount.llm.unigram import most_frequent
 from shorecount.operators.tables.joins import join_parent
+from shorecount.operators.tables.reshape import union_all
 from shorecount.session import stored
 
 _TEXT_BYTES_PER_BATCH = 2 << 20
@@ -37,22 +40,26 @@ _MOST_HELD_GRAMS = 1 << 20
 _MEMORY_BITS = 21
 _GRAMS_PER_STEP = 128
 _GRAMS_PER_CALL = 4096
+_PHRASE = ["place", "phrase"]
 _TALLIES = """
-    n_bytes bigint, bits double, gram bigint, times bigint,
-    stretch bigint, outcomes array<tinyint>, costs array<float>, unpriced array<bigint>
+    n_bytes bigint, bits double, phrase bigint, context bigint, digest bigint,
+    gram bigint, times bigint,
+    guesses array<bigint>, outcomes array<tinyint>, costs array<float>, unpriced array<bigint>
 """
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A trained model: the mixer's ``parameters``, and two stored tables that grow with the corpus.
+    """A trained model: the mixer's ``parameters``, and stored tables that grow with the corpus.
 
-    ``counts`` has the ``suffix_counts``, and ``known`` the opinions on every gram of the training.
+    ``counts`` has the ``suffix_counts``, ``known`` the opinions on every gram of the training, and
+    ``sequels`` the ``likeliest_sequels`` of its phrases.
     """
 
     contexts: Contexts
     counts: DataFrame
     known: DataFrame
+    sequels: DataFrame
     parameters: np.ndarray
     words_only: bool
 
@@ -103,9 +110,14 @@ def train_model(
     every byte eight bits.
     """
     orders = contexts.orders
-    counts = stored(suffix_counts(gram_counts(documents, orders[-1], words_only), orders), "counts")
+    seen = stored(_sightings(documents, orders[-1], words_only), "sightings")
+    grams = seen.where("context IS NULL").selectExpr("item AS gram", "times")
+    counts = stored(suffix_counts(grams, orders), "counts")
     known = stored(opinions_on_counted(counts, orders), "grams")
-    return ContextMixingModel(contexts, counts, known, _train_mixer(known, len(orders)), words_only)
+    pairs = seen.where(F.col("context").isNotNull() & F.lit(contexts.phrases))
+    sequels = stored(likeliest_sequels(pairs.withColumnRenamed("item", "digest")), "sequels")
+    parameters = _train_mixer(known, len(orders))
+    return ContextMixingModel(contexts, counts, known, sequels, parameters, words_only)
 
 
 def score_texts(
@@ -128,12 +140,7 @@ def score_texts(
         or_empty("text").alias("text"),
     )
     tallies = stored(_tally(rows, common, model.contexts, model.words_only), "tallies")
-
-    rare = tallies.where("gram IS NOT NULL").select("place", "gram", "times")
-    prices = stored(model.cost_table(rare), "prices")
-    priced = join_parent(rare, prices, ["gram"]).selectExpr("place", "times * double(cost) AS bits")
-    late = priced.union(_late_savings(tallies.where("stretch IS NOT NULL"), prices))
-    rest = late.groupBy("place").agg(F.sum("bits").alias("rest"))
+    rest = _rest(tallies, model)
     totals = tallies.where("n_bytes IS NOT NULL").join(rest, "place", "left").orderBy("place")
     return totals.withColumn("bits", F.expr("bits + nvl(rest, 0)")).select(
         "row.*",
@@ -144,25 +151,31 @@ def score_texts(
     )
 
 
-def gram_counts(documents: DataFrame, order: int, words_only: bool = False) -> DataFrame:
-    """How many ``times`` each ``gram`` of a byte and the ``order`` bytes before it occurs."""
+def _sightings(documents: DataFrame, order: int, words_only: bool) -> DataFrame:
+    """How many ``times`` each ``item`` occurs: a gram, or the phrase that follows a ``context``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             texts = joined_words(batch["text"]) if words_only else batch["text"]
             for piece in gram_pieces(texts, order):
+                _, contexts, digests = phrases_in(piece).pairs()
+                yield pa.record_batch([contexts, digests, np.ones_like(digests)], names)
                 found = np.unique(piece.grams.view(np.int64), return_counts=True)
                 held = _merge_counts(held, found) if held else found
                 if len(held[0]) > _MOST_HELD_GRAMS:
-                    yield pa.record_batch(list(held), names=["gram", "times"])
+                    yield without_context(*held)
                     held = None
         if held:
-            yield pa.record_batch(list(held), names=["gram", "times"])
+            yield without_context(*held)
+
+    def without_context(grams: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.nulls(len(grams), pa.int64()), grams, times], names)
 
+    names = ["context", "item", "times"]
     rows = documents.select(or_empty("text").alias("text"))
-    counted = rows.mapInArrow(count, "gram bigint, times bigint")
-    return counted.groupBy("gram").agg(F.sum("times").alias("times"))
+    counted = rows.mapInArrow(count, "context bigint, item bigint, times bigint")
+    return counted.groupBy("context", "item").agg(F.sum("times").alias("times"))
 
 
 def _merge_counts(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -174,29 +187,32 @@ def _merge_counts(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, n
 
 
 def _tally(rows: DataFrame, common: Broadcast, contexts: Contexts, words_only: bool) -> DataFrame:
-    """Rows of three kinds for each text.
+    """Rows of four kinds for each text.
 
-    One has the ``bits`` that the costs of common grams settle. Then there is one per other
-    ``gram``, and one per ``stretch`` that has such a gram among its guesses.
+    One has the ``bits`` that the costs of common grams settle, and so has one for each ``phrase``
+    with a ``context``. Then there is one per other ``gram`` of a phrase, and one per stretch that
+    has such a gram among its ``guesses``. A stretch goes by the number of its first phrase.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, stretches = _CostMemory(common), 0
+        memory, numbered = _CostMemory(common), 0
         for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             texts = joined_words(batch["text"]) if words_only else batch["text"]
             bits, places = np.zeros(len(texts)), batch["place"].to_numpy()
             for piece in gram_pieces(texts, contexts.orders[-1]):
-                costs = memory.costs(piece.grams)
-                saved, waiting, guesses = _recall(piece, costs, contexts.recalling)
-                names = {"place": places[piece.owners[waiting]], "stretch": stretches + waiting}
-                yield as_tallies(batch, **names, **guesses)
-                stretches += len(saved)
-                np.subtract.at(bits, piece.owners, saved)
-
+                phrases, costs = phrases_in(piece), memory.costs(piece.grams)
+                saved, *waiting = _recall(piece, phrases, costs, contexts.recalling)
                 rare = np.flatnonzero(np.isnan(costs))
                 costs[rare] = 0
-                piece.add_up(costs, bits)
-                yield as_tallies(batch, **_count_per_text(piece, rare, places))
+                settled = np.add.reduceat(costs, phrases.bounds[:-1]) - saved
+                owners = piece.owners.repeat(np.diff(phrases.stretches))
+                np.add.at(bits, owners, settled)
+
+                later, context, digest = phrases.pairs()
+                following = later, {"context": context, "digest": digest, "bits": settled[later]}
+                for at, told in (following, _count_per_phrase(piece, phrases, rare), waiting):
+                    yield as_tallies(batch, place=places[owners[at]], phrase=numbered + at, **told)
+                numbered += len(settled)
             own = {"place": batch["place"], "row": batch["row"]}
             yield as_tallies(batch, **own, n_bytes=grams_per_text(texts), bits=bits)
 
@@ -210,26 +226,60 @@ def _tally(rows: DataFrame, common: Broadcast, contexts: Contexts, words_only: b
 
 
 def _recall(
-    piece: GramPiece, costs: np.ndarray, predictors: int
+    piece: GramPiece, phrases: Phrases, costs: np.ndarray, predictors: int
 ) -> tuple[np.ndarray, np.ndarray, dict]:
-    """What guessing saves each stretch, which ones must wait for a cost, and their guesses."""
-    sources, outcomes, bounds = guesses_in(piece, predictors)
+    """What recalling saves each phrase, the stretches that wait for a cost, and their guesses."""
+    targets, sources, outcomes, bounds = guesses_in(piece, predictors)
     costs = costs[sources].astype(np.float32)
     rare = np.flatnonzero(np.isnan(costs))
     rare_bounds = np.searchsorted(rare, bounds)
-    waiting = np.flatnonzero(np.diff(rare_bounds))
+    waits = np.diff(rare_bounds) > 0
     saved = savings(outcomes, np.nan_to_num(costs), bounds)
-    saved[waiting] = 0
+    saved[waits.repeat(np.diff(bounds))] = 0
+    per_phrase = np.diff(np.searchsorted(targets, phrases.bounds))
     guesses = {
+        "guesses": as_lists(per_phrase, phrases.stretches),
         "outcomes": as_lists(outcomes, bounds),
         "costs": as_lists(costs, bounds),
         "unpriced": as_lists(piece.grams[sources[rare]].view(np.int64), rare_bounds),
     }
-    return saved, waiting, {name: lists.take(waiting) for name, lists in guesses.items()}
+    waiting = {name: lists.filter(waits) for name, lists in guesses.items()}
+    return _sums_of_runs(saved, per_phrase), phrases.stretches[:-1][waits], waiting
+
+
+def _sums_of_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.bincount(np.arange(len(sizes)).repeat(sizes), values, len(sizes)).astype(float)
+
+
+def _count_per_phrase(
+    piece: GramPiece, phrases: Phrases, chosen: np.ndarray
+) -> tuple[np.ndarray, dict]:
+    """Phrases, and how many ``times`` each ``gram`` among the ``chosen`` occurs in them."""
+    owners = np.searchsorted(phrases.bounds, chosen, "right") - 1
+    grams, kinds = np.unique(piece.grams[chosen].view(np.int64), return_inverse=True)
+    pairs, times = np.unique(owners << 32 | kinds, return_counts=True)
+    return pairs >> 32, {"gram": grams[pairs & 0xFFFFFFFF], "times": times}
+
+
+def _rest(tallies: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """What rare grams add to the bits of the text at each ``place``, less what sequels save."""
+    rare = tallies.where("gram IS NOT NULL").select(*_PHRASE, "gram", "times")
+    prices = stored(model.cost_table(rare), "prices")
+    priced = join_parent(rare, prices, ["gram"])
+    guessed = with_guess(tallies.where("context IS NOT NULL"), model.sequels)
+    parts = union_all(
+        priced.selectExpr(*_PHRASE, "times * double(cost) AS late"),
+        _late_savings(tallies.where("guesses IS NOT NULL"), prices),
+        guessed.select(*_PHRASE, "bits", "chance", "hit"),
+    )
+    late = F.zeroifnull(F.sum("late"))
+    saved = F.zeroifnull(saving(F.max("chance"), F.max("hit"), F.max("bits") + late))
+    by_phrase = parts.repartition("place").groupBy(*_PHRASE).agg((late - saved).alias("rest"))
+    return by_phrase.groupBy("place").agg(F.sum("rest").alias("rest"))
 
 
 def _late_savings(waiting: DataFrame, prices: DataFrame) -> DataFrame:
-    """The ``bits``, mostly negative, that guessing adds to each stretch that waited for costs."""
+    """The ``late`` bits, mostly negative, that recalling adds to the phrases that waited."""
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,22 +287,20 @@ def _late_savings(waiting: DataFrame, prices: DataFrame) -> DataFrame:
             costs[np.isnan(costs)] = batch["late"].flatten().to_numpy()
             bounds = bounds_of(batch["costs"].value_lengths().to_numpy())
             saved = savings(batch["outcomes"].flatten().to_numpy(), costs, bounds)
-            yield pa.record_batch({"place": batch["place"], "bits": -saved})
+            saved = _sums_of_runs(saved, batch["guesses"].flatten().to_numpy())
+            stretches = bounds_of(batch["guesses"].value_lengths().to_numpy())
+            yield batch.select(_PHRASE).append_column("saved", as_lists(saved, stretches))
 
-    name = ["place", "stretch"]
-    asked = waiting.select(*name, F.posexplode("unpriced").alias("turn", "gram"))
+    asked = waiting.select(*_PHRASE, F.posexplode("unpriced").alias("turn", "gram"))
     in_turn = F.expr("sort_array(collect_list(struct(turn, cost))).cost AS late")
-    late = join_parent(asked, prices, ["gram"]).groupBy(*name).agg(in_turn)
-    complete = waiting.select(*name, "outcomes", "costs").join(late, name)
-    return complete.mapInArrow(save, "place bigint, bits double")
-
-
-def _count_per_text(piece: GramPiece, chosen: np.ndarray, places: np.ndarray) -> dict:
-    """How many ``times`` each ``gram`` among the ``chosen`` occurs in the text at a ``place``."""
-    owners = piece.owners[np.searchsorted(piece.starts, chosen, "right") - 1]
-    grams, kinds = np.unique(piece.grams[chosen].view(np.int64), return_inverse=True)
-    pairs, times = np.unique(owners << 32 | kinds, return_counts=True)
-    return {"place": places[pairs >> 32], "gram": grams[pairs & 0xFFFFFFFF], "times": times}
+    late = join_parent(asked, prices, ["gram"]).groupBy(*_PHRASE).agg(in_turn)
+    return (
+        waiting.select(*_PHRASE, "guesses", "outcomes", "costs")
+        .join(late, _PHRASE)
+        .mapInArrow(save, "place bigint, phrase bigint, saved array<double>")
+        .select(*_PHRASE, F.posexplode("saved").alias("turn", "saved"))
+        .selectExpr("place", "phrase + turn AS phrase", "-saved AS late")
+    )
 
 
 def _priced(judged: DataFrame, model: ContextMixingModel) -> DataFrame:

@@ -31,10 +31,11 @@ _GRAMS_IN_CACHE = 1 << 15
 class Guesses(NamedTuple):
     """The guesses of stretch ``i`` are those from ``bounds[i]`` to ``bounds[i + 1]``, in order.
 
-    ``sources`` tell where in the piece each guessed gram was met. An outcome is twice the gate,
-    plus 1 if the guess is right.
+    ``targets`` tell where in the piece each guess is made, and ``sources`` where the guessed gram
+    was met. An outcome is twice the gate, plus 1 if the guess is right.
     """
 
+    targets: np.ndarray
     sources: np.ndarray
     outcomes: np.ndarray
     bounds: np.ndarray
@@ -43,23 +44,22 @@ class Guesses(NamedTuple):
 def guesses_in(piece: GramPiece, predictors: int) -> Guesses:
     """What so many predictors guess, each from the earlier bytes of its own stretch alone."""
     bounds = np.append(piece.starts, len(piece.grams))
-    sources, outcomes, counts = [], [], []
+    found = []
     for first, last in runs(np.diff(bounds), _GRAMS_IN_CACHE):
         start = bounds[first]
         data = piece.grams[start : bounds[last]].astype(np.uint8)
-        some = _guess(data, bounds[first : last + 1] - start, predictors)
-        sources.append(some.sources + start)
-        outcomes.append(some.outcomes)
-        counts.append(np.diff(some.bounds))
-    return Guesses(*map(np.concatenate, (sources, outcomes)), bounds_of(np.concatenate(counts)))
+        targets, sources, outcomes, own = _guess(data, bounds[first : last + 1] - start, predictors)
+        found.append((targets + start, sources + start, outcomes, np.diff(own)))
+    *guesses, counts = map(np.concatenate, zip(*found))
+    return Guesses(*guesses, bounds_of(counts))
 
 
 def savings(outcomes: np.ndarray, costs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bits that its guesses save each stretch, given the corpus model's ``costs`` of them."""
-    saved = np.zeros(len(bounds) - 1)
+    """The bits that each guess saves, given the corpus model's ``costs`` of the guessed grams."""
+    saved = np.zeros(len(outcomes))
     for first, last in runs(np.diff(bounds), _GRAMS_IN_CACHE):
         some, counts = slice(bounds[first], bounds[last]), np.diff(bounds[first : last + 1])
-        saved[first:last] = _save(outcomes[some], costs[some], counts)
+        saved[some] = _save(outcomes[some], costs[some], counts)
     return saved
 
 
@@ -95,7 +95,7 @@ def _guess(data: np.ndarray, bounds: np.ndarray, predictors: int) -> Guesses:
     sources = sources[guessed]
     right[guessed] = data[guessed] == data[sources]
     gates = 2 * longest[guessed] + right[sources]
-    return Guesses(sources, 2 * gates + right[guessed], np.searchsorted(guessed, bounds))
+    return Guesses(guessed, sources, 2 * gates + right[guessed], np.searchsorted(guessed, bounds))
 
 
 def _save(outcomes: np.ndarray, costs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -113,4 +113,6 @@ def _save(outcomes: np.ndarray, costs: np.ndarray, counts: np.ndarray) -> np.nda
 
     ratios = so_far(right * (1 - chances)) / so_far((1 - right) * chances)
     gains = np.where(right, ratios, 1) / (1 + chances * (ratios - 1))
-    return COST_STEP * np.bincount(stretches, np.rint(np.log2(gains) / COST_STEP), len(counts))
+    saved = np.empty(len(gains))
+    saved[order] = COST_STEP * np.rint(np.log2(gains) / COST_STEP)
+    return saved

@@ -1,30 +1,70 @@
-"""The predictors that learn within a text, as a plain loop over its bytes."""
+"""The predictors of long contexts, as plain loops over a text's bytes and phrases."""
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
+
+from xxhash import xxh3_64_digest
 
 from shorecount.llm.grams import STRETCH
 
 
 def bits_byte_by_byte(text: str, costs: Sequence[float], stretch: int = STRETCH) -> float:
     """The bits of a text and its end, given what the corpus model charges for each byte."""
-    data, total = text.encode() + b"\xff", 0.0
+    return sum(_recalled_costs(text, costs, stretch))
+
+
+def bits_phrase_by_phrase(text: str, costs: Sequence[float], training: Sequence[str]) -> float:
+    """The same, where each phrase may also be taken from the ``training`` texts."""
+    seen = defaultdict(Counter)
+    for context, phrase in (pair for one in training for pair in pairwise(phrases_of(one))):
+        seen[context][_digest(phrase)] += 1
+    recalled, total = _recalled_costs(text, costs, STRETCH), 0.0
+    for context, phrase in pairwise([None, *phrases_of(text)]):
+        bits = sum(islice(recalled, len(phrase)))
+        times, sequel = max(((n, digest) for digest, n in seen[context].items()), default=(1, None))
+        if times > 1:
+            chance = (times - 1) / seen[context].total()
+            bits -= math.log2(1 - chance)
+            if sequel == _digest(phrase):
+                bits = -math.log2(chance + 2**-bits)
+        total += bits
+    return total
+
+
+def phrases_of(text: str) -> list[bytes]:
+    """The phrases of a text of one stretch, cut by grams of six bytes."""
+    data, cuts, asked = text.encode() + b"\xff", [0], 0
+    for at in range(1, len(data)):
+        gram = int.from_bytes(data[max(at - 6, 0) : at].rjust(6, b"\xff"))
+        if gram * 0x9E3779B97F4A7C15 % 2**64 < 2**64 // 128:
+            cuts += [at] if at - asked >= 16 else []
+            asked = at
+    return [data[start:stop] for start, stop in pairwise([*cuts, len(data)])]
+
+
+def _digest(phrase: bytes) -> int:
+    return int.from_bytes(xxh3_64_digest(phrase), "little", signed=True)
+
+
+def _recalled_costs(text: str, costs: Sequence[float], stretch: int) -> Iterator[float]:
+    data = text.encode() + b"\xff"
     for at, byte in enumerate(data):
         if at % stretch == 0:
             last_seen, guessed_right, evidence = {}, set(), Counter()
-        total += float(costs[at])
+        bits = float(costs[at])
         contexts = [data[at - length : at] for length in (24, 16, 8) if length <= at % stretch]
         if longest := next(filter(last_seen.__contains__, contexts), None):
             source = last_seen[longest]
             gate, prior = (len(longest), source in guessed_right), 2 ** -float(costs[source])
             odds = prior / (1 - prior) * (1 + evidence[gate, True]) / (1 + evidence[gate, False])
             if data[source] == byte:
-                total -= math.log2(odds / (1 + odds) / prior)
+                bits -= math.log2(odds / (1 + odds) / prior)
                 evidence[gate, True] += 1 - prior
                 guessed_right.add(at)
             else:
-                total -= math.log2(1 / (1 + odds) / (1 - prior))
+                bits -= math.log2(1 / (1 + odds) / (1 - prior))
                 evidence[gate, False] += prior
         last_seen |= dict.fromkeys(contexts, at)
-    return total
+        yield bits

@@ -16,9 +16,10 @@ def coded(texts, cost_of, stretch=STRETCH, predictors=3):
     bits = np.zeros(len(texts))
     for piece in gram_pieces(pa.array(texts), 0, stretch):
         costs = cost_of(piece.grams)
-        sources, outcomes, bounds = guesses_in(piece, predictors)
+        _, sources, outcomes, bounds = guesses_in(piece, predictors)
         piece.add_up(costs, bits)
-        np.subtract.at(bits, piece.owners, savings(outcomes, costs[sources], bounds))
+        owners = piece.owners.repeat(np.diff(bounds))
+        np.subtract.at(bits, owners, savings(outcomes, costs[sources], bounds))
     return bits
 
 
@@ -43,8 +44,8 @@ def test_the_probabilities_of_the_next_bytes_add_up_to_one():
     bits = []
     for text in texts:
         (piece,) = gram_pieces(pa.array([text]), 0)
-        _, outcomes, bounds = guesses_in(piece._replace(grams=piece.grams[:-1]), 3)
-        bits.append(len(text) - savings(outcomes, np.ones(len(outcomes)), bounds)[0])
+        *_, outcomes, bounds = guesses_in(piece._replace(grams=piece.grams[:-1]), 3)
+        bits.append(len(text) - savings(outcomes, np.ones(len(outcomes)), bounds).sum())
     assert np.exp2(bits[0] - np.array(bits[1:])).sum() == pytest.approx(1, abs=1e-4)
 
 
