@@ -10,8 +10,9 @@ from shorecount.functions.codes import parent_key
 from shorecount.functions.numeric import nan_to_null
 from shorecount.operators.flooding.elevation import Heights
 from shorecount.operators.flooding.layers import assigned_cells
-from shorecount.operators.spatial.gaps import Solver, fill_gaps
+from shorecount.operators.spatial.gaps import fill_gaps
 from shorecount.operators.spatial.nearest import nearest_sites
+from shorecount.operators.spatial.schwarz import Solver
 from shorecount.operators.tables.joins import join_parent
 
 

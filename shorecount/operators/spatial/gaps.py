@@ -1,53 +1,29 @@
 """Filling the gaps of a grid, so that each filled cell is the mean of the cells that touch it.
 
 The grid is read for the gaps and for their borders; all further work is on gap cells only. Gaps
-don't affect each other, so those that fit a task are solved whole, many at a time.
-
-A larger gap is solved in tiles that exchange the values on their rings (Schwarz's method). Each
-round starts from the best blend of the earlier ones (Anderson's acceleration), and the rounds end
-when the remaining change proves the error small enough. Their number follows the gap's width.
+don't affect each other, so those that fit a task are solved whole, many at a time. Larger ones are
+solved in tiles, by ``schwarz``.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorecount.errors import NotConverged
-from shorecount.functions.templates import for_each, literal, sum_of
-from shorecount.operators.spatial.halos import SPOT_SCHEMA, Tiling
-from shorecount.operators.spatial.laplacian import Laplacian, touching
+from shorecount.functions.templates import for_each
+from shorecount.operators.spatial.laplacian import Laplacian
 from shorecount.operators.spatial.regions import summarise_regions
-from shorecount.operators.spatial.tiles import TILE
+from shorecount.operators.spatial.schwarz import FILLED_SCHEMA, Solver, solve_in_tiles
 from shorecount.operators.tables.joins import attach_group_totals, broadcast_if_few
 from shorecount.session import stored
 
-_FILLED_SCHEMA = "grid_x int, grid_y int, filled double"
 _POSITION = ["grid_x", "grid_y"]
-_SPOT = [*TILE, "spot"]
 
 _WHOLE_GAP_ERROR = 1e-9
 
-# A tile is solved to this share of the change at which the rounds end.
-_TILE_ERROR = 0.1
-
 # Filled values are rounded to this many decimals, so that a mean of exactly 0.5 is just that.
 _DECIMALS = 7
 
-_ROUNDS_BLENDED = 40
-
-
-@dataclass(frozen=True)
-class Solver:
-    """How large a gap one task solves, and how and to what error larger ones are solved."""
-
-    cells_per_task: int = 500_000
-    tiling: Tiling = Tiling(side=256, halo=48)
-    tolerance: float = 1e-4
-    most_rounds: int = 1000
-
 
 def fill_gaps(cells: DataFrame, value: str, solver: Solver = Solver()) -> DataFrame:
     """The cells whose ``value`` is null or NaN, with the value that they are ``filled`` with.
@@ -64,9 +40,10 @@ def fill_gaps(cells: DataFrame, value: str, solver: Solver = Solver()) -> DataFr
     sizes = dict(equations.groupBy(large).count().collect())
     batches = 4 * sizes.get(False, 0) // solver.cells_per_task + 1
     small = equations.where(~large).withColumn("batch", F.pmod(F.xxhash64("gap"), F.lit(batches)))
-    filled = small.groupBy("batch").applyInArrow(_solve_whole, _FILLED_SCHEMA)
+    filled = small.groupBy("batch").applyInArrow(_solve_whole, FILLED_SCHEMA)
     if True in sizes:
-        filled = filled.union(_solve_in_tiles(equations.where(large), solver))
+        wide = equations.where(large).select(*_POSITION, "neighbours", "load", "mean")
+        filled = filled.union(solve_in_tiles(wide, solver))
     rounded = filled.withColumn("filled", F.round("filled", _DECIMALS))
     return gaps.join(rounded, _POSITION, "left").select(*cells.columns, "filled")
 
@@ -112,91 +89,9 @@ def _by_gap(borders: DataFrame) -> DataFrame:
 
 
 def _solve_whole(cells: pa.Table) -> pa.Table:
-    return _filled(cells, _solve(cells, cells["load"].to_numpy(), _WHOLE_GAP_ERROR))
-
-
-def _solve(cells: pa.Table, load: np.ndarray, error: float) -> np.ndarray:
-    x, y = _positions(cells)
-    order, values = np.lexsort((y, x)), np.empty(len(x))
-    equations = Laplacian(x[order], y[order], cells["neighbours"].to_numpy()[order])
-    values[order] = equations.solve(load[order], error / equations.sensitivity())
-    return values
-
-
-def _positions(cells: pa.Table) -> list[np.ndarray]:
-    return [cells[axis].to_numpy().astype(np.int64) for axis in _POSITION]
-
-
-def _filled(cells: pa.Table, values: np.ndarray) -> pa.Table:
+    cells = cells.sort_by([(axis, "ascending") for axis in _POSITION])
+    x, y = (cells[axis].to_numpy().astype(np.int64) for axis in _POSITION)
+    equations = Laplacian(x, y, cells["neighbours"].to_numpy())
+    values = equations.solve(cells["load"].to_numpy(), _WHOLE_GAP_ERROR / equations.sensitivity())
     filled = pa.array(cells["mean"].to_numpy() + values)
     return cells.select(_POSITION).append_column("filled", filled)
-
-
-def _solve_in_tiles(equations: DataFrame, solver: Solver) -> DataFrame:
-    tiling = solver.tiling
-    tiles = tiling.spread(equations.select(*_POSITION, "neighbours", "load", "mean"))
-    # An error is passed from ring to ring until it meets the border. Adding 1 in every round counts
-    # those passes, and so bounds the error that is left per unit of a round's largest change.
-    passes = _settle(tiles.withColumn("load", F.lit(0.0)), solver, added=1.0, change=0.5)
-    change = solver.tolerance / (3 * passes.agg(F.expr("nvl(max(value), 1)")).first()[0])
-    rings = _settle(tiles, solver, added=0.0, change=change)
-
-    def own_cells(tile: pa.Table, ring: pa.Table) -> pa.Table:
-        own = tile.filter(tiling.depth(tile["spot"].to_numpy()) >= tiling.halo)
-        return _filled(own, _solve_tile(tile, ring, tiling, change)[own["spot"].to_numpy()])
-
-    both = tiles.groupBy(*TILE).cogroup(rings.groupBy(*TILE))
-    return both.applyInArrow(own_cells, _FILLED_SCHEMA)
-
-
-def _settle(tiles: DataFrame, solver: Solver, added: float, change: float) -> DataFrame:
-    """The ``value`` on the rings that a round, plus ``added``, moves by at most ``change``."""
-
-    def hand_over(key: tuple, tile: pa.Table, ring: pa.Table) -> pa.Table:
-        values = _solve_tile(tile, ring, solver.tiling, change) + added
-        return solver.tiling.handed_over(tuple(at.as_py() for at in key), values, "result")
-
-    history = f"{SPOT_SCHEMA}, results array<double>, changes array<double>, value double"
-    rings = tiles.sparkSession.createDataFrame([], history).where("false")
-    products = np.empty((0, 0))
-    for _ in range(solver.most_rounds):
-        both = tiles.groupBy(*TILE).cogroup(rings.select(*_SPOT, "value").groupBy(*TILE))
-        results = both.applyInArrow(hand_over, f"{SPOT_SCHEMA}, result double")
-        newest_first = "slice(array_prepend(nvl({name}, array()), {new}), 1, {most}) AS {name}"
-        lists = {"name": ["results", "changes"], "new": ["result", "result - nvl(value, 0)"]}
-        rings = results.join(rings, _SPOT, "left").select(
-            *_SPOT, *for_each(newest_first, **lists, most=[_ROUNDS_BLENDED] * 2)
-        )
-        rings = stored(rings, "rings")
-
-        rounds = range(min(len(products) + 1, _ROUNDS_BLENDED))
-        sums = for_each("sum(changes[0] * changes[{n}])", n=rounds)
-        largest, *newest = rings.agg(F.expr("nvl(max(abs(changes[0])), 0)"), *sums).first()
-        if largest <= change:
-            return rings.selectExpr(*_SPOT, "results[0] AS value")
-        products = np.pad(products, (1, 0))[: len(rounds), : len(rounds)]
-        products[0] = products[:, 0] = newest
-        blend = sum_of("{share} * results[{n}]", n=rounds, share=map(literal, _blend(products)))
-        rings = rings.withColumn("value", F.expr(blend))
-    raise NotConverged(f"a gap has not settled in {solver.most_rounds} rounds")
-
-
-def _blend(products: np.ndarray) -> list[float]:
-    """Shares that sum to 1 and make the shortest blend of vectors with these inner products."""
-    scale = 1 / np.sqrt(products.diagonal())
-    cosines = products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
-    shares = scale * np.linalg.solve(cosines, scale)
-    return (shares / shares.sum()).tolist()
-
-
-def _solve_tile(tile: pa.Table, ring: pa.Table, tiling: Tiling, change: float) -> np.ndarray:
-    """The values of a tile's square by spot, given those on its ring; NaN where there is no gap."""
-    values, spots = np.full(tiling.width**2, np.nan), tile["spot"].to_numpy()
-    depth = tiling.depth(spots)
-    if depth.max(initial=0) >= tiling.halo:
-        values[spots] = 0
-        values[ring["spot"].to_numpy()] = ring["value"].to_numpy()
-        inner, beside = depth > 0, touching(*_positions(tile))
-        load = tile["load"].to_numpy() + values[spots[beside]].sum(axis=0, where=beside >= 0)
-        values[spots[inner]] = _solve(tile.filter(inner), load[inner], _TILE_ERROR * change)
-    return values
