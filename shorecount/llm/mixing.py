@@ -21,10 +21,15 @@ from shorecount.session import checkpoint
 
 @dataclass(frozen=True)
 class Budget:
-    """The mix has ``scale`` times the corpus's words, and no source over ``most_epochs`` times."""
+    """The mix has ``scale`` times the corpus's words, and no source over ``most_epochs`` times.
+
+    With ``unbiased``, even sources of one document meet their targets on average, but any one
+    source can miss its target by a whole document instead of half.
+    """
 
     scale: float = 1.5
     most_epochs: float = 2.0
+    unbiased: bool = False
 
     def __post_init__(self) -> None:
         if self.scale < 0 or self.most_epochs < 0:
@@ -105,6 +110,6 @@ def _plan(documents: DataFrame, weights: DataFrame, budget: Budget, seed: int) -
     fractional = rated.where("due % 1 > 0").selectExpr(
         "source AS stratum", "key", "size * rows AS size", "due % 1 AS chance"
     )
-    extra = pivotal_sample(fractional, seed).withColumn("extra", F.lit(1))
+    extra = pivotal_sample(fractional, seed, unbiased=budget.unbiased).withColumn("extra", F.lit(1))
     copies = F.expr("int(floor(due)) + nvl(extra, 0)")
     return rated.join(extra, "key", "left").withColumn("copies", copies)

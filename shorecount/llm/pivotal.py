@@ -16,13 +16,18 @@ from shorecount.operators.tables.joins import broadcast_if_few, join_parent
 from shorecount.session import checkpoint
 
 
-def pivotal_sample(items: DataFrame, seed: int = 0, fan_in: int = 128) -> DataFrame:
+def pivotal_sample(
+    items: DataFrame, seed: int = 0, fan_in: int = 128, unbiased: bool = False
+) -> DataFrame:
     """The ``key`` of the items that are drawn from rows ``(stratum, key, size, chance)``.
 
     Keys must be unique, sizes positive and chances in [0, 1). The duels keep every item's chance.
     The one item of a stratum that is undecided at the root is rounded to the nearer side, so the
     drawn sizes miss the stratum's expected total by at most half of that item's size. The draw
     depends on keys and ``seed`` alone, not on how the rows are partitioned.
+
+    That rounding starves or favours strata of very few items. With ``unbiased`` the last item is
+    drawn too: every chance is then kept exactly, and a total misses by less than a whole item.
     """
     if fan_in < 2:
         raise ValueError("a node needs at least two children")
@@ -42,7 +47,8 @@ def pivotal_sample(items: DataFrame, seed: int = 0, fan_in: int = 128) -> DataFr
         if nodes == 1:
             break
         nodes = -(-nodes // fan_in)
-    drawn.append(undecided.where("2 * item.mass >= item.size").select("item.key"))
+    bar = 1 - uniform(F.col("item.key"), F.lit(seed), F.lit(len(drawn))) if unbiased else 0.5
+    drawn.append(undecided.where(F.col("item.mass") >= bar * F.col("item.size")).select("item.key"))
     return reduce(DataFrame.union, drawn)
 
 

@@ -84,6 +84,13 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_partitions(spark):
     assert sorted(plan_mix(rows, weights, seed=1).collect()) != first
 
 
+def test_an_unbiased_mix_gives_sources_of_one_document_their_share(spark):
+    rows = documents(spark, [(n, "one two three four five", "en", f"site{n}") for n in range(2000)])
+    weights = rows.selectExpr("source", "1D AS weight")
+    taken = [row.taken for row in plan_mix(rows, weights, Budget(0.4, unbiased=True)).collect()]
+    assert set(taken) == {0, 5} and sum(taken) == pytest.approx(4000, rel=0.08)
+
+
 def test_odd_rows_and_weights(spark):
     rows = with_clashing_columns(documents(spark, odd_rows()))
     given = [(None, 1), ("a", 1), ("a", 0), ("b", None), ("b", float("nan")), ("unknown", 9)]
