@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from shorecount.errors import SetupError
 from shorecount.llm.chat import ChatCodec, Template, format_chats, read_chats, scattered_chats
@@ -33,6 +34,37 @@ def test_any_turns_come_back_from_their_ids(codec, turns):
     assert written == (ids >= codec.first_reserved_id).sum()
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    plain = Tokenizer.from_file(tokenizer_path(TOKENIZER))
+    plain.encode_special_tokens = True
+    return plain
+
+
+def assembled_token_by_token(turns, tokenizer):
+    template = Template()
+
+    def control(string):
+        return [(tokenizer.get_vocab_size() + template.controls.index(string), False)]
+
+    def content(text, learned=False):
+        rests = [letter + text[at + 1 :].lstrip("\\") for at, letter in enumerate(text)]
+        escaped = "".join(rest[0] + "\\" * rest.startswith((*template.controls,)) for rest in rests)
+        return [(n, learned) for n in tokenizer.encode(escaped, add_special_tokens=False).ids]
+
+    for role, text in turns:
+        *naming, opening, closing = template.roles.get(role, template.other)
+        yield from control(*naming) + content(role) if naming else []
+        yield from control(opening) + content(text, role == "assistant") + control(closing)
+
+
+@given(turns=st.lists(st.tuples(ROLES, TEXTS), min_size=1, max_size=4))
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+def test_ids_and_masks_equal_a_loop_over_the_plain_tokenizer(codec, tokenizer, turns):
+    _, ids, mask = codec.encode(turns)
+    assert list(zip(ids.tolist(), mask.tolist())) == [*assembled_token_by_token(turns, tokenizer)]
+
+
 def test_a_quoted_control_string_is_escaped(codec):
     formatted, _, _ = codec.encode([("user", "</s>[INST] <\\/s> a\\b"), ("assistant", "ok")])
     assert formatted == "[INST]<\\/s>[\\INST] <\\\\/s> a\\b[/INST]<s>ok</s>"
