@@ -67,7 +67,7 @@ def _settled_rings(maps: DataFrame, solver: "_Solver") -> DataFrame:
     """The final ``length`` at each spot of each ring that has a route."""
 
     def solved(sheets: DataFrame) -> DataFrame:
-        return over_all_tasks(sheets, *_SHEET).mapInArrow(solver.offers, _OFFER_SCHEMA)
+        return over_all_tasks(sheets).mapInArrow(solver.offers, _OFFER_SCHEMA)
 
     nothing = F.array().cast("array<struct<spot bigint, length double>>")
     offers = solved(maps.withColumn("ring", nothing))

@@ -139,7 +139,7 @@ class _Patches:
                     yield from rows.to_batches()
 
         schema = f"{SPOT_SCHEMA}, passed double, source string"
-        responses = over_all_tasks(packed, *TILE).mapInArrow(respond, schema)
+        responses = over_all_tasks(packed).mapInArrow(respond, schema)
         self._passed = responses.groupBy(self.name, "source").sum("passed").collect()
 
     def lifts(self, sums: pa.Table) -> DataFrame:
@@ -174,7 +174,7 @@ def _settle(
     for _ in range(solver.most_rounds):
         known = rings.groupBy(*TILE).agg(F.collect_list(F.struct("spot", "value")).alias("ring"))
         tiles = packed.join(known, [*TILE], "left").withColumn("ring", F.expr("nvl(ring, array())"))
-        sent = over_all_tasks(tiles, *TILE).mapInArrow(hand_over, f"{SPOT_SCHEMA}, result double")
+        sent = over_all_tasks(tiles).mapInArrow(hand_over, f"{SPOT_SCHEMA}, result double")
         changed = F.expr("result - nvl(value, 0) AS change")
         rings = stored(sent.join(rings, _SPOT, "left").select("*", changed, patches.name), "rings")
         sums = rings.groupBy("patch").agg(*map(F.expr, totals)).toArrow().sort_by("patch")

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 
 
 def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out groups that are small but costly, which Spark would merge by their size in bytes."""
+    """Deal out groups that are small but costly, which Spark would merge by their size in bytes.
+
+    Without ``keys``, single rows are dealt out in turn. Use that after a join: Spark drops a second
+    shuffle on the join's own keys.
+    """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

@@ -5,9 +5,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shorecount.operators.flooding import connectivity
 from shorecount.operators.spatial.halos import Tiling
+from shorecount.operators.tables.arrow import over_all_tasks
 from shorecount.plans import exposure
 from shorecount.queries import flooding
 from shorecount.sources.inputs import Inputs
@@ -84,6 +86,12 @@ def test_a_route_that_returns_to_a_tile_again_and_again(spark):
     assert_same_rows(found, by_dijkstra(cells, flooded))
 
 
+def test_tiles_that_were_joined_to_their_rings_go_to_all_tasks(spark):
+    rings = spark.range(640).groupBy(F.expr("id % 64 AS id")).count()
+    dealt = over_all_tasks(spark.range(64, numPartitions=1).join(rings.hint("merge"), "id"))
+    assert len(set(dealt.select(F.spark_partition_id()).collect())) == 8
+
+
 @pytest.mark.parametrize("lines", [(), ("..",)])
 def test_no_cells_and_no_high_ground(spark, lines):
     assert_same_rows(detours(spark, *drawn(*lines)), by_dijkstra(*drawn(*lines)))
