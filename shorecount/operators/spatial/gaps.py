@@ -14,7 +14,7 @@ from shorecount.functions.templates import for_each
 from shorecount.operators.spatial.laplacian import Laplacian
 from shorecount.operators.spatial.regions import summarise_regions
 from shorecount.operators.spatial.schwarz import FILLED_SCHEMA, Solver, solve_in_tiles
-from shorecount.operators.tables.joins import attach_group_totals, broadcast_if_few
+from shorecount.operators.tables.joins import attach_group_totals, join_hint
 from shorecount.session import stored
 
 _POSITION = ["grid_x", "grid_y"]
@@ -34,7 +34,8 @@ def fill_gaps(cells: DataFrame, value: str, solver: Solver = Solver()) -> DataFr
     known = F.nanvl(value, F.lit(None))
     gaps = stored(cells.where(known.isNull()), "gaps")
     terrain = cells.select(*_POSITION, known.alias("known"))
-    equations = stored(_by_gap(_borders(gaps, terrain)), "equations")
+    hint = join_hint(gaps, most=50_000)
+    equations = stored(_by_gap(_borders(gaps.hint(hint), terrain)), "equations")
 
     large = F.col("gap_cells") > solver.cells_per_task
     sizes = dict(equations.groupBy(large).count().collect())
@@ -45,13 +46,13 @@ def fill_gaps(cells: DataFrame, value: str, solver: Solver = Solver()) -> DataFr
         wide = equations.where(large).select(*_POSITION, "neighbours", "load", "mean")
         filled = filled.union(solve_in_tiles(wide, solver))
     rounded = filled.withColumn("filled", F.round("filled", _DECIMALS))
-    return gaps.join(rounded, _POSITION, "left").select(*cells.columns, "filled")
+    return gaps.join(rounded.hint(hint), _POSITION, "left").select(*cells.columns, "filled")
 
 
 def _borders(gaps: DataFrame, terrain: DataFrame) -> DataFrame:
     """How many ``neighbours`` each gap cell has, how many are ``known``, and their ``load``."""
     # A cell also meets itself, which keeps one that has no neighbour.
-    around = broadcast_if_few(gaps.select(*_POSITION), most=50_000).selectExpr(
+    around = gaps.selectExpr(
         "grid_x AS x",
         "grid_y AS y",
         """stack(5, grid_x + 0L, grid_y + 0L, grid_x - 1L, grid_y + 0L, grid_x + 1L, grid_y + 0L,

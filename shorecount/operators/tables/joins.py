@@ -35,6 +35,15 @@ def broadcast_if_few(rows: DataFrame, most: int = 200_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
+def join_hint(rows: DataFrame, most: int = 200_000, otherwise: str = "merge") -> str:
+    """How to join a stored table, or one of its size: by broadcast only if it has few rows.
+
+    Left to itself, Spark goes by the size of the files. Parquet packs millions of grid positions
+    into a few megabytes, which then fill the driver's memory.
+    """
+    return "broadcast" if rows.count() <= most else otherwise
+
+
 def in_counties(rows: DataFrame, counties: DataFrame) -> DataFrame:
     """The rows whose geoid lies in one of ``counties``."""
     placed = rows.withColumn("county", parent_key("geoid"))
