@@ -5,13 +5,16 @@ The search starts from the one box that holds everything and joins its way down.
 has a cell on it, which bounds each group's distance, and the pairs of boxes that lie farther apart
 are dropped. The joins thus carry only what faces a group's nearest shore, and their number grows
 with the logarithm of the grid's width.
+
+Every join names its method. Stored boxes take so little space that Spark would otherwise broadcast
+millions of them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.functions.templates import for_each, formulas, sum_of
-from shorecount.operators.tables.joins import attach_group_totals, join_parent
+from shorecount.operators.tables.joins import join_hint, join_parent
 from shorecount.operators.tables.reshape import union_all
 from shorecount.session import stored
 
@@ -52,11 +55,12 @@ def nearest_sites(cells: DataFrame, sites: DataFrame) -> DataFrame:
     )
     for level in range(levels - 1, 0, -1):
         near = stored(_descend(pairs, pyramid.where(f"level = {level}"), level, number), "pairs")
-        pairs = attach_group_totals(near, ["label"], F.min("reach").alias("bound"))
+        bounds = near.groupBy("label").agg(F.min("reach").alias("bound"))
+        pairs = join_parent(near, bounds.hint("merge"), ["label"])
         pairs = pairs.where("gap <= bound").select("label", "own_block", "site_block", "bound")
     nearest = F.expr("min(struct(gap, site)) AS nearest")
     return (
-        _descend(pairs, points, 0, number)
+        _descend(pairs, _paired_points(points, pairs), 0, number)
         .groupBy("label")
         .agg(nearest)
         .selectExpr("label", "nearest.site", "sqrt(nearest.gap) AS distance")
@@ -83,6 +87,14 @@ def _boxes(finer: DataFrame, levels: list[int]) -> DataFrame:
     )
 
 
+def _paired_points(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The points in the smallest squares that are still paired. No others need to be sorted."""
+    ends = pairs.select(F.explode(F.array("own_block", "site_block")).alias("block"))
+    blocks = stored(ends.distinct(), "blocks")
+    blocks = blocks.hint(join_hint(blocks, otherwise="shuffle_hash"))
+    return points.join(blocks, F.expr(_block(1)) == F.col("block"), "left_semi")
+
+
 def _descend(pairs: DataFrame, boxes: DataFrame, level: int, number: str) -> DataFrame:
     """The pairs of ``boxes`` inside ``pairs`` that lie within the bound.
 
@@ -103,9 +115,9 @@ def _descend(pairs: DataFrame, boxes: DataFrame, level: int, number: str) -> Dat
         return sum_of("{d} * {d}", d=[f"CAST({length} AS {number})" for length in lengths])
 
     gap = squared(_BETWEEN, _BETWEEN)
-    finer = join_parent(pairs, own, ["label", "own_block"], "inner")
+    finer = join_parent(pairs, own.hint("merge"), ["label", "own_block"], "inner")
     return (
-        join_parent(finer, site, ["site_block"], "inner")
+        join_parent(finer, site.hint("merge"), ["site_block"], "inner")
         .where(f"({gap} > bound) IS NOT TRUE")
         .selectExpr(
             "label",

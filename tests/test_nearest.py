@@ -1,6 +1,7 @@
 """The nearest-neighbour join against all pairs, and the tides that are borrowed with it."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -58,6 +59,18 @@ def test_only_the_facing_shores_are_paired(spark, monkeypatch):
     assert max(step.count() for step in steps) < 3000
 
 
+def test_inland_sites_are_neither_broadcast_nor_sorted(spark, monkeypatch, final_plan):
+    sites = spark.range(250_000).selectExpr(
+        "'b' AS label", "int(id % 500 + 10) AS grid_x", "int(id / 500) AS grid_y"
+    )
+    boxes, descend = [], nearest._descend
+    monkeypatch.setattr(nearest, "_descend", lambda *a: boxes.append(a[1]) or descend(*a))
+    found = nearest.nearest_sites(table(spark, POINTS, [("a", 0, 7)]), sites)
+    assert not re.search("BroadcastHashJoin .* (Inner|LeftOuter)", final_plan(found))
+    assert boxes[-1].count() < 100
+    assert_same_rows(found, [("a", "b", 10)])
+
+
 def coast(tmp_path, tides):
     places = {"010010000011": [0, 1], "010020000011": [5], "010030000011": [9], "010040000011": [6]}
     rows = [(geoid, x) for geoid, columns in places.items() for x in columns]
