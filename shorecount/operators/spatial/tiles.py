@@ -1,10 +1,13 @@
 """Square tiles of the grid that overlap by one line, so that touching cells always share one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE = ("tile_x", "tile_y")
 
+# In the mask of a tile of 8 by 8 cells, each byte is a row. These bits are its first column.
+_FIRST_COLUMN = 0x0101010101010101
+
 
 def in_overlapping_tiles(cells: DataFrame, bits: int) -> DataFrame:
     """Add the tile of side ``2 ** bits``. Its first column and row are ``lent`` to those before."""
@@ -19,19 +22,29 @@ def in_overlapping_tiles(cells: DataFrame, bits: int) -> DataFrame:
     return placed.where("wanted").drop("wanted")
 
 
-def neighbours(cells: DataFrame, tile_bits: int = 8) -> DataFrame:
-    """The pairs of geoids ``low < high`` of which some cells share a side."""
-    tiled = in_overlapping_tiles(cells.select("geoid", "grid_x", "grid_y").dropna(), tile_bits)
-    following = []
-    for along, across in (("grid_x", "grid_y"), ("grid_y", "grid_x")):
-        line = Window.partitionBy(*TILE).orderBy(across, along)
-        adjoins = F.lead(along).over(line) == F.col(along).cast("long") + 1
-        in_line = F.lead(across).over(line) == F.col(across)
-        following.append(F.when(adjoins & in_line, F.lead("geoid").over(line)))
+def neighbours(cells: DataFrame) -> DataFrame:
+    """The pairs of geoids ``low < high`` of which some cells share a side.
+
+    Before any shuffle, a geoid's cells are folded into one bit mask per tile of 8 by 8. Two geoids
+    touch where the mask of one, moved a step along either axis, overlaps that of the other.
+    """
+    masks = (
+        cells.select("geoid", "grid_x", "grid_y")
+        .dropna()
+        .groupBy("geoid", F.expr("grid_x >> 3 AS tile_x"), F.expr("grid_y >> 3 AS tile_y"))
+        .agg(F.expr("bit_or(shiftleft(1L, 8 * (grid_y & 7) + (grid_x & 7))) AS mask"))
+    )
+    moved = masks.selectExpr(
+        "geoid AS other",
+        f"""stack(3, tile_x, tile_y, ((mask << 1) & ~{_FIRST_COLUMN}) | (mask << 8),
+                     tile_x + 1, tile_y, (mask >>> 7) & {_FIRST_COLUMN},
+                     tile_x, tile_y + 1, mask >>> 56)
+            AS (tile_x, tile_y, moved)""",
+    )
     return (
-        tiled.select("geoid", F.array(*following).alias("others"))
-        .select("geoid", F.explode("others").alias("other"))
-        .where("geoid != other")
+        moved.where("moved != 0")
+        .join(masks.hint("merge"), list(TILE))
+        .where("geoid != other AND (mask & moved) != 0")
         .selectExpr("least(geoid, other) AS low", "greatest(geoid, other) AS high")
         .distinct()
     )
