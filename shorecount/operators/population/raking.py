@@ -51,6 +51,7 @@ def rake_cells(cells: DataFrame, census: DataFrame) -> DataFrame:
             "try_divide(population, if(modelled = 0, land, modelled)) AS rate",
         )
     )
-    return join_parent(assigned, rates, ["geoid"]).selectExpr(
+    # A task holds only its share of the rates. The cells, however many, stream past unsorted.
+    return join_parent(assigned, rates.hint("shuffle_hash"), ["geoid"]).selectExpr(
         "cell_id", "geoid", "rate * if(by_area, area, population) AS population"
     )

@@ -113,3 +113,15 @@ def test_a_block_group_with_a_third_of_all_cells_is_split(spark, settings, final
     sums = raked.groupBy("geoid").agg(F.sum("population").alias("population"))
     assert "Join(skew=true)" in final_plan(sums)
     assert_same_rows(sums, counts)
+
+
+def test_cells_meet_their_rates_without_being_sorted(spark, settings, final_plan):
+    settings(AS_IF_HUGE)
+    cells = spark.range(100).selectExpr(
+        "id AS cell_id", "string(id % 5) AS geoid", "1D AS area", "2D AS population"
+    )
+    counts = table(spark, "geoid string, population double", [(str(n), 60) for n in range(5)])
+    raked = raking.rake_cells(cells, counts)
+    plan = final_plan(raked)
+    assert re.search("ShuffledHashJoin.* BuildRight", plan) and "Sort [join_key" not in plan
+    assert_same_rows(raked, [(n, str(n % 5), 3) for n in range(100)])
