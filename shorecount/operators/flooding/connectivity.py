@@ -12,7 +12,7 @@ from shorecount.operators.flooding.layers import (
     assigned_cells,
     flood_masks,
     flooded_at,
-    with_flood_mask,
+    with_flood_mask_in_runs,
 )
 from shorecount.operators.spatial.crests import with_lowest_crest
 from shorecount.operators.spatial.distance import with_distance
@@ -60,7 +60,7 @@ def stranded_population(
 
     The newly stranded are those of them who do have such a route today.
     """
-    land = with_flood_mask(cells, flooded, [0, level_ft]).withColumn("fips", parent_key("geoid"))
+    land = with_flood_mask_in_runs(cells, flooded, [0, level_ft]).withColumn("fips", parent_key("geoid"))
     parts = summarise_regions(
         land.selectExpr(
             "fips",
@@ -100,7 +100,7 @@ def escape_detours(
 
     A length is null where there is no such route. ``detour_m`` is what the water adds.
     """
-    land = with_flood_mask(cells, flooded, [0, level_ft]).selectExpr(
+    land = with_flood_mask_in_runs(cells, flooded, [0, level_ft]).selectExpr(
         "cell_id",
         "geoid",
         "grid_x",
@@ -137,7 +137,7 @@ def sea_reach(cells: DataFrame, flooded: DataFrame) -> DataFrame:
     without an elevation let no water through.
     """
     sea = flooded_at(0)
-    terrain = with_flood_mask(cells, flooded, [0]).selectExpr(
+    terrain = with_flood_mask_in_runs(cells, flooded, [0]).selectExpr(
         "cell_id",
         "geoid",
         "grid_x",

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from shorecount.domain import METRES_PER_FOOT, WATER_LEVELS_FT
 from shorecount.functions.aggregates import sum_known
 from shorecount.functions.codes import parent_key
-from shorecount.functions.templates import array_of, for_each, literal
+from shorecount.functions.templates import array_of, for_each, literal, sum_of
+from shorecount.operators.tables.joins import join_hint
 from shorecount.operators.tables.reshape import latest_per_key, roll_up, union_all
-from shorecount.session import checkpoint
+from shorecount.session import checkpoint, stored
+
+# Rows of a few numbers each, so about 50 MB as a broadcast.
+_MOST_BROADCAST_RUNS = 500_000
 
 
 def flooded_at(level_ft: int | str) -> str:
@@ -24,10 +28,7 @@ def flooded_at(level_ft: int | str) -> str:
 
 def flood_masks(flooded: DataFrame, levels: Sequence[int] = WATER_LEVELS_FT) -> DataFrame:
     """One row per cell listed at any of ``levels``, with a bit set in ``levels`` for each."""
-    unmapped = set(levels) - set(WATER_LEVELS_FT)
-    if unmapped:
-        raise ValueError(f"there is no flood layer for {sorted(unmapped)} ft")
-    listed = flooded.where(F.col("level_ft").isin(*levels))
+    listed = _listed_at(flooded, levels)
     return listed.groupBy("cell_id").agg(F.expr("bit_or(shiftleft(1, level_ft)) AS levels"))
 
 
@@ -38,6 +39,32 @@ def with_flood_mask(
     return cells.join(flood_masks(flooded, levels), "cell_id", "left").fillna(0, ["levels"])
 
 
+def with_flood_mask_in_runs(
+    cells: DataFrame, flooded: DataFrame, levels: Sequence[int]
+) -> DataFrame:
+    """The rows of ``with_flood_mask``, for a grid that is shuffled into tiles next.
+
+    The layers are packed into one word per level and run of 64 ids, so far larger ones can be
+    broadcast. Beyond that a run is shuffled as a whole, which keeps the rows compressible.
+    """
+    run, place = F.expr("cell_id >> 6"), "int(cell_id & 63)"
+    word = f"bit_or(shiftleft(bigint(level_ft = {{level}}), {place})) AS wet_{{level}}"
+    levels = sorted(set(levels))
+    runs = _listed_at(flooded, levels).groupBy(run.alias("id_run"))
+    runs = stored(runs.agg(*for_each(word, level=levels)), "runs")
+    runs = runs.hint(join_hint(runs, _MOST_BROADCAST_RUNS, "shuffle_hash"))
+    mask = sum_of(f"shiftleft(getbit(nvl(wet_{{level}}, 0L), {place}), {{level}})", level=levels)
+    joined = cells.withColumn("id_run", run).join(runs, "id_run", "left")
+    return joined.select(*cells.columns, F.expr(mask).alias("levels"))
+
+
+def _listed_at(flooded: DataFrame, levels: Sequence[int]) -> DataFrame:
+    unmapped = set(levels) - set(WATER_LEVELS_FT)
+    if unmapped:
+        raise ValueError(f"there is no flood layer for {sorted(unmapped)} ft")
+    return flooded.where(F.col("level_ft").isin(*levels))
+
+
 def assigned_cells(cells: DataFrame) -> DataFrame:
     """The cells that lie in a block group, with its county's ``fips``."""
     return cells.where("geoid IS NOT NULL").withColumn("fips", parent_key("geoid"))

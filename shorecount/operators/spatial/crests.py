@@ -5,6 +5,9 @@ therefore merges the inner nodes of its tile along their lowest links, as Borův
 until only the tile's rim and the source are left. What remains of 16 tiles is merged in the same
 way, and so on up. Each cell thus gets a node that it is reached ``via`` and the crest on the way
 there. The grid is shuffled once, and the steps grow with the logarithm of its width.
+
+Each level's tiles start one smaller tile earlier than those below. Otherwise the grid's axes would
+be rims at every level, and the cells along them would never be merged away.
 """
 
 from functools import partial
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorecount.operators.spatial.tiles import TILE, in_overlapping_tiles
-from shorecount.operators.tables.joins import broadcast_if_few, join_parent
+from shorecount.operators.tables.joins import join_hint, join_parent
 from shorecount.session import checkpoint, stored
 
 # A node is a position packed in 64 bits. The source takes one at the far end of the range.
@@ -35,10 +38,10 @@ def with_lowest_crest(
     schema = f"{_LINK_SCHEMA}, {cells.schema.toNullable().toDDL()}"
     tiles = in_overlapping_tiles(cells, tile_bits).groupBy(*TILE)
     merged = stored(tiles.applyInArrow(lambda tile: _merge_cells(tile, tile_bits), schema), "tiles")
-    return _resolve(merged, tile_bits, links_per_task).select(*cells.columns, "crest")
+    return _resolve(merged, tile_bits, 0, links_per_task).select(*cells.columns, "crest")
 
 
-def _resolve(merged: DataFrame, bits: int | None, links_per_task: int) -> DataFrame:
+def _resolve(merged: DataFrame, bits: int | None, origin: int, links_per_task: int) -> DataFrame:
     """The merged nodes with their crest all the way from the source."""
     nodes, from_source = merged.where("NOT is_link"), F.col("via") == _SOURCE
     if bits is None:
@@ -46,16 +49,21 @@ def _resolve(merged: DataFrame, bits: int | None, links_per_task: int) -> DataFr
 
     links = merged.where("is_link").select(*TILE, "node", "via", "crest")
     last = bits + _STEP_BITS >= 31 or links.count() <= links_per_task
+    origin -= 2**bits
     bits = None if last else bits + _STEP_BITS
-    coarser = {axis: F.lit(0) if last else F.shiftright(axis, _STEP_BITS) for axis in TILE}
+    coarser = {axis: F.lit(0) if last else F.expr(f"({axis} + 1) >> {_STEP_BITS}") for axis in TILE}
     tiles = links.withColumns(coarser).groupBy(*TILE)
-    rims = checkpoint(tiles.applyInArrow(lambda tile: _merge_links(tile, bits), _LINK_SCHEMA))
-    beyond = _resolve(rims, bits, links_per_task).selectExpr("node AS via", "crest AS beyond")
+    rims = tiles.applyInArrow(lambda tile: _merge_links(tile, bits, origin), _LINK_SCHEMA)
+    rims = _resolve(checkpoint(rims), bits, origin, links_per_task)
+    beyond = rims.selectExpr("node AS via", "crest AS beyond")
 
     onward = F.when(F.col("beyond").isNotNull(), F.greatest("crest", "beyond"))
     # A node on a rim comes back from every tile that shares it.
-    joined = join_parent(nodes, broadcast_if_few(checkpoint(beyond.dropna().distinct())), ["via"])
-    return joined.withColumn("crest", F.when(from_source, F.col("crest")).otherwise(onward))
+    beyond = checkpoint(beyond.dropna().distinct())
+    beyond = beyond.hint(join_hint(beyond, otherwise="shuffle_hash"))
+    # What the source reaches within its tile is settled, and stays out of the shuffle.
+    joined = join_parent(nodes.where(~from_source), beyond, ["via"])
+    return nodes.where(from_source).unionByName(joined.withColumn("crest", onward).drop("beyond"))
 
 
 def _merge_cells(tile: pa.Table, bits: int) -> pa.Table:
@@ -81,19 +89,25 @@ def _merge_cells(tile: pa.Table, bits: int) -> pa.Table:
     return _stacked(tile, merged.filter(~tile["lent"].to_numpy()), links)
 
 
-def _merge_links(tile: pa.Table, bits: int | None) -> pa.Table:
+def _merge_links(tile: pa.Table, bits: int | None, origin: int) -> pa.Table:
     ends = np.stack([tile["node"].to_numpy(), tile["via"].to_numpy()])
     nodes, numbered = np.unique(ends, return_inverse=True)
-    return _stacked(tile, *_merge(nodes, *numbered.reshape(2, -1), tile["crest"].to_numpy(), bits))
+    one, other = numbered.reshape(2, -1)
+    return _stacked(tile, *_merge(nodes, one, other, tile["crest"].to_numpy(), bits, origin))
 
 
 def _merge(
-    nodes: np.ndarray, one: np.ndarray, other: np.ndarray, heights: np.ndarray, bits: int | None
+    nodes: np.ndarray,
+    one: np.ndarray,
+    other: np.ndarray,
+    heights: np.ndarray,
+    bits: int | None,
+    origin: int = 0,
 ) -> tuple[pa.Table, pa.Table]:
     """Merge away all nodes but the source and those on the rims of tiles of side ``2 ** bits``."""
     fixed = nodes == _SOURCE
     if bits is not None:
-        fixed |= (nodes % 2**bits == 0) | ((nodes >> 32) % 2**bits == 0)
+        fixed |= ((nodes - origin) % 2**bits == 0) | (((nodes >> 32) - origin) % 2**bits == 0)
     order = np.argsort(heights)
     one, other, heights = one[order], other[order], heights[order]
     everyone = np.arange(len(nodes))

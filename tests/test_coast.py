@@ -1,11 +1,14 @@
 """The whole coast, gridded or outlined, and how far the sea reaches over it."""
 
 import heapq
+import re
 
 import numpy as np
 import pytest
 
 from shorecount.errors import SetupError
+from shorecount.operators.flooding import layers
+from shorecount.operators.spatial import crests
 from shorecount.operators.spatial.crests import with_lowest_crest
 from shorecount.operators.spatial.tiles import neighbours
 from shorecount.plans.exposure import coast_exposure, gridded_land
@@ -98,6 +101,15 @@ def test_crests_equal_a_priority_flood_through_every_level_of_tiles(spark):
     assert with_lowest_crest(table(spark, TERRAIN, [])).count() == 0
 
 
+def test_a_coast_along_an_axis_shrinks_from_level_to_level(spark, monkeypatch):
+    levels, resolve = [], crests._resolve
+    monkeypatch.setattr(crests, "_resolve", lambda *a: levels.append(a) or resolve(*a))
+    rows = [(x, 0, x % 7, x == 0) for x in range(200)]
+    found = with_lowest_crest(table(spark, TERRAIN, rows), tile_bits=2, links_per_task=50)
+    assert len(levels) == 3
+    assert_same_rows(found, [(*row, min(row[0], 6)) for row in rows])
+
+
 def test_sea_reach_of_the_sample_coast(spark, damaged_dir):
     cells = read_rows(damaged_dir, "cells")
     sea = {cell for cell, level, _ in read_rows(damaged_dir, "flooded") if level == 0}
@@ -109,6 +121,32 @@ def test_sea_reach_of_the_sample_coast(spark, damaged_dir):
     assert_same_rows(flooding.sea_reach_heights(spark, damaged_dir), expected)
 
 
+def test_the_sea_costs_no_shuffle_of_the_grid_and_settled_cells_skip_the_last_join(
+    spark, tmp_path, settings, monkeypatch, final_plan
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tiles, stored = [], crests.stored
+    monkeypatch.setattr(crests, "stored", lambda *a: tiles.append(a[0]) or stored(*a))
+    cells = [(x, "a", x, 1, 1, 300 - x, 0) for x in range(300)]
+    data = write_tables(tmp_path, cells=cells, flooded=[(0, 0, at(0))])
+    found = flooding.sea_reach_heights(spark, data)
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)", final_plan(tiles[0])) == ["tile_x"]
+    assert re.search(r"Filter .*NOT \(via#", final_plan(found))
+    assert_same_rows(found, [(x, "a", 299 if x else 0, x > 1) for x in range(300)])
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_layers_in_runs_give_the_same_masks_whether_broadcast_or_not(spark, monkeypatch, most):
+    monkeypatch.setattr(layers, "_MOST_BROADCAST_RUNS", most)
+    random = np.random.default_rng(5)
+    ids = [-(2**63), *range(-130, 130), 2**63 - 1]
+    cells = table(spark, "cell_id bigint", [(n,) for n in [*ids, 5000]])
+    listed = [(n, int(level), at(0)) for n in [*ids, 131] for level in random.integers(-1, 7, 4)]
+    flooded = table(spark, "flooded", listed)
+    expected = layers.with_flood_mask(cells, flooded, [0, 3])
+    assert_same_rows(layers.with_flood_mask_in_runs(cells, flooded, [0, 3, 0]), expected)
+
+
 def test_neighbours_share_a_side_and_not_just_a_corner(spark):
     cells = [("a", -1, -1), ("b", 0, -1), ("c", 0, 0), ("c", 1, 0), (None, 2, 0), ("d", 3, 0)]
     found = neighbours(table(spark, "geoid string, grid_x int, grid_y int", [*cells, ("e", 4, 1)]))
