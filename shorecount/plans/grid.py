@@ -10,20 +10,21 @@ from shorecount.sources.bucketed import Buckets, buckets_of, publish_bucketed
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import latest_version, publish
 
-# About 200 MB of grid, which one task joins to its flood layers.
-CELLS_PER_BUCKET = 8_000_000
+# One task sorts a whole bucket in memory, where this many cells take about 200 MB.
+ROWS_PER_BUCKET = 2_000_000
 
 
 def bucket_grid(inputs: Inputs, output: str, buckets: int | None = None) -> DataFrame:
     """Publish the grid and its flood layers in matching buckets, which meet without a shuffle.
 
-    By default the number of ``buckets`` follows the size of the grid and of the cluster.
+    By default the number of ``buckets`` follows the size of the larger table and of the cluster.
     """
     cells = inputs.read("cells")
     if buckets is None:
         cores = inputs.spark.sparkContext.defaultParallelism
         most = int(inputs.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = min(max(cells.count() // CELLS_PER_BUCKET + 1, cores), most)
+        rows = max(cells.count(), inputs.read("flooded").count())
+        buckets = min(max(rows // ROWS_PER_BUCKET + 1, cores), most)
     if buckets < 1:
         raise SetupError("the grid needs at least one bucket")
     published = publish_bucketed(cells, f"{output}/cells", Buckets("cell_id", buckets))

@@ -65,3 +65,12 @@ def test_an_empty_grid_and_layers_without_a_grid(spark, tmp_path):
         grid.bucket_layers(inputs, output)
     grid.bucket_grid(inputs, output)
     assert dry_land(grid.on_bucketed_grid(inputs, output)).isEmpty()
+
+
+@pytest.mark.parametrize("larger", ["cells", "flooded"])
+def test_buckets_stay_small_in_whichever_table_is_larger(spark, monkeypatch, larger):
+    rows = 5_000_000 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(Inputs, "read", lambda _, name: spark.range(rows if name == larger else 9))
+    monkeypatch.setattr(grid, "publish_bucketed", lambda rows, path, buckets: buckets)
+    monkeypatch.setattr(grid, "bucket_layers", lambda inputs, output: None)
+    assert rows / grid.bucket_grid(Inputs(spark), "nowhere").count <= 2_000_000
