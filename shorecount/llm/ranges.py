@@ -14,6 +14,8 @@ from shorecount.llm.columns import let
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 16
 _MOST_SLICES = 2**15
+_DRAWS_PER_SAMPLE = 8
+_DRAWS_PER_TASK = 2**18
 
 # Positions that agree in this many bytes share a slice.
 BOUND_BYTES = 256
@@ -23,12 +25,21 @@ def slice_bounds(rows: DataFrame, position: Column) -> list[bytes]:
     """Sorted bounds that cut the binary ``position`` into a few slices per shuffle partition.
 
     The rows are counted, so that a sample of fixed size comes back however many partitions they
-    have. Any bounds give right results; these give even ones.
+    have. It is thinned from a larger, sorted draw, which spaces it more evenly than chance would.
+    Any bounds give right results; these give even ones.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, _MOST_SLICES)
-    share = min(slices * _SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0)
-    sample = rows.sample(share, seed=0).select(F.substring(position, 1, BOUND_BYTES)).collect()
+    wanted, count = slices * _SAMPLES_PER_SLICE, max(rows.count(), 1)
+    step = min(max(count // wanted, 1), _DRAWS_PER_SAMPLE)
+    sample = (
+        rows.sample(min(wanted * step / count, 1.0), seed=0)
+        .select(F.substring(position, 1, BOUND_BYTES).alias("bound"))
+        .repartition(wanted * step // _DRAWS_PER_TASK + 1)
+        .sortWithinPartitions("bound")
+        .where(F.monotonically_increasing_id() % step == 0)
+        .collect()
+    )
     ordered = sorted(bytes(bound) for (bound,) in sample)
     return sorted({ordered[len(ordered) * cut // slices] for cut in range(1, slices) if ordered})
 
