Halve what backcast_revision shuffles

Symptom: backcast_revision wrote 419 MB of shuffle and read 516 MB for 18 MB of input.
Evidence: the same rows were moved again and again: each table write shuffled by key and then by bucket, the deliveries were reduced four times, and four separate back-casts were joined back together (74 exchanges).
Fix: reduce the deliveries once, compare and write merged rows after one shuffle by ranges of bucket and key, and run the four stages as variants of one back-cast; nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1445 -> 1246 s, shuffle 4.60 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 4909 -> 3982 s, shuffle 28.75 -> 14.52 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 7.79 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1322 -> 1126 s, shuffle 4.60 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -12,6 +12,7 @@ table with one row per block group.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,15 @@ UPPER = {"": UPPER_ESTIMATE}
 POINT_AND_UPPER = {"": POINT_ESTIMATE, "_moe": UPPER_ESTIMATE}
 
 
+@dataclass(frozen=True)
+class Edition:
+    """Where rows hold a source more than once: the prefixes of the columns that a variant reads."""
+
+    survey: str = ""
+    census: str = ""
+    totals: str = ""
+
+
 def block_groups(survey: DataFrame, census_long: DataFrame, margins: bool = False) -> DataFrame:
     """One row per block group in either long table, with its survey and census values."""
     return to_wide(long_survey(survey, margins), long_census(census_long))
@@ -47,33 +57,39 @@ def backcast(
     variants: Mapping[str, str] = POINT,
     years: Sequence[int] = CENSUS_YEARS,
     base_year: int = BASE_YEAR,
+    editions: Mapping[str, Edition] | None = None,
 ) -> DataFrame:
     """Add the whole back-cast to the rows of ``block_groups``, given ``county_totals``.
 
     Each step adds ``<step>_<year>`` columns: ``stock``, ``county_stock``, ``housing``, ``seed``,
     ``population`` and ``county_population``. Spark computes only those that are used later.
     The population of the base year is the count itself, unscaled. Undefined values are null.
+    Variants that rest on different ``editions`` of the sources still share the one join.
     """
-    units, estimated = household_size(units), [year for year in years if year != base_year]
-    sums = [F.sum("population").alias("county_count")]
-    for suffix, built in variants.items():
-        units = with_stock(units, built, f"stock{suffix}", years)
-        sums += _county_stocks(suffix, years)
-        sums += _per_year("sum(stock{at} * pphu) AS county_weight{at}", suffix, estimated)
+    editions = editions or dict.fromkeys(variants, Edition())
+    estimated, sums = [year for year in years if year != base_year], []
+    for census in sorted({edition.census for edition in editions.values()}):
+        units = household_size(units, census)
+        sums.append(F.sum(f"{census}population").alias(f"{census}county_count"))
+    weight = "stock{at} * {census}pphu"
+    for suffix, edition in editions.items():
+        units = with_stock(units, variants[suffix], f"stock{suffix}", years)
+        sums += _county_stocks(suffix, years, edition)
+        sums += _per_year("sum(" + weight + ") AS county_weight{at}", suffix, estimated, edition)
 
     counties = units.groupBy("fips").agg(*sums).join(totals, "fips", "left")
-    for suffix in variants:
-        counties = _with_factors(counties, suffix, years)
-        counties = _with_people_rates(counties, suffix, estimated, base_year)
+    for suffix, edition in editions.items():
+        counties = _with_factors(counties, suffix, years, edition)
+        counties = _with_people_rates(counties, suffix, estimated, base_year, edition)
 
     estimates = join_parent(units, counties, ["fips"])
-    for suffix in variants:
+    for suffix, edition in editions.items():
         estimates = estimates.select(
             "*",
             *_per_year("stock{at} * factor{at} AS housing{at}", suffix, years),
-            *_per_year("stock{at} * pphu * seed_rate{at} AS seed{at}", suffix, estimated),
-            *_per_year("stock{at} * pphu * raked_rate{at} AS population{at}", suffix, estimated),
-            *_per_year("population AS population{at}", suffix, [base_year]),
+            *_per_year(weight + " * seed_rate{at} AS seed{at}", suffix, estimated, edition),
+            *_per_year(weight + " * raked_rate{at} AS population{at}", suffix, estimated, edition),
+            *_per_year("{census}population AS population{at}", suffix, [base_year], edition),
         )
     return estimates
 
@@ -116,22 +132,36 @@ def housing_backcast(homes: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _per_year(template: str, suffix: str = "", years: Sequence[int] = CENSUS_YEARS) -> list[Column]:
-    """One column per year, with ``{at}`` standing for the ending of a variant's column names."""
-    return for_each(template, year=years, at=[f"{suffix}_{year}" for year in years])
+def _per_year(
+    template: str,
+    suffix: str = "",
+    years: Sequence[int] = CENSUS_YEARS,
+    edition: Edition = Edition(),
+) -> list[Column]:
+    """One column per year, with ``{at}`` standing for the ending of a variant's column names.
+
+    ``{census}`` and ``{totals}`` stand for the prefixes of its edition.
+    """
+    prefixes = {source: [prefix] * len(years) for source, prefix in asdict(edition).items()}
+    return for_each(template, year=years, at=[f"{suffix}_{year}" for year in years], **prefixes)
 
 
-def _county_stocks(suffix: str = "", years: Sequence[int] = CENSUS_YEARS) -> list[Column]:
+def _county_stocks(
+    suffix: str = "", years: Sequence[int] = CENSUS_YEARS, edition: Edition = Edition()
+) -> list[Column]:
     """A block group that the survey skipped adds nothing; one with a gap spoils the sum."""
-    names = [f"stock{suffix}_{year}" for year in years]
-    return [sum_strict(name, where="surveyed").alias(f"county_{name}") for name in names]
+    names, surveyed = [f"stock{suffix}_{year}" for year in years], f"{edition.survey}surveyed"
+    return [sum_strict(name, where=surveyed).alias(f"county_{name}") for name in names]
 
 
 def _with_factors(
-    counties: DataFrame, suffix: str = "", years: Sequence[int] = CENSUS_YEARS
+    counties: DataFrame,
+    suffix: str = "",
+    years: Sequence[int] = CENSUS_YEARS,
+    edition: Edition = Edition(),
 ) -> DataFrame:
-    factors = _per_year("try_divide(h{year}, county_stock{at}) AS factor{at}", suffix, years)
-    return counties.select("*", *factors)
+    factor = "try_divide({totals}h{year}, county_stock{at}) AS factor{at}"
+    return counties.select("*", *_per_year(factor, suffix, years, edition))
 
 
 def _county_factors(stocks: DataFrame, totals: DataFrame) -> DataFrame:
@@ -139,14 +169,18 @@ def _county_factors(stocks: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def _with_people_rates(
-    counties: DataFrame, suffix: str, estimated: Sequence[int], base_year: int
+    counties: DataFrame, suffix: str, estimated: Sequence[int], base_year: int, edition: Edition
 ) -> DataFrame:
     """Add the people per unit of ``stock * pphu``, before and after raking to the county."""
-    counties = counties.withColumn("county_pphu", safe_ratio(f"p{base_year}", f"h{base_year}"))
+    base_size = safe_ratio(f"{edition.totals}p{base_year}", f"{edition.totals}h{base_year}")
+    counties = counties.withColumn("county_pphu", base_size)
     for step in (
-        "factor{at} * try_divide(try_divide(p{year}, h{year}), county_pphu) AS seed_rate{at}",
-        "seed_rate{at} * try_divide(p{year}, seed_rate{at} * county_weight{at}) AS raked_rate{at}",
+        "factor{at} * try_divide(try_divide({totals}p{year}, {totals}h{year}), county_pphu)"
+        " AS seed_rate{at}",
+        "seed_rate{at} * try_divide({totals}p{year}, seed_rate{at} * county_weight{at})"
+        " AS raked_rate{at}",
         "raked_rate{at} * county_weight{at} AS county_population{at}",
     ):
-        counties = counties.select("*", *_per_year(step, suffix, estimated))
-    return counties.withColumn(f"county_population{suffix}_{base_year}", F.col("county_count"))
+        counties = counties.select("*", *_per_year(step, suffix, estimated, edition))
+    count = F.col(f"{edition.census}county_count")
+    return counties.withColumn(f"county_population{suffix}_{base_year}", count)

@@ -29,9 +29,13 @@ def counted_population(census_long: DataFrame) -> DataFrame:
     return to_wide(LongTable(rows, "counted", people, {"value": "{label}"})).drop("counted")
 
 
-def household_size(census: DataFrame) -> DataFrame:
-    """Add ``pphu``, persons per housing unit. People in group quarters live in no housing unit."""
-    return census.withColumn("pphu", safe_ratio(F.expr("population - group_quarters"), "housing"))
+def household_size(census: DataFrame, prefix: str = "") -> DataFrame:
+    """Add ``pphu``, persons per housing unit. People in group quarters live in no housing unit.
+
+    The names of the counts, and that of the result, start with ``prefix``.
+    """
+    housed = F.expr(f"{prefix}population - {prefix}group_quarters")
+    return census.withColumn(f"{prefix}pphu", safe_ratio(housed, f"{prefix}housing"))
 
 
 def county_totals(county_history: DataFrame) -> DataFrame:

@@ -1,20 +1,29 @@
 """Merging all deliveries into the stored tables, and tracing what each does to the back-cast."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from shorecount.domain import CENSUS_YEARS
-from shorecount.functions.templates import array_of
-from shorecount.operators.population.backcast import backcast
+from shorecount.domain import CENSUS_VARIABLES, CENSUS_YEARS, TOTAL_COLUMNS
+from shorecount.operators.population.backcast import Edition, backcast
+from shorecount.operators.population.vintages import POINT_ESTIMATE
 from shorecount.operators.tables.reshape import to_long
 from shorecount.plans import updates
 from shorecount.plans.ingest import load_records
 from shorecount.plans.population import stored_totals, stored_units
-from shorecount.session import side_by_side
+from shorecount.session import side_by_side, stored
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import publish
 
+# Each published column, and the sources that it takes as they were before the merge.
+_STAGES = {
+    "old_population": Edition(survey="old_", census="old_", totals="old_"),
+    "after_survey": Edition(census="old_", totals="old_"),
+    "after_census": Edition(totals="old_"),
+    "population": Edition(),
+}
+
 
 def revise_backcast(inputs: Inputs, output: str) -> DataFrame:
     """Merge the delivered survey, census and totals, and publish the back-cast after each in turn.
@@ -22,7 +31,7 @@ def revise_backcast(inputs: Inputs, output: str) -> DataFrame:
     ``old_population`` rests on the tables of the inputs, ``after_survey`` on the merged survey,
     ``after_census`` on the merged census too, and ``population`` on all three merged tables.
     """
-    records = load_records(inputs, output)
+    records = stored(load_records(inputs, output), "records")
     side_by_side(
         inputs.spark,
         lambda: updates.merge_survey(inputs, output, records),
@@ -34,21 +43,26 @@ def revise_backcast(inputs: Inputs, output: str) -> DataFrame:
         locations = {name: f"{output}/{folder}" for name, folder in tables.items()}
         return replace(inputs, locations={**inputs.locations, **locations})
 
-    old_totals = stored_totals(inputs)
-    units = stored_units(merged(survey="survey", census_long="census"))
-    stages = {
-        "old_population": backcast(stored_units(inputs), old_totals),
-        "after_survey": backcast(stored_units(merged(survey="survey")), old_totals),
-        "after_census": backcast(units, old_totals),
-        "population": backcast(units, stored_totals(merged(county_history="controls"))),
-    }
-    # A merge removes nothing, so the last stage has every block group.
-    by_year = array_of("population_{year}", year=CENSUS_YEARS)
-    *earlier, joined = (
-        rows.select("geoid", "fips", by_year.alias(name)) for name, rows in stages.items()
+    # Between them, these two pivots hold the survey and the census both before and after the merge.
+    new_survey = stored_units(merged(survey="survey"))
+    new_census = stored_units(merged(census_long="census"))
+    counts = ["counted", *CENSUS_VARIABLES.values()]
+    homes = new_census.drop("geoid", "fips", *counts).columns
+    units = _as_old(new_survey, counts).join(_as_old(new_census, homes), ["geoid", "fips"], "full")
+    old_totals = _as_old(stored_totals(inputs).distinct(), TOTAL_COLUMNS)
+    totals = old_totals.join(stored_totals(merged(county_history="controls")), "fips", "full")
+
+    editions = {f"_{name}": edition for name, edition in _STAGES.items()}
+    variants = {suffix: edition.survey + POINT_ESTIMATE for suffix, edition in editions.items()}
+    estimates = backcast(stored(units, "units"), totals, variants, editions=editions)
+    revised = to_long(
+        estimates.where("surveyed OR counted"),
+        ["geoid", "fips"],
+        {"year": CENSUS_YEARS},
+        **{name: f"population_{name}_{{year}}" for name in _STAGES},
     )
-    for rows in earlier:
-        joined = joined.join(rows.drop("fips"), "geoid", "left")
-    years = {"year": CENSUS_YEARS, "at": range(len(CENSUS_YEARS))}
-    revised = to_long(joined, ["geoid", "fips"], years, **{n: n + "[{at}]" for n in stages})
-    return publish(revised.drop("at"), f"{output}/backcast_revision")
+    return publish(revised, f"{output}/backcast_revision")
+
+
+def _as_old(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"old_{name}" for name in columns})

@@ -4,15 +4,15 @@ Each compares the delivery with the table as it is stored and then writes once.
 stopped leaves the table as it was, and a run that is repeated finds nothing left to change.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shorecount.domain import CENSUS_YEARS, TOTAL_COLUMNS
-from shorecount.functions.templates import formulas
+from shorecount.functions.templates import for_each, formulas
 from shorecount.operators.population.backcast import backcast
 from shorecount.operators.population.census import totals_by_year
 from shorecount.operators.tables.joins import broadcast_if_few, in_counties
-from shorecount.operators.tables.reshape import to_long
+from shorecount.operators.tables.reshape import to_long, union_all
 from shorecount.plans.ingest import load_records, load_totals
 from shorecount.plans.population import stored_backcast, stored_totals, units_of_counties
 from shorecount.session import checkpoint
@@ -122,19 +122,47 @@ def _merge(table: KeyedTable, first: DataFrame, delivered: DataFrame, values: li
 
     A row's ``outcome`` is inserted, updated, unchanged, or kept if it was never delivered.
     """
-    old_values = formulas("{value} AS old_{value}", value=values)
     if not table.exists():
-        once_each = first.select(*table.keys, *values).distinct()
-        table.upsert(once_each.selectExpr("*", *old_values, "'kept' AS outcome"))
-    stored = table.read(near=delivered).selectExpr(*table.keys, *old_values, "outcome")
+        old_values = formulas("{value} AS old_{value}", value=values)
+        kept = _once_each(table, first, values).selectExpr("*", *old_values, "'kept' AS outcome")
+        table.upsert(kept, placed=True)
     same = " AND ".join(formulas("{value} <=> old_{value}", value=values))
     outcome = f"""
-        CASE WHEN outcome IS NULL THEN 'inserted'
+        CASE WHEN kept IS NULL THEN 'inserted'
              WHEN NOT ({same}) THEN 'updated'
-             WHEN outcome = 'kept' THEN 'unchanged' END
+             WHEN kept THEN 'unchanged' END
     """
-    compared = delivered.select(*table.keys, *values).join(stored, list(table.keys), "left")
-    table.upsert(compared.withColumn("outcome", F.expr(outcome)).where("outcome IS NOT NULL"))
+    compared = _beside_stored(table, delivered, values).withColumn("outcome", F.expr(outcome))
+    table.upsert(compared.where("outcome IS NOT NULL").drop("kept"), placed=True)
+
+
+def _once_each(table: KeyedTable, rows: DataFrame, values: list[str]) -> DataFrame:
+    """The distinct rows, found in the one shuffle and sort that writing them takes anyway."""
+    placed = table.in_key_ranges(rows.select(*table.keys, *values))
+    copy = F.row_number().over(Window.partitionBy("bucket", *table.keys, *values).orderBy("bucket"))
+    return placed.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
+def _beside_stored(table: KeyedTable, delivered: DataFrame, values: list[str]) -> DataFrame:
+    """Delivered rows, one per key, with the stored ``old_<value>`` and ``kept``; null if new.
+
+    A left join would shuffle both sides by key, and its result once more by bucket.
+    """
+    stored = table.read(near=delivered).selectExpr(*table.keys, *values, "outcome = 'kept' AS kept")
+    both = table.in_key_ranges(union_all(delivered.select(*table.keys, *values), stored))
+    # Only in a delivered row is ``kept`` null, so it comes first among the rows of its key.
+    by_key = Window.partitionBy("bucket", *table.keys).orderBy("kept")
+    so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    paired = both.select(
+        "bucket",
+        *table.keys,
+        *(F.first(value).over(so_far).alias(value) for value in values),
+        *for_each("nvl2(kept, {value}, NULL) AS old_{value}", value=values),
+        "kept",
+        (F.isnotnull("kept") & F.first("kept").over(so_far).isNull()).alias("matched"),
+        (F.isnull("kept") & F.lead("kept").over(by_key).isNull()).alias("new"),
+    )
+    return paired.where("matched OR new").drop("matched", "new")
 
 
 def _with_controls(estimates: DataFrame) -> DataFrame:

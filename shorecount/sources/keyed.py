@@ -62,13 +62,25 @@ class KeyedTable:
             buckets = [str(row[0]) for row in near.select(_bucket(layout)).distinct().collect()]
         return self._read(layout, buckets)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store rows with unique keys in place of any with the same key, and read them back."""
+    def in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``bucket``, and give every task an even range of buckets and keys.
+
+        After this one shuffle, the rows of a key can be compared and then upserted as ``placed``.
+        """
+        order = ["bucket", *self.keys] if self.bucket_by else self.keys
+        return rows.withColumn("bucket", _bucket(self._layout())).repartitionByRange(*order)
+
+    def upsert(self, rows: DataFrame, placed: bool = False) -> DataFrame:
+        """Store rows with unique keys in place of any with the same key, and read them back.
+
+        Rows that are ``placed`` have their ``bucket``, and are written by the tasks that hold them.
+        """
         layout = self._layout()
+        rows = rows if placed else _in_buckets(rows, layout)
         written = self._write(rows, layout, "changes" if layout["versions"] else "full")
         due = [bucket for bucket, own in layout["versions"].items() if len(own) > self.max_changes]
         if due:
-            folded = self._read(layout, due)
+            folded = _in_buckets(self._read(layout, due), layout)
             layout["versions"] |= {bucket: [] for bucket in due}
             self._write(folded, layout, "changes" if any(layout["versions"].values()) else "full")
         return self.spark.read.schema(self.schema).parquet(written).drop("bucket")
@@ -105,10 +117,8 @@ class KeyedTable:
             changes = latest_per_key(changes, self.keys, ["layer"])
         return changes.drop("layer").unionByName(base.join(changes, list(self.keys), "left_anti"))
 
-    def _write(self, rows: DataFrame, layout: dict, kind: str) -> str:
+    def _write(self, placed: DataFrame, layout: dict, kind: str) -> str:
         """Publish rows as the next version, and add it to ``layout``."""
-        # Rebalancing gives a small bucket one file, and spreads a large one over many tasks.
-        placed = rows.withColumn("bucket", _bucket(layout)).hint("rebalance", "bucket")
         writer = placed.write.format("parquet").partitionBy("bucket")
         version = store.write_version(self.spark, writer, self.path, kind)
         folder = Folder(self.spark, version)
@@ -120,6 +130,11 @@ class KeyedTable:
         return version
 
 
+def _in_buckets(rows: DataFrame, layout: dict) -> DataFrame:
+    # Rebalancing gives a small bucket one file, and spreads a large one over many tasks.
+    return rows.withColumn("bucket", _bucket(layout)).hint("rebalance", "bucket")
+
+
 def _bucket(layout: dict) -> Column:
     return F.expr(f"pmod(xxhash64({', '.join(layout['bucket_by']) or 0}), {layout['buckets']})")
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shorecount.session import CHECKPOINT_SETTING, build_session
+from shorecount.sources import store
 from shorecount.sources.keyed import BUCKETS_SETTING
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -88,6 +89,20 @@ def final_plan(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Per table name, the physical plan of each version that is written during the test."""
+    plans, write_version = {}, store.write_version
+
+    def noting(spark, writer, path, kind):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        plans.setdefault(os.path.basename(path), []).append(plan)
+        return write_version(spark, writer, path, kind)
+
+    monkeypatch.setattr(store, "write_version", noting)
+    return plans
+
+
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -90,6 +90,46 @@ def test_each_merge_revises_the_backcast_whatever_the_stops(spark, delivery, tmp
     )
 
 
+def test_a_block_group_counts_only_from_the_stage_that_delivers_it(spark, delivery, tmp_path):
+    # Made up for the test: a row without a geoid, and a county whose totals are yet to come.
+    survey = [*survey_rows(SECOND, [1] * 8), (None, "B25034_010", 1, 1)]
+    write_tables(Path(delivery), survey=survey)
+    inputs = Inputs(spark, delivery)
+
+    def in_1970(output):
+        revised = revision.revise_backcast(inputs, str(tmp_path / output))
+        return revised.where("year = 1970").drop("fips", "year")
+
+    unknown = (THIRD, None, None, None, None)
+    expected = [(FIRST, None, 75, 90, 180), (SECOND, 100, 25, 10, 20), unknown]
+    assert_same_rows(in_1970("with totals"), expected)
+    write_tables(Path(delivery), county_history=[])
+    expected = [(FIRST, None, None, None, 180), (SECOND, None, None, None, 20), unknown]
+    assert_same_rows(in_1970("without totals"), expected)
+
+
+def test_a_merge_keeps_null_keys_and_conflicts_and_drops_copies(spark, delivery, tmp_path):
+    homes, people, quarters = CENSUS_HEADER[:3]
+    # Made up for the test: a census with null keys, copies and rows that disagree.
+    odd = [(None, people, 1), (None, people, 2), (FIRST, None, 3), (SECOND, homes, None)]
+    delivered = [(FIRST, homes, 10), (FIRST, homes, 11), (FIRST, people, None)]
+    census = [(geoid, None, variable, value) for geoid, variable, value in odd + delivered]
+    write_tables(Path(delivery), census_long=census * 2)
+    updates.upsert_census(Inputs(spark, delivery), str(tmp_path))
+    expected = [
+        *((*row, row[-1], "kept") for row in odd),
+        (FIRST, homes, 10, 10, "unchanged"),
+        (FIRST, homes, 10, 11, "updated"),
+        (FIRST, people, 60, None, "updated"),
+        (FIRST, quarters, 0, None, "inserted"),
+        *((THIRD, *count, None, "inserted") for count in [(homes, 1), (people, 5), (quarters, 0)]),
+    ]
+    assert_same_rows(updates.census_table(spark, str(tmp_path)).read(), expected)
+    write_tables(Path(delivery), responses=[])
+    updates.upsert_census(Inputs(spark, delivery), str(tmp_path))
+    assert_same_rows(updates.census_table(spark, str(tmp_path)).read(), expected)
+
+
 @pytest.fixture
 def buckets_read(monkeypatch):
     """Per read of a bucketed table, the number of buckets that it opens."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shorecount.operators.population import backcast, census, projection, raking
 from shorecount.operators.tables.joins import broadcast_if_few, in_counties
+from shorecount.plans import revision
 from shorecount.queries import flooding, population
 from shorecount.sources import responses
 from shorecount.sources.inputs import Inputs
@@ -125,3 +126,13 @@ def test_cells_meet_their_rates_without_being_sorted(spark, settings, final_plan
     plan = final_plan(raked)
     assert re.search("ShuffledHashJoin.* BuildRight", plan) and "Sort [join_key" not in plan
     assert_same_rows(raked, [(n, str(n % 5), 3) for n in range(100)])
+
+
+def test_a_revision_shuffles_once_per_write_and_meets_the_counties_once(
+    spark, tiny_dir, tmp_path, settings, written_plans
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    revision.revise_backcast(Inputs(spark, tiny_dir), str(tmp_path))
+    merges = written_plans["survey"] + written_plans["census"]
+    assert [plan.count("Exchange") for plan in merges] == [1] * 4
+    assert written_plans["backcast_revision"][0].count("Join [join_key") == 1

@@ -106,6 +106,16 @@ def test_a_crowded_bucket_is_written_and_read_by_many_tasks(spark, settings, tmp
     assert max(count for _, count in loads) <= 30_000
 
 
+def test_key_ranges_split_a_crowded_bucket_and_keep_files_few(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], bucket_by=["left(k, 1)"])
+    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 'a', '') || id AS k", "double(id) AS v")
+    stored.upsert(stored.in_key_ranges(rows), placed=True)
+    files = stored.read().groupBy("_metadata.file_path").count().collect()
+    assert len(files) <= 10 and max(count for _, count in files) <= 15_000
+    assert_same_rows(stored.read(), rows)
+
+
 def test_a_published_table_is_not_taken_over_as_a_keyed_one(spark, tmp_path):
     rows = store.publish(table(spark, SCHEMA, [("a", 1)]), str(tmp_path))
     with pytest.raises(SetupError, match="without buckets"):
