@@ -15,7 +15,7 @@ from shorecount.operators.tables.joins import broadcast_if_few, in_counties
 from shorecount.operators.tables.reshape import to_long, union_all
 from shorecount.plans.ingest import load_records, load_totals
 from shorecount.plans.population import stored_backcast, stored_totals, units_of_counties
-from shorecount.session import checkpoint
+from shorecount.session import checkpoint, writing_unsorted
 from shorecount.sources.inputs import SCHEMAS, Inputs
 from shorecount.sources.keyed import BY_COUNTY, KeyedTable
 from shorecount.sources.responses import PRODUCTS, census_rows, survey_rows
@@ -51,7 +51,8 @@ def backcast_table(spark: SparkSession, output: str) -> KeyedTable:
         "geoid string, fips string, year int, old_population double, population double, "
         "refreshed boolean, control_housing double, control_population double"
     )
-    return KeyedTable(spark, f"{output}/backcast", schema, ["geoid", "year"], ["fips"])
+    path = f"{output}/backcast"
+    return KeyedTable(spark, path, schema, ["geoid", "year"], ["fips"], written_by=["fips"])
 
 
 def applied_totals_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -99,8 +100,9 @@ def refresh_backcast(inputs: Inputs, output: str) -> DataFrame:
     applied = applied_totals_table(inputs.spark, output)
     if not table.exists():
         applied.upsert(stored_totals(inputs))
-        first = _with_controls(stored_backcast(inputs))
-        table.upsert(first.selectExpr("*", "population AS old_population", "false AS refreshed"))
+        first = _with_controls(table.in_buckets(stored_backcast(inputs)), "population_{year}")
+        with writing_unsorted(inputs.spark):
+            table.upsert(first.withColumn("refreshed", F.lit(False)), placed=True)
 
     delivered = load_totals(inputs, output).select("fips", *TOTAL_COLUMNS)
     pending = checkpoint(delivered.join(applied.read(), delivered.columns, "left_anti"))
@@ -109,10 +111,8 @@ def refresh_backcast(inputs: Inputs, output: str) -> DataFrame:
     stored = checkpoint(in_counties(table.read(near=pending), broadcast_if_few(pending)))
 
     totals = checkpoint(_changed_totals(pending, stored))
-    redone = _with_controls(backcast(units_of_counties(inputs, totals.select("fips")), totals))
-    before = stored.selectExpr("geoid", "year", "population AS old_population")
-    redone = redone.join(before, ["geoid", "year"], "left")
-    table.upsert(redone.withColumn("refreshed", F.lit(True)))
+    redone = backcast(units_of_counties(inputs, totals.select("fips")), totals)
+    _rewrite_counties(table, redone, in_counties(stored, broadcast_if_few(totals)))
     applied.upsert(pending)
     return table.read().drop("control_housing", "control_population")
 
@@ -165,11 +165,29 @@ def _beside_stored(table: KeyedTable, delivered: DataFrame, values: list[str]) -
     return paired.where("matched OR new").drop("matched", "new")
 
 
-def _with_controls(estimates: DataFrame) -> DataFrame:
+def _rewrite_counties(table: KeyedTable, estimates: DataFrame, stored: DataFrame) -> None:
+    """Write some counties whole, from their new estimates and their stored rows."""
+    old = "max(population) FILTER (WHERE year = {year}) AS old_{year}"
+    before = stored.groupBy("geoid").agg(*for_each(old, year=CENSUS_YEARS))
+    populations = formulas("population_{year}", year=CENSUS_YEARS)
+    after = estimates.select("geoid", "fips", *populations, *TOTAL_COLUMNS)
+    # A task holds only its share of the old populations. The wider rows stream past unsorted.
+    both = checkpoint(after.join(before.hint("shuffle_hash"), "geoid", "full"))
+    redone = _with_controls(table.in_buckets(both.where("fips IS NOT NULL")), "old_{year}")
+    # A block group that the inputs no longer have keeps its rows as they are.
+    gone = broadcast_if_few(both.where("fips IS NULL").select("geoid"))
+    kept = table.in_buckets(stored.join(gone, "geoid", "left_semi"))
+    with writing_unsorted(table.spark):
+        table.upsert(redone.withColumn("refreshed", F.lit(True)).unionByName(kept), placed=True)
+
+
+def _with_controls(placed: DataFrame, old_population: str) -> DataFrame:
+    """A row per census for block groups that are in their buckets, so one row moves, not eight."""
     return to_long(
-        estimates,
-        ["geoid", "fips"],
+        placed,
+        ["bucket", "geoid", "fips"],
         {"year": CENSUS_YEARS},
+        old_population=old_population,
         population="population_{year}",
         control_housing="h{year}",
         control_population="p{year}",

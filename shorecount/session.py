@@ -13,6 +13,7 @@ from shorecount.errors import SetupError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,6 +83,20 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession, open_files: int = 16) -> Iterator[None]:
+    """Let a task fill a few partitions of a table at once, instead of sorting its rows by them.
+
+    Spark still sorts the rest of the rows of a task that meets more than ``open_files``.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, run at once so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorecount.errors import SetupError
+from shorecount.operators.tables.joins import broadcast_if_few, join_parent
 from shorecount.operators.tables.reshape import latest_per_key, union_all
 from shorecount.sources import store
 from shorecount.sources.folders import Folder
@@ -32,6 +33,9 @@ class KeyedTable:
 
     Rows that agree on the SQL expressions ``bucket_by``, which a row's key must decide, share a
     bucket. Without any, the table is one bucket. One job at a time may write to it.
+
+    If rows that agree on the columns ``written_by`` are only ever upserted all together, readers
+    tell outdated rows by those columns, without comparing the keys of the whole table.
     """
 
     spark: SparkSession
@@ -40,6 +44,7 @@ class KeyedTable:
     keys: Sequence[str]
     bucket_by: Sequence[str] = ()
     max_changes: int = 8
+    written_by: Sequence[str] = ()
 
     @classmethod
     def found_at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
@@ -62,6 +67,10 @@ class KeyedTable:
             buckets = [str(row[0]) for row in near.select(_bucket(layout)).distinct().collect()]
         return self._read(layout, buckets)
 
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``bucket`` and gather the buckets, to be upserted as ``placed``."""
+        return _in_buckets(rows, self._layout())
+
     def in_key_ranges(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``bucket``, and give every task an even range of buckets and keys.
 
@@ -95,6 +104,7 @@ class KeyedTable:
             "schema": self.schema,
             "keys": list(self.keys),
             "bucket_by": list(self.bucket_by),
+            "written_by": list(self.written_by),
             "buckets": buckets if self.bucket_by else 1,
             "versions": {},
         }
@@ -115,6 +125,10 @@ class KeyedTable:
         changes = union_all(*(rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(later)))
         if len(later) > 1:
             changes = latest_per_key(changes, self.keys, ["layer"])
+        if group := layout.get("written_by"):
+            rewritten = broadcast_if_few(union_all(*later).select(group).distinct())
+            untouched = join_parent(base, rewritten, group, "left_anti")
+            return changes.drop("layer").unionByName(untouched)
         return changes.drop("layer").unionByName(base.join(changes, list(self.keys), "left_anti"))
 
     def _write(self, placed: DataFrame, layout: dict, kind: str) -> str:

@@ -206,6 +206,28 @@ def test_refresh_writes_only_the_changed_counties(spark, tmp_path):
     assert deliver((1001, 8), (1002, 8)) == (pytest.approx({"01001": 8, "01002": 8}), {"01001"})
 
 
+def test_refresh_adds_new_block_groups_and_keeps_those_that_the_inputs_lost(spark, tmp_path):
+    def refresh(geoids, people):
+        sheet = [TOTALS_HEADER, [1001, *[4] * 8, *[people] * 8]]
+        write_tables(
+            tmp_path,
+            survey=[row for geoid in geoids for row in survey_rows(geoid, [1] * 8)],
+            census_long=[row for geoid in geoids for row in census_rows(geoid, 4, 9, 0)],
+            county_history=[("01001", *[4] * 8, *[8] * 8)],
+            control_workbooks=[("a.xlsx", at(0), workbook(sheet))],
+        )
+        rows = updates.refresh_backcast(Inputs(spark, str(tmp_path)), str(tmp_path))
+        return rows.where("year = 1940").drop("fips", "year")
+
+    # Made up for the test: rows without a geoid, rows that come twice and a county without totals.
+    lost, unknown = ("01001b", 4, 4, False), ("01002a", None, None, False)
+    first = refresh(["01001a", "01001a", "01001b", "01002a", None], people=8)
+    assert_same_rows(first, [("01001a", 4, 4, False), lost, unknown])
+    second = refresh(["01001a", "01001c", "01001c", None], people=20)
+    assert_same_rows(second, [("01001a", 4, 10, True), ("01001c", None, 10, True), lost, unknown])
+    assert_same_rows(refresh([], people=40), second)
+
+
 @pytest.mark.parametrize(
     "job", [updates.upsert_survey, updates.upsert_controls, updates.refresh_backcast]
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shorecount.operators.population import backcast, census, projection, raking
 from shorecount.operators.tables.joins import broadcast_if_few, in_counties
-from shorecount.plans import revision
+from shorecount.plans import revision, updates
 from shorecount.queries import flooding, population
 from shorecount.sources import responses
 from shorecount.sources.inputs import Inputs
@@ -136,3 +136,14 @@ def test_a_revision_shuffles_once_per_write_and_meets_the_counties_once(
     merges = written_plans["survey"] + written_plans["census"]
     assert [plan.count("Exchange") for plan in merges] == [1] * 4
     assert written_plans["backcast_revision"][0].count("Join [join_key") == 1
+
+
+def test_a_refresh_shuffles_block_groups_and_not_their_rows_per_census(
+    spark, tiny_dir, tmp_path, settings, written_plans, final_plan
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    refreshed = updates.refresh_backcast(Inputs(spark, tiny_dir), str(tmp_path))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(refreshed))) == {"fips"}
+    assert len(written_plans["backcast"]) == 2
+    assert all(plan.index("stack(") < plan.index("Exchange") for plan in written_plans["backcast"])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

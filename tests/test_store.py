@@ -1,11 +1,12 @@
 """Published tables are replaced in one step and survive stopped writes."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from shorecount.errors import SetupError
-from shorecount.sources import store
+from shorecount.sources import keyed, store
 from shorecount.sources.keyed import KeyedTable
 from tests.support import assert_same_rows, table
 
@@ -75,6 +76,22 @@ def test_keyed_table_follows_a_dictionary_through_updates_and_folding(spark, tmp
         store.read_published(spark, stored.path)
 
 
+@pytest.mark.parametrize("most", [0, 9])
+def test_groups_are_replaced_whole_and_broadcast_only_if_few(
+    spark, tmp_path, settings, final_plan, monkeypatch, most
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keyed, "broadcast_if_few", partial(keyed.broadcast_if_few, most=most))
+    schema = f"g string, {SCHEMA}"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["k"], written_by=["g"])
+    members = {"x": "ab", "y": "c", "z": "d", None: "e"}
+    for value, groups in enumerate([members, ["x", None], [], ["x", "y"]]):
+        stored.upsert(table(spark, schema, [(g, k, value) for g in groups for k in members[g]]))
+    rows = KeyedTable.found_at(spark, stored.path).read()
+    assert_same_rows(rows.drop("g"), [("a", 3), ("b", 3), ("c", 3), ("d", 0), ("e", 1)])
+    assert ("Broadcast" in final_plan(rows)) == bool(most)
+
+
 def test_a_stopped_upsert_changes_nothing(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     rows = table(spark, SCHEMA, [("a", 1)])
