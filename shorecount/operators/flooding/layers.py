@@ -33,10 +33,19 @@ def flood_masks(flooded: DataFrame, levels: Sequence[int] = WATER_LEVELS_FT) ->
 
 
 def with_flood_mask(
-    cells: DataFrame, flooded: DataFrame, levels: Sequence[int] = WATER_LEVELS_FT
+    cells: DataFrame,
+    flooded: DataFrame,
+    levels: Sequence[int] = WATER_LEVELS_FT,
+    hashed: bool = False,
 ) -> DataFrame:
-    """Add the mask ``levels`` to every cell. Listings of unknown cells are ignored."""
-    return cells.join(flood_masks(flooded, levels), "cell_id", "left").fillna(0, ["levels"])
+    """Add the mask ``levels`` to every cell. Listings of unknown cells are ignored.
+
+    If ``hashed``, a task holds only its share of the masks, and the cells stream past unsorted.
+    """
+    masks = flood_masks(flooded, levels)
+    if hashed:
+        masks = masks.hint("shuffle_hash")
+    return cells.join(masks, "cell_id", "left").fillna(0, ["levels"])
 
 
 def with_flood_mask_in_runs(
@@ -75,11 +84,11 @@ def at_each_level(rows: DataFrame, levels: Sequence[int] = WATER_LEVELS_FT) -> D
     return rows.withColumn("level_ft", F.explode(array_of("{level}", level=levels)))
 
 
-def dry_land(cells: DataFrame, flooded: DataFrame) -> DataFrame:
+def dry_land(cells: DataFrame, flooded: DataFrame, hashed: bool = False) -> DataFrame:
     """One row per block group with arrays by level: ``dry_cells, dry_area, dry_people``."""
     wet = [flooded_at(level) for level in WATER_LEVELS_FT]
     sums = (
-        with_flood_mask(assigned_cells(cells), flooded)
+        with_flood_mask(assigned_cells(cells), flooded, hashed=hashed)
         .groupBy("geoid")
         .agg(
             array_of("count_if(NOT {wet})", wet=wet).alias("dry_cells"),

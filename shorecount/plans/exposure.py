@@ -10,20 +10,25 @@ from shorecount.operators.population.census import counted_population
 from shorecount.operators.spatial.overlay import TILE_M, overlay
 from shorecount.operators.spatial.polygons import empty_outlines
 from shorecount.operators.spatial.raster import rasterize
+from shorecount.plans.grid import is_bucketed
 from shorecount.plans.reports import report
 from shorecount.session import checkpoint
 from shorecount.sources.inputs import Inputs
 from shorecount.sources.store import publish
 
 
-def gridded_land(inputs: Inputs) -> DataFrame:
-    """The dry cells, land and people of each block group on the grid, by water level."""
+def gridded_land(inputs: Inputs, hashed: bool = False) -> DataFrame:
+    """The dry cells, land and people of each block group on the grid, by water level.
+
+    ``hashed`` saves sorting the grid, so it is ignored for a bucketed one, which is stored sorted.
+    """
     if "dry_land" in inputs.locations:
         raise SetupError("this job needs the grid's cells, which a dry_land table can't replace")
-    return layers.dry_land(inputs.read("cells"), inputs.read("flooded"))
+    hashed = hashed and not is_bucketed(inputs)
+    return layers.dry_land(inputs.read("cells"), inputs.read("flooded"), hashed)
 
 
-def measured_land(inputs: Inputs) -> DataFrame:
+def measured_land(inputs: Inputs, hashed: bool = False) -> DataFrame:
     """The dry area of each block group by water level, for jobs that need no more than that.
 
     Measuring the grid is by far the largest step of any exposure job. If the inputs locate a
@@ -31,7 +36,7 @@ def measured_land(inputs: Inputs) -> DataFrame:
     """
     if "dry_land" in inputs.locations:
         return layers.land_from_rows(inputs.read("dry_land"))
-    return gridded_land(inputs)
+    return gridded_land(inputs, hashed)
 
 
 def coast_land(inputs: Inputs) -> DataFrame:
@@ -70,7 +75,10 @@ def exposure_report(
 
     With ``borrow_tides``, block groups without a tide take the nearest one, and are reported.
     """
-    land = land_with_nearest_tide(inputs) if borrow_tides else tidal_land(inputs)
+    if borrow_tides:
+        land = land_with_nearest_tide(inputs)
+    else:
+        land = tidal_land(inputs, measured_land(inputs, hashed=True))
     land = checkpoint(land.drop("dry_cells", "dry_people"))
     if borrow_tides:
         borrowed = land.where("filled").select("geoid", "tide_ft", "source_fips", "distance_m")

@@ -47,6 +47,12 @@ def on_bucketed_grid(inputs: Inputs, output: str) -> Inputs:
     return Inputs(inputs.spark, inputs.folder, {**inputs.locations, **bucketed})
 
 
+def is_bucketed(inputs: Inputs) -> bool:
+    """Whether the grid of the inputs is one that ``bucket_grid`` has published."""
+    grid = latest_version(inputs.spark, inputs.path("cells"))
+    return bool(grid and buckets_of(inputs.spark, grid))
+
+
 def fill_elevations(inputs: Inputs, output: str) -> DataFrame:
     """Publish the grid with its missing elevations filled from the terrain around them."""
     cells = inputs.read("cells")

@@ -9,7 +9,7 @@ from shorecount.operators.flooding import layers
 from shorecount.plans import exposure, grid
 from shorecount.queries import flooding_sql
 from shorecount.sources.inputs import Inputs
-from tests.support import assert_same_rows, read_rows, run_sql, stopping_at, write_tables
+from tests.support import assert_same_rows, read_rows, run_sql, stopping_at, table, write_tables
 
 
 def dry_land(inputs):
@@ -37,6 +37,36 @@ def test_layers_too_large_to_broadcast_meet_the_grid_without_an_exchange(
     assert placed.count(" Sort [") == 1
 
 
+def test_a_report_sorts_no_grid_and_leaves_a_bucketed_one_in_place(
+    spark, tiny_dir, bucketed, tmp_path, settings, final_plan, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, checkpoint = [], exposure.checkpoint
+
+    def noting(land):
+        plans.append(final_plan(land))
+        return checkpoint(land)
+
+    monkeypatch.setattr(exposure, "checkpoint", noting)
+    for inputs in (Inputs(spark, tiny_dir), bucketed[0]):
+        exposure.exposure_report(inputs, str(tmp_path))
+    plain, placed = plans
+    assert re.search(r"ShuffledHashJoin \[cell_id.* BuildRight", plain)
+    assert "Sort [cell_id" not in plain
+    assert "SortMergeJoin [cell_id" in placed and "hashpartitioning(cell_id" not in placed
+
+
+def test_a_hashed_join_treats_null_and_repeated_ids_like_a_sorted_one(spark):
+    # Made up for the test: repeated and null ids, a cell in no block group and unknown listings.
+    places = [(1, "a"), (1, "a"), (-2, "a"), (None, "b"), (2**62, "b"), (3, None)]
+    cells = table(spark, "cells", [(*place, 0, 0, 2, None, None) for place in places])
+    listed = [(1, 0), (1, 0), (-2, 3), (None, 1), (2**62, 5), (2**62, 9), (3, 2), (7, None)]
+    for listings in (listed, []):
+        flooded = table(spark, "flooded", [(*listing, None) for listing in listings])
+        hashed = layers.dry_land_area(layers.dry_land(cells, flooded, hashed=True))
+        assert_same_rows(hashed, layers.dry_land_area(layers.dry_land(cells, flooded)))
+
+
 def test_another_session_needs_only_the_folders(spark, tiny_dir, bucketed, tmp_path):
     assert not spark.catalog.listTables()
     inputs = Inputs(spark.newSession(), tiny_dir, bucketed[0].locations)
